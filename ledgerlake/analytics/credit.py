@@ -58,7 +58,16 @@ def training_examples(bank: Bank, days: Sequence[date]) -> DataFrame:
     return union_all(examples(start, end) for start, end in pairwise(days))
 
 
-def train(examples: DataFrame) -> PipelineModel:
+def train(examples: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit a model, save it in the new folder `model_dir`, and return the saved copy.
+
+    A freshly fitted model holds on to the session, and so cannot be sent to executors.
+    """
+    _fit(examples).save(model_dir)
+    return PipelineModel.load(model_dir)
+
+
+def _fit(examples: DataFrame) -> PipelineModel:
     """A ridge logistic regression, which treats a missing feature as average.
 
     Until both outcomes have been seen there is nothing to tell loans apart by, and the model gives

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,7 +51,6 @@ def loan_default_scores(
 ) -> DataFrame:
     """Learn from the months between `days`, save the model, and score the loans active on the last."""
     bank = open_bank(spark, data_dir)
-    model = credit.train(credit.training_examples(bank, days))
-    model_dir = Lake.at(spark, lake_dir).path("models", "loan_default", f"{days[-1]}-{model.uid}")
-    model.write().save(model_dir)
+    model_dir = Lake.at(spark, lake_dir).path("models", "loan_default", f"{days[-1]}-{uuid4().hex}")
+    model = credit.train(credit.training_examples(bank, days), model_dir)
     return credit.score(model, credit.active_loan_features(bank.at_close_of(days[-1])))

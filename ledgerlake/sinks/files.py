@@ -63,6 +63,15 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """The path of a new, empty folder in `parent`, which is removed when the application ends."""
+    path = f"{parent}/{label}-{uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,9 +6,11 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from ledgerlake.sinks import files
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach."""
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only local mode may go without the setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -16,18 +18,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.mkdtemp(prefix="ledgerlake-")
         context.setCheckpointDir(shared)
-    return f"{shared.rstrip('/')}/{label}-{uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path in the shared folder. What is written there outlives the application."""
+    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+    """Write `rows` to the shared folder, for as long as the application runs, and read them back.
 
     This cuts lineage in a way that survives the loss of executors, fixes the values for every
     later reader, and tells the planner their true size.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = files.temporary_folder(spark, shared_folder(spark), label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, float]:
