@@ -39,6 +39,9 @@ class Lake:
         """Take the logs of an export, in place, as the bronze content that precedes the lake's."""
         known = self._export()
         if known is None:
+            # A stream's checkpoint is tied to its sources, so it could not take in another.
+            if files.exists(self.spark, self.path("checkpoints", "silver")):
+                raise ValueError(f"{self.root} has loaded silver tables without an export")
             files.write_json(self.spark, self.path("export.json"), export_dir)
         elif known.folder != export_dir:
             raise ValueError(f"{self.root} already starts from {known.folder}")

@@ -1,9 +1,9 @@
 """Keyed merges into Parquet tables: latest rows (SCD type 1) and full history (SCD type 2).
 
 A merge reads only the partitions that its batch can affect, recomputes only the keys in the batch
-and copies the other rows of those partitions through. Deletes are stored as flagged rows, so a
-late change can never bring a record back. Merging a batch twice, or batches in another order,
-gives the same table. A table takes one writer at a time.
+and writes those partitions anew in files of even size, so tables need no separate compaction.
+Deletes are stored as flagged rows, so a late change can never bring a record back. Merging a batch
+twice, or batches in another order, gives the same table. A table takes one writer at a time.
 """
 
 from abc import ABC, abstractmethod
@@ -70,7 +70,7 @@ class KeyedTable(ABC):
         self._schema = schema
         self._bucketing = bucketing
         stored_schema = StructType([*schema, *self._derived_columns])
-        self.store = ParquetTable(spark, path, stored_schema, self._partition_by)
+        self.store = ParquetTable(spark, path, stored_schema, self._partition_by, tuple(keys))
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -103,10 +103,9 @@ class KeyedTable(ABC):
             batch_keys = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
             same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
             affected = stored.join(batch_keys, same_key, "left_semi").select(*batch.columns)
-            self.store.rewrite_partitions(
-                changed=self._settle(affected.unionByName(batch)),
-                kept=stored.join(batch_keys, same_key, "left_anti"),
-            )
+            untouched = stored.join(batch_keys, same_key, "left_anti")
+            settled = self._settle(affected.unionByName(batch))
+            self.store.rewrite_partitions(settled.unionByName(untouched))
 
     def _bucketed(self, changes: DataFrame) -> DataFrame:
         spark, path = self.store.spark, f"{self.store.path}/_bucketing.json"

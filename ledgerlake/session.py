@@ -11,6 +11,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables are loaded side by side and share the cluster evenly.
+    "spark.scheduler.mode": "FAIR",
+    # Unlike the default encoding, this one has statistics by which time filters can skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let all streams share generated code, and keep enough of it for a whole daily run.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

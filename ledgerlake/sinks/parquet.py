@@ -23,12 +23,16 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """An ordinary partitioned Parquet folder, which any other tool can read as well."""
+    """An ordinary partitioned Parquet folder, which any other tool can read as well.
+
+    Each file is sorted by `sort_by`, so that filters on those columns skip most of its pages.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...]
+    sort_by: tuple[str, ...] = ()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed.
@@ -76,17 +80,16 @@ class ParquetTable:
             no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder(emptied)}")
         return written
 
-    def rewrite_partitions(self, changed: DataFrame, kept: DataFrame) -> None:
+    def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace partitions by rows computed from them, losing nothing if stopped midway.
 
         Spark swaps a partition by dropping the old folder before moving in the new one. So the new
         content is first written aside in full and noted as pending. Until the swap is through,
         `read` serves those partitions from that copy, and `recover` can repeat the swap.
-        `kept` rows come straight from their partitions and are not shuffled again.
         """
         with files.own_folder(self.spark, f"{self.path}/_staged") as name:
             staged = f"{self.path}/_staged/{name}"
-            self._writer(self._clustered(changed).unionByName(kept)).parquet(staged)
+            self._writer(self._clustered(rows)).parquet(staged)
             self._note_pending(name)
             self._publish(staged)
 
@@ -134,7 +137,9 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check(rows.schema)
-        return rows.select(*self.schema.names).write.partitionBy(*self.partition_by)
+        declared = rows.select(*self.schema.names)
+        ordered = declared.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return ordered.write.partitionBy(*self.partition_by)
 
     def _check(self, schema: StructType) -> None:
         declared, found = ({field.simpleString() for field in s} for s in (self.schema, schema))

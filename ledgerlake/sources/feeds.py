@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import TOPIC_PREFIX
-from ledgerlake.sources.parquet import MAX_BATCH_BYTES, stream_parquet
-from ledgerlake.tables import BIGINT, STRING, schema_of
+from ledgerlake.sources.parquet import ANY_FILE_AGE, MAX_BATCH_BYTES, stream_parquet
+from ledgerlake.tables import BIGINT, STRING, TIMESTAMP, schema_of
 
 MESSAGE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING)
+_ARCHIVE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING, msg_time=TIMESTAMP)
 
 
 class Feed(Protocol):
@@ -51,7 +52,10 @@ class KafkaFeed:
 
 @dataclass(frozen=True)
 class MessageLog:
-    """A Parquet archive of all topics. Partition it by `topic`, and each table reads only its own."""
+    """A Parquet archive of all topics. If it is partitioned by `topic`, a table reads only its own.
+
+    Besides `MESSAGE_SCHEMA` it has `msg_time`, the moment at which a message reached the broker.
+    """
 
     path: str
     topic_prefix: str = TOPIC_PREFIX
@@ -63,7 +67,7 @@ class MessageLog:
 
     def read(self, spark: SparkSession, *tables: str) -> DataFrame:
         """The messages of `tables` as a batch, each with its `table_name`."""
-        messages = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
+        messages = spark.read.schema(_ARCHIVE_SCHEMA).parquet(self.path)
         topics = [self.topic_prefix + table for table in tables]
         table_name = F.substr("topic", F.lit(len(self.topic_prefix) + 1))
         return messages.where(F.col("topic").isin(topics)).withColumn("table_name", table_name)
@@ -81,8 +85,8 @@ class TextFolder:
     max_batch_files: int = 1000
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.option("maxFilesPerTrigger", self.max_batch_files)
-        return reader.text(f"{self.path}/{table}").select(
+        limits = {"maxFilesPerTrigger": self.max_batch_files, "maxFileAge": ANY_FILE_AGE}
+        return spark.readStream.options(**limits).text(f"{self.path}/{table}").select(
             F.lit(TOPIC_PREFIX + table).alias("topic"),
             F.xxhash64("value").alias("msg_offset"),
             F.col("value").alias("msg_value"),

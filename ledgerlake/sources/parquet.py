@@ -10,6 +10,10 @@ from ledgerlake.sinks import files
 # A batch takes whole files up to this size, and always at least one.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# By default a file stream ignores a new file that was last modified a week before the newest one,
+# which is just what a restored or copied delivery looks like.
+ANY_FILE_AGE = "36500d"
+
 
 def stream_parquet(
     spark: SparkSession,
@@ -22,5 +26,5 @@ def stream_parquet(
     if files.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_batch_bytes, **options)
-    return reader.parquet(path)
+    limits = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.schema(schema).options(**limits, **options).parquet(path)

@@ -37,7 +37,6 @@ def run_steps(
     *phases: Steps,
     retries: int = 0,
     retry_delay: timedelta = timedelta(0),
-    max_active: int = 12,
 ) -> list[Outcome]:
     """Run the phases in order and each phase's steps side by side.
 
@@ -46,6 +45,8 @@ def run_steps(
     """
 
     def attempt(name: str, step: Callable[[], object]) -> Outcome:
+        # A pool of its own keeps a large step from holding up the small ones beside it.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         attempts = 0
         while True:
             attempts += 1
@@ -64,7 +65,7 @@ def run_steps(
         if any(outcome.error for outcome in outcomes):
             outcomes += [Outcome(name, "skipped") for name in steps]
             continue
-        with ThreadPoolExecutor(max_active) as pool:
+        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
             running = [
                 pool.submit(inheritable_thread_target(spark)(attempt), name, step)
                 for name, step in steps.items()

@@ -1,13 +1,15 @@
-"""What all streaming jobs share: starting a batch handler, and setting rejected rows aside."""
+"""What all streaming jobs share: running batch handlers, and setting rejected rows aside."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sinks.loads import AppendTable, LoadLog
+from ledgerlake.steps import Outcome, run_steps
 
 
 def start_stream(
@@ -35,6 +37,31 @@ def start_stream(
     return writer.start(checkpointLocation=checkpoint)
 
 
+def run_streams(
+    spark: SparkSession,
+    start: Callable[[str], StreamingQuery],
+    tables: Iterable[str],
+    until_idle: bool = False,
+) -> list[Outcome]:
+    """Run `start(table)` for all tables side by side, and wait until every stream has ended.
+
+    With `until_idle`, streams that would go on for ever are stopped once they have caught up.
+    A failing table leaves the others running, and `StepsFailed` is raised after the last.
+    """
+
+    def follow(table: str) -> None:
+        stream = start(table)
+        try:
+            if until_idle:
+                stream.processAllAvailable()
+            else:
+                stream.awaitTermination()
+        finally:
+            stream.stop()
+
+    return run_steps(spark, {table: partial(follow, table) for table in tables})
+
+
 def set_aside(
     batch: DataFrame, is_rejected: Column, quarantine: AppendTable, log: LoadLog, load: str
 ) -> None:

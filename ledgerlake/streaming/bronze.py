@@ -13,52 +13,31 @@ from ledgerlake.operators.frames import cached
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.evolution import columns_needed, unheld_fields
 from ledgerlake.sources.feeds import Feed
-from ledgerlake.steps import Outcome, run_steps
-from ledgerlake.streaming.batches import set_aside, start_stream
+from ledgerlake.steps import Outcome
+from ledgerlake.streaming.batches import run_streams, set_aside, start_stream
 from ledgerlake.tables import TABLES
 
 
 def land(
-    lake: Lake, feed: Feed, tables: Iterable[str] = TABLES, evolve: bool = False
-) -> list[Outcome]:
-    """Land the waiting messages of `tables`, each table in a stream of its own, and stop."""
-
-    def drain(name: str) -> None:
-        start_landing(lake, feed, name, evolve=evolve).awaitTermination()
-
-    return run_steps(lake.spark, {name: partial(drain, name) for name in tables})
-
-
-def land_continuously(
     lake: Lake,
     feed: Feed,
     tables: Iterable[str] = TABLES,
-    every: timedelta = timedelta(seconds=10),
     evolve: bool = False,
+    every: timedelta | None = None,
     until_idle: bool = False,
 ) -> list[Outcome]:
-    """Land messages as they arrive, until the streams are stopped or, if asked, have caught up."""
-
-    def follow(name: str) -> None:
-        stream = start_landing(lake, feed, name, every, evolve)
-        try:
-            if until_idle:
-                stream.processAllAvailable()
-            else:
-                stream.awaitTermination()
-        finally:
-            stream.stop()
+    """Land the messages that `tables` have not seen yet, each table in a stream of its own.
 
-    steps = {name: partial(follow, name) for name in tables}
-    return run_steps(lake.spark, steps, max_active=len(steps))
+    The streams stop when their backlog is drained, or with `every` keep looking for messages at
+    that interval. With `evolve` a table gains columns for the values it could not otherwise hold.
+    """
 
+    def start(name: str) -> StreamingQuery:
+        handle = partial(_land_batch, lake, name, evolve)
+        messages = feed.stream(lake.spark, name)
+        return start_stream(messages, handle, lake.checkpoint("bronze", name), every)
 
-def start_landing(
-    lake: Lake, feed: Feed, name: str, every: timedelta | None = None, evolve: bool = False
-) -> StreamingQuery:
-    """Start landing one table. With `evolve` it gains columns for values it could not hold."""
-    handle = partial(_land_batch, lake, name, evolve)
-    return start_stream(feed.stream(lake.spark, name), handle, lake.checkpoint("bronze", name), every)
+    return run_streams(lake.spark, start, tables, until_idle)
 
 
 def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load: str) -> None:
@@ -81,7 +60,8 @@ def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load:
     )
     is_rejected = F.col("reason").isNotNull()
     with cached(parsed):
-        set_aside(parsed, is_rejected, lake.rejected_messages(name), lake.loads("bronze", name), load)
+        quarantine = lake.rejected_messages(name)
+        set_aside(parsed, is_rejected, quarantine, lake.loads("bronze", name), load)
         bronze = lake.bronze(name)
         # Silver may already be reading a finished load, so a replay leaves its files alone.
         if not bronze.has(load):

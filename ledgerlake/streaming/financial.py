@@ -24,11 +24,11 @@ def start_financial_refresh(
 
     This takes the place of the lake's silver load of transfers. `bank` supplies the other tables.
     """
-    transfers = lake.silver("transfer")
+    table, transfers = lake.table("transfer"), lake.silver("transfer")
     checkpoint = lake.checkpoint("gold", DAILY_FINANCIAL.name)
 
     def refresh(batch: DataFrame, load: str) -> None:
-        changes = admit(lake, "transfer", bank.run_date, batch, load)
+        changes = admit(lake, table, bank.run_date, batch, load)
 
         # After the merge nothing shows which day a transfer has left, so a replay needs a note.
         note = lake.path("restated_dates", f"{load}.json")

@@ -2,41 +2,47 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.lake import Lake
 from ledgerlake.operators.cleansing import clean_changes, is_usable
-from ledgerlake.steps import Outcome, run_steps
-from ledgerlake.streaming.batches import set_aside, start_stream
+from ledgerlake.sinks.parquet import SchemaMismatch
+from ledgerlake.steps import Outcome
+from ledgerlake.streaming.batches import run_streams, set_aside, start_stream
+from ledgerlake.tables import SourceTable
 
 
-def load_silver(lake: Lake, tables: Iterable[str], run_date: date) -> list[Outcome]:
-    """Merge the bronze rows that `tables` have not seen yet, each in its own stream, and stop."""
+def load_silver(
+    lake: Lake,
+    tables: Iterable[str],
+    run_date: date,
+    every: timedelta | None = None,
+    until_idle: bool = False,
+) -> list[Outcome]:
+    """Merge the bronze rows that `tables` have not seen yet, each table in a stream of its own.
 
-    def drain(name: str) -> None:
-        start_silver_load(lake, name, run_date).awaitTermination()
+    The streams stop when their backlog is drained, or with `every` keep looking for rows at that
+    interval. A stream cannot change its columns, so it stops rather than lose those of a table
+    that gains some meanwhile.
+    """
 
-    return run_steps(lake.spark, {name: partial(drain, name) for name in tables})
+    def start(name: str) -> StreamingQuery:
+        table, target = lake.table(name), lake.silver(name)
 
+        def merge(batch: DataFrame, load: str) -> None:
+            if every and lake.table(name) != table:
+                raise SchemaMismatch(f"{name} has gained columns: start its silver load again")
+            target.merge(admit(lake, table, run_date, batch, load))
 
-def start_silver_load(
-    lake: Lake, name: str, run_date: date, every: timedelta | None = None
-) -> StreamingQuery:
-    """Start keeping one silver table up to date, with the columns that it has at this moment."""
-    target = lake.silver(name)
+        return start_stream(lake.log_stream(name), merge, lake.checkpoint("silver", name), every)
 
-    def merge_batch(batch: DataFrame, load: str) -> None:
-        target.merge(admit(lake, name, run_date, batch, load))
+    return run_streams(lake.spark, start, tables, until_idle)
 
-    return start_stream(lake.log_stream(name), merge_batch, lake.checkpoint("silver", name), every)
 
-
-def admit(lake: Lake, name: str, run_date: date, batch: DataFrame, load: str) -> DataFrame:
+def admit(lake: Lake, table: SourceTable, run_date: date, batch: DataFrame, load: str) -> DataFrame:
     """The cleaned changes of a bronze batch. Rows without key or time go to the quarantine."""
-    table = lake.table(name)
-    is_rejected = ~is_usable(table.silver_key)
-    set_aside(batch, is_rejected, lake.rejected_rows(name), lake.loads("silver", name), load)
+    quarantine, log = lake.rejected_rows(table.name), lake.loads("silver", table.name)
+    set_aside(batch, ~is_usable(table.silver_key), quarantine, log, load)
     return clean_changes(batch, table, run_date)
