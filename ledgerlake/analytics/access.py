@@ -82,8 +82,8 @@ def device_rings(sign_ins: DataFrame, devices: DataFrame) -> DataFrame:
     """
     entered = having_values(sign_ins.where(succeeded()), "account_id", "device_id")
     suspect = keyed_as(devices.where(untrusted()), "device_id")
-    uses = lookup(entered, suspect, "device_id", "left_semi").select("device_id", "account_id")
-    uses = materialize(uses.distinct(), "device-uses")
+    pairs = entered.select("device_id", "account_id").distinct()
+    uses = materialize(lookup(pairs, suspect, "device_id", "left_semi"), "device-uses")
     hubs = uses.groupBy("device_id").agg(F.min("account_id").alias("dst"))
     links = lookup(uses, hubs, "device_id").withColumnRenamed("account_id", "src")
 

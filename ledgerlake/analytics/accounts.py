@@ -49,15 +49,14 @@ def monthly_balances(account_changes: DataFrame, first: date, last: date) -> Dat
     known = account_changes.where(F.col("cdc_timestamp") <= epoch_millis(end_of(last)))
     closing = latest_per_key(known.withColumn("since", day), ["id", "since"], CHANGE_ORDER)
     next_change = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    months = F.expr("sequence(0, int(months_between(until, trunc(since, 'month'))))")
+    days = F.expr("datediff(least(until, last_day(month_start)), greatest(since, month_start)) + 1")
     return (
         closing.withColumn("until", F.coalesce(F.date_sub(next_change, 1), F.lit(last)))
         .where("NOT is_deleted AND balance IS NOT NULL")
-        .withColumn("month", F.expr("explode(sequence(0, int(months_between(until, trunc(since, 'month')))))"))
+        .withColumn("month", F.explode(months))
         .withColumn("month_start", F.expr("add_months(trunc(since, 'month'), month)"))
-        .withColumn(
-            "days",
-            F.expr("datediff(least(until, last_day(month_start)), greatest(since, month_start)) + 1"),
-        )
+        .withColumn("days", days)
         .groupBy(F.col("id").alias("account_id"), "month_start")
         .agg(
             F.sum("days").cast("int").alias("day_count"),

@@ -47,7 +47,8 @@ def score_transfers(
         .agg(F.count("*").alias("times_paid"))
     )
     described = materialize(lookup(described, partners, ["account_id", "partner"]), "described")
-    habits = _habits(described).join(keyed_as(accounts, "account_id", "owner_id"), "account_id", "left")
+    owners = keyed_as(accounts, "account_id", "owner_id")
+    habits = _habits(described).join(owners, "account_id", "left")
     in_session = asof_join(
         lookup(described, habits, "account_id"),
         _device_surprises(sign_ins, devices),
@@ -65,9 +66,9 @@ def score_transfers(
         "partner": F.expr("IF(times_paid = 1, -ln(one_offs / (addressed + 1)), 0)"),
         "device": F.col("device_surprise"),
     }
-    parts = {f"{habit}_surprise": F.greatest(value, F.lit(0.0)) for habit, value in surprises.items()}
+    parts = {f"{name}_surprise": F.greatest(value, F.lit(0.0)) for name, value in surprises.items()}
     strongest = F.greatest(
-        *[F.expr(f"named_struct('size', {habit}_surprise, 'habit', '{habit}')") for habit in surprises]
+        *[F.expr(f"named_struct('size', {h}_surprise, 'habit', '{h}')") for h in surprises]
     )
     return in_session.withColumns(parts).select(
         *["transfer_id", "account_id", "owner_id", "txn_time", "amount_vnd", *parts],

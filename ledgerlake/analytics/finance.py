@@ -68,7 +68,9 @@ def channel_shares(transfers: DataFrame, channels: DataFrame, rates: Rates) -> D
     )
 
 
-def leading_merchants(transfers: DataFrame, merchants: DataFrame, rates: Rates, k: int) -> DataFrame:
+def leading_merchants(
+    transfers: DataFrame, merchants: DataFrame, rates: Rates, k: int
+) -> DataFrame:
     """The `k` merchants of each category with the most spending, and how many accounts paid."""
     paid = having_values(transfers, "merchant_id")
     spending = (
@@ -86,7 +88,7 @@ def leading_merchants(transfers: DataFrame, merchants: DataFrame, rates: Rates,
 
 
 def under_each_rate_policy(transfers: DataFrame, rates: Rates) -> DataFrame:
-    """Each transfer in the base currency, side by side for the three ways to treat a missing rate."""
+    """Each transfer in the base currency, under all three ways to treat a missing rate."""
     dated = keyed_as(
         transfers, "transfer_id", utc_day("txn_time").alias("txn_date"), "currency_code", "amount"
     )
@@ -99,6 +101,28 @@ def under_each_rate_policy(transfers: DataFrame, rates: Rates) -> DataFrame:
     )
 
 
+def unquoted_volume(transfers: DataFrame, rates: Rates) -> DataFrame:
+    """The successful transfers of each day and currency that has no rate.
+
+    The marts take such amounts one to one. `understated_vnd` is what the last known rate would
+    add to that, or null if the currency had no rate yet.
+    """
+    daily = (
+        having_values(transfers.where(succeeded()), "amount")
+        .groupBy(utc_day("txn_time").alias("report_date"), "currency_code")
+        .agg(F.count("*").alias("transfer_count"), F.sum("amount").alias("total_amount"))
+    )
+    return (
+        rates.attach(daily, F.col("report_date"), missing="last_known")
+        .where("rate_missing")
+        .selectExpr(
+            *daily.columns,
+            "rate AS last_known_rate",
+            "total_amount * (rate - 1) AS understated_vnd",
+        )
+    )
+
+
 def audited_volume(transfers: DataFrame, account_changes: DataFrame, rates: Rates) -> DataFrame:
     """Daily volume by the branch that the sender had at the time, at the last known rate.
 
@@ -112,12 +136,13 @@ def audited_volume(transfers: DataFrame, account_changes: DataFrame, rates: Rate
         .groupBy(utc_day("txn_time").alias("report_date"), "branch_id", "currency_code")
         .agg(F.count("*").alias("transfers"), F.sum("amount").alias("amount"))
     )
+    carried = F.expr("IF(rate_missing AND rate IS NOT NULL, transfers, 0)")
     return (
         rates.attach(by_currency, F.col("report_date"), missing="last_known")
         .groupBy("report_date", "branch_id")
         .agg(
             F.sum("transfers").alias("total_transactions"),
-            F.expr("sum(IF(rate_missing AND rate IS NOT NULL, transfers, 0)) AS carried_rate_count"),
+            F.sum(carried).alias("carried_rate_count"),
             F.expr("sum(IF(rate IS NULL, transfers, 0)) AS no_rate_count"),
             total(F.col("amount") * F.col("rate")).alias("total_amount_vnd"),
         )
@@ -160,17 +185,19 @@ def forecast_week(transfers: DataFrame, channels: DataFrame, first: date, last:
         .groupBy("channel_id", F.pmod("day", F.lit(7)).alias("weekday"))
         .agg(F.count("*").alias("transfers"), F.sum("day").alias("day_sum"))
     )
-    weekdays = keyed_as(channels, "channel_id", F.posexplode(F.lit(middles)).alias("weekday", "middle"))
+    weekdays = F.posexplode(F.lit(middles)).alias("weekday", "middle")
     covariation = F.expr("sum(day_sum - middle * transfers)")
     slope = covariation.over(Window.partitionBy("channel_id")) / spread
     level = F.col("transfers") / F.get(F.lit([len(days) for days in history]), "weekday")
+    fitted = level + slope * F.expr("weekday - middle")
     return (
-        weekdays.join(sums, ["channel_id", "weekday"], "left")
+        keyed_as(channels, "channel_id", weekdays)
+        .join(sums, ["channel_id", "weekday"], "left")
         .fillna(0, ["transfers", "day_sum"])
         .select(
             "channel_id",
             F.date_add(F.lit(last), F.col("weekday") + 1).alias("forecast_date"),
-            F.greatest(level + slope * F.expr("weekday - middle"), F.lit(0.0)).alias("forecast_count"),
+            F.greatest(fitted, F.lit(0.0)).alias("forecast_count"),
         )
     )
 

@@ -118,7 +118,7 @@ def payment_edges(transfers: DataFrame) -> DataFrame:
 
 
 def returning_money(transfers: DataFrame, within: timedelta) -> DataFrame:
-    """Transfers from A to B that transfers from B to C and from C back to A follow `within` time."""
+    """Transfers from A to B that are followed, `within` a time, by B to C and by C back to A."""
     cycles = timed_triangles(having_values(payment_edges(transfers), "time"), within)
     return cycles.toDF("transfer_id", "account_id", "txn_time", "trip_count", "returned_at")
 

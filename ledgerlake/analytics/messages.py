@@ -1,12 +1,13 @@
 """What raw change messages show that bronze tables do not keep."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ledgerlake.functions.utc import utc_day
 from ledgerlake.sources.envelope import json_kind, sent_fields
 from ledgerlake.tables import DOUBLE, TABLES, SourceTable
 
@@ -54,9 +55,8 @@ def schema_drift(envelopes: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("messages"), F.min("msg_offset").alias("first_offset"))
     declared = _per_table(lambda table: list(table.columns))
     return (
-        shapes.withColumns(
-            {"unknown": F.array_except("names", declared), "missing": F.array_except(declared, "names")}
-        )
+        shapes.withColumn("unknown", F.array_except("names", declared))
+        .withColumn("missing", F.array_except(declared, "names"))
         .unpivot(
             ["table_name", "messages", "first_offset"],
             ["unknown", "missing", "mistyped"],
@@ -69,7 +69,23 @@ def schema_drift(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lags(envelopes: DataFrame, allowed: timedelta) -> DataFrame:
+    """Per `table_name` and day of arrival: how long accepted changes took to reach the broker."""
+    lag = F.expr("(double(unix_millis(msg_time)) - payload.ts_ms) / 1000")
+    return (
+        envelopes.where("reason IS NULL")
+        .groupBy("table_name", utc_day("msg_time").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count_if(lag > allowed.total_seconds()).alias("late_messages"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )
+
+
 def _per_table(columns: Callable[[SourceTable], Sequence[str]]) -> Column:
     """The `columns` of the source table that each row names in `table_name`."""
-    entries = ((f"'{name}'", f"array({str(columns(table))[1:-1]})") for name, table in TABLES.items())
-    return F.expr(f"map({', '.join(chain.from_iterable(entries))})[table_name]")
+    lists = {name: ", ".join(map(repr, columns(table))) for name, table in TABLES.items()}
+    entries = ", ".join(f"'{name}', array({listed})" for name, listed in lists.items())
+    return F.expr(f"map({entries})[table_name]")

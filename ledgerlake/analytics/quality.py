@@ -3,15 +3,15 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import total
 from ledgerlake.operators.cleansing import cleaning_rules, decoded, is_usable
 from ledgerlake.operators.frames import having_values, stack, with_zero_rows
 from ledgerlake.operators.profiling import duplicate_profile, rule_violations
-from ledgerlake.operators.sequences import SlicedWindow, running_max
-from ledgerlake.tables import FOREIGN_KEYS, TABLES, SourceTable
+from ledgerlake.operators.sequences import SlicedWindow, running_max, running_sum
+from ledgerlake.tables import CURRENCY_COLUMNS, FOREIGN_KEYS, TABLES, SourceTable
 
 LOAN_RULES = {
     "remaining_over_amount": "remaining_balance > amount",
@@ -25,39 +25,43 @@ _OFFSETS_PER_SLICE = 100_000
 def log_duplicates(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per bronze log: rows with equal content, and those that share their offset as well."""
     content = stack({name: duplicate_profile(log.drop("cdc_offset")) for name, log in logs.items()})
-    offsets = stack({name: log.select("cdc_offset") for name, log in logs.items()})
-    relanded = offsets.groupBy("table_name").agg(
-        F.expr("count(*) - count(DISTINCT cdc_offset) AS relanded_rows")
+    # Offsets are nearly consecutive, so they are shuffled as sets of 64 in one word each.
+    relanded = (
+        stack({name: log.select("cdc_offset") for name, log in logs.items()})
+        .groupBy("table_name", F.shiftright("cdc_offset", 6))
+        .agg(F.expr("count(*) AS rows"), F.expr("bit_or(1L << int(cdc_offset & 63)) AS offsets"))
+        .groupBy("table_name")
+        .agg(F.expr("sum(rows - bit_count(offsets)) AS relanded_rows"))
     )
     return content.join(relanded, "table_name", "left").fillna(0, ["relanded_rows"])
 
 
 def log_health(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Per bronze log: lost offsets, unusable rows, late changes, and ids never seen created."""
-    columns = ("cdc_offset", "id", "cdc_timestamp", "cdc_operation IN ('r', 'c') AS creates")
+    columns = ("cdc_offset", "id", "cdc_timestamp", "int(cdc_operation IN ('r', 'c')) AS creates")
     messages = stack({name: log.selectExpr(*columns) for name, log in logs.items()}).distinct()
     # Unusable rows go along as one more id, null, so that the logs are read only once.
     messages = messages.withColumn("id", F.when(is_usable("id"), F.col("id")))
     by_arrival = SlicedWindow(
-        ["table_name", "id"], ["cdc_offset"], F.floor(F.col("cdc_offset") / _OFFSETS_PER_SLICE)
+        ["id", "table_name"], ["cdc_offset"], F.floor(F.col("cdc_offset") / _OFFSETS_PER_SLICE)
     )
-    per_id = (
-        by_arrival.running(messages, newest=running_max("cdc_timestamp"))
-        .groupBy("table_name", "id")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("cdc_offset").alias("first_offset"),
-            F.max("cdc_offset").alias("last_offset"),
-            F.expr("count_if(cdc_timestamp < newest) AS overtaken"),
-            F.count_if("creates").alias("creations"),
-        )
+    so_far = by_arrival.running(
+        messages,
+        newest=running_max("cdc_timestamp"),
+        seen=running_sum(F.lit(1)),
+        creations=running_sum("creates"),
     )
-    health = per_id.groupBy("table_name").agg(
-        F.expr("sum(messages) AS message_count"),
-        F.expr("max(last_offset) - min(first_offset) + 1 - sum(messages) AS missing_offsets"),
-        F.expr("sum(IF(id IS NULL, messages, 0)) AS unusable_rows"),
-        F.expr("sum(IF(id IS NULL, 0, overtaken)) AS out_of_order_rows"),
-        F.expr("count_if(id IS NOT NULL AND creations = 0) AS headless_ids"),
+
+    def usable_rows(condition: str) -> Column:
+        return F.count_if(F.col("id").isNotNull() & F.expr(condition))
+
+    ids, created_ids = usable_rows("seen = 1"), usable_rows("creates = 1 AND creations = 1")
+    health = so_far.groupBy("table_name").agg(
+        F.count("*").alias("message_count"),
+        F.expr("max(cdc_offset) - min(cdc_offset) + 1 - count(*)").alias("missing_offsets"),
+        F.count_if(F.col("id").isNull()).alias("unusable_rows"),
+        usable_rows("cdc_timestamp < newest").alias("out_of_order_rows"),
+        (ids - created_ids).alias("headless_ids"),
     )
     return with_zero_rows(health, ["table_name"], [(name,) for name in logs])
 
@@ -85,11 +89,13 @@ def cleaning_impact(log: DataFrame, table: SourceTable, run_date: date) -> DataF
 
 def inconsistent_loans(loan_log: DataFrame) -> DataFrame:
     """The bronze loan rows that break `LOAN_RULES` on their raw values, once per broken rule."""
-    dates = [decoded(TABLES["loan_account"], name).alias(name) for name in ("start_date", "end_date")]
+    dates = {name: decoded(TABLES["loan_account"], name) for name in ("start_date", "end_date")}
+    shown = ("loan_id", "status", "amount", "remaining_balance", *dates)
     rules = {name: F.expr(condition) for name, condition in LOAN_RULES.items()}
     return (
         rule_violations(loan_log.withColumnRenamed("id", "loan_id"), rules)
-        .select("cdc_offset", "rule_name", "loan_id", "status", "amount", "remaining_balance", *dates)
+        .withColumns(dates)
+        .select("cdc_offset", "rule_name", *shown)
         .distinct()
     )
 
@@ -103,16 +109,17 @@ def orphans(current: Callable[[str], DataFrame]) -> DataFrame:
     def pointers(child: str) -> DataFrame:
         keys = FOREIGN_KEYS[child]
         triples = ", ".join(f"'{column}', '{parent}', {column}" for column, parent in keys.items())
-        return current(child).selectExpr(f"stack({len(keys)}, {triples}) AS (child_column, parent, id)")
+        stacked = f"stack({len(keys)}, {triples}) AS (child_column, parent, id)"
+        return having_values(current(child).selectExpr(stacked), "id")
 
     parents = sorted({parent for keys in FOREIGN_KEYS.values() for parent in keys.values()})
     known = stack({parent: current(parent).select("id") for parent in parents}, "parent").distinct()
     is_orphan = F.col("is_known").isNull()
     findings = (
-        having_values(stack({child: pointers(child) for child in FOREIGN_KEYS}, "child_table"), "id")
+        stack({child: pointers(child) for child in FOREIGN_KEYS}, "child_table")
         .groupBy("child_table", "child_column", "parent", "id")
         .count()
-        .join(known.withColumn("is_known", F.lit(True)), ["parent", "id"], "left")
+        .join(known.withColumn("is_known", F.lit(True)), ["id", "parent"], "left")
         .groupBy("child_table", "child_column")
         .agg(
             F.sum("count").alias("checked_rows"),
@@ -124,13 +131,29 @@ def orphans(current: Callable[[str], DataFrame]) -> DataFrame:
     return with_zero_rows(findings, ["child_table", "child_column"], checked)
 
 
+def unknown_currencies(current: Callable[[str], DataFrame]) -> DataFrame:
+    """The codes in each currency column that no current currency has, and the rows using them."""
+    used = {
+        name: current(name).unpivot([], list(columns), "column_name", "code")
+        for name, columns in CURRENCY_COLUMNS.items()
+    }
+    return (
+        having_values(stack(used), "code")
+        .groupBy("table_name", "column_name", "code")
+        .agg(F.count("*").alias("row_count"))
+        .join(current("currency"), "code", "left_anti")
+        .select("table_name", "column_name", "code", "row_count")
+    )
+
+
 def shared_keys(stored_rows: DataFrame, table: SourceTable, key: Sequence[str]) -> DataFrame:
     """The values of a natural `key` that several of a table's uncleaned rows hold."""
     as_text = F.concat_ws("|", *[decoded(table, name) for name in key])
     return (
         having_values(stored_rows, *key)
         .groupBy(*key)
-        .agg(F.count("*").alias("id_count"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(F.count("*"), F.min("id"), F.max("id"))
+        .toDF(*key, "id_count", "min_id", "max_id")
         .where("id_count > 1")
         .select(as_text.alias("key_value"), "id_count", "min_id", "max_id")
     )
@@ -143,9 +166,26 @@ def silver_overview(rows: DataFrame, table: SourceTable, preview: int = 5) -> Da
         F.count("*").alias("rows"), F.count_if(is_live).alias("live")
     )
     smallest = per_key.select("key").orderBy("key").limit(preview)
+    listed = F.sort_array(F.collect_list("key")).cast("array<string>")
     return per_key.drop("key").unionByName(smallest, allowMissingColumns=True).agg(
         total("rows").alias("row_count"),
         F.count("rows").alias("key_count"),
         total("live").alias("current_rows"),
-        F.expr("array_join(cast(sort_array(collect_list(key)) AS array<string>), ',') AS first_keys"),
+        F.array_join(listed, ",").alias("first_keys"),
+    )
+
+
+def history_faults(versions: DataFrame, key: str) -> DataFrame:
+    """One row on a history table: its versions, and those that break a rule of validity periods.
+
+    A version must end after it begins, end no later than the next begins, and be current exactly
+    if it has no end. Two current rows of one key show as an overlap.
+    """
+    window = SlicedWindow.over_time([key], ["effective_time"])
+    reaches_into_next = "coalesce(end_time > next.effective_time, next IS NOT NULL)"
+    return window.lead(versions, "next", ["effective_time"]).selectExpr(
+        "count(*) AS version_count",
+        "count_if(end_time <= effective_time) AS empty_periods",
+        f"count_if({reaches_into_next}) AS overlapping_periods",
+        "count_if(is_current IS DISTINCT FROM (end_time IS NULL)) AS wrong_flags",
     )

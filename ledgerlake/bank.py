@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.defaults import BASE_CURRENCY, REPORTING_DATE
 from ledgerlake.functions.utc import end_of
-from ledgerlake.lake import Lake
+from ledgerlake.lake import Lake, is_lake
 from ledgerlake.operators.cleansing import clean_changes, is_usable
 from ledgerlake.operators.fx import Rates
 from ledgerlake.operators.history import current_rows, rows_as_of
+from ledgerlake.operators.merge import HistoryTable, KeyedTable
 from ledgerlake.operators.ranking import latest_per_key
-from ledgerlake.sinks import files
 from ledgerlake.sources.export import Export
 from ledgerlake.tables import CHANGE_ORDER, TABLES
 
@@ -55,25 +55,33 @@ class Bank:
 
 
 class LakeBank(Bank):
-    """The same views read from a lake's silver tables, which saves working them out each time."""
+    """The same views read from a lake's silver tables, which saves working them out each time.
+
+    A table that silver does not hold yet is worked out from bronze rather than taken for empty.
+    """
 
     def __init__(self, lake: Lake, run_date: date = REPORTING_DATE):
         super().__init__(lake.log, run_date)
         self._lake = lake
 
     def changes(self, name: str) -> DataFrame:
-        if TABLES[name].keeps_history:
-            return self._lake.silver(name).changes()
-        return super().changes(name)
+        silver = self._loaded(name)
+        return silver.changes() if isinstance(silver, HistoryTable) else super().changes(name)
 
     def current(self, name: str) -> DataFrame:
-        return self._lake.silver(name).current()
+        silver = self._loaded(name)
+        return silver.current() if silver else super().current(name)
 
     def as_of(self, name: str, moment: datetime) -> DataFrame:
-        if TABLES[name].keeps_history:
-            return self._lake.silver(name).as_of(moment)
+        silver = self._loaded(name)
+        if isinstance(silver, HistoryTable):
+            return silver.as_of(moment)
         return super().as_of(name, moment)
 
+    def _loaded(self, name: str) -> KeyedTable | None:
+        silver = self._lake.silver(name)
+        return silver if silver.store.has_partitions() else None
+
 
 class _PastBank(Bank):
     def __init__(self, present: Bank, day: date):
@@ -93,8 +101,8 @@ class _PastBank(Bank):
 
 
 def open_bank(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> Bank:
-    """The bank in `data_dir`, which is either a lake with silver tables or an export of logs."""
-    if files.exists(spark, f"{data_dir}/silver"):
+    """The bank in `data_dir`, which is either a lake or an export of logs."""
+    if is_lake(spark, data_dir):
         return LakeBank(Lake(spark, data_dir), run_date)
     export = Export(spark, data_dir)
     return Bank(lambda name: export.log(TABLES[name]), run_date)

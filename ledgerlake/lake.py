@@ -32,6 +32,15 @@ class Lake:
         """The lake in `root`, or a new one in scratch space."""
         return cls(spark, root or scratch_folder(spark, "lake"))
 
+    @classmethod
+    def over(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Lake":
+        """The lake in `data_dir`, or if that is an export, the lake `at` root starting from it."""
+        if not is_lake(spark, data_dir):
+            return cls.at(spark, root).starting_from(data_dir)
+        if root not in (None, data_dir):
+            raise ValueError(f"{data_dir} is a lake itself and cannot feed the one in {root}")
+        return cls(spark, data_dir)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root.rstrip("/"), *parts])
 
@@ -106,5 +115,9 @@ class Lake:
         return folder and Export(self.spark, folder)
 
 
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/bronze")
+
+
 def _with_priority(log: DataFrame, priority: int) -> DataFrame:
     return log.withColumn("cdc_priority", F.lit(priority))

@@ -35,7 +35,9 @@ class Rates:
         )
         return cls(having_values(quotes, *quotes.columns), base)
 
-    def attach(self, rows: DataFrame, day: Column | date, missing: MissingRate = "one") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, day: Column | date, missing: MissingRate = "one"
+    ) -> DataFrame:
         """Add the `rate` of each row's `currency_code` on `day`, and `rate_missing`.
 
         The base currency always has rate 1. Where the day has no quote, `missing` decides:
@@ -60,8 +62,8 @@ class Rates:
 
     def convert(self, rows: DataFrame, day: Column | date, **amounts: str) -> DataFrame:
         """Add each named column as the given amount column times the rate, or 1 without one."""
-        converted = [(F.col(amount) * F.col("rate")).alias(name) for name, amount in amounts.items()]
-        return self.attach(rows, day).select(*rows.columns, *converted)
+        converted = {name: F.col(amount) * F.col("rate") for name, amount in amounts.items()}
+        return self.attach(rows, day).withColumns(converted).drop("rate", "rate_missing")
 
     def _with_earlier_rate(self, rows: DataFrame) -> DataFrame:
         """Fill the gaps on the rate side, so that `rows` only meet two calendar-sized tables."""

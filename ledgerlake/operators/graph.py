@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). They never add edges, and need about log n passes even for one
     long chain. It ends when no edge moves, at which point every component is a star.
     """
-    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
-    links, moved = materialize_measuring(links.distinct(), "links", F.count("*"))
+    pairs = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
+    links, moved = materialize_measuring(pairs.where("high != low"), "links", F.count("*"))
     while moved:
         stars = _small_star(_large_star(links))
         links, moved = materialize_measuring(stars, "links", F.count_if("moved"))
@@ -44,7 +44,9 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node's lesser neighbours to the smallest of them instead."""
     smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
     relinked = lookup(links, smallest, "high").selectExpr(
-        "IF(low = smallest, high, low) AS high", "smallest AS low", "moved OR low != smallest AS moved"
+        "IF(low = smallest, high, low) AS high",
+        "smallest AS low",
+        "moved OR low != smallest AS moved",
     )
     return relinked.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
@@ -63,11 +65,8 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     nodes, node_count = materialize_measuring(degrees, "nodes", F.count("*"))
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"), "in_count", "out_count")
-    senders = nodes.withColumnRenamed("node", "src")
-    shares = materialize(
-        lookup(links, senders, "src").selectExpr("src AS node", "dst", "edges / out_count AS share"),
-        "shares",
-    )
+    sent = lookup(links.withColumnRenamed("src", "node"), nodes, "node")
+    shares = materialize(sent.selectExpr("node", "dst", "edges / out_count AS share"), "shares")
 
     # A score is what a node receives over edges plus a part that is the same for all nodes, and
     # that part is whatever the edges leave of the total. So an iteration is one join and one sum.
@@ -96,7 +95,8 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame, max_hops: int) -> Da
         reached = usable.groupBy("dst").agg(F.min("time")).toDF("node", "arrival")
         frontier = materialize(reached, "frontier")
         frontiers.append(frontier.withColumn("hops", F.lit(hops)))
-        usable = lookup(edges, frontier.toDF("src", "arrival"), "src", "inner").where("time > arrival")
+        leaving = lookup(edges, frontier.toDF("src", "arrival"), "src", "inner")
+        usable = leaving.where("time > arrival")
     return (
         union_all(frontiers)
         .groupBy("node")
@@ -118,7 +118,7 @@ def timed_triangles(edges: DataFrame, within: timedelta) -> DataFrame:
         "frame", time_slice("time", within) - F.col("frames_back")
     )
     links = materialize(framed.select("frame", "src", "dst").distinct(), "links")
-    legs = lookup(framed, _routes(links), ["frame", "src", "dst"], "inner")
+    legs = lookup(framed, _routes(links), ["src", "dst", "frame"], "inner")
     return (
         _count_cycles(legs.where("leg > 1 OR frames_back = 0"), within)
         .groupBy("id", "src", "time")
@@ -132,20 +132,19 @@ def _routes(links: DataFrame) -> DataFrame:
     A triangle is only looked for from its node of lowest degree, which keeps hubs from pairing up
     their neighbours: m links give at most about m * sqrt(m) candidates.
     """
-    degrees = (
-        links.selectExpr("frame", "explode(array(src, dst)) AS node").groupBy("frame", "node").count()
-    )
+    ends = links.selectExpr("frame", "explode(array(src, dst)) AS node")
+    degrees = ends.groupBy("frame", "node").count()
     ranked = links
     for end in ("src", "dst"):
-        ranked = lookup(ranked, degrees.toDF("frame", end, f"{end}_degree"), ["frame", end])
+        ranked = lookup(ranked, degrees.toDF("frame", end, f"{end}_degree"), [end, "frame"])
     ranked = ranked.where("least(src_degree, dst_degree) > 1").selectExpr(
         "frame", "src", "dst", "(src_degree, src) < (dst_degree, dst) AS climbs"
     )
     ranked = materialize(ranked, "ranked")
     leaving = ranked.where("climbs").selectExpr("frame", "src AS a", "dst AS b")
     entering = ranked.where("NOT climbs").selectExpr("frame", "src AS c", "dst AS a")
-    triangles = leaving.join(entering, ["frame", "a"]).join(
-        ranked.selectExpr("frame", "src AS b", "dst AS c"), ["frame", "b", "c"], "left_semi"
+    triangles = leaving.join(entering, ["a", "frame"]).join(
+        ranked.selectExpr("frame", "src AS b", "dst AS c"), ["b", "c", "frame"], "left_semi"
     )
     rotations = triangles.selectExpr("frame", "stack(3, a, b, c, b, c, a, c, a, b) AS (a, b, c)")
     return rotations.selectExpr(

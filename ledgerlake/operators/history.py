@@ -16,6 +16,8 @@ from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.operators.sequences import SlicedWindow
 from ledgerlake.tables import CHANGE_ORDER
 
+VALIDITY = ("effective_time", "end_time", "is_current")
+
 
 def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's latest change, unless that is a delete."""

@@ -18,12 +18,12 @@ def lookup(
 
     There is no broadcast hint: Spark broadcasts `table` while it is under the size threshold and
     shuffles otherwise, and adaptive execution then splits the hot key's partition. It only does so
-    when both sides come straight out of a shuffle, which a table just deduplicated or grouped by
-    its key does not. Joining on a computed copy of that key gives it a shuffle of its own.
+    if the join shares its partitioning neither with the step that made `table` unique nor with a
+    later step on the same key. Computed copies of the key keep it apart from both.
     """
     keys = [on] if isinstance(on, str) else list(on)
     copies = {key: F.expr(f"IF(`{key}` IS NULL, NULL, `{key}`)") for key in keys}
-    return rows.join(table.withColumns(copies), keys, how)
+    return rows.join(table.withColumns(copies), keys, how).withColumns(copies)
 
 
 def keyed_as(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:

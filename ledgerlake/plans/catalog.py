@@ -42,5 +42,10 @@ def _plans_in(module: ModuleType) -> dict[str, Plan]:
     }
 
 
-PLANS_BY_TOPIC = {module.__doc__: _plans_in(module) for module in (*_LOADING, *_REPORTING)}
+def summary(documented: object) -> str:
+    """The first line of a plan's or a module's description."""
+    return inspect.getdoc(documented).partition("\n")[0]
+
+
+PLANS_BY_TOPIC = {summary(module): _plans_in(module) for module in (*_LOADING, *_REPORTING)}
 PLANS = {name: plan for plans in PLANS_BY_TOPIC.values() for name, plan in plans.items()}

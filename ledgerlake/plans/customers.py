@@ -12,12 +12,16 @@ from ledgerlake.marts.customers import customer_profiles
 from ledgerlake.marts.merchants import merchant_spending
 
 
-def generational_matrix(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
+def generational_matrix(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Spending at merchants by category and generation."""
     return customers.spend_by_generation(merchant_spending(open_bank(spark, data_dir, run_date)))
 
 
-def segment_counts(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
+def segment_counts(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Number, share and wealth of the customers in each segment."""
     bank = open_bank(spark, data_dir, run_date)
     return customers.segment_sizes(customer_profiles(bank, with_sign_ins=False))
@@ -79,4 +83,6 @@ def customer_clusters(
 
 def _rfm_measures(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     bank = open_bank(spark, data_dir)
-    return customers.rfm_measures(bank.current("transfer"), bank.current("account"), bank.rates(), run_date)
+    return customers.rfm_measures(
+        bank.current("transfer"), bank.current("account"), bank.rates(), run_date
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.bank import LakeBank
 from ledgerlake.defaults import DAILY_RUN_DATE
 from ledgerlake.lake import Lake
-from ledgerlake.marts import MARTS, Mart
+from ledgerlake.marts import MARTS
 from ledgerlake.operators.frames import stack
 from ledgerlake.sinks import files
 from ledgerlake.sinks.jdbc import Database
@@ -48,19 +48,13 @@ def run_daily(
     up where it stopped, so the remedy for any failure is to run again.
     """
     bank = LakeBank(lake, run_date)
-
-    def build(mart: Mart) -> None:
-        mart.refresh(lake, bank)
-        if database:
-            mart.publish(lake, database)
-
     try:
         outcomes = run_steps(
             lake.spark,
             {"bronze": partial(land, lake, feed, evolve=evolve)},
             {"silver_dimensions": partial(load_silver, lake, DIMENSIONS, run_date)},
             {"silver_facts": partial(load_silver, lake, FACTS, run_date)},
-            {name: partial(build, mart) for name, mart in MARTS.items()},
+            {name: partial(mart.refresh, lake, bank, database) for name, mart in MARTS.items()},
             retries=1,
             retry_delay=retry_delay,
         )

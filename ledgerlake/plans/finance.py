@@ -32,7 +32,8 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_merchants(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The `k` merchants with the most spending in each category."""
     bank = open_bank(spark, data_dir)
-    return finance.leading_merchants(bank.current("transfer"), bank.current("merchant"), bank.rates(), k)
+    transfers, merchants = bank.current("transfer"), bank.current("merchant")
+    return finance.leading_merchants(transfers, merchants, bank.rates(), k)
 
 
 def fx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +42,12 @@ def fx_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.under_each_rate_policy(bank.current("transfer"), bank.rates())
 
 
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days and currencies that lack a rate, and how far that understates reported volume."""
+    bank = open_bank(spark, data_dir)
+    return finance.unquoted_volume(bank.current("transfer"), bank.rates())
+
+
 def financial_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume for auditors: by the sender's branch at the time, at the last known rate."""
     bank = open_bank(spark, data_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.analytics import accounts
 from ledgerlake.bank import open_bank
 from ledgerlake.defaults import PERIOD_START, REPORTING_DATE
-from ledgerlake.operators.history import daily_versions, temporal_join, tracked_versions
+from ledgerlake.operators.history import VALIDITY, daily_versions, temporal_join, tracked_versions
 from ledgerlake.operators.joins import keyed_as
 
 MID_PERIOD = datetime(2025, 5, 15, 12, tzinfo=UTC)
@@ -30,7 +30,7 @@ def scd2_tracked_columns(
 def scd2_daily_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account history with at most one version a day: that of the day's last change."""
     versions = daily_versions(open_bank(spark, data_dir).changes("account"), ["id"])
-    return versions.select("id", "effective_time", "end_time", "is_current", "balance", "account_level")
+    return versions.select("id", *VALIDITY, "balance", "account_level")
 
 
 def scd2_as_of(spark: SparkSession, data_dir: str, moment: datetime = MID_PERIOD) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.analytics.messages import changed_fields, schema_drift
+from ledgerlake.analytics.messages import arrival_lags, changed_fields, schema_drift
 from ledgerlake.defaults import DAILY_RUN_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.operators.frames import stack, union_all
@@ -63,7 +63,7 @@ def _describe_columns(lake: Lake, name: str) -> DataFrame:
 
     def description(column: str) -> str:
         kind = rows.schema[column].dataType
-        change = "added" if column not in declared else "kept" if kind == declared[column] else "retyped"
+        change = {None: "added", kind: "kept"}.get(declared.get(column), "retyped")
         return f"""named_struct(
             'column_name', '{column}',
             'data_type', '{kind.simpleString()}',
@@ -88,6 +88,13 @@ def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(_screened(Export(spark, data_dir)))
 
 
+def cdc_arrival_lag(
+    spark: SparkSession, data_dir: str, allowed: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """How long each table's changes took to reach the broker, and how many took too long."""
+    return arrival_lags(_screened(Export(spark, data_dir)), allowed)
+
+
 def cdc_field_audit(
     spark: SparkSession, data_dir: str, tables: Iterable[str] = AUDITED_TABLES
 ) -> DataFrame:
@@ -107,6 +114,6 @@ def _screened(export: Export) -> DataFrame:
         by_key[table.source_key].append(name)
     return union_all(
         open_envelopes(export.messages.read(export.spark, *names), key_only(TABLES[names[0]]))
-        .withColumn("payload", F.struct("payload.op"))
+        .withColumn("payload", F.struct("payload.op", "payload.ts_ms"))
         for names in by_key.values()
     )

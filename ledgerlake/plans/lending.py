@@ -20,7 +20,9 @@ def debt_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.debt_per_currency(open_bank(spark, data_dir).current("loan_account"))
 
 
-def portfolio_quality(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
+def portfolio_quality(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """The loan book by risk category."""
     bank = open_bank(spark, data_dir)
     return lending.book_by_risk(bank.current("loan_account"), bank.rates(), run_date)
@@ -49,7 +51,11 @@ def loan_default_scores(
     lake_dir: str | None = None,
     days: Sequence[date] = TRAINING_DAYS,
 ) -> DataFrame:
-    """Learn from the months between `days`, save the model, and score the loans active on the last."""
+    """Score each active loan by its chance of defaulting within a month.
+
+    The model learns from the months between `days`, is saved in the lake, and scores the loans
+    that were active on the last of those days.
+    """
     bank = open_bank(spark, data_dir)
     model_dir = Lake.at(spark, lake_dir).path("models", "loan_default", f"{days[-1]}-{uuid4().hex}")
     model = credit.train(credit.training_examples(bank, days), model_dir)

@@ -1,4 +1,10 @@
-"""Jobs that run a streaming monitor over the rows it has not seen yet and return its table."""
+"""Monitors of the live transfer and sign-in feeds.
+
+Each takes in the bronze rows that it has not seen yet and returns its table. With `every` it goes
+on looking for new rows at that interval until it is stopped. `data_dir` may be a lake.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,43 +15,58 @@ from ledgerlake.streaming.restatement import Monitor
 from ledgerlake.streaming.sessions import Sessions
 
 
-def stream_velocity_alerts(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Raise an alert when an account receives many transfers within a sliding hour."""
-    lake = Lake.at(spark, lake_dir).starting_from(data_dir)
-    return _drained(monitors.VELOCITY_ALERTS, lake, monitors.receipts(lake.log_stream("transfer")))
+    lake = Lake.over(spark, data_dir, lake_dir)
+    receipts = monitors.receipts(lake.log_stream("transfer"))
+    return _followed(monitors.VELOCITY_ALERTS, lake, receipts, every)
 
 
-def stream_velocity_watermarked(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_velocity_watermarked(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Raise the same alerts at low latency, from state that a watermark keeps bounded."""
-    lake = Lake.at(spark, lake_dir).starting_from(data_dir)
+    lake = Lake.over(spark, data_dir, lake_dir)
     receipts = monitors.receipts(lake.log_stream("transfer"))
-    return _drained(monitors.FastVelocityAlerts(), lake, receipts)
+    return _followed(monitors.FastVelocityAlerts(), lake, receipts, every)
 
 
-def stream_security_summary(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_security_summary(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep hourly counts of sign-ins, failures and untrusted devices per city."""
-    lake = Lake.at(spark, lake_dir).starting_from(data_dir)
-    summary = monitors.hourly_security(Bank(lake.log).devices())
-    return _drained(summary, lake, monitors.sign_in_attempts(lake.log_stream("sign_in")))
+    lake = Lake.over(spark, data_dir, lake_dir)
+    attempts = monitors.sign_in_attempts(lake.log_stream("sign_in"))
+    return _followed(monitors.hourly_security(Bank(lake.log)), lake, attempts, every)
 
 
-def stream_login_sessions(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_login_sessions(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Group sign-ins into sessions per account, with their attempts and failures."""
-    lake = Lake.at(spark, lake_dir).starting_from(data_dir)
-    return _drained(Sessions(), lake, monitors.sign_in_attempts(lake.log_stream("sign_in")))
+    lake = Lake.over(spark, data_dir, lake_dir)
+    attempts = monitors.sign_in_attempts(lake.log_stream("sign_in"))
+    return _followed(Sessions(), lake, attempts, every)
 
 
-def stream_transfers_without_login(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_transfers_without_login(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+) -> DataFrame:
     """Keep a table of the online transfers that no recent sign-in explains."""
-    lake = Lake.at(spark, lake_dir).starting_from(data_dir)
+    lake = Lake.over(spark, data_dir, lake_dir)
     activity = monitors.account_activity(
         lake.log_stream("transfer"), lake.log_stream("sign_in"), Bank(lake.log).current("channel")
     )
-    return _drained(monitors.UNEXPLAINED_TRANSFERS, lake, activity)
+    return _followed(monitors.UNEXPLAINED_TRANSFERS, lake, activity, every)
 
 
-def _drained(
-    monitor: Monitor | Sessions | monitors.FastVelocityAlerts, lake: Lake, events: DataFrame
+def _followed(
+    monitor: Monitor | Sessions | monitors.FastVelocityAlerts,
+    lake: Lake,
+    events: DataFrame,
+    every: timedelta | None,
 ) -> DataFrame:
-    monitor.start(lake, events).awaitTermination()
+    monitor.start(lake, events, every).awaitTermination()
     return monitor.read(lake)

@@ -21,7 +21,7 @@ from ledgerlake.operators.ranking import sample_exactly
 from ledgerlake.plans.silver import load_export
 from ledgerlake.sources.export import EXPORTED_TABLES
 from ledgerlake.steps import run_steps
-from ledgerlake.tables import NATURAL_KEYS, TABLES
+from ledgerlake.tables import NATURAL_KEYS, TABLES, WITH_HISTORY
 
 CATEGORICAL_COLUMNS = {
     "person": ["gender"],
@@ -41,7 +41,8 @@ _ROWS_REPRESENTED = {
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of every bronze table."""
-    return stack({name: profiling.null_profile(log) for name, log in _logs(spark, data_dir).items()})
+    logs = _logs(spark, data_dir)
+    return stack({name: profiling.null_profile(log) for name, log in logs.items()})
 
 
 def dq_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +75,13 @@ def dq_balance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_loan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loan records that owe more than was funded, are closed with a debt, or end before they start."""
+    """Loan rows that owe more than was lent, are closed with a debt, or end before they start."""
     return quality.inconsistent_loans(open_bank(spark, data_dir).log("loan_account"))
 
 
-def dq_cleaning_impact(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
+def dq_cleaning_impact(
+    spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """How many customer and account values each cleaning rule would change, discard or fill."""
     logs = _logs(spark, data_dir, ["person", "account"])
     return stack(
@@ -91,15 +94,20 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphans(open_bank(spark, data_dir).current)
 
 
+def dq_currency_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Currency codes on accounts, loans, transfers and rates that the currency table lacks."""
+    return quality.unknown_currencies(open_bank(spark, data_dir).current)
+
+
 def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Natural keys that the source declares unique but that several live rows share."""
     bank = open_bank(spark, data_dir)
-    return stack(
-        {
-            name: quality.shared_keys(bank.latest_as_stored(name).where(~is_delete()), TABLES[name], key)
-            for name, key in NATURAL_KEYS.items()
-        }
-    )
+
+    def shared(name: str) -> DataFrame:
+        live = bank.latest_as_stored(name).where(~is_delete())
+        return quality.shared_keys(live, TABLES[name], NATURAL_KEYS[name])
+
+    return stack({name: shared(name) for name in NATURAL_KEYS})
 
 
 def sample_k_rows(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0) -> DataFrame:
@@ -115,7 +123,14 @@ def validate_silver(lake: Lake) -> DataFrame:
     tables = {name: lake.silver(name) for name in TABLES}
     run_steps(lake.spark, {name: table.store.check_stored_schema for name, table in tables.items()})
     return stack(
-        {name: quality.silver_overview(table.read(), TABLES[name]) for name, table in tables.items()}
+        {name: quality.silver_overview(tables[name].read(), TABLES[name]) for name in tables}
+    )
+
+
+def validate_history(lake: Lake) -> DataFrame:
+    """Count the versions with an unsound period of validity in each written history table."""
+    return stack(
+        {name: quality.history_faults(lake.silver(name).read(), "id") for name in WITH_HISTORY}
     )
 
 
@@ -130,10 +145,11 @@ def validate_gold(lake: Lake, bank: Bank) -> DataFrame:
     def written(name: str) -> DataFrame:
         mart = MARTS[name]
         rows = mart.table(lake).read([bank.run_date] if mart.is_snapshot else None)
-        return rows.selectExpr("count(*) AS row_count", f"sum({_ROWS_REPRESENTED[name]}) AS mart_total")
+        represented = F.sum(F.expr(_ROWS_REPRESENTED[name]))
+        return rows.agg(F.count("*").alias("row_count"), represented.alias("mart_total"))
 
     def expected(rows: DataFrame, **counted: str) -> DataFrame:
-        counts = rows.selectExpr(*[f"count({column}) AS {mart}" for mart, column in counted.items()])
+        counts = rows.agg(*[F.count(column).alias(mart) for mart, column in counted.items()])
         return counts.unpivot([], None, "mart", "source_total")
 
     sources = [
@@ -158,6 +174,13 @@ def dq_silver_report(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return validate_silver(load_export(spark, data_dir, list(TABLES), lake_dir))
 
 
+def dq_history_integrity(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Load the three history tables, then count empty, overlapping and misflagged versions."""
+    return validate_history(load_export(spark, data_dir, WITH_HISTORY, lake_dir))
+
+
 def dq_gold_report(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = REPORTING_DATE
 ) -> DataFrame:

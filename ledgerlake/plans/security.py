@@ -54,13 +54,15 @@ def approx_large_transfers(spark: SparkSession, data_dir: str, fraction: float =
 def blocked_party_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful transfers whose sender or receiver was blocked at that moment."""
     bank = open_bank(spark, data_dir)
-    return fraud.with_blocked_party(bank.current("transfer"), bank.changes("account"), bank.changes("person"))
+    transfers = bank.current("transfer")
+    return fraud.with_blocked_party(transfers, bank.changes("account"), bank.changes("person"))
 
 
 def new_device_transfers(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
     """Transfers sent shortly after a first sign-in from a new device, a sign of takeover."""
     bank = open_bank(spark, data_dir)
-    return fraud.after_new_device(bank.current("transfer"), bank.current("sign_in"), timedelta(minutes=minutes))
+    transfers, sign_ins = bank.current("transfer"), bank.current("sign_in")
+    return fraud.after_new_device(transfers, sign_ins, timedelta(minutes=minutes))
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:

@@ -10,6 +10,7 @@ from ledgerlake.defaults import REPORTING_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.operators.cleansing import clean_changes, is_delete
 from ledgerlake.operators.frames import stack, with_zero_rows
+from ledgerlake.operators.history import VALIDITY
 from ledgerlake.operators.merge import Bucketing, LatestTable
 from ledgerlake.sinks.scratch import materialize
 from ledgerlake.sources.export import EXPORTED_TABLES, Export
@@ -88,7 +89,9 @@ def silver_account(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return _load_one(spark, data_dir, "account", lake_dir)
 
 
-def silver_loan_account(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_loan_account(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load loans, keeping every version with its period of validity."""
     return _load_one(spark, data_dir, "loan_account", lake_dir)
 
@@ -108,12 +111,16 @@ def silver_sign_in(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return _load_one(spark, data_dir, "sign_in", lake_dir)
 
 
-def silver_loan_payment(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_loan_payment(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load loan payments, keeping the latest row of each."""
     return _load_one(spark, data_dir, "loan_payment", lake_dir)
 
 
-def silver_exchange_rate(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_exchange_rate(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load exchange rates, keeping the latest row of each rate id."""
     return _load_one(spark, data_dir, "exchange_rate", lake_dir)
 
@@ -123,7 +130,9 @@ def _load_one(spark: SparkSession, data_dir: str, name: str, lake_dir: str | Non
     return rows.select(*dict.fromkeys([TABLES[name].silver_key, *rows.columns]))
 
 
-def silver_reference_tables(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def silver_reference_tables(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Load branches, channels, merchants and currencies, and list their rows in one shape."""
     lake = load_export(spark, data_dir, list(_LOOKUP_LISTING), lake_dir)
     return stack(
@@ -137,8 +146,10 @@ def silver_reference_tables(spark: SparkSession, data_dir: str, lake_dir: str |
     )
 
 
-def merge_scd1_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge the waiting transfer messages into the loaded table, and say what became of each row."""
+def merge_scd1_backlog(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Merge the waiting transfer messages into the loaded table, and give each row's fate."""
     lake = load_export(spark, data_dir, ["transfer"], lake_dir)
     land(lake, Export(spark, data_dir).messages, ["transfer"])
     transfers = lake.silver("transfer")
@@ -153,16 +164,20 @@ def merge_scd1_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None
     )
 
 
-def merge_scd2_backlog(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def merge_scd2_backlog(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Merge the waiting account messages, late and repeated ones too, into the loaded history."""
     lake = load_export(spark, data_dir, ["account"], lake_dir)
     land(lake, Export(spark, data_dir).messages, ["account"])
     load_silver(lake, ["account"], REPORTING_DATE)
-    validity = ("effective_time", "end_time", "is_current")
-    return lake.silver("account").read().select("id", *validity, "owner_id", "account_type", "balance")
+    history = lake.silver("account").read()
+    return history.select("id", *VALIDITY, "owner_id", "account_type", "balance")
 
 
-def upsert_natural_key(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def upsert_natural_key(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Keep one exchange rate per currency pair and day, whatever id it was entered under."""
     lake, name = Lake.at(spark, lake_dir), "daily_exchange_rate"
     table, key = TABLES["exchange_rate"], NATURAL_KEYS["exchange_rate"]

@@ -1,4 +1,4 @@
-SELECT topic, table_name, msg_offset, msg_value, payload, op, image,
+SELECT topic, table_name, msg_offset, msg_time, msg_value, payload, op, image,
        try_cast(payload ->> '$.ts_ms' AS bigint) AS ts_ms,
        CASE
            WHEN json_type(message) IS DISTINCT FROM 'OBJECT' THEN 'not_json'

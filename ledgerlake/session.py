@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Marts are small but have a folder per day, which is slow for one task to write alone.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Tables are loaded side by side and share the cluster evenly.
     "spark.scheduler.mode": "FAIR",
     # Unlike the default encoding, this one has statistics by which time filters can skip data.

@@ -48,8 +48,7 @@ class ParquetTable:
         return staged.unionByName(stored.join(superseded, list(self.partition_by), "left_anti"))
 
     def has_partitions(self) -> bool:
-        prefix = f"{self.partition_by[0]}="
-        return any(name.startswith(prefix) for name in files.names_in(self.spark, self.path))
+        return bool(self._folders_in(self.path))
 
     def existing(self, partitions: Iterable[Partition]) -> list[Partition]:
         """Those of `partitions` that have been written."""
@@ -61,7 +60,9 @@ class ParquetTable:
             self._check(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
 
     def replace_all(self, rows: DataFrame) -> None:
-        self._overwrite(self._clustered(rows), "static")
+        """Replace the table's content. The old rows stay until the new ones are all written."""
+        before = self._folders_in(self.path)
+        self._clear(before - set(map(self._folder, self.replace_partitions(rows))))
 
     def replace_partitions(
         self, rows: DataFrame, covering: Collection[Partition] = ()
@@ -73,11 +74,10 @@ class ParquetTable:
         """
         column, observation = self.partition_by[0], Observation()
         seen = F.collect_set(F.struct(column)).alias("partitions")
-        self._overwrite(self._clustered(rows).observe(observation, seen), "dynamic")
+        self._overwrite(self._clustered(rows).observe(observation, seen))
         written = {partition for (partition,) in observation.get["partitions"]}
-        for emptied in self.existing(set(covering) - written):
-            no_rows = empty(self.spark, self.schema).drop(column)
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._folder(emptied)}")
+        if unwritten := set(covering) - written:
+            self._clear(map(self._folder, self.existing(unwritten)))
         return written
 
     def rewrite_partitions(self, rows: DataFrame) -> None:
@@ -100,7 +100,7 @@ class ParquetTable:
             self._publish(pending)
 
     def _publish(self, staged: str) -> None:
-        self._overwrite(self._scan(staged, None), "dynamic")
+        self._overwrite(self._scan(staged, None))
         self._note_pending(None)
 
     def _note_pending(self, name: str | None) -> None:
@@ -121,9 +121,13 @@ class ParquetTable:
         return reader.parquet(*paths).select(*self.schema.names)
 
     def _found_in(self, root: str, partitions: Iterable[Partition]) -> list[Partition]:
-        folders = set(files.names_in(self.spark, root))
+        folders = self._folders_in(root)
         return [partition for partition in partitions if self._folder(partition) in folders]
 
+    def _folders_in(self, root: str) -> set[str]:
+        prefix = f"{self.partition_by[0]}="
+        return {name for name in files.names_in(self.spark, root) if name.startswith(prefix)}
+
     def _folder(self, partition: Partition) -> str:
         return f"{self.partition_by[0]}={_NULL_PARTITION if partition is None else partition}"
 
@@ -131,10 +135,15 @@ class ParquetTable:
         """Gather each partition's rows into files of even size, splitting large partitions."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", scope)
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
+    def _clear(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            no_rows = empty(self.spark, self.schema).drop(self.partition_by[0])
+            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check(rows.schema)
         declared = rows.select(*self.schema.names)

@@ -26,6 +26,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def check_shared(spark: SparkSession, folder: str) -> None:
+    """Raise unless what the executors write in `folder` can be read back. Leaves nothing behind."""
+    tasks = spark.sparkContext.defaultParallelism
+    with files.own_folder(spark, folder) as name:
+        spark.range(tasks, numPartitions=tasks).write.parquet(f"{folder}/{name}")
+        found = spark.read.parquet(f"{folder}/{name}").count()
+    if found != tasks:
+        raise RuntimeError(f"{folder} is not shared: {found} of {tasks} rows came back")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder, for as long as the application runs, and read them back.
 

@@ -40,7 +40,8 @@ def open_envelopes(messages: DataFrame, table: SourceTable) -> DataFrame:
     # Spark's parser stops after the first JSON value and ignores whatever trails it. Wrapping the
     # text shows whether it was exactly one value: only then is the closing flag reached.
     wrapped = F.concat(F.lit('{"_values":['), "msg_value", F.lit('],"_closed":true}'))
-    wrapper = schema_of(_values=ArrayType(envelope_schema(table)), _closed=BOOLEAN, _troubled=STRING)
+    values = ArrayType(envelope_schema(table))
+    wrapper = schema_of(_values=values, _closed=BOOLEAN, _troubled=STRING)
     # As a generator the parse runs once; a projection would be copied into every later filter.
     parsed = messages.where("msg_value IS NOT NULL").select(
         "*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
@@ -109,7 +110,8 @@ def json_kind(value: Column) -> Column:
 def _has_key(payload: Column, table: SourceTable) -> Column:
     key, is_delete = table.source_key, payload["op"] == "d"
     if table.columns[key] != STRING:
-        return F.when(is_delete, payload["before"][key]).otherwise(payload["after"][key]).isNotNull()
+        row = F.when(is_delete, payload["before"]).otherwise(payload["after"])
+        return row[key].isNotNull()
     # The typed parser turns any JSON value into text, so look at what was really sent.
     path = F.when(is_delete, f"$.payload.before.{key}").otherwise(f"$.payload.after.{key}")
     sent = F.try_variant_get(F.try_parse_json("msg_value"), path, "variant")

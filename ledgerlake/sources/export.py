@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.feeds import MessageLog
 from ledgerlake.sources.parquet import MAX_BATCH_BYTES, stream_parquet
 from ledgerlake.tables import TABLES, SourceTable
@@ -26,7 +27,11 @@ class Export:
         return f"{self.folder}/bronze_{name}.parquet"
 
     def log(self, table: SourceTable) -> DataFrame:
-        return self.spark.read.schema(table.bronze_schema).parquet(self.path(table.name))
+        """A table's bronze rows. For one without an exported log, its messages stand in."""
+        if table.name in EXPORTED_TABLES:
+            return self.spark.read.schema(table.bronze_schema).parquet(self.path(table.name))
+        envelopes = open_envelopes(self.messages.read(self.spark, table.name), table)
+        return envelopes.where("reason IS NULL").select(*bronze_columns(table))
 
     def stream(self, table: SourceTable, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         path = self.path(table.name)

@@ -37,8 +37,9 @@ def run_steps(
     *phases: Steps,
     retries: int = 0,
     retry_delay: timedelta = timedelta(0),
+    max_parallel: int | None = None,
 ) -> list[Outcome]:
-    """Run the phases in order and each phase's steps side by side.
+    """Run the phases in order and each phase's steps side by side, `max_parallel` at a time.
 
     After a phase with a failed step the later ones are skipped, and `StepsFailed` is raised once
     every step has an outcome.
@@ -65,7 +66,7 @@ def run_steps(
         if any(outcome.error for outcome in outcomes):
             outcomes += [Outcome(name, "skipped") for name in steps]
             continue
-        with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        with ThreadPoolExecutor(max_parallel or max(len(steps), 1)) as pool:
             running = [
                 pool.submit(inheritable_thread_target(spark)(attempt), name, step)
                 for name, step in steps.items()

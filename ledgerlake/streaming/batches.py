@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +42,7 @@ def run_streams(
     start: Callable[[str], StreamingQuery],
     tables: Iterable[str],
     until_idle: bool = False,
+    max_parallel: int | None = None,
 ) -> list[Outcome]:
     """Run `start(table)` for all tables side by side, and wait until every stream has ended.
 
@@ -59,16 +60,18 @@ def run_streams(
         finally:
             stream.stop()
 
-    return run_steps(spark, {table: partial(follow, table) for table in tables})
+    steps = {table: partial(follow, table) for table in tables}
+    return run_steps(spark, steps, max_parallel=max_parallel)
 
 
 def set_aside(
     batch: DataFrame, is_rejected: Column, quarantine: AppendTable, log: LoadLog, load: str
 ) -> None:
-    """Quarantine the rejected rows of a load and record its counts, in one pass."""
-    counts = Observation()
-    counted = batch.observe(
-        counts, F.count("*").alias("rows_read"), F.count_if(is_rejected).alias("rows_rejected")
-    )
-    quarantine.write(counted.where(is_rejected), load)
-    log.record(load, **counts.get)
+    """Quarantine the rejected rows of a load and record its counts.
+
+    Counting reads only the columns of the condition, which is all that a clean batch costs.
+    """
+    rows_read, rows_rejected = batch.agg(F.count("*"), F.count_if(is_rejected)).first()
+    if rows_rejected:
+        quarantine.write(batch.where(is_rejected), load)
+    log.record(load, rows_read, rows_rejected)

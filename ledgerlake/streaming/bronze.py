@@ -25,6 +25,7 @@ def land(
     evolve: bool = False,
     every: timedelta | None = None,
     until_idle: bool = False,
+    max_parallel: int | None = None,
 ) -> list[Outcome]:
     """Land the messages that `tables` have not seen yet, each table in a stream of its own.
 
@@ -37,7 +38,7 @@ def land(
         messages = feed.stream(lake.spark, name)
         return start_stream(messages, handle, lake.checkpoint("bronze", name), every)
 
-    return run_streams(lake.spark, start, tables, until_idle)
+    return run_streams(lake.spark, start, tables, until_idle, max_parallel)
 
 
 def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load: str) -> None:

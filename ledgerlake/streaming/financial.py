@@ -6,15 +6,19 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlake.bank import Bank
 from ledgerlake.functions.utc import end_of, start_of, utc_day
 from ledgerlake.lake import Lake
 from ledgerlake.marts.financial import DAILY_FINANCIAL, daily_financial
+from ledgerlake.operators.cleansing import clean_changes
 from ledgerlake.operators.merge import LatestTable
 from ledgerlake.sinks import files
 from ledgerlake.streaming.batches import start_stream
-from ledgerlake.streaming.silver import admit
+from ledgerlake.tables import TABLES
+
+_UNUSED = ("create_time", "to_account_id", "merchant_id", "comment")
 
 
 def start_financial_refresh(
@@ -22,16 +26,20 @@ def start_financial_refresh(
 ) -> StreamingQuery:
     """Upsert a stream of bronze transfers and restate just the report dates that they change.
 
-    This takes the place of the lake's silver load of transfers. `bank` supplies the other tables.
+    The stream keeps its own table of transfers, with only the columns that the mart needs: it has
+    to see each change before it is merged, whatever the silver load is doing meanwhile. `bank`
+    supplies the other tables.
     """
-    table, transfers = lake.table("transfer"), lake.silver("transfer")
+    table, state = TABLES["transfer"], lake.path("state", DAILY_FINANCIAL.name)
+    needed = StructType([field for field in table.change_schema if field.name not in _UNUSED])
+    transfers = LatestTable(lake.spark, f"{state}/transfer", needed, ["id"], lake.bucketing)
     checkpoint = lake.checkpoint("gold", DAILY_FINANCIAL.name)
 
     def refresh(batch: DataFrame, load: str) -> None:
-        changes = admit(lake, table, bank.run_date, batch, load)
+        changes = clean_changes(batch, table, bank.run_date)
 
         # After the merge nothing shows which day a transfer has left, so a replay needs a note.
-        note = lake.path("restated_dates", f"{load}.json")
+        note = f"{state}/restated_dates/{load}.json"
         noted = files.read_json(lake.spark, note)
         if noted is None:
             noted = [day and day.isoformat() for day in _days_changed(transfers, changes)]

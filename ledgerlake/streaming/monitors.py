@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.bank import Bank
 from ledgerlake.functions.cleaning import title_case
 from ledgerlake.functions.labels import failed, succeeded, untrusted
 from ledgerlake.lake import Lake
@@ -39,16 +40,17 @@ def busy_windows(received: DataFrame, min_receipts: int = VELOCITY_RECEIPTS) ->
         .groupBy("account_id", F.window("txn_time", VELOCITY_WINDOW, VELOCITY_SLIDE))
         .agg(F.count("*").alias("receipt_count"))
         .where(F.col("receipt_count") >= min_receipts)
-        .selectExpr(
-            "account_id", "window.start AS window_start", "window.end AS window_end", "receipt_count"
-        )
+        .select("account_id", "window.*", "receipt_count")
+        .withColumnsRenamed({"start": "window_start", "end": "window_end"})
     )
 
 
 VELOCITY_ALERTS = Monitor(
     "velocity_alerts",
     busy_windows,
-    schema_of(account_id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, receipt_count=BIGINT),
+    schema_of(
+        account_id=BIGINT, window_start=TIMESTAMP, window_end=TIMESTAMP, receipt_count=BIGINT
+    ),
     event_time="txn_time",
     result_time="window_start",
     days_ahead=1,
@@ -67,7 +69,9 @@ class FastVelocityAlerts:
     def __init__(self, max_lateness: timedelta = timedelta(days=4)):
         self.max_lateness = max_lateness
 
-    def start(self, lake: Lake, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(
+        self, lake: Lake, events: DataFrame, every: timedelta | None = None
+    ) -> StreamingQuery:
         recent = events.withWatermark("txn_time", f"{self.max_lateness.total_seconds()} seconds")
         checkpoint = lake.checkpoint("monitors", self.name)
         return start_stream(busy_windows(recent), self._updates(lake).write, checkpoint, every)
@@ -88,12 +92,16 @@ def sign_in_attempts(sign_in_log: DataFrame) -> DataFrame:
     return complete.withColumn("sign_in_time", F.timestamp_micros("sign_in_time"))
 
 
-def hourly_security(devices: DataFrame) -> Monitor:
-    """Hourly counts of `sign_in_attempts`, failures and untrusted `devices` per city."""
+def hourly_security(bank: Bank) -> Monitor:
+    """Hourly counts of `sign_in_attempts`, failures and untrusted devices per city.
+
+    The bank's devices are read anew for each batch, so a long-running stream sees new ones.
+    """
 
     def count_by_hour(attempts: DataFrame) -> DataFrame:
+        devices = keyed_as(bank.devices(), "device_id", "is_trusted")
         return (
-            lookup(attempts.distinct(), keyed_as(devices, "device_id", "is_trusted"), "device_id")
+            lookup(attempts.distinct(), devices, "device_id")
             .withColumn("hour_start", F.window("sign_in_time", "1 hour")["start"])
             .groupBy("hour_start", title_case("location_city").alias("location_city"))
             .agg(
@@ -134,8 +142,8 @@ def without_sign_in(activity: DataFrame) -> DataFrame:
     events = activity.distinct()
     transfers = events.where("transfer_id IS NOT NULL").withColumnRenamed("time", "txn_time")
     sign_ins = events.where("transfer_id IS NULL").selectExpr("account_id", "time AS signed_in")
-    matched = asof_join(transfers, sign_ins, "account_id", "txn_time", "signed_in", SIGN_IN_VALIDITY)
-    return matched.where("signed_in IS NULL").drop("signed_in")
+    joined = asof_join(transfers, sign_ins, "account_id", "txn_time", "signed_in", SIGN_IN_VALIDITY)
+    return joined.where("signed_in IS NULL").drop("signed_in")
 
 
 UNEXPLAINED_TRANSFERS = Monitor(

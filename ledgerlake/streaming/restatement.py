@@ -57,7 +57,9 @@ class Monitor:
     days_back: int = 0
     days_ahead: int = 0
 
-    def start(self, lake: Lake, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(
+        self, lake: Lake, events: DataFrame, every: timedelta | None = None
+    ) -> StreamingQuery:
         store = EventStore(lake, self.name, events.schema, self.event_time)
 
         def restate(batch: DataFrame, load: str) -> None:

@@ -42,7 +42,9 @@ class Sessions:
         if self.gap > DAY:
             raise ValueError("the session gap must be at most a day")
 
-    def start(self, lake: Lake, events: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+    def start(
+        self, lake: Lake, events: DataFrame, every: timedelta | None = None
+    ) -> StreamingQuery:
         store = EventStore(lake, self.name, events.schema, "sign_in_time")
         table = self._table(lake)
 

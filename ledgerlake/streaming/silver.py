@@ -11,7 +11,6 @@ from ledgerlake.operators.cleansing import clean_changes, is_usable
 from ledgerlake.sinks.parquet import SchemaMismatch
 from ledgerlake.steps import Outcome
 from ledgerlake.streaming.batches import run_streams, set_aside, start_stream
-from ledgerlake.tables import SourceTable
 
 
 def load_silver(
@@ -20,29 +19,25 @@ def load_silver(
     run_date: date,
     every: timedelta | None = None,
     until_idle: bool = False,
+    max_parallel: int | None = None,
 ) -> list[Outcome]:
     """Merge the bronze rows that `tables` have not seen yet, each table in a stream of its own.
 
-    The streams stop when their backlog is drained, or with `every` keep looking for rows at that
-    interval. A stream cannot change its columns, so it stops rather than lose those of a table
-    that gains some meanwhile.
+    Rows without key or time go to the quarantine. The streams stop when their backlog is drained,
+    or with `every` keep looking for rows at that interval. A stream cannot change its columns, so
+    it stops rather than lose those of a table that gains some meanwhile.
     """
 
     def start(name: str) -> StreamingQuery:
         table, target = lake.table(name), lake.silver(name)
+        quarantine, log = lake.rejected_rows(name), lake.loads("silver", name)
 
         def merge(batch: DataFrame, load: str) -> None:
             if every and lake.table(name) != table:
                 raise SchemaMismatch(f"{name} has gained columns: start its silver load again")
-            target.merge(admit(lake, table, run_date, batch, load))
+            set_aside(batch, ~is_usable(table.silver_key), quarantine, log, load)
+            target.merge(clean_changes(batch, table, run_date))
 
         return start_stream(lake.log_stream(name), merge, lake.checkpoint("silver", name), every)
 
-    return run_streams(lake.spark, start, tables, until_idle)
-
-
-def admit(lake: Lake, table: SourceTable, run_date: date, batch: DataFrame, load: str) -> DataFrame:
-    """The cleaned changes of a bronze batch. Rows without key or time go to the quarantine."""
-    quarantine, log = lake.rejected_rows(table.name), lake.loads("silver", table.name)
-    set_aside(batch, ~is_usable(table.silver_key), quarantine, log, load)
-    return clean_changes(batch, table, run_date)
+    return run_streams(lake.spark, start, tables, until_idle, max_parallel)

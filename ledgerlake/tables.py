@@ -161,6 +161,7 @@ _SOURCE_TABLES = (
 TABLES = {table.name: table for table in _SOURCE_TABLES}
 FACTS = ("transfer", "loan_payment", "exchange_rate", "sign_in")
 DIMENSIONS = tuple(name for name in TABLES if name not in FACTS)
+WITH_HISTORY = tuple(name for name, table in TABLES.items() if table.keeps_history)
 
 # Child table -> its columns that hold an id -> the table the id belongs to.
 FOREIGN_KEYS = {
@@ -176,6 +177,14 @@ FOREIGN_KEYS = {
     "loan_payment": {"loan_id": "loan_account"},
 }
 
+# Table -> its columns that hold the code of a currency.
+CURRENCY_COLUMNS = {
+    "account": ("currency_code",),
+    "loan_account": ("currency_code",),
+    "transfer": ("currency_code",),
+    "exchange_rate": ("from_currency", "to_currency"),
+}
+
 # Columns that the source declares unique besides the primary key.
 NATURAL_KEYS = {
     "channel": ("channel_code",),
