@@ -5,6 +5,7 @@ scale, and share no logic with the Spark code. Each may select from other statem
 `sql/views`, and from these views of every source table:
 
     landed_<table>    the waiting messages that ingestion accepts
+    cleaned_<table>   every row of the log after cleaning, with the row as it was in `raw`
     changes_<table>   one cleaned change per key and instant, with effective_time and end_time
     versions_<table>  the changes that are not deletes
     latest_<table>    each key's last change
@@ -78,9 +79,9 @@ CLEANING_SQL = {
 CHANGES_SQL = """
     SELECT *, lead(effective_time) OVER (PARTITION BY {key} ORDER BY effective_time) AS end_time
     FROM (
-        SELECT *, epoch_ms(cdc_timestamp) AS effective_time,
+        SELECT * EXCLUDE (raw), epoch_ms(cdc_timestamp) AS effective_time,
                cdc_operation IS NOT DISTINCT FROM 'd' AS is_deleted
-        FROM (SELECT * REPLACE ({cleaning}) FROM (SELECT {decoded} FROM ({log})))
+        FROM cleaned_{name}
         WHERE {key} IS NOT NULL AND cdc_timestamp IS NOT NULL
         QUALIFY row_number() OVER (
             PARTITION BY {key}, cdc_timestamp ORDER BY cdc_offset DESC, is_message DESC) = 1
@@ -146,12 +147,12 @@ def _views_of(table: SourceTable, with_backlog: bool) -> dict[str, str]:
             " ts_ms AS cdc_timestamp, msg_offset AS cdc_offset"
             f" FROM screened_messages WHERE reason IS NULL AND table_name = '{name}'"
         ),
-        f"changes_{name}": CHANGES_SQL.format(
-            key=table.silver_key,
-            cleaning=CLEANING_SQL[name],
-            decoded=", ".join([*map(decoded, table.columns), "COLUMNS('^cdc_|is_message')"]),
-            log=" UNION ALL ".join(logs),
+        f"cleaned_{name}": (
+            f"SELECT * REPLACE ({CLEANING_SQL[name]}), raw FROM ("
+            f"SELECT {', '.join(map(decoded, table.columns))}, COLUMNS('^cdc_|is_message')"
+            f" FROM ({' UNION ALL '.join(logs)})) raw"
         ),
+        f"changes_{name}": CHANGES_SQL.format(name=name, key=table.silver_key),
         f"versions_{name}": (
             f"SELECT *, end_time IS NULL AS is_current FROM changes_{name} WHERE NOT is_deleted"
         ),
