@@ -37,8 +37,8 @@ class Bucketing:
     old the table is. Ranges wrap around after `range_buckets`. Other keys are hashed.
     """
 
-    ids_per_range: int = 4_000_000
-    range_buckets: int = 4096
+    ids_per_range: int = 1_000_000
+    range_buckets: int = 16_384
     hash_buckets: int = 8
 
     def bucket(self, schema: StructType, keys: Sequence[str]) -> Column:

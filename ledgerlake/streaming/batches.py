@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,8 @@ def start_stream(
 
     The stream stops when its backlog is drained, or with `every` looks for new rows at that
     interval until it is stopped. `load` names the batch: it stays the same when the batch is
-    replayed, and no other stream uses it.
+    replayed, and no other stream uses it. What `handle` selects or filters does not reach the
+    scan, so narrow `rows` down beforehand.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -66,12 +67,12 @@ def run_streams(
 
 def set_aside(
     batch: DataFrame, is_rejected: Column, quarantine: AppendTable, log: LoadLog, load: str
-) -> None:
-    """Quarantine the rejected rows of a load and record its counts.
-
-    Counting reads only the columns of the condition, which is all that a clean batch costs.
-    """
-    rows_read, rows_rejected = batch.agg(F.count("*"), F.count_if(is_rejected)).first()
-    if rows_rejected:
-        quarantine.write(batch.where(is_rejected), load)
-    log.record(load, rows_read, rows_rejected)
+) -> int:
+    """Quarantine the rejected rows of a load and record its counts in one pass; give its size."""
+    counts = Observation()
+    counted = batch.observe(
+        counts, F.count("*").alias("rows_read"), F.count_if(is_rejected).alias("rows_rejected")
+    )
+    quarantine.write(counted.where(is_rejected), load)
+    log.record(load, **counts.get)
+    return counts.get["rows_read"]

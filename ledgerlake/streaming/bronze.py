@@ -17,6 +17,9 @@ from ledgerlake.steps import Outcome
 from ledgerlake.streaming.batches import run_streams, set_aside, start_stream
 from ledgerlake.tables import TABLES
 
+# A quiet table would otherwise get a tiny file for every split of the feed.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def land(
     lake: Lake,
@@ -62,8 +65,8 @@ def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load:
     is_rejected = F.col("reason").isNotNull()
     with cached(parsed):
         quarantine = lake.rejected_messages(name)
-        set_aside(parsed, is_rejected, quarantine, lake.loads("bronze", name), load)
+        size = set_aside(parsed, is_rejected, quarantine, lake.loads("bronze", name), load)
         bronze = lake.bronze(name)
         # Silver may already be reading a finished load, so a replay leaves its files alone.
         if not bronze.has(load):
-            bronze.write(parsed.where(~is_rejected), load)
+            bronze.write(parsed.where(~is_rejected).coalesce(size // MIN_ROWS_PER_FILE + 1), load)

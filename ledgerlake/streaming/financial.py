@@ -35,9 +35,7 @@ def start_financial_refresh(
     transfers = LatestTable(lake.spark, f"{state}/transfer", needed, ["id"], lake.bucketing)
     checkpoint = lake.checkpoint("gold", DAILY_FINANCIAL.name)
 
-    def refresh(batch: DataFrame, load: str) -> None:
-        changes = clean_changes(batch, table, bank.run_date)
-
+    def refresh(changes: DataFrame, load: str) -> None:
         # After the merge nothing shows which day a transfer has left, so a replay needs a note.
         note = f"{state}/restated_dates/{load}.json"
         noted = files.read_json(lake.spark, note)
@@ -51,7 +49,8 @@ def start_financial_refresh(
             restated = daily_financial(bank, transfers.current().where(_happened_on(days)))
             DAILY_FINANCIAL.replace_dates(lake, restated, days)
 
-    return start_stream(transfer_log, refresh, checkpoint, every)
+    cleaned = clean_changes(transfer_log, table, bank.run_date).select(*needed.names)
+    return start_stream(cleaned, refresh, checkpoint, every)
 
 
 def _days_changed(transfers: LatestTable, changes: DataFrame) -> list[date | None]:

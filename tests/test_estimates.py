@@ -63,7 +63,8 @@ def test_large_transfers(spark, sample_export):
 
 def test_active_accounts(spark, export):
     query = """SELECT sign_in_time::date, list(account_id) FROM current_sign_in
-        WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND sign_in_time IS NOT NULL GROUP BY 1"""
+        WHERE status = 'SUCCESS' AND account_id IS NOT NULL AND sign_in_time IS NOT NULL
+        GROUP BY 1"""
     by_day = dict(exact(export, query).fetchall())
     found = security.approx_active_accounts(spark, export).collect()
     assert sorted(row[:2] for row in found) == sorted((day, len(by_day[day])) for day in by_day)

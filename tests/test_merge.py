@@ -56,7 +56,8 @@ def test_late_changes_become_closed_history_and_revive_nothing(lake, changes):
 
 
 def test_stored_history_answers_for_any_moment(lake, changes):
-    log, accounts = changes("account", odd_rows("account", random.Random(6))), lake.silver("account")
+    log = changes("account", odd_rows("account", random.Random(6)))
+    accounts = lake.silver("account")
     accounts.merge(log)
     for moment in map(utc, ("2025-01-01", "2025-04-30 23:59:59.999999", "2025-05-01")):
         assert_same(accounts.as_of(moment), rows_as_of(log, ["id"], moment))
