@@ -46,17 +46,15 @@ def score_transfers(
         .groupBy("account_id", "partner")
         .agg(F.count("*").alias("times_paid"))
     )
-    described = materialize(lookup(described, partners, ["account_id", "partner"]), "described")
-    owners = keyed_as(accounts, "account_id", "owner_id")
-    habits = _habits(described).join(owners, "account_id", "left")
-    in_session = asof_join(
-        lookup(described, habits, "account_id"),
-        _device_surprises(sign_ins, devices),
-        "account_id",
-        "txn_time",
-        "sign_in_time",
-        SESSION_LENGTH,
+    one_offs = partners.groupBy("account_id").agg(F.expr("count_if(times_paid = 1) AS one_offs"))
+    habits = (
+        _habits(described)
+        .join(one_offs, "account_id", "left")
+        .join(keyed_as(accounts, "account_id", "owner_id"), "account_id", "left")
     )
+    entries = _device_surprises(sign_ins, devices)
+    seen = asof_join(described, entries, "account_id", "txn_time", "sign_in_time", SESSION_LENGTH)
+    compared = lookup(lookup(seen, partners, ["account_id", "partner"]), habits, "account_id")
 
     surprises = {
         "amount": _amount_surprise(),
@@ -70,7 +68,7 @@ def score_transfers(
     strongest = F.greatest(
         *[F.expr(f"named_struct('size', {h}_surprise, 'habit', '{h}')") for h in surprises]
     )
-    return in_session.withColumns(parts).select(
+    return compared.withColumns(parts).select(
         *["transfer_id", "account_id", "owner_id", "txn_time", "amount_vnd", *parts],
         sum(map(F.col, parts)).alias("anomaly_score"),
         F.when(strongest["size"] > 0, strongest["habit"]).alias("top_reason"),
@@ -86,7 +84,6 @@ def _habits(described: DataFrame) -> DataFrame:
         F.count("day_part").alias("timed"),
         F.array(*by_day_part).alias("by_day_part"),
         F.count("partner").alias("addressed"),
-        F.count_if(F.col("times_paid") == 1).alias("one_offs"),
     )
 
 

@@ -10,6 +10,8 @@ from functools import partial
 from types import NoneType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame
+
 from ledgerlake.bank import LakeBank
 from ledgerlake.defaults import TOPIC_PREFIX
 from ledgerlake.lake import Lake
@@ -26,6 +28,7 @@ from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.financial import start_financial_refresh
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import DIMENSIONS, FACTS, TABLES
+from ledgerlake.views import register_views
 
 logger = logging.getLogger(__name__)
 
@@ -113,14 +116,17 @@ def validate(options: Namespace) -> None:
         raise ValidationFailed(f"faults in {', '.join(faulty)}")
 
 
+def sql(options: Namespace) -> None:
+    """Query the lake's bronze_<table>, silver_<table> and gold_<mart> with Spark SQL."""
+    lake = _lake(options)
+    register_views(lake, mentioned_in=options.query)
+    _deliver(lake.spark.sql(options.query), options)
+
+
 def run(options: Namespace) -> None:
     """Run a job or report by name, and show or save its result."""
     settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.plan)}
-    result = options.plan(build_session(), options.data, **settings)
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(options.show, truncate=False)
+    _deliver(options.plan(build_session(), options.data, **settings), options)
 
 
 def describe(options: Namespace) -> None:
@@ -140,6 +146,13 @@ def jdbc_url(url: str) -> Database:
     return Database(url, {name: value for name, value in given.items() if value})
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.out:
+        result.write.parquet(options.out)
+    else:
+        result.show(options.show, truncate=False)
+
+
 def _lake(options: Namespace) -> Lake:
     lake = Lake(build_session(), options.lake)
     return lake.starting_from(options.export) if options.export else lake
@@ -183,6 +196,7 @@ def _parser() -> ArgumentParser:
     )
     add("restate", restate, _lake_options, _every_option)
     add("validate", validate, _lake_options)
+    add("sql", sql, _lake_options, _result_options).add_argument("query")
     add("list", describe)
     plans = add("run", run).add_subparsers(required=True, metavar="NAME")
     for name, plan in PLANS.items():
@@ -230,12 +244,16 @@ def _database_option(parser: ArgumentParser) -> None:
     parser.add_argument("--database", type=jdbc_url, metavar="JDBC_URL", help="publish marts here")
 
 
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", metavar="DIR", help="save the result as Parquet in a new folder")
+    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
+
 def _plan_options(parser: ArgumentParser, plan: Plan) -> None:
     """An option for each of the plan's settings, read as the type that it declares."""
     parser.set_defaults(plan=plan)
     parser.add_argument("--data", required=True, metavar="DIR", help="an export or a lake")
-    parser.add_argument("--out", metavar="DIR", help="save the result as Parquet in a new folder")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    _result_options(parser)
     readers = {
         date: date.fromisoformat,
         datetime: datetime.fromisoformat,

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import total
 from ledgerlake.functions.utc import micros, time_slice
-from ledgerlake.operators.frames import union_all
+from ledgerlake.operators.frames import cached, union_all
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.sequences import SLICE_WIDTH, SlicedWindow, running_last, running_sum
 from ledgerlake.sinks.scratch import materialize, materialize_measuring
 
+_EDGES_PER_PART = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with the smallest node of its `component`. That one itself gets no row.
@@ -65,23 +67,43 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     nodes, node_count = materialize_measuring(degrees, "nodes", F.count("*"))
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"), "in_count", "out_count")
-    sent = lookup(links.withColumnRenamed("src", "node"), nodes, "node")
-    shares = materialize(sent.selectExpr("node", "dst", "edges / out_count AS share"), "shares")
 
     # A score is what a node receives over edges plus a part that is the same for all nodes, and
     # that part is whatever the edges leave of the total. So an iteration is one join and one sum.
     score, inflow = F.lit(1 / node_count), None
-    for _ in range(iterations):
-        sending = shares if inflow is None else lookup(shares, inflow, "node")
-        received = sending.groupBy("dst").agg(damping * F.sum(F.col("share") * score))
-        inflow, passed_on = materialize_measuring(
-            received.toDF("node", "inflow"), "inflow", total("inflow")
-        )
-        score = F.coalesce("inflow", F.lit(0.0)) + (1 - passed_on) / node_count
+    with cached(_shares(links, nodes)) as shares:
+        sending = shares
+        for _ in range(iterations):
+            amount = damping * F.sum(F.col("share") * score)
+            received = sending.groupBy("dst", "parts").agg(amount).toDF("node", "parts", "inflow")
+            inflow, passed_on = materialize_measuring(received, "inflow", total("inflow"))
+            score = F.coalesce("inflow", F.lit(0.0)) + (1 - passed_on) / node_count
+            per_part = inflow.selectExpr("node", "explode(sequence(1, parts)) AS part", "inflow")
+            sending = shares.join(per_part, ["node", "part"], "left")
     scored = nodes if inflow is None else nodes.join(inflow, "node", "left")
     return scored.select("node", score.alias("score"), "in_count", "out_count")
 
 
+def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The `share` of its score that each `node` sends to `dst`, laid out for repeated joins.
+
+    They are partitioned once, so that only scores are shuffled afterwards. A hub's links are dealt
+    into several parts; `parts` says how many copies of its score the receiver will need in turn.
+    """
+    parts = F.expr(f"out_count DIV {_EDGES_PER_PART} + 1 AS parts")
+    senders = nodes.select(F.col("node").alias("src"), "out_count", parts)
+    shares = lookup(links, senders, "src").selectExpr(
+        "src AS node", "pmod(hash(dst), parts) + 1 AS part", "dst", "edges / out_count AS share"
+    )
+    receivers = nodes.select(F.col("node").alias("dst"), parts).where("parts > 1")
+    return (
+        lookup(shares, receivers, "dst")
+        .fillna(1, ["parts"])
+        .repartition("node", "part")
+        .sortWithinPartitions("node", "part")
+    )
+
+
 def earliest_arrivals(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFrame:
     """The nodes that paths with strictly increasing edge `time` reach from `sources` (`node`).
 

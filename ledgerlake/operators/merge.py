@@ -148,7 +148,7 @@ class LatestTable(KeyedTable):
         def position(side: str) -> Column:
             return F.struct(*[f"{side}.{name}" for name in CHANGE_ORDER])
 
-        is_new = F.col("stored").isNull()
+        is_new = F.col("stored.cdc_timestamp").isNull()
         return pairs.withColumn(
             "merge_action",
             F.when(~is_new & (position("stored") >= position("incoming")), "stale")

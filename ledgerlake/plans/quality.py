@@ -143,8 +143,7 @@ def validate_gold(lake: Lake, bank: Bank) -> DataFrame:
     run_steps(lake.spark, checks)
 
     def written(name: str) -> DataFrame:
-        mart = MARTS[name]
-        rows = mart.table(lake).read([bank.run_date] if mart.is_snapshot else None)
+        rows = MARTS[name].as_built_on(lake, bank.run_date)
         represented = F.sum(F.expr(_ROWS_REPRESENTED[name]))
         return rows.agg(F.count("*").alias("row_count"), represented.alias("mart_total"))
 

@@ -26,6 +26,7 @@ class ParquetTable:
     """An ordinary partitioned Parquet folder, which any other tool can read as well.
 
     Each file is sorted by `sort_by`, so that filters on those columns skip most of its pages.
+    A table that is written a partition or two at a time can save the shuffle of `gather`.
     """
 
     spark: SparkSession
@@ -33,6 +34,7 @@ class ParquetTable:
     schema: StructType
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    gather: bool = True
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is listed.
@@ -133,7 +135,7 @@ class ParquetTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into files of even size, splitting large partitions."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -66,6 +66,15 @@ def test_validation_passes_only_for_a_date_that_was_built(loaded, capsys):
     assert main(["validate", "--lake", loaded.root, "--run-date", "2025-07-08"]) == 1
 
 
+def test_all_layers_can_be_queried_with_sql(loaded, tmp_path):
+    query = """
+        SELECT count(*) FROM GOLD_customer_360 JOIN silver_person ON id = person_id AND is_current
+        WHERE id IN (SELECT id FROM bronze_person)"""
+    assert main(["sql", query, "--lake", loaded.root, "--out", f"{tmp_path}/out"]) == 0
+    customers = loaded.silver("person").current().count()
+    assert sorted_rows(loaded.spark.read.parquet(f"{tmp_path}/out")) == [(customers,)]
+
+
 def test_stages_after_a_failed_one_are_skipped(lake, tmp_path):
     with pytest.raises(StepsFailed):
         run_daily(lake, TextFolder(str(tmp_path / "missing")), RUN_DATE, retry_delay=timedelta(0))

@@ -39,7 +39,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert sorted(found) == [(node, 0) for node in range(1, 100)] + star
 
 
-def test_page_rank(spark):
+def test_page_rank_with_hubs_dealt_into_parts(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlake.operators.graph._EDGES_PER_PART", 2)
     edges = random_edges(nodes=15, count=25)
     nodes = {node for _, src, dst, _ in edges for node in (src, dst)}
     degree = Counter(src for _, src, _, _ in edges)
