@@ -9,7 +9,7 @@ twice, or batches in another order, gives the same table. A table takes one writ
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from functools import reduce
 from operator import or_
@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegralType, StructType
 from ledgerlake.functions.utc import epoch_millis, utc_month
 from ledgerlake.operators.frames import cached
 from ledgerlake.operators.history import with_validity
+from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.sinks import files
 from ledgerlake.sinks.parquet import ParquetTable
@@ -31,7 +32,7 @@ STILL_OPEN = date(9999, 12, 1)
 
 @dataclass(frozen=True)
 class Bucketing:
-    """How keys are spread over a table's folders. It is fixed when the table is created.
+    """How keys are spread over a table's folders, which is fixed when the table is created.
 
     Serial ids stay together in ranges, so a day's changes fall into a few recent buckets however
     old the table is. Ranges wrap around after `range_buckets`. Other keys are hashed.
@@ -40,6 +41,8 @@ class Bucketing:
     ids_per_range: int = 1_000_000
     range_buckets: int = 16_384
     hash_buckets: int = 8
+    small_bucket_rows: int = 100_000
+    rows_per_change: int = 50
 
     def bucket(self, schema: StructType, keys: Sequence[str]) -> Column:
         if len(keys) == 1 and isinstance(schema[keys[0]].dataType, IntegralType):
@@ -48,15 +51,22 @@ class Bucketing:
             number = F.pmod(F.xxhash64(*keys), self.hash_buckets)
         return number.cast("int")
 
+    def is_worth_rewriting(self, rows: int, changes: int) -> bool:
+        """Whether a bucket is small, or has at least one change for every `rows_per_change`."""
+        return rows <= max(self.small_bucket_rows, changes * self.rows_per_change)
+
 
 class KeyedTable(ABC):
     """A stored table that changes are merged into.
 
     `schema` is that of the changes: the record's columns, `is_deleted` and the `CHANGE_ORDER`.
+    Their keys and `cdc_timestamp` must not be null.
     """
 
     _derived_columns: StructType
     _partition_by: tuple[str, ...]
+    # Whether a stored row may change, given `_since`: its key's earliest change in the batch.
+    _is_affected: str
 
     def __init__(
         self,
@@ -92,20 +102,23 @@ class KeyedTable(ABC):
         """Merge a batch of changes, creating the table if this is the first."""
         self.store.recover()
         batch = self._bucketed(changes)
-        if not self.store.has_partitions():
+        if self.store.has_partitions():
+            with cached(batch):
+                self._merge_into_stored(batch)
+        else:
+            self.store.replace_partitions(self._settle(batch))
+
+    def _merge_into_stored(self, batch: DataFrame) -> None:
+        stored = self._within_reach(batch)
+        if stored is None:
             self.store.replace_partitions(self._settle(batch))
             return
-        with cached(batch):
-            stored = self._within_reach(batch)
-            if stored is None:
-                self.store.replace_partitions(self._settle(batch))
-                return
-            batch_keys = batch.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
-            same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys]
-            affected = stored.join(batch_keys, same_key, "left_semi").select(*batch.columns)
-            untouched = stored.join(batch_keys, same_key, "left_anti")
-            settled = self._settle(affected.unionByName(batch))
-            self.store.rewrite_partitions(settled.unionByName(untouched))
+        since = F.timestamp_millis(F.min("cdc_timestamp")).alias("_since")
+        marked = lookup(stored, batch.groupBy(*self.keys).agg(since), self.keys)
+        affected = marked.where(self._is_affected).select(*batch.columns)
+        untouched = marked.where(f"NOT ({self._is_affected})").drop("_since")
+        settled = self._settle(affected.unionByName(batch))
+        self.store.rewrite_partitions(settled.unionByName(untouched))
 
     def _bucketed(self, changes: DataFrame) -> DataFrame:
         spark, path = self.store.spark, f"{self.store.path}/_bucketing.json"
@@ -118,16 +131,22 @@ class KeyedTable(ABC):
 
 
 class LatestTable(KeyedTable):
-    """One row per key: its latest change, which may be flagged `is_deleted`."""
+    """One row per key: its latest change, which may be flagged `is_deleted`.
+
+    A trickle of corrections to old records reaches every bucket, and would have each batch rewrite
+    the whole table. So they wait in `_corrections`, where they override the stored rows, until
+    their bucket has enough of them to be worth rewriting.
+    """
 
     _derived_columns = schema_of(bucket=INT)
     _partition_by = ("bucket",)
+    _is_affected = "_since IS NOT NULL"
 
     def read(self) -> DataFrame:
-        return self.store.read().drop("bucket", *CHANGE_ORDER)
+        return self._corrected(self.store.read()).drop(*CHANGE_ORDER)
 
     def current(self) -> DataFrame:
-        return self.store.read().where("NOT is_deleted").select(*self._schema.names)
+        return self._corrected(self.store.read()).where("NOT is_deleted")
 
     def preview(self, changes: DataFrame) -> DataFrame:
         """What merging `changes` would do, per key in them. Evaluate it before the merge.
@@ -136,14 +155,45 @@ class LatestTable(KeyedTable):
         "deleted", "inserted" or "updated".
         """
         batch = self._bucketed(changes)
+        return self._compare(batch, self._corrected(self.store.read(self._buckets_of(batch))))
+
+    @property
+    def _corrections(self) -> ParquetTable:
+        return replace(self.store, path=f"{self.store.path}/_corrections")
+
+    def _corrected(self, stored: DataFrame) -> DataFrame:
+        corrections = self._corrections
+        if files.exists(corrections.spark, corrections.path):
+            waiting = corrections.read()
+            stored = stored.join(waiting, self.keys, "left_anti").unionByName(waiting)
+        return stored.select(*self._schema.names)
+
+    def _merge_into_stored(self, batch: DataFrame) -> None:
+        corrections = self._corrections
+        corrections.recover()
+        if corrections.has_partitions():
+            batch = batch.unionByName(self._bucketed(corrections.read()))
+        quiet = self._quiet_buckets(batch)
+        is_quiet = F.col("bucket").isin(quiet)
+        # A correction is dropped only after its bucket holds it, so a stop in between is harmless.
+        super()._merge_into_stored(batch.where(~is_quiet))
+        if quiet or corrections.has_partitions():
+            compared = self._compare(batch.where(is_quiet), self.store.read(quiet))
+            newer = compared.where("merge_action != 'stale'")
+            corrections.rewrite_all(newer.selectExpr("incoming.*", "0 AS bucket"))
+
+    def _quiet_buckets(self, batch: DataFrame) -> list[int]:
+        changes = dict(batch.groupBy("bucket").count().collect())
+        sizes = self.store.read(changes).groupBy("bucket").count().collect()
+        worth_it = self._bucketing.is_worth_rewriting
+        return [bucket for bucket, size in sizes if not worth_it(size, changes[bucket])]
+
+    def _compare(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         row = F.struct(*self._schema.names)
-        incoming = latest_per_key(batch, self.keys, CHANGE_ORDER)
-        stored = self.store.read(self._buckets_of(batch))
-        pairs = incoming.select(*self.keys, row.alias("incoming")).join(
-            stored.select(row.alias("stored")),
-            [F.col(key).eqNullSafe(F.col("stored")[key]) for key in self.keys],
-            "left",
-        )
+        incoming = self._settle(batch).select(*self.keys, row.alias("incoming"))
+        # Unlike the outer join, this one lets a small batch be broadcast to the stored rows.
+        rivals = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        pairs = incoming.join(rivals.select(*self.keys, row.alias("stored")), self.keys, "left")
 
         def position(side: str) -> Column:
             return F.struct(*[f"{side}.{name}" for name in CHANGE_ORDER])
@@ -182,6 +232,7 @@ class HistoryTable(KeyedTable):
         effective_time=TIMESTAMP, end_time=TIMESTAMP, is_current=BOOLEAN, bucket=INT, end_month=DATE
     )
     _partition_by = ("bucket", "end_month")
+    _is_affected = "_since IS NOT NULL AND (end_time IS NULL OR end_time > _since)"
 
     def read(self) -> DataFrame:
         versions = self.store.read().where("NOT is_deleted")

@@ -89,11 +89,11 @@ class ParquetTable:
         content is first written aside in full and noted as pending. Until the swap is through,
         `read` serves those partitions from that copy, and `recover` can repeat the swap.
         """
-        with files.own_folder(self.spark, f"{self.path}/_staged") as name:
-            staged = f"{self.path}/_staged/{name}"
-            self._writer(self._clustered(rows)).parquet(staged)
-            self._note_pending(name)
-            self._publish(staged)
+        self._rewrite(rows)
+
+    def rewrite_all(self, rows: DataFrame) -> None:
+        """`rewrite_partitions`, and then empty the partitions that `rows` has nothing for."""
+        self._clear(self._folders_in(self.path) - self._rewrite(rows))
 
     def recover(self) -> None:
         """Finish the rewrite that an earlier run was stopped in, if any."""
@@ -101,6 +101,14 @@ class ParquetTable:
         if pending is not None:
             self._publish(pending)
 
+    def _rewrite(self, rows: DataFrame) -> set[str]:
+        with files.own_folder(self.spark, f"{self.path}/_staged") as name:
+            staged = f"{self.path}/_staged/{name}"
+            self._writer(self._clustered(rows)).parquet(staged)
+            self._note_pending(name)
+            self._publish(staged)
+            return self._folders_in(staged)
+
     def _publish(self, staged: str) -> None:
         self._overwrite(self._scan(staged, None))
         self._note_pending(None)

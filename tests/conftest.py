@@ -57,5 +57,6 @@ def inbox(tmp_path: Path) -> Inbox:
 
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
-    """An empty lake with tiny buckets, so that a few rows already fill several."""
-    return Lake(spark, str(tmp_path / "lake"), Bucketing(ids_per_range=100, hash_buckets=2))
+    """An empty lake with tiny buckets, so that a few rows already behave like many."""
+    tiny = Bucketing(ids_per_range=100, hash_buckets=2, small_bucket_rows=0, rows_per_change=10)
+    return Lake(spark, str(tmp_path / "lake"), tiny)

@@ -14,6 +14,7 @@ from ledgerlake.plans import statements
 from ledgerlake.sinks.parquet import ParquetTable
 from ledgerlake.tables import TABLES
 from tests.comparing import assert_same, duck, sorted_rows
+from tests.faults import stopping_once_after
 from tests.samples import change, data_files, odd_rows, utc
 
 
@@ -63,14 +64,71 @@ def test_stored_history_answers_for_any_moment(lake, changes):
         assert_same(accounts.as_of(moment), rows_as_of(log, ["id"], moment))
 
 
-def test_a_small_batch_rewrites_only_its_bucket(lake, changes):
-    transfers = lake.silver("transfer")
-    transfers.merge(changes("transfer", [change(n, "2025-01-01", id=n) for n in range(400)]))
-    before = data_files(transfers.store.path)
-    transfers.merge(changes("transfer", [change(400, "2025-01-02", id=250)]))
-    replaced = before - data_files(transfers.store.path)
-    assert {file.parent.name for file in replaced} == {"bucket=2"}
-    assert transfers.read().count() == 400
+@pytest.fixture
+def transfers(lake, changes):
+    """Four buckets of a hundred transfers without an amount."""
+    table = lake.silver("transfer")
+    table.merge(changes("transfer", [change(n, "2025-01-02", id=n) for n in range(400)]))
+    return table
+
+
+@pytest.fixture
+def priced(changes):
+    """Changes on a day of January that set the amount of some transfers to that day's number."""
+
+    def batch(day, *ids):
+        rows = [change(400 + n, f"2025-01-{day:02}", id=n, amount=float(day)) for n in ids]
+        return changes("transfer", rows)
+
+    return batch
+
+
+def amounts(table):
+    rows = table.read().collect()
+    assert sorted(row.id for row in rows) == list(range(400))
+    return {row.id: row.amount for row in rows if row.amount}
+
+
+def rewritten_by(table, batch):
+    before = set(Path(table.store.path).glob("bucket=*/*.parquet"))
+    table.merge(batch)
+    return {file.parent.name for file in before if not file.exists()}
+
+
+def test_a_small_batch_rewrites_only_its_bucket(lake, transfers, priced):
+    schema, always = TABLES["transfer"].change_schema, Bucketing(small_bucket_rows=100)
+    eager = LatestTable(lake.spark, transfers.store.path, schema, ["id"], always)
+    assert rewritten_by(eager, priced(3, 250)) == {"bucket=2"}
+    assert amounts(eager) == {250: 3}
+
+
+def test_scattered_corrections_wait_until_their_bucket_has_enough(transfers, priced):
+    assert rewritten_by(transfers, priced(3, 5, 150, *range(200, 205))) == set()
+    assert rewritten_by(transfers, priced(1, 5, 399).union(priced(4, 150))) == set()
+    assert amounts(transfers) == {5: 3, 150: 4} | dict.fromkeys(range(200, 205), 3)
+
+    assert rewritten_by(transfers, priced(5, *range(201, 206))) == {"bucket=2"}
+    expected = {5: 3, 150: 4, 200: 3} | dict.fromkeys(range(201, 206), 5)
+    assert amounts(transfers) == expected
+
+    assert rewritten_by(transfers, priced(6, *range(200))) == {"bucket=0", "bucket=1"}
+    assert amounts(transfers) == expected | dict.fromkeys(range(200), 6)
+
+
+def test_a_merge_stopped_before_it_updates_the_corrections_loses_nothing(transfers, priced):
+    transfers.merge(priced(3, 5, 6, 150))
+    batch = priced(4, 250, *range(6, 14))
+    with stopping_once_after(ParquetTable, "rewrite_partitions"), pytest.raises(OSError):
+        transfers.merge(batch)
+    assert amounts(transfers).items() >= {5: 3, 6: 3, 150: 3}.items()
+    transfers.merge(batch)
+    assert amounts(transfers) == {5: 3, 150: 3} | dict.fromkeys([250, *range(6, 14)], 4)
+
+
+def test_a_preview_sees_waiting_corrections(transfers, priced):
+    transfers.merge(priced(5, 7))
+    actions = transfers.preview(priced(4, 7, 8, 900)).select("id", "merge_action")
+    assert sorted_rows(actions) == [(7, "stale"), (8, "updated"), (900, "inserted")]
 
 
 def test_a_new_change_leaves_closed_history_alone(lake, changes):
