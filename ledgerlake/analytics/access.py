@@ -1,12 +1,14 @@
 """Sign-in activity and the threats in it."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.labels import failed, succeeded, untrusted
-from ledgerlake.functions.utc import utc_day
+from ledgerlake.functions.cleaning import title_case
+from ledgerlake.functions.labels import failed, is_city, succeeded, untrusted
+from ledgerlake.functions.utc import shifted, utc_day
 from ledgerlake.marts.security import THREAT_COUNTS
 from ledgerlake.operators.frames import having_values
 from ledgerlake.operators.graph import connected_components
@@ -48,6 +50,32 @@ def failure_runs(sign_ins: DataFrame, min_failures: int) -> DataFrame:
     )
 
 
+def city_jumps(sign_ins: DataFrame, within: timedelta) -> DataFrame:
+    """Successful sign-ins that come `within` a time of the account's last, but from another city.
+
+    Sign-ins without a known city are passed over, so they neither raise nor hide a jump.
+    """
+    located = (
+        having_values(sign_ins.where(succeeded()), "account_id", "sign_in_time")
+        .withColumn("city", title_case("location_city"))
+        .where(is_city(F.col("city")))
+    )
+    window = SlicedWindow.over_time(["account_id"], ["sign_in_time", "id"])
+    return (
+        window.lag(located, "previous", ["sign_in_time", "city"])
+        .where("city != previous.city")
+        .where(F.col("sign_in_time") <= shifted("previous.sign_in_time", within))
+        .selectExpr(
+            "id AS sign_in_id",
+            "account_id",
+            "previous.city AS from_city",
+            "city AS to_city",
+            "previous.sign_in_time AS left_at",
+            "sign_in_time AS arrived_at",
+        )
+    )
+
+
 def active_accounts(sign_ins: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """For each day with sign-ins, about how many accounts signed in over the `spans` ending then.
 

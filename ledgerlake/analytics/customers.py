@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.cleaning import UNKNOWN
-from ledgerlake.functions.labels import AGE_GROUPS, VIP_GOLD_WORTH, succeeded
+from ledgerlake.functions.labels import AGE_GROUPS, VIP_GOLD_WORTH, is_city, succeeded
 from ledgerlake.functions.measures import share_of_total, total
 from ledgerlake.functions.utc import end_of, utc_day
 from ledgerlake.operators.frames import having_values
@@ -73,10 +73,9 @@ def wealthiest_vips(profiles: DataFrame, k: int) -> DataFrame:
 
 def relocations(person_changes: DataFrame) -> DataFrame:
     """Moves from one known city to another. A mere respelling is no move."""
-    not_a_city = ("", UNKNOWN)
     return (
         transitions(person_changes, ["id"], "city")
-        .where(~F.col("old_value").isin(*not_a_city) & ~F.col("new_value").isin(*not_a_city))
+        .where(is_city(F.col("old_value")) & is_city(F.col("new_value")))
         .groupBy("old_value", "new_value")
         .agg(F.count("*"), F.count_distinct("id"), F.max("effective_time"))
         .toDF("from_city", "to_city", "move_count", "customer_count", "last_move_time")

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.labels import risk_category
+from ledgerlake.functions.labels import risk_category, unpaid_band
 from ledgerlake.functions.measures import share_of_total, total
-from ledgerlake.functions.utc import utc_month
+from ledgerlake.functions.utc import end_of, utc_day, utc_month
 from ledgerlake.operators.fx import Rates
 from ledgerlake.operators.history import transitions
 from ledgerlake.operators.joins import keyed_as
@@ -77,3 +77,21 @@ def repayments(loans: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumn("is_reconciled", F.expr("abs(repaid - total_paid)") <= HALF_CENT)
         .drop("repaid")
     )
+
+
+def arrears(loans: DataFrame, payments: DataFrame, rates: Rates, day: date) -> DataFrame:
+    """Active loans by the days from their last payment, or else their start, to `day`."""
+    last_paid = (
+        payments.where(F.col("payment_date") <= end_of(day))
+        .groupBy("loan_id")
+        .agg(utc_day(F.max("payment_date")).alias("last_paid"))
+    )
+    active = loans.where("status = 'ACTIVE'").withColumnRenamed("id", "loan_id")
+    unpaid_days = F.datediff(F.lit(day), F.coalesce("last_paid", "start_date"))
+    return (
+        rates.convert(active, day, outstanding="remaining_balance")
+        .join(last_paid, "loan_id", "left")
+        .groupBy(unpaid_band(unpaid_days).alias("days_unpaid"))
+        .agg(F.count("*").alias("total_loans"), total("outstanding").alias("outstanding_vnd"))
+        .withColumn("outstanding_share", share_of_total("outstanding_vnd"))
+    )

@@ -18,6 +18,13 @@ LOAN_RULES = {
     "closed_with_balance": "status = 'CLOSED' AND remaining_balance > 0",
     "start_after_end": "start_date > end_date",
 }
+TRANSFER_RULES = {
+    "no_payee": "to_account_id IS NULL AND merchant_id IS NULL",
+    "two_payees": "to_account_id IS NOT NULL AND merchant_id IS NOT NULL",
+    "pays_itself": "from_account_id = to_account_id",
+    "no_amount": "amount IS NULL OR amount = 0",
+    "booked_beforehand": "create_time < txn_time",
+}
 
 _OFFSETS_PER_SLICE = 100_000
 
@@ -91,15 +98,21 @@ def inconsistent_loans(loan_log: DataFrame) -> DataFrame:
     """The bronze loan rows that break `LOAN_RULES` on their raw values, once per broken rule."""
     dates = {name: decoded(TABLES["loan_account"], name) for name in ("start_date", "end_date")}
     shown = ("loan_id", "status", "amount", "remaining_balance", *dates)
-    rules = {name: F.expr(condition) for name, condition in LOAN_RULES.items()}
     return (
-        rule_violations(loan_log.withColumnRenamed("id", "loan_id"), rules)
+        rule_violations(loan_log.withColumnRenamed("id", "loan_id"), LOAN_RULES)
         .withColumns(dates)
         .select("cdc_offset", "rule_name", *shown)
         .distinct()
     )
 
 
+def inconsistent_transfers(transfers: DataFrame) -> DataFrame:
+    """The transfers that break `TRANSFER_RULES`, once per broken rule."""
+    return rule_violations(transfers, TRANSFER_RULES).selectExpr(
+        "id AS transfer_id", "rule_name", "status", "txn_time", "from_account_id", "amount"
+    )
+
+
 def orphans(current: Callable[[str], DataFrame]) -> DataFrame:
     """For each foreign key: how many current rows point at an id that no current row has.
 

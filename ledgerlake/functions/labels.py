@@ -24,6 +24,7 @@ ACCOUNT_TIERS_USD = {
     "Platinum": 200_000,
     "Diamond": None,
 }
+UNPAID_DAYS = {"0-30": 31, "31-60": 61, "61-90": 91, "91+": None}
 
 # Net worth in the base currency that a customer must exceed to enter a VIP segment.
 VIP_DIAMOND_WORTH = 1_000_000_000
@@ -60,6 +61,11 @@ def untrusted() -> Column:
     return is_true(~F.col("is_trusted"))
 
 
+def is_city(place: Column) -> Column:
+    """Whether a title-cased place name says anything."""
+    return ~place.isin("", UNKNOWN)
+
+
 def away_from_home(city: Column, home: Column) -> Column:
     """Whether two title-cased cities differ; false unless both are known."""
     return is_true((city != home) & (home != UNKNOWN))
@@ -70,6 +76,10 @@ def risk_category(status: Column) -> Column:
     return _first_match(cases).otherwise("Standard")
 
 
+def unpaid_band(days: Column) -> Column:
+    return _band(days, UNPAID_DAYS).otherwise(UNKNOWN)
+
+
 def age(birthday: Column | str, run_date: date) -> Column:
     """The age a person turns in the year of `run_date`."""
     return run_date.year - F.year(birthday)

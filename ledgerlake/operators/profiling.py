@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ranking import rank_by_count
@@ -61,7 +61,7 @@ def percentile_profile(rows: DataFrame, column: str, by: str, percents: Sequence
     return sketched.withColumns(named).drop("_values")
 
 
-def rule_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Each row once for every rule whose condition it meets, named in `rule_name`."""
-    broken = F.array_compact(F.array(*[F.when(breaks, name) for name, breaks in rules.items()]))
-    return rows.withColumn("rule_name", F.explode(broken))
+def rule_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """Each row once for every rule whose SQL condition it meets, named in `rule_name`."""
+    broken = F.array(*[F.when(F.expr(breaks), name) for name, breaks in rules.items()])
+    return rows.withColumn("rule_name", F.explode(broken)).where("rule_name IS NOT NULL")

@@ -45,6 +45,13 @@ def loan_repayment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.repayments(bank.current("loan_account"), bank.current("loan_payment"))
 
 
+def loan_arrears(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
+    """Active loans by how long they have gone unpaid, which warns before any status changes."""
+    bank = open_bank(spark, data_dir)
+    loans, payments = bank.current("loan_account"), bank.current("loan_payment")
+    return lending.arrears(loans, payments, bank.rates(), run_date)
+
+
 def loan_default_scores(
     spark: SparkSession,
     data_dir: str,

@@ -79,6 +79,11 @@ def dq_loan_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inconsistent_loans(open_bank(spark, data_dir).log("loan_account"))
 
 
+def dq_transfer_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers without exactly one other payee or an amount, or booked before they happened."""
+    return quality.inconsistent_transfers(open_bank(spark, data_dir).current("transfer"))
+
+
 def dq_cleaning_impact(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:

@@ -27,6 +27,12 @@ def failed_login_runs(spark: SparkSession, data_dir: str, min_failures: int = 5)
     return access.failure_runs(open_bank(spark, data_dir).current("sign_in"), min_failures)
 
 
+def impossible_travel(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    """Sign-ins from another city too soon after the account's last, a sign of a stolen login."""
+    sign_ins = open_bank(spark, data_dir).current("sign_in")
+    return access.city_jumps(sign_ins, timedelta(minutes=minutes))
+
+
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily, weekly and monthly active accounts for every day."""
     return access.active_accounts(open_bank(spark, data_dir).current("sign_in"))

@@ -50,19 +50,23 @@ def run_streams(
     With `until_idle`, streams that would go on for ever are stopped once they have caught up.
     A failing table leaves the others running, and `StepsFailed` is raised after the last.
     """
+    streams: list[StreamingQuery] = []
 
     def follow(table: str) -> None:
         stream = start(table)
-        try:
-            if until_idle:
-                stream.processAllAvailable()
-            else:
-                stream.awaitTermination()
-        finally:
+        streams.append(stream)
+        if until_idle:
+            stream.processAllAvailable()
             stream.stop()
+        stream.awaitTermination()
 
     steps = {table: partial(follow, table) for table in tables}
-    return run_steps(spark, steps, max_parallel=max_parallel)
+    try:
+        return run_steps(spark, steps, max_parallel=max_parallel)
+    finally:
+        # After an interrupt, streams that are still running would keep the process alive.
+        for stream in streams:
+            stream.stop()
 
 
 def set_aside(
