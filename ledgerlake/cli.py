@@ -16,7 +16,6 @@ from ledgerlake.bank import LakeBank
 from ledgerlake.defaults import TOPIC_PREFIX
 from ledgerlake.lake import Lake
 from ledgerlake.marts import MARTS
-from ledgerlake.plans import quality
 from ledgerlake.plans.catalog import PLANS, PLANS_BY_TOPIC, Plan, summary
 from ledgerlake.plans.daily import RETRY_DELAY, run_daily
 from ledgerlake.session import build_session
@@ -28,6 +27,7 @@ from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.financial import start_financial_refresh
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import DIMENSIONS, FACTS, TABLES
+from ledgerlake.validation import validate_gold, validate_history, validate_silver
 from ledgerlake.views import register_views
 
 logger = logging.getLogger(__name__)
@@ -102,9 +102,9 @@ def validate(options: Namespace) -> None:
     """Check the silver and gold tables against their schemas and against each other."""
     lake = _lake(options)
     reports = [
-        (quality.validate_silver(lake), "current_rows > key_count"),
-        (quality.validate_history(lake), "empty_periods + overlapping_periods + wrong_flags > 0"),
-        (quality.validate_gold(lake, LakeBank(lake, options.run_date)), "NOT is_balanced"),
+        (validate_silver(lake), "current_rows > key_count"),
+        (validate_history(lake), "empty_periods + overlapping_periods + wrong_flags > 0"),
+        (validate_gold(lake, LakeBank(lake, options.run_date)), "NOT is_balanced"),
     ]
     faulty = []
     for report, is_faulty in reports:

@@ -5,13 +5,11 @@ from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.bank import LakeBank
 from ledgerlake.defaults import DAILY_RUN_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.marts import MARTS
-from ledgerlake.operators.frames import stack
 from ledgerlake.sinks import files
 from ledgerlake.sinks.jdbc import Database
 from ledgerlake.sources.export import Export
@@ -20,18 +18,10 @@ from ledgerlake.steps import Outcome, StepsFailed, run_steps
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import DIMENSIONS, FACTS
+from ledgerlake.validation import control_totals
 
 RETRY_DELAY = timedelta(minutes=2)
 
-# Mart -> the measure whose sum shows at a glance whether a date was built right.
-CONTROL_MEASURES = {
-    "daily_financial_performance": "total_amount_vnd",
-    "loan_risk_snapshot": "total_outstanding_vnd",
-    "daily_security_summary": "total_login",
-    "merchant_consumption_analysis": "total_spend_raw",
-    "customer_360": "total_balance_vnd",
-}
-
 
 def run_daily(
     lake: Lake,
@@ -65,21 +55,6 @@ def run_daily(
     return outcomes
 
 
-def control_totals(lake: Lake) -> DataFrame:
-    """The number of rows and the control total of each date in each written mart."""
-    measured = {
-        name: MARTS[name].read(lake).selectExpr(
-            f"{MARTS[name].date_column} AS mart_date", f"double({measure}) AS measure"
-        )
-        for name, measure in CONTROL_MEASURES.items()
-    }
-    return (
-        stack(measured, "mart")
-        .groupBy("mart", "mart_date")
-        .agg(F.count("*").alias("row_count"), F.sum("measure").alias("control_total"))
-    )
-
-
 def daily_etl_run(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = DAILY_RUN_DATE
 ) -> DataFrame:

@@ -63,7 +63,10 @@ def _describe_columns(lake: Lake, name: str) -> DataFrame:
 
     def description(column: str) -> str:
         kind = rows.schema[column].dataType
-        change = {None: "added", kind: "kept"}.get(declared.get(column), "retyped")
+        if column in declared:
+            change = "kept" if kind == declared[column] else "retyped"
+        else:
+            change = "added"
         return f"""named_struct(
             'column_name', '{column}',
             'data_type', '{kind.simpleString()}',

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.analytics import quality
-from ledgerlake.bank import Bank, open_bank
+from ledgerlake.bank import open_bank
 from ledgerlake.defaults import REPORTING_DATE
 from ledgerlake.functions.cleaning import money
-from ledgerlake.functions.labels import succeeded
 from ledgerlake.lake import Lake
 from ledgerlake.marts import MARTS
 from ledgerlake.operators import profiling
 from ledgerlake.operators.cleansing import is_delete
-from ledgerlake.operators.frames import stack, union_all, with_zero_rows
+from ledgerlake.operators.frames import stack
 from ledgerlake.operators.ranking import sample_exactly
 from ledgerlake.plans.silver import load_export
 from ledgerlake.sources.export import EXPORTED_TABLES
 from ledgerlake.steps import run_steps
 from ledgerlake.tables import NATURAL_KEYS, TABLES, WITH_HISTORY
+from ledgerlake.validation import validate_gold, validate_history, validate_silver
 
 CATEGORICAL_COLUMNS = {
     "person": ["gender"],
@@ -29,15 +29,6 @@ CATEGORICAL_COLUMNS = {
     "loan_account": ["status"],
 }
 
-# Mart -> how many source rows one of its rows stands for.
-_ROWS_REPRESENTED = {
-    "daily_financial_performance": "total_transactions",
-    "loan_risk_snapshot": "total_loans",
-    "daily_security_summary": "total_login",
-    "merchant_consumption_analysis": "total_transactions",
-    "customer_360": "1L",
-}
-
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of every bronze table."""
@@ -123,56 +114,6 @@ def sample_k_rows(spark: SparkSession, data_dir: str, k: int = 20, seed: int = 0
     return sample_exactly(shown, "account_id", k, seed)
 
 
-def validate_silver(lake: Lake) -> DataFrame:
-    """Count and preview each written silver table. Raises if one departs from its schema."""
-    tables = {name: lake.silver(name) for name in TABLES}
-    run_steps(lake.spark, {name: table.store.check_stored_schema for name, table in tables.items()})
-    return stack(
-        {name: quality.silver_overview(tables[name].read(), TABLES[name]) for name in tables}
-    )
-
-
-def validate_history(lake: Lake) -> DataFrame:
-    """Count the versions with an unsound period of validity in each written history table."""
-    return stack(
-        {name: quality.history_faults(lake.silver(name).read(), "id") for name in WITH_HISTORY}
-    )
-
-
-def validate_gold(lake: Lake, bank: Bank) -> DataFrame:
-    """Reconcile each written mart with its sources. Raises if one departs from its schema.
-
-    A join that lost or multiplied rows shows as a mart that is not `is_balanced`.
-    """
-    checks = {name: mart.table(lake).check_stored_schema for name, mart in MARTS.items()}
-    run_steps(lake.spark, checks)
-
-    def written(name: str) -> DataFrame:
-        rows = MARTS[name].as_built_on(lake, bank.run_date)
-        represented = F.sum(F.expr(_ROWS_REPRESENTED[name]))
-        return rows.agg(F.count("*").alias("row_count"), represented.alias("mart_total"))
-
-    def expected(rows: DataFrame, **counted: str) -> DataFrame:
-        counts = rows.agg(*[F.count(column).alias(mart) for mart, column in counted.items()])
-        return counts.unpivot([], None, "mart", "source_total")
-
-    sources = [
-        expected(
-            bank.current("transfer").where(succeeded()),
-            daily_financial_performance="amount",
-            merchant_consumption_analysis="merchant_id",
-        ),
-        expected(bank.current("loan_account"), loan_risk_snapshot="*"),
-        expected(bank.current("sign_in"), daily_security_summary="*"),
-        expected(bank.current("person"), customer_360="*"),
-    ]
-    totals = stack({name: written(name) for name in MARTS}, "mart").unionByName(
-        union_all(sources), allowMissingColumns=True
-    )
-    report = with_zero_rows(totals, ["mart"], [(name,) for name in MARTS])
-    return report.withColumn("is_balanced", F.col("mart_total") == F.col("source_total"))
-
-
 def dq_silver_report(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load all twelve silver tables, then check their schemas and count and preview their keys."""
     return validate_silver(load_export(spark, data_dir, list(TABLES), lake_dir))

@@ -1,6 +1,6 @@
 """Jobs that clean bronze changes and merge them into silver tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.defaults import REPORTING_DATE
 from ledgerlake.lake import Lake
 from ledgerlake.operators.cleansing import clean_changes, is_delete
-from ledgerlake.operators.frames import stack, with_zero_rows
+from ledgerlake.operators.frames import stack
 from ledgerlake.operators.history import VALIDITY
 from ledgerlake.operators.merge import Bucketing, LatestTable
 from ledgerlake.sinks.scratch import materialize
@@ -18,6 +18,7 @@ from ledgerlake.streaming.batches import start_stream
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import DIMENSIONS, FACTS, NATURAL_KEYS, TABLES
+from ledgerlake.validation import load_summary
 
 # Lookup table -> what stands for its label, detail and open_date in their common listing.
 _LOOKUP_LISTING = {
@@ -42,24 +43,6 @@ def load_export(
     return lake
 
 
-def load_summary(lake: Lake, tables: Iterable[str]) -> DataFrame:
-    """Per silver table: the rows that all its loads read and rejected, and the rows it holds."""
-    tables = list(tables)
-
-    def liveness(name: str) -> DataFrame:
-        is_live = "is_current" if TABLES[name].keeps_history else "NOT is_deleted"
-        return lake.silver(name).read().selectExpr(f"{is_live} AS is_live")
-
-    loads = stack({name: lake.loads("silver", name).read().drop("load") for name in tables})
-    held = (
-        stack({name: liveness(name) for name in tables})
-        .groupBy("table_name")
-        .agg(F.count("*").alias("silver_rows"), F.count_if("is_live").alias("live_keys"))
-    )
-    counts = loads.unionByName(held, allowMissingColumns=True)
-    return with_zero_rows(counts, ["table_name"], [(name,) for name in tables])
-
-
 def silver_dimensions_run(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = REPORTING_DATE
 ) -> DataFrame:

@@ -13,9 +13,10 @@ from ledgerlake.marts import DAILY_FINANCIAL, MARTS
 from ledgerlake.operators.merge import HistoryTable
 from ledgerlake.plans import statements
 from ledgerlake.plans.catalog import PLANS
-from ledgerlake.plans.daily import control_totals, run_daily
+from ledgerlake.plans.daily import run_daily
 from ledgerlake.sources.feeds import TextFolder
 from ledgerlake.steps import StepsFailed, run_steps
+from ledgerlake.validation import control_totals
 from tests.comparing import assert_same, duck, sorted_rows
 from tests.faults import stopping_once_after
 from tests.samples import data_files, message

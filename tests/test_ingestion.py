@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from ledgerlake.plans.ingest import bronze_schema_evolution
-from ledgerlake.plans.silver import load_summary
 from ledgerlake.sinks.loads import AppendTable
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.evolution import AddedColumn, widened
@@ -16,6 +15,7 @@ from ledgerlake.steps import StepsFailed
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import TABLES
+from ledgerlake.validation import load_summary
 from tests.comparing import sorted_rows
 from tests.faults import stopping_once_after
 from tests.samples import change, data_files, message
