@@ -11,7 +11,7 @@ from ledgerlake.operators.cleansing import cleaning_rules, decoded, is_usable
 from ledgerlake.operators.frames import having_values, stack, with_zero_rows
 from ledgerlake.operators.profiling import duplicate_profile, rule_violations
 from ledgerlake.operators.sequences import SlicedWindow, running_max, running_sum
-from ledgerlake.tables import CURRENCY_COLUMNS, FOREIGN_KEYS, TABLES, SourceTable
+from ledgerlake.tables import CURRENCY_COLUMNS, FOREIGN_KEYS, OFFSET_BITS, TABLES, SourceTable
 
 LOAN_RULES = {
     "remaining_over_amount": "remaining_balance > amount",
@@ -43,8 +43,11 @@ def log_duplicates(logs: Mapping[str, DataFrame]) -> DataFrame:
     return content.join(relanded, "table_name", "left").fillna(0, ["relanded_rows"])
 
 
-def log_health(logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per bronze log: lost offsets, unusable rows, late changes, and ids never seen created."""
+def log_health(logs: Mapping[str, DataFrame], partitioned: bool = False) -> DataFrame:
+    """Per bronze log: lost offsets, unusable rows, late changes, and ids never seen created.
+
+    In logs that were landed from `partitioned` topics, each partition has offsets of its own.
+    """
     columns = ("cdc_offset", "id", "cdc_timestamp", "int(cdc_operation IN ('r', 'c')) AS creates")
     messages = stack({name: log.selectExpr(*columns) for name, log in logs.items()}).distinct()
     # Unusable rows go along as one more id, null, so that the logs are read only once.
@@ -63,14 +66,15 @@ def log_health(logs: Mapping[str, DataFrame]) -> DataFrame:
         return F.count_if(F.col("id").isNotNull() & F.expr(condition))
 
     ids, created_ids = usable_rows("seen = 1"), usable_rows("creates = 1 AND creations = 1")
-    health = so_far.groupBy("table_name").agg(
+    partition = F.shiftright("cdc_offset", OFFSET_BITS) if partitioned else F.lit("all")
+    health = so_far.groupBy("table_name", partition.alias("partition")).agg(
         F.count("*").alias("message_count"),
         F.expr("max(cdc_offset) - min(cdc_offset) + 1 - count(*)").alias("missing_offsets"),
         F.count_if(F.col("id").isNull()).alias("unusable_rows"),
         usable_rows("cdc_timestamp < newest").alias("out_of_order_rows"),
         (ids - created_ids).alias("headless_ids"),
     )
-    return with_zero_rows(health, ["table_name"], [(name,) for name in logs])
+    return with_zero_rows(health.drop("partition"), ["table_name"], [(name,) for name in logs])
 
 
 def cleaning_impact(log: DataFrame, table: SourceTable, run_date: date) -> DataFrame:

@@ -17,6 +17,7 @@ from ledgerlake.operators.sequences import SLICE_WIDTH, SlicedWindow, running_la
 from ledgerlake.sinks.scratch import materialize, materialize_measuring
 
 _EDGES_PER_PART = 20_000
+_LINKS_PER_TASK = 4_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
     A node without outgoing edges shares its score among all nodes, so scores add up to 1.
     """
-    links = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("edges")), "links")
+    pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("edges"))
+    links, link_count = materialize_measuring(pairs, "links", F.count("*"))
     degrees = (
         links.selectExpr("stack(2, src, 0L, edges, dst, edges, 0L) AS (node, ins, outs)")
         .groupBy("node")
@@ -71,7 +73,7 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     # A score is what a node receives over edges plus a part that is the same for all nodes, and
     # that part is whatever the edges leave of the total. So an iteration is one join and one sum.
     score, inflow = F.lit(1 / node_count), None
-    with cached(_shares(links, nodes)) as shares:
+    with cached(_shares(links, link_count, nodes)) as shares:
         sending = shares
         for _ in range(iterations):
             amount = damping * F.sum(F.col("share") * score)
@@ -84,7 +86,7 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     return scored.select("node", score.alias("score"), "in_count", "out_count")
 
 
-def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
+def _shares(links: DataFrame, link_count: int, nodes: DataFrame) -> DataFrame:
     """The `share` of its score that each `node` sends to `dst`, laid out for repeated joins.
 
     They are partitioned once, so that only scores are shuffled afterwards. A hub's links are dealt
@@ -96,10 +98,11 @@ def _shares(links: DataFrame, nodes: DataFrame) -> DataFrame:
         "src AS node", "pmod(hash(dst), parts) + 1 AS part", "dst", "edges / out_count AS share"
     )
     receivers = nodes.select(F.col("node").alias("dst"), parts).where("parts > 1")
+    tasks = max(link_count // _LINKS_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
     return (
         lookup(shares, receivers, "dst")
         .fillna(1, ["parts"])
-        .repartition("node", "part")
+        .repartition(tasks, "node", "part")
         .sortWithinPartitions("node", "part")
     )
 

@@ -11,7 +11,7 @@ from ledgerlake.analytics import quality
 from ledgerlake.bank import open_bank
 from ledgerlake.defaults import REPORTING_DATE
 from ledgerlake.functions.cleaning import money
-from ledgerlake.lake import Lake
+from ledgerlake.lake import Lake, is_lake
 from ledgerlake.marts import MARTS
 from ledgerlake.operators import profiling
 from ledgerlake.operators.cleansing import is_delete
@@ -43,7 +43,7 @@ def dq_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, unusable and out-of-order changes in every bronze table."""
-    return quality.log_health(_logs(spark, data_dir))
+    return quality.log_health(_logs(spark, data_dir), partitioned=is_lake(spark, data_dir))
 
 
 def dq_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

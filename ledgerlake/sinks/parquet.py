@@ -56,10 +56,10 @@ class ParquetTable:
         """Those of `partitions` that have been written."""
         return self._found_in(self.path, partitions)
 
-    def check_stored_schema(self) -> None:
+    def check_stored_schema(self, may_lack: Collection[str] = ()) -> None:
         """Raise `SchemaMismatch` unless the files hold exactly the declared columns and types."""
         if self.has_partitions():
-            self._check(self.spark.read.option("mergeSchema", True).parquet(self.path).schema)
+            self._check(self.spark.read.parquet(self.path, mergeSchema=True).schema, may_lack)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the table's content. The old rows stay until the new ones are all written."""
@@ -160,8 +160,10 @@ class ParquetTable:
         ordered = declared.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.partitionBy(*self.partition_by)
 
-    def _check(self, schema: StructType) -> None:
-        declared, found = ({field.simpleString() for field in s} for s in (self.schema, schema))
+    def _check(self, schema: StructType, may_lack: Collection[str] = ()) -> None:
+        excused = set(may_lack) - set(schema.names)
+        declared = {field.simpleString() for field in self.schema if field.name not in excused}
+        found = {field.simpleString() for field in schema}
         if declared != found:
             raise SchemaMismatch(
                 f"{self.path}: missing {sorted(declared - found)}, "

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.defaults import TOPIC_PREFIX
 from ledgerlake.sources.parquet import ANY_FILE_AGE, MAX_BATCH_BYTES, stream_parquet
-from ledgerlake.tables import BIGINT, STRING, TIMESTAMP, schema_of
+from ledgerlake.tables import BIGINT, OFFSET_BITS, STRING, TIMESTAMP, schema_of
 
 MESSAGE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING)
 _ARCHIVE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING, msg_time=TIMESTAMP)
@@ -47,7 +47,8 @@ class KafkaFeed:
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
-        return records.selectExpr("topic", "`offset` AS msg_offset", "string(value) AS msg_value")
+        position = f"shiftleft(bigint(`partition`), {OFFSET_BITS}) + `offset` AS msg_offset"
+        return records.selectExpr("topic", position, "string(value) AS msg_value")
 
 
 @dataclass(frozen=True)

@@ -37,9 +37,6 @@ class EventStore:
     def on_days(self, days: Iterable[date]) -> DataFrame:
         return self._table.read(days).drop("day", "load")
 
-    def since(self, day: date) -> DataFrame:
-        return self._table.read().where(F.col("day") >= day).drop("day", "load")
-
 
 @dataclass(frozen=True)
 class Monitor:

@@ -8,93 +8,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.labels import failed
-from ledgerlake.functions.measures import is_true
-from ledgerlake.functions.utc import DAY, shifted, time_slice, utc_day
+from ledgerlake.functions.utc import shifted, time_slice, utc_day
 from ledgerlake.lake import Lake
-from ledgerlake.sinks.parquet import ParquetTable
-from ledgerlake.streaming.batches import start_stream
-from ledgerlake.streaming.restatement import EventStore
-from ledgerlake.tables import BIGINT, BOOLEAN, DATE, TIMESTAMP, schema_of
+from ledgerlake.streaming.restatement import Monitor
+from ledgerlake.tables import BIGINT, TIMESTAMP, schema_of
 
-_SCHEMA = schema_of(
+_COLUMNS = schema_of(
     account_id=BIGINT,
     session_start=TIMESTAMP,
     last_attempt=TIMESTAMP,
     attempt_count=BIGINT,
     failure_count=BIGINT,
-    goes_on=BOOLEAN,
-    day=DATE,
 )
 
 
 @dataclass(frozen=True)
 class Sessions:
-    """An account's attempts form one session until it is idle for more than `gap`, at most a day.
+    """An account's attempts form one session until it is idle for more than `gap`.
 
-    The table has a row for each day of a session, with the totals so far. A batch picks up from
-    the rows just before its earliest attempt, so even an endless session is never read again.
+    Sessions are stored cut at midnight, so an attempt restates its own day alone, however late it
+    is and however long its session lasts. The few pieces near a midnight are joined on reading.
     """
 
     gap: timedelta = timedelta(minutes=30)
     name: str = "sign_in_sessions"
 
-    def __post_init__(self) -> None:
-        if self.gap > DAY:
-            raise ValueError("the session gap must be at most a day")
-
     def start(
         self, lake: Lake, events: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
-        store = EventStore(lake, self.name, events.schema, "sign_in_time")
-        table = self._table(lake)
-
-        def restate(batch: DataFrame, load: str) -> None:
-            touched = store.add(batch, load)
-            if touched:
-                # A new attempt may prolong a session of the day before.
-                first_day = min(touched) - DAY
-                carried = table.read([first_day - DAY]).where("goes_on").drop("goes_on")
-                bursts = self._bursts(store.since(first_day)).unionByName(carried)
-                table.replace_partitions(self._session_days(bursts))
-
-        attempts = events.where("account_id IS NOT NULL")
-        return start_stream(attempts, restate, lake.checkpoint("monitors", self.name), every)
+        return self._by_day.start(lake, events.where("account_id IS NOT NULL"), every)
 
     def read(self, lake: Lake) -> DataFrame:
-        return self._table(lake).read().where("NOT goes_on").drop("goes_on", "day")
+        pieces = self._by_day.read(lake)
+        earliest, latest = shifted("session_start", -self.gap), shifted("last_attempt", self.gap)
+        is_whole = utc_day(earliest) == utc_day(latest)
+        overnight = self._joined(pieces.where(~is_whole), "account_id")
+        return pieces.where(is_whole).unionByName(overnight)
 
-    def _table(self, lake: Lake) -> ParquetTable:
-        return ParquetTable(lake.spark, lake.path("monitors", self.name), _SCHEMA, ("day",))
+    @property
+    def _by_day(self) -> Monitor:
+        return Monitor(self.name, self._daily_pieces, _COLUMNS, "sign_in_time", "session_start")
 
-    def _bursts(self, attempts: DataFrame) -> DataFrame:
+    def _daily_pieces(self, attempts: DataFrame) -> DataFrame:
         """Attempts within one gap-wide slice share a session, so they are summed up beforehand.
 
         That leaves even the busiest account a few dozen rows a day.
         """
-        slot = time_slice("sign_in_time", self.gap).alias("slot")
-        return (
-            attempts.distinct()
-            .groupBy("account_id", utc_day("sign_in_time").alias("day"), slot)
-            .agg(
-                F.min("sign_in_time").alias("session_start"),
-                F.max("sign_in_time").alias("last_attempt"),
-                F.count("*").alias("attempt_count"),
-                F.count_if(failed()).alias("failure_count"),
-            )
-            .drop("slot")
+        singles = attempts.distinct().withColumns(
+            {
+                "day": utc_day("sign_in_time"),
+                "slice": time_slice("sign_in_time", self.gap),
+                "session_start": F.col("sign_in_time"),
+                "last_attempt": F.col("sign_in_time"),
+                "attempt_count": F.lit(1),
+                "failure_count": failed().cast("int"),
+            }
         )
-
-    def _session_days(self, bursts: DataFrame) -> DataFrame:
-        account = Window.partitionBy("account_id").orderBy("last_attempt")
-        deadline = shifted(F.lag("last_attempt").over(account), self.gap)
-        opens_session = ~is_true(F.col("session_start") <= deadline)
-        session = Window.partitionBy("account_id", "session_start").orderBy("last_attempt")
-        totals = {name: F.sum(name).over(session) for name in ("attempt_count", "failure_count")}
-        return (
-            bursts.withColumn("session_start", F.when(opens_session, F.col("session_start")))
-            .withColumn("session_start", F.max("session_start").over(account))
-            .withColumns({**totals, "next_day": F.lead("day").over(session)})
-            .where("next_day IS DISTINCT FROM day")
-            .withColumn("goes_on", F.col("next_day").isNotNull())
-            .drop("next_day")
+        return self._joined(_summed(singles, "account_id", "day", "slice"), "account_id", "day")
+
+    def _joined(self, pieces: DataFrame, *keys: str) -> DataFrame:
+        """Join the pieces of each key that follow each other within the gap."""
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
+        deadline = shifted(F.lag("last_attempt").over(in_order), self.gap)
+        numbered = pieces.withColumn("opens", F.col("session_start") > deadline).withColumn(
+            "number", F.count_if("opens").over(in_order)
         )
+        return _summed(numbered, *keys, "number").select(*_COLUMNS.names)
+
+
+def _summed(pieces: DataFrame, *keys: str) -> DataFrame:
+    return pieces.groupBy(*keys).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("last_attempt").alias("last_attempt"),
+        F.sum("attempt_count").alias("attempt_count"),
+        F.sum("failure_count").alias("failure_count"),
+    )

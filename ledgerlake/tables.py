@@ -13,6 +13,9 @@ _WIRE_TYPES = {DATE: INT, TIMESTAMP: BIGINT}
 # Which of two changes is the later one. Priority only settles a tie between two logs of a table.
 CHANGE_ORDER = ("cdc_timestamp", "cdc_offset", "cdc_priority")
 
+# A broker counts offsets per partition. Its number goes above these bits to keep them apart.
+OFFSET_BITS = 48
+
 
 def schema_of(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""

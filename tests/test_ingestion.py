@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerlake.analytics.quality import log_health
 from ledgerlake.plans.ingest import bronze_schema_evolution
 from ledgerlake.sinks.loads import AppendTable
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
@@ -15,7 +16,7 @@ from ledgerlake.steps import StepsFailed
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import TABLES
-from ledgerlake.validation import load_summary
+from ledgerlake.validation import load_summary, validate_silver
 from tests.comparing import sorted_rows
 from tests.faults import stopping_once_after
 from tests.samples import change, data_files, message
@@ -121,10 +122,18 @@ def test_kafka_topics_are_read_from_the_start_in_bounded_batches(spark):
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "5000",
     }
-    records = [("core.person", 4, "Huế".encode()), ("core.person", 5, None)]
-    found = KafkaFeed.as_messages(spark.createDataFrame(records, ["topic", "offset", "value"]))
-    assert found.schema == MESSAGE_SCHEMA
-    assert sorted_rows(found) == [("core.person", 4, "Huế"), ("core.person", 5, None)]
+
+
+def test_partitions_of_a_topic_keep_their_offsets_apart(spark):
+    value, branch = message(id=1, city="Huế").encode(), TABLES["branch"]
+    records = [("branch", *position, value) for position in [(0, 4), (0, 5), (1, 4), (1, 7)]]
+    columns = "topic string, partition int, offset long, value binary"
+    messages = KafkaFeed.as_messages(spark.createDataFrame(records, columns))
+    log = open_envelopes(messages, branch).select(*bronze_columns(branch))
+
+    assert messages.schema == MESSAGE_SCHEMA
+    health = log_health({"branch": log}, partitioned=True).first()
+    assert (health.message_count, health.missing_offsets) == (4, 2)
 
 
 def test_silver_resumes_and_quarantines(lake, inbox):
@@ -164,6 +173,7 @@ def test_tables_follow_added_retyped_and_dropped_fields(lake, inbox, feed):
     for messages in deliveries:
         inbox.send(name, *messages)
         land(lake, feed, [name], evolve=True)
+        validate_silver(lake)
         load_silver(lake, [name], RUN_DATE)
 
     for rows in (lake.bronze(name).read(), lake.silver(name).read()):
