@@ -16,6 +16,7 @@ from ledgerlake.bank import LakeBank
 from ledgerlake.defaults import TOPIC_PREFIX
 from ledgerlake.lake import Lake
 from ledgerlake.marts import MARTS
+from ledgerlake.operators.merge import Bucketing
 from ledgerlake.plans.catalog import PLANS, PLANS_BY_TOPIC, Plan, summary
 from ledgerlake.plans.daily import RETRY_DELAY, run_daily
 from ledgerlake.session import build_session
@@ -154,7 +155,7 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _lake(options: Namespace) -> Lake:
-    lake = Lake(build_session(), options.lake)
+    lake = Lake(build_session(), options.lake, Bucketing(options.ids_per_range))
     return lake.starting_from(options.export) if options.export else lake
 
 
@@ -209,6 +210,12 @@ def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("--lake", required=True, metavar="DIR", help="root folder of the lake")
     parser.add_argument("--export", metavar="DIR", help="earlier logs that a new lake starts from")
     parser.add_argument("--run-date", type=date.fromisoformat, default=today, help="default: today")
+    parser.add_argument(
+        "--ids-per-range",
+        type=int,
+        default=Bucketing.ids_per_range,
+        help="ids that share a folder in a new silver table (default: %(default)s)",
+    )
 
 
 def _feed_options(parser: ArgumentParser) -> None:

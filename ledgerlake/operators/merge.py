@@ -1,7 +1,7 @@
 """Keyed merges into Parquet tables: latest rows (SCD type 1) and full history (SCD type 2).
 
-A merge reads only the partitions that its batch can affect, recomputes only the keys in the batch
-and writes those partitions anew in files of even size, so tables need no separate compaction.
+A merge reads only the partitions that its batch can affect. It writes them anew rather than adding
+files to them, so tables need no separate compaction.
 Deletes are stored as flagged rows, so a late change can never bring a record back. Merging a batch
 twice, or batches in another order, gives the same table. A table takes one writer at a time.
 """
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from ledgerlake.functions.utc import epoch_millis, utc_month
-from ledgerlake.operators.frames import cached
 from ledgerlake.operators.history import with_validity
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ranking import latest_per_key
@@ -28,6 +27,7 @@ from ledgerlake.sinks.parquet import ParquetTable
 from ledgerlake.tables import BOOLEAN, CHANGE_ORDER, DATE, INT, TIMESTAMP, schema_of
 
 STILL_OPEN = date(9999, 12, 1)
+MAX_FILES_PER_BUCKET = 32
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,8 @@ class Bucketing:
     """How keys are spread over a table's folders, which is fixed when the table is created.
 
     Serial ids stay together in ranges, so a day's changes fall into a few recent buckets however
-    old the table is. Ranges wrap around after `range_buckets`. Other keys are hashed.
+    old the table is. Ranges wrap around after `range_buckets`, so make them wide enough for all
+    the ids that the table will ever hold. Other keys are hashed.
     """
 
     ids_per_range: int = 1_000_000
@@ -65,8 +66,6 @@ class KeyedTable(ABC):
 
     _derived_columns: StructType
     _partition_by: tuple[str, ...]
-    # Whether a stored row may change, given `_since`: its key's earliest change in the batch.
-    _is_affected: str
 
     def __init__(
         self,
@@ -80,7 +79,9 @@ class KeyedTable(ABC):
         self._schema = schema
         self._bucketing = bucketing
         stored_schema = StructType([*schema, *self._derived_columns])
-        self.store = ParquetTable(spark, path, stored_schema, self._partition_by, tuple(keys))
+        self.store = ParquetTable(
+            spark, path, stored_schema, self._partition_by, tuple(keys), self._must_gather(spark)
+        )
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -95,30 +96,20 @@ class KeyedTable(ABC):
         """The rows to store for keys whose relevant changes are all in `changes`."""
 
     @abstractmethod
-    def _within_reach(self, batch: DataFrame) -> DataFrame | None:
-        """All rows of the stored partitions that `batch` can affect; None if there are none."""
+    def _merge_into_stored(self, batch: DataFrame) -> None:
+        """Merge changes, each with its `bucket`, into a table that already holds rows."""
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge a batch of changes, creating the table if this is the first."""
+        """Merge a batch of changes, which is read more than once. The first creates the table."""
         self.store.recover()
         batch = self._bucketed(changes)
         if self.store.has_partitions():
-            with cached(batch):
-                self._merge_into_stored(batch)
+            self._merge_into_stored(batch)
         else:
             self.store.replace_partitions(self._settle(batch))
 
-    def _merge_into_stored(self, batch: DataFrame) -> None:
-        stored = self._within_reach(batch)
-        if stored is None:
-            self.store.replace_partitions(self._settle(batch))
-            return
-        since = F.timestamp_millis(F.min("cdc_timestamp")).alias("_since")
-        marked = lookup(stored, batch.groupBy(*self.keys).agg(since), self.keys)
-        affected = marked.where(self._is_affected).select(*batch.columns)
-        untouched = marked.where(f"NOT ({self._is_affected})").drop("_since")
-        settled = self._settle(affected.unionByName(batch))
-        self.store.rewrite_partitions(settled.unionByName(untouched))
+    def _must_gather(self, spark: SparkSession) -> bool:
+        return True
 
     def _bucketed(self, changes: DataFrame) -> DataFrame:
         spark, path = self.store.spark, f"{self.store.path}/_bucketing.json"
@@ -140,7 +131,6 @@ class LatestTable(KeyedTable):
 
     _derived_columns = schema_of(bucket=INT)
     _partition_by = ("bucket",)
-    _is_affected = "_since IS NOT NULL"
 
     def read(self) -> DataFrame:
         return self._corrected(self.store.read()).drop(*CHANGE_ORDER)
@@ -155,7 +145,11 @@ class LatestTable(KeyedTable):
         "deleted", "inserted" or "updated".
         """
         batch = self._bucketed(changes)
-        return self._compare(batch, self._corrected(self.store.read(self._buckets_of(batch))))
+        return self._compare(batch, self._corrected(self.store.read(_rows_per_bucket(batch))))
+
+    def _must_gather(self, spark: SparkSession) -> bool:
+        """Rows come straight out of a shuffle, each task of which writes a file per bucket."""
+        return int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_BUCKET
 
     @property
     def _corrections(self) -> ParquetTable:
@@ -173,21 +167,21 @@ class LatestTable(KeyedTable):
         corrections.recover()
         if corrections.has_partitions():
             batch = batch.unionByName(self._bucketed(corrections.read()))
-        quiet = self._quiet_buckets(batch)
+        changes = _rows_per_bucket(batch)
+        sizes = _rows_per_bucket(self.store.read(changes))
+        is_worth_it = self._bucketing.is_worth_rewriting
+        due = {bucket for bucket, size in sizes.items() if is_worth_it(size, changes[bucket])}
+        quiet = sizes.keys() - due
         is_quiet = F.col("bucket").isin(quiet)
+
+        write = self.store.rewrite_partitions if due else self.store.replace_partitions
+        write(self._settle(self.store.read(due).unionByName(batch.where(~is_quiet))))
         # A correction is dropped only after its bucket holds it, so a stop in between is harmless.
-        super()._merge_into_stored(batch.where(~is_quiet))
         if quiet or corrections.has_partitions():
             compared = self._compare(batch.where(is_quiet), self.store.read(quiet))
             newer = compared.where("merge_action != 'stale'")
             corrections.rewrite_all(newer.selectExpr("incoming.*", "0 AS bucket"))
 
-    def _quiet_buckets(self, batch: DataFrame) -> list[int]:
-        changes = dict(batch.groupBy("bucket").count().collect())
-        sizes = self.store.read(changes).groupBy("bucket").count().collect()
-        worth_it = self._bucketing.is_worth_rewriting
-        return [bucket for bucket, size in sizes if not worth_it(size, changes[bucket])]
-
     def _compare(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         row = F.struct(*self._schema.names)
         incoming = self._settle(batch).select(*self.keys, row.alias("incoming"))
@@ -210,14 +204,6 @@ class LatestTable(KeyedTable):
     def _settle(self, changes: DataFrame) -> DataFrame:
         return latest_per_key(changes, self.keys, CHANGE_ORDER)
 
-    def _within_reach(self, batch: DataFrame) -> DataFrame | None:
-        buckets = self.store.existing(self._buckets_of(batch))
-        return self.store.read(buckets) if buckets else None
-
-    @staticmethod
-    def _buckets_of(batch: DataFrame) -> list[int]:
-        return batch.agg(F.collect_set("bucket")).first()[0]
-
 
 class HistoryTable(KeyedTable):
     """Every version of each key, valid from `effective_time` until just before `end_time`.
@@ -232,7 +218,6 @@ class HistoryTable(KeyedTable):
         effective_time=TIMESTAMP, end_time=TIMESTAMP, is_current=BOOLEAN, bucket=INT, end_month=DATE
     )
     _partition_by = ("bucket", "end_month")
-    _is_affected = "_since IS NOT NULL AND (end_time IS NULL OR end_time > _since)"
 
     def read(self) -> DataFrame:
         versions = self.store.read().where("NOT is_deleted")
@@ -260,7 +245,20 @@ class HistoryTable(KeyedTable):
     def _settle(self, changes: DataFrame) -> DataFrame:
         return with_validity(changes, self.keys).withColumn("end_month", _month_of("end_time"))
 
+    def _merge_into_stored(self, batch: DataFrame) -> None:
+        stored = self._within_reach(batch)
+        if stored is None:
+            self.store.replace_partitions(self._settle(batch))
+            return
+        first_change = F.timestamp_millis(F.min("cdc_timestamp")).alias("_since")
+        marked = lookup(stored, batch.groupBy(*self.keys).agg(first_change), self.keys)
+        is_affected = F.expr("_since IS NOT NULL AND (end_time IS NULL OR end_time > _since)")
+        settled = self._settle(marked.where(is_affected).select(*batch.columns).unionByName(batch))
+        untouched = marked.where(~is_affected).drop("_since")
+        self.store.rewrite_partitions(settled.unionByName(untouched))
+
     def _within_reach(self, batch: DataFrame) -> DataFrame | None:
+        """All rows of the stored partitions that `batch` can affect; None if there are none."""
         first_month = _month_of(F.timestamp_millis(F.min("cdc_timestamp")))
         reach = dict(batch.groupBy("bucket").agg(first_month).collect())
         buckets = self.store.existing(reach)
@@ -276,6 +274,11 @@ class HistoryTable(KeyedTable):
         return self.store.read(buckets).where(reduce(or_, reachable))
 
 
+def _rows_per_bucket(rows: DataFrame) -> dict[int, int]:
+    """At most `Bucketing.range_buckets` entries, however many rows there are."""
+    return dict(rows.groupBy("bucket").count().collect())
+
+
 def _month_of(moment: Column | str) -> Column:
     """The month under which a version that ends at `moment`, or never, is filed."""
     return F.least(utc_month(moment), F.lit(STILL_OPEN))

@@ -1,6 +1,7 @@
 """Merges give the same table in any order, touch little, and survive being stopped."""
 
 import random
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -102,6 +103,17 @@ def test_a_small_batch_rewrites_only_its_bucket(lake, transfers, priced):
     assert amounts(eager) == {250: 3}
 
 
+def test_many_tasks_do_not_mean_many_files(lake, transfers):
+    cluster = lake.spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "64")
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    copy = replace(lake, spark=cluster, root=f"{lake.root}-copy").silver("transfer")
+    for _ in range(2):
+        copy.merge(cluster.read.parquet(transfers.store.path))
+        assert len(data_files(copy.store.path)) == 4
+    assert_same(copy.read(), transfers.read())
+
+
 def test_scattered_corrections_wait_until_their_bucket_has_enough(transfers, priced):
     assert rewritten_by(transfers, priced(3, 5, 150, *range(200, 205))) == set()
     assert rewritten_by(transfers, priced(1, 5, 399).union(priced(4, 150))) == set()
