@@ -1,5 +1,6 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""The Spark session of the command line. Library functions accept any session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -33,3 +34,8 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
