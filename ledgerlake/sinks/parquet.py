@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from ledgerlake.operators.frames import empty
 from ledgerlake.sinks import files
 
-# A value of a table's first partition column.
-Partition = int | date | None
+# A value of a table's first partition column, as it is or as text.
+Partition = int | date | str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -68,18 +68,18 @@ class ParquetTable:
 
     def replace_partitions(
         self, rows: DataFrame, covering: Collection[Partition] = ()
-    ) -> set[Partition]:
-        """Replace the partitions that `rows` fall into, and no others, and tell which they are.
+    ) -> set[str | None]:
+        """Replace the partitions that `rows` fall into, and no others, and give them as text.
 
         Partitions named in `covering` are replaced even if `rows` has nothing for them. `rows`
         must not be computed from the partitions they replace: see `rewrite_partitions`.
         """
         column, observation = self.partition_by[0], Observation()
-        seen = F.collect_set(F.struct(column)).alias("partitions")
+        seen = F.collect_set(F.struct(F.col(column).cast("string"))).alias("partitions")
         self._overwrite(self._clustered(rows).observe(observation, seen))
         written = {partition for (partition,) in observation.get["partitions"]}
-        if unwritten := set(covering) - written:
-            self._clear(map(self._folder, self.existing(unwritten)))
+        if unwritten := set(map(self._folder, covering)) - set(map(self._folder, written)):
+            self._clear(unwritten & self._folders_in(self.path))
         return written
 
     def rewrite_partitions(self, rows: DataFrame) -> None:

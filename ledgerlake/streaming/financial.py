@@ -1,15 +1,15 @@
 """Keeping the daily financial mart up to date from a stream of transfer changes."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.bank import Bank
-from ledgerlake.functions.utc import end_of, start_of, utc_day
+from ledgerlake.functions.utc import DAY, time_slice, utc_day
 from ledgerlake.lake import Lake
 from ledgerlake.marts.financial import DAILY_FINANCIAL, daily_financial
 from ledgerlake.operators.cleansing import clean_changes
@@ -38,39 +38,44 @@ def start_financial_refresh(
     def refresh(changes: DataFrame, load: str) -> None:
         # After the merge nothing shows which day a transfer has left, so a replay needs a note.
         note = f"{state}/restated_dates/{load}.json"
-        noted = files.read_json(lake.spark, note)
-        if noted is None:
-            noted = [day and day.isoformat() for day in _days_changed(transfers, changes)]
-            files.write_json(lake.spark, note, noted)
-        days = [day and date.fromisoformat(day) for day in noted]
+        days = files.read_json(lake.spark, note)
+        if days is None:
+            days = _days_changed(transfers, changes)
+            files.write_json(lake.spark, note, days)
 
         transfers.merge(changes)
         if days:
-            restated = daily_financial(bank, transfers.current().where(_happened_on(days)))
-            DAILY_FINANCIAL.replace_dates(lake, restated, days)
+            epoch_days, dates = zip(*days)
+            restated = daily_financial(bank, transfers.current().where(_happened_on(epoch_days)))
+            DAILY_FINANCIAL.replace_dates(lake, restated, dates)
 
     cleaned = clean_changes(transfer_log, table, bank.run_date).select(*needed.names)
     return start_stream(cleaned, refresh, checkpoint, every)
 
 
-def _days_changed(transfers: LatestTable, changes: DataFrame) -> list[date | None]:
-    """The days on which merging `changes` would add or withdraw a successful transfer."""
-    days = (
+def _days_changed(transfers: LatestTable, changes: DataFrame) -> list[Row]:
+    """The days on which merging `changes` would add or withdraw a successful transfer.
+
+    Each comes as its epoch number and as text, since a garbled time may fit no Python date.
+    """
+    day = utc_day("txn_time")
+    return (
         transfers.preview(changes)
         .where("merge_action != 'stale'")
         .selectExpr("inline(array(stored, incoming))")
         .where("status = 'SUCCESS' AND NOT is_deleted")
-        .select(utc_day("txn_time"))
+        .select(F.unix_date(day), day.cast("string"))
         .distinct()
+        .collect()
     )
-    return [day for (day,) in days.collect()]
 
 
-def _happened_on(days: Collection[date | None]) -> Column:
-    dated = [day for day in days if day is not None]
-    selected = F.col("txn_time").isNull() & F.lit(None in days)
+def _happened_on(epoch_days: Collection[int | None]) -> Column:
+    dated = [day for day in epoch_days if day is not None]
+    selected = F.col("txn_time").isNull() & F.lit(None in epoch_days)
     if dated:
         # The plain range lets the scan skip files by their statistics.
-        in_range = F.col("txn_time").between(start_of(min(dated)), end_of(max(dated)))
-        selected |= in_range & utc_day("txn_time").isin(dated)
+        bounds = (day * int(DAY.total_seconds()) for day in (min(dated), max(dated) + 1))
+        in_range = F.col("txn_time").between(*[F.timestamp_seconds(F.lit(at)) for at in bounds])
+        selected |= in_range & time_slice("txn_time", DAY).isin(dated)
     return selected

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,6 +20,8 @@ from ledgerlake.sinks.parquet import ParquetTable
 from ledgerlake.streaming.batches import start_stream
 from ledgerlake.tables import DATE, STRING, schema_of
 
+_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
+
 
 class EventStore:
     """All events that a stream has seen, filed by the UTC day of their `event_time` column."""
@@ -31,8 +33,8 @@ class EventStore:
 
     def add(self, events: DataFrame, load: str) -> set[date]:
         """Store a batch, once however often it is replayed, and tell which days it touches."""
-        filed = events.withColumns({"day": utc_day(self._event_time), "load": F.lit(load)})
-        return self._table.replace_partitions(filed)
+        filed = events.withColumns({"day": _filing_day(self._event_time), "load": F.lit(load)})
+        return set(map(date.fromisoformat, self._table.replace_partitions(filed)))
 
     def on_days(self, days: Iterable[date]) -> DataFrame:
         return self._table.read(days).drop("day", "load")
@@ -65,7 +67,7 @@ class Monitor:
             needed = _around(outdated, before=self.days_back, after=self.days_ahead)
             results = (
                 self.evaluate(store.on_days(needed))
-                .withColumn("day", utc_day(self.result_time))
+                .withColumn("day", _filing_day(self.result_time))
                 .where(F.col("day").isin(outdated))
             )
             self._table(lake).replace_partitions(results, covering=outdated)
@@ -80,5 +82,10 @@ class Monitor:
         return ParquetTable(lake.spark, lake.path("monitors", self.name), schema, ("day",))
 
 
+def _filing_day(moment: str) -> Column:
+    """The UTC day. Placeholders and garbled times share the first or the last folder."""
+    return F.least(F.greatest(utc_day(moment), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
+
+
 def _around(days: Iterable[date], before: int, after: int) -> set[date]:
     return {day + step * DAY for day in days for step in range(-before, after + 1)}

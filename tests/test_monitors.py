@@ -109,6 +109,18 @@ def test_the_refreshed_mart_ends_equal_to_a_full_rebuild(inbox, refresh):
         assert_same(refresh(), expected(inbox, "mart_daily_financial"))
 
 
+def test_placeholder_and_garbled_times_stop_no_stream(lake, inbox, refresh):
+    in_nanoseconds = micros("2025-06-01") * 1000
+    times = [micros("0001-01-01"), micros("9999-12-31 23:59"), in_nanoseconds] * 5
+    rows = [transfer(n, "2025-06-01") | {"txn_time": at} for n, at in enumerate(times, start=1)]
+    for delivery in (rows[:7], rows[7:]):
+        inbox.deliver("transfer", delivery)
+        report = refresh()
+        alerts = monitors.stream_velocity_alerts(lake.spark, inbox.folder, lake.root)
+    assert sorted_rows(report.select("total_transactions")) == [(5,)] * 3
+    assert sorted_rows(alerts.select("receipt_count")) == [(5,)] * 12
+
+
 def test_a_refresh_restates_only_affected_days_even_after_a_stop(lake, inbox, refresh):
     inbox.deliver("transfer", [transfer(day, f"2025-06-0{day}") for day in (1, 2, 3)])
     refresh()
