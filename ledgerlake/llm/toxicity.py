@@ -10,7 +10,6 @@ text into a probability.
 No word list is built in. Training runs on a bounded sample; scoring needs no shuffle.
 """
 
-import random
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -34,6 +33,7 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _LONGEST_WORD = 48
 _FEWEST_SPACED_LETTERS = 4
 _STEM = 5
+_WITNESSES_PER_TEXT = 8
 _MINING_PASSES = 3
 _WORDS_PER_PASS = 3_000
 _COST = 10.0
@@ -75,7 +75,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """The rows that score below `toxic_from`, with their columns as they are."""
-    return on_texts(docs, lambda rows: score_toxicity(rows, model).where(F.col("score") < toxic_from))
+    is_clean = F.col("score") < toxic_from
+    return on_texts(docs, lambda rows: score_toxicity(rows, model).where(is_clean))
 
 
 def train_toxicity(
@@ -83,7 +84,7 @@ def train_toxicity(
     labels: DataFrame,
     max_texts: int = MAX_TRAINING_TEXTS,
     max_bytes: int = MAX_TRAINING_BYTES,
-    landmarks: int = 768,
+    landmarks: int = 512,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from the sentences or documents that `labels` (`doc_id`, `toxic`) marks 1 or 0.
@@ -99,14 +100,14 @@ def train_toxicity(
     weights = bags.novelty()
     machine = _fit_words(bags, is_toxic, weights, landmarks, kernel)
     pooled = bags.pooled(_margins(machine, bags.words))
-    return ToxicityModel(machine, _fit_logistic(pooled, is_toxic, weights))
+    return ToxicityModel(machine, _fit_pooling(pooled, is_toxic, weights))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
     marked = labels.groupBy("doc_id").agg(toxic).withColumn("draw", F.xxhash64("doc_id"))
     clean, harmful = (
-        marked.where(F.col("toxic") == label).orderBy("draw").limit(max_texts // 2) for label in (0, 1)
+        marked.where(f"toxic = {label}").orderBy("draw").limit(max_texts // 2) for label in (0, 1)
     )
     texts = docs.select("doc_id", "text").where("text IS NOT NULL")
     chosen = texts.join(F.broadcast(clean.union(harmful)), "doc_id").distinct().persist()
@@ -171,7 +172,8 @@ class _Bags:
         np.maximum.at(strongest, texts, offences)
         total = np.bincount(texts, offences, self.count)
         per_hundred = 100 * total / np.maximum(np.bincount(self.texts, minlength=self.count), 100)
-        return np.column_stack([np.ones(self.count), strongest, np.tanh(total / 2), np.tanh(per_hundred)])
+        saturated = np.tanh(total / 2), np.tanh(per_hundred)
+        return np.column_stack([np.ones(self.count), strongest, *saturated])
 
     def novelty(self) -> np.ndarray:
         """A weight per text that shares out 1 among near copies, found by their least trigram."""
@@ -208,7 +210,11 @@ def _margins(machine: KernelMachine | None, words: Sequence[str]) -> np.ndarray:
 
 
 def _fit_words(
-    bags: _Bags, is_toxic: np.ndarray, weights: np.ndarray, landmarks: int, kernel: SubsequenceKernel
+    bags: _Bags,
+    is_toxic: np.ndarray,
+    weights: np.ndarray,
+    landmarks: int,
+    kernel: SubsequenceKernel,
 ) -> KernelMachine | None:
     """Fit the witnesses against the clean words, adding those that the last fit got most wrong."""
     words = np.array(bags.words, object)
@@ -219,10 +225,11 @@ def _fit_words(
     if not len(witnesses) or not len(clean):
         return None
 
-    chance = random.Random(0)
-    insults = [*words[witnesses], *(_disguised(word, chance) for word in np.tile(words[witnesses], 4))]
-    trust = np.minimum(support[witnesses], 8) / 2
-    insult_costs = np.concatenate([trust, np.tile(trust, 4) / 40])
+    insults, costs = list(words[witnesses]), list(np.minimum(support[witnesses], 8) / 2)
+    for word, cost in list(zip(insults, costs))[: landmarks // 2]:
+        variants = _disguises(word)
+        insults += variants
+        costs += [cost / len(variants) / 2] * len(variants)
     hardest = negatives = _best(clean, in_clean, _WORDS_PER_PASS)
     worst = np.full(len(words), -np.inf)
     for remaining in reversed(range(_MINING_PASSES + 1)):
@@ -231,14 +238,15 @@ def _fit_words(
             Landmarks(kernel, words[chosen]),
             [*insults, *words[negatives]],
             np.repeat([1.0, -1.0], [len(insults), len(negatives)]),
-            _COST * np.concatenate([insult_costs, np.minimum(in_clean[negatives], 8) / 2]),
+            _COST * np.concatenate([costs, np.minimum(in_clean[negatives], 8) / 2]),
         )
         if remaining:
             margins = np.full(len(words), -np.inf)
             margins[clean] = machine.margins(words[clean])
             negatives = np.union1d(negatives, _best(clean, margins, _WORDS_PER_PASS // 2))
             worst = np.maximum(worst, margins)
-            hardest = _best(clean, worst, landmarks)
+            clean = _best(clean, worst, 10 * _WORDS_PER_PASS)
+            hardest = clean[:landmarks]
     return machine
 
 
@@ -250,44 +258,52 @@ def _witness_support(bags: _Bags, is_toxic: np.ndarray, weights: np.ndarray) ->
     if not len(bags.codes) or is_toxic.all() or not is_toxic.any():
         return np.zeros(len(bags.words))
     base = np.average(is_toxic, weights=weights)
+    code, text = np.divmod(pd.unique(bags.codes * bags.count + bags.texts), bags.count)
+    in_toxic = np.bincount(code, (weights * is_toxic)[text], len(bags.words))
+    in_clean = np.bincount(code, (weights * ~is_toxic)[text], len(bags.words))
 
-    def evidence(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        feature, text = np.divmod(pd.unique(features[bags.codes] * bags.count + bags.texts), bags.count)
-        toxic = np.bincount(feature, (weights * is_toxic)[text], features.max() + 1)
-        clean = np.bincount(feature, (weights * ~is_toxic)[text], features.max() + 1)
-        # The log-likelihood ratio of "nearly only in toxic texts" to "in any text alike".
-        noise = 0.05 * (1 - base)
-        ratio = toxic * np.log((1 - noise) / base) + clean * np.log(0.05)
-        return ratio[features]
-
-    own = evidence(np.arange(len(bags.words)))
-    stems = evidence(pd.factorize(np.array([word[:_STEM] for word in bags.words], object))[0])
-    strength = np.where(own > 0, np.sqrt(np.maximum(own, 0) * np.maximum(own, stems).clip(0)), 0)
-
-    inside = is_toxic[bags.texts] & (strength[bags.codes] > 0)
-    code, text = np.divmod(pd.unique(bags.codes[inside] * bags.count + bags.texts[inside]), bags.count)
+    def evidence(leak: float) -> np.ndarray:
+        """The log-likelihood ratio of "clean texts have it `leak` times as often" to chance."""
+        return in_toxic * np.log((1 - leak * (1 - base)) / base) + in_clean * np.log(leak)
+
+    own = np.maximum(evidence(0.05), 0)
+    stem, _ = pd.factorize(np.array([word[:_STEM] for word in bags.words], object))
+    strength = np.sqrt(own * np.maximum(own, np.bincount(stem, evidence(0.3))[stem]))
+
+    inside = is_toxic[text] & (strength[code] > 0)
+    code, text = code[inside], text[inside]
     strongest = np.zeros(bags.count)
     np.maximum.at(strongest, text, strength[code])
     explains = strength[code] >= 0.5 * strongest[text]
     # A text that many words explain equally well says little about any of them.
-    share = weights * np.minimum(1, 8 / np.maximum(np.bincount(text[explains], minlength=bags.count), 1))
-    return np.bincount(code[explains], share[text[explains]], len(bags.words))
+    code, text = code[explains], text[explains]
+    share = weights[text] * np.minimum(1, _WITNESSES_PER_TEXT / np.bincount(text)[text])
+    support = np.bincount(code, share, len(bags.words))
+    return np.where(support >= min(0.25, support.max()), support, 0)
 
 
 def _best(candidates: np.ndarray, merit: np.ndarray, count: int) -> np.ndarray:
     return candidates[np.argsort(-merit[candidates], kind="stable")[:count]]
 
 
-def _disguised(word: str, chance: random.Random) -> str:
-    """The word with one letter doubled or a stray one put in, as evaders of filters write it."""
-    place = chance.randrange(len(word))
-    return word[: place + 1] + chance.choice([word[place], chance.choice("hqxz")]) + word[place + 1 :]
+def _disguises(word: str) -> list[str]:
+    """The word with each letter doubled, or followed by a mark that stands for any stray one."""
+    return [word[:k] + extra + word[k:] for k, last in enumerate(word, 1) for extra in (last, "_")]
 
 
-def _fit_logistic(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression. One assumed clean text without offence makes "clean" the default."""
+def _fit_pooling(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Logistic weights under which more offence never lowers a score.
+
+    One assumed clean text without offence makes "clean" the default.
+    """
     features = np.vstack([features, np.eye(1, features.shape[1])])
     outcomes, weights = np.append(outcomes, False), np.append(weights, 1.0)
+    while (solution := _fit_logistic(features, outcomes, weights))[1:].min() < 0:
+        features[:, 1 + solution[1:].argmin()] = 0
+    return solution
+
+
+def _fit_logistic(features: np.ndarray, outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     ridge, solution = 0.1 * np.eye(features.shape[1]), np.zeros(features.shape[1])
     for _ in range(30):
         expected = _sigmoid(features @ solution)
