@@ -114,7 +114,8 @@ class _Matcher:
         # The nearest state with windows along the suffix links, or the root.
         self._nearest = [0] * len(automaton.link)
         for state in sorted(range(1, len(automaton.link)), key=automaton.length.__getitem__):
-            self._nearest[state] = state if state in windows else self._nearest[automaton.link[state]]
+            inherited = self._nearest[automaton.link[state]]
+            self._nearest[state] = state if state in windows else inherited
 
     def scan(self, texts: pa.Array, items_before: pa.Array, spans_before: pa.Array) -> Sequence:
         words = split_words(texts, ALPHANUMERIC)
@@ -135,7 +136,7 @@ class _Matcher:
             item_ids[k] = sorted(items[k].union(item_ids[k]) - {None})
         return np.diff(words.bounds), n_hit, item_ids, spans
 
-    def _known_runs(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def _known_runs(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
         """The document and extent of each run of words of the items that could hold a window.
 
         Any other word sends the automaton back to its root, so only these need to be streamed.
@@ -161,7 +162,7 @@ class _Matcher:
                 state = self._automaton.link[state]
 
 
-def _passages(text: str, ranges: list[tuple[int, int]], spans: list[dict]) -> tuple[int, list[dict]]:
+def _passages(text: str, ranges: list[tuple], spans: list[dict]) -> tuple[int, list[dict]]:
     """How many words lie in `ranges` of words or `spans` of code points, and their merged spans."""
     starts, ends = np.array([word.span() for word in _WORD.finditer(text)]).T
     is_hit = np.zeros(len(starts), bool)

@@ -46,14 +46,17 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     def chunks(every: Column) -> Column:
         return F.transform(
             indexes(F.ceil(F.size(every) / _SCAN_CHUNK).cast("int")),
-            lambda k: F.slice(scan(F.slice(every, k * _SCAN_CHUNK + 1, _SCAN_CHUNK)), 2, _SCAN_CHUNK),
+            lambda k: scan(F.slice(every, k * _SCAN_CHUNK + 1, _SCAN_CHUNK)),
         )
 
     def in_line(scanned: Column) -> Column:
         return let(
             scan(F.transform(scanned, lambda chunk: F.element_at(chunk, -1))),
             lambda before: F.transform(
-                scanned, lambda chunk, k: F.transform(chunk, lambda value: combine(before[k], value))
+                scanned,
+                lambda chunk, k: F.transform(
+                    F.slice(chunk, 2, _SCAN_CHUNK), lambda value: combine(before[k], value)
+                ),
             ),
         )
 

@@ -53,7 +53,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents that are neither short, nor repetitive, nor mostly their host's boilerplate."""
+    """Keep the documents that are not short, repetitive, or mostly their host's boilerplate."""
     judged = remove_frequent_lines(measure_texts(read_table(spark, data_dir, "documents")))
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)

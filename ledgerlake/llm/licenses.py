@@ -19,7 +19,9 @@ from ledgerlake.operators.ranking import top_per_key
 MAX_TEMPLATE_CHARS = 16 << 20
 
 _TERM = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
-_MENTIONS_LICENSING = "licen[cs]|copyright|rights|permission|redistribut|public domain|released under"
+_MENTIONS_LICENSING = (
+    "licen[cs]|copyright|rights|permission|redistribut|public domain|released under"
+)
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/.]*)?(?:\.(?:txt|md|rst))?\z"
 _SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 # A line with nothing but white space and comment signs.
@@ -44,11 +46,13 @@ def scan_licenses(
         raise ValueError(f"need templates, of at most {MAX_TEMPLATE_CHARS} characters in all")
     key = F.struct("path", F.xxhash64("text").alias("content"))
     keyed = files.select(key.alias("key"), "text")
-    headers = keyed.select("key", F.explode(_headers(F.col("key.path"), F.col("text"))).alias("text"))
+    headers = keyed.withColumn("text", F.explode(_headers(F.col("key.path"), F.col("text"))))
     headers, _ = settle(headers.withColumn("passage", F.unhex(F.md5("text"))), "headers")
 
-    matches = _best_templates(headers, files, templates).where(F.col("similarity") >= min_similarity)
-    strongest = [F.col("license") == RIGHTS_RESERVED, F.desc("evidence"), "license", F.desc("similarity")]
+    matches = _best_templates(headers, files, templates)
+    matches = matches.where(F.col("similarity") >= min_similarity)
+    grants_nothing = F.col("license") == RIGHTS_RESERVED
+    strongest = [grants_nothing, F.desc("evidence"), "license", F.desc("similarity")]
     matched = lookup(headers.drop("text"), matches, "passage", "inner")
     own = top_per_key(matched, ["key"], strongest, 1, "place")
     own, _ = settle(own.withColumn("license_path", F.col("key.path")), "licensed")
@@ -98,7 +102,8 @@ def _best_templates(
 
     def weighted(counts: DataFrame, name: str) -> DataFrame:
         weight = (1 + F.log("count")) * F.col("rarity")
-        return lookup(counts, rarity, "term", "inner").withColumn(name, weight).drop("count", "rarity")
+        rated = lookup(counts, rarity, "term", "inner")
+        return rated.withColumn(name, weight).drop("count", "rarity")
 
     def norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
         return vectors.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias(f"{key}_norm"))
@@ -118,7 +123,8 @@ def _best_templates(
             "round(product / passage_norm, 6) AS evidence",
         )
     )
-    return top_per_key(cosines, ["passage"], [F.desc("similarity"), "license", "evidence"], 1, "place")
+    closest = [F.desc("similarity"), "license", "evidence"]
+    return top_per_key(cosines, ["passage"], closest, 1, "place")
 
 
 def _inverse_frequencies(files: DataFrame, terms: DataFrame) -> DataFrame:
@@ -135,7 +141,8 @@ def _inverse_frequencies(files: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:
-    return passages.select(*keys, F.explode(_terms("text")).alias("term")).groupBy(*keys, "term").count()
+    terms = passages.select(*keys, F.explode(_terms("text")).alias("term"))
+    return terms.groupBy(*keys, "term").count()
 
 
 def _folder(path: Column) -> Column:
@@ -144,7 +151,7 @@ def _folder(path: Column) -> Column:
 
 
 def _nearest(located: DataFrame, grants: DataFrame) -> DataFrame:
-    """What each distinct `folder` inherits from its deepest `ancestor` in `grants`, itself included."""
+    """What each `folder` inherits from its deepest `ancestor` in `grants`, itself included."""
     ancestors = let(
         find_all(F.col("folder"), "[^/]*+/"),
         lambda steps: F.transform(

@@ -1,4 +1,4 @@
-"""Reading HTML, however broken, as a sequence of tags and runs of text that know where they stand."""
+"""Reading HTML, however broken, as tags and runs of text that know where they stand."""
 
 import re
 from collections import Counter

@@ -74,7 +74,7 @@ def pack(
 def assemble(pieces: DataFrame, tokens: int = Limits.tokens, pad_id: int = 0) -> DataFrame:
     """The sequences of packed pieces: `sequence_id`, `segment_lengths`, `ids`, and any `loss_mask`.
 
-    A sequence is padded to `tokens` ids, unless its length is a power of two. Padding bears no loss.
+    A sequence is padded to `tokens` ids unless its length is a power of two. Padding bears no loss.
     """
     fill = {"ids": pad_id.to_bytes(ID_BYTES, "little"), "loss_mask": b"\x00"}
     fill = {name: value for name, value in fill.items() if name in pieces.columns}
@@ -93,7 +93,7 @@ def assemble(pieces: DataFrame, tokens: int = Limits.tokens, pad_id: int = 0) ->
     )
 
 
-def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each item's bin, and how much of the first dimension was taken there before it.
 
     `demands` has a row per dimension and a column per item, and every item must fit an empty bin.
@@ -121,20 +121,21 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
 
 def _cut(examples: DataFrame, keys: tuple[str, ...], limits: Limits) -> DataFrame:
     has_mask = "loss_mask" in examples.columns
-    ids, mask = F.col("ids"), F.col("loss_mask")
+    ids = F.col("ids")
     tokens = (F.length(ids) / ID_BYTES).cast("long")
+    mask = F.coalesce("loss_mask", F.repeat(F.lit("\x01"), tokens.cast("int")).cast("binary"))
 
     def loss(flags: Column, length: Column) -> Column:
-        if not has_mask:
-            return length
-        return F.coalesce(F.length(F.replace(flags.cast("string"), F.lit("\x00"))), length)
+        bearing = F.octet_length(F.replace(flags.cast("string"), F.lit("\x00"))).cast("long")
+        return bearing if has_mask else length
 
     is_light = loss(mask, tokens) <= limits.loss_tokens
     width = F.when(is_light, limits.tokens).otherwise(min(limits.tokens, limits.loss_tokens))
 
     def piece(start: Column, end: Column) -> Column:
         length = F.coalesce(end, tokens) - start
-        part, flags = ids.substr(ID_BYTES * start + 1, ID_BYTES * length), mask.substr(start + 1, length)
+        part = ids.substr(ID_BYTES * start + 1, ID_BYTES * length)
+        flags = mask.substr(start + 1, length)
         return F.struct(
             start.alias("start"),
             length.alias("length"),

@@ -24,7 +24,7 @@ _SPARE_GROUPS = 1.25
 
 
 class PartEnum:
-    """The signature scheme for one similarity threshold. Sets are sorted arrays of 64-bit hashes."""
+    """The signatures for one similarity threshold. Sets are sorted arrays of 64-bit hashes."""
 
     def __init__(self, threshold: Fraction, parts: int = 3, tolerated: int = 1):
         if not 0 < threshold <= 1 or not 0 <= tolerated < parts:

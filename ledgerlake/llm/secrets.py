@@ -107,7 +107,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     def counted(state: Column, symbol: Column, change: int) -> Column:
         count = state["counts"][symbol]
-        counts = F.transform(state["counts"], lambda c, k: F.when(k == symbol, c + change).otherwise(c))
+        counts = F.transform(state["counts"], lambda c, k: c + change * (k == symbol).cast("int"))
         total = state["total"] + terms[count + change] - terms[count]
         return F.struct(counts.alias("counts"), total.alias("total"), state["least"].alias("least"))
 
@@ -154,7 +154,7 @@ def _secrets(text: Column, classes: Sequence[CharacterClass], allow_list: Sequen
     return F.transform(
         F.sort_array(F.concat(*found)),
         lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rank"]].alias("kind"), *(span[at].alias(at) for at in ("start", "end"))
         ),
     )
 
@@ -195,7 +195,7 @@ def _replace(text: Column, spans: Column, mask: str) -> Column:
 
         # A span that starts inside an earlier one gives null, which joining skips.
         before = F.transform(
-            spans, lambda span, k: F.when(span["start"] >= reached[k], piece(reached[k], span["start"]))
+            spans["start"], lambda start, k: F.when(start >= reached[k], piece(reached[k], start))
         )
         rest = piece(F.element_at(reached, -1), F.size(characters))
         return F.array_join(F.array_append(before, rest), mask)

@@ -20,7 +20,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def matches(self, symbols: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """After each symbol, the state and length of the longest known substring that ends there."""
+        """After each symbol, the state and length of the longest known substring ending there."""
         moves, link, length = self._moves, self.link, self.length
         state = matched = 0
         for symbol in symbols:
@@ -54,7 +54,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_target(self, state: int, symbol: int) -> int:
-        """The state whose longest substring is that of `state` plus `symbol`, split off if need be."""
+        """The state whose longest substring is that of `state` plus `symbol`; it may be new."""
         target = self._moves[state][symbol]
         if self.length[target] == self.length[state] + 1:
             return target

@@ -52,7 +52,7 @@ def tokenize_conversations(
     trained_role: str = "assistant",
     turns_per_example: int = 256,
 ) -> DataFrame:
-    """Examples (`conv_id`, `part`, `ids`, `loss_mask`) from turns (`conv_id`, `turn`, `role`, `text`).
+    """Examples (`conv_id`, `part`, `ids`, `loss_mask`) of rows (`conv_id`, `turn`, `role`, `text`).
 
     Turns follow each other by number, then by role and ids, each closed by `end_id`. Only those of
     `trained_role` bear loss. A conversation starts a new `part` every `turns_per_example` numbers,

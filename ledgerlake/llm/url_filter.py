@@ -65,7 +65,7 @@ def filter_urls(
 ) -> DataFrame:
     """Judge each `url` of `pages`, given `labelled` examples (`url`, `is_bad`).
 
-    Adds `host`, `path`, the longest fitting `rule` or null, the path's `template` with its `purity`,
+    Adds `host`, `path`, the longest fitting `rule` or null, the path's `template` and its `purity`,
     and the `verdict`: that of the rule, or else "block" from `reject_purity` on and "allow" below.
     Of equally long rules the first listed wins. A URL that is null or has no "://" has an empty
     host and path. Null labels are ignored. Repeated rows count as often as they occur.
@@ -103,17 +103,20 @@ def learn_templates(
     numbered = counted.withColumn("shape_id", F.monotonically_increasing_id())
     shapes, _ = settle(numbered.withColumn("segments", F.split("shape", "/")), "shapes")
     shapes, _ = settle(_generalise_rare(shapes, settings), "shapes")
-    templated = _merge_siblings(shapes, settings).withColumn("template", F.array_join("segments", "/"))
-    shapes, _ = settle(templated.drop("segments"), "shapes")
+    merged = _merge_siblings(shapes, settings).withColumn("template", F.array_join("segments", "/"))
+    shapes, _ = settle(merged.drop("segments"), "shapes")
 
     def smoothed(prior: Column | float) -> Column:
-        return (F.col("bad") + settings.smoothing * prior) / (F.col("labelled") + settings.smoothing)
+        assumed = settings.smoothing
+        return (F.col("bad") + assumed * prior) / (F.col("labelled") + assumed)
 
-    hosts = _label_counts(shapes, "host").select("host", smoothed(settings.base_rate).alias("prior"))
+    prior = smoothed(settings.base_rate).alias("prior")
+    hosts = _label_counts(shapes, "host").select("host", prior)
     purities = lookup(_label_counts(shapes, "host", "template"), hosts, "host").select(
         "host", "template", smoothed(F.col("prior")).alias("purity")
     )
-    return lookup(shapes, purities, ["host", "template"]).select("host", "shape", "template", "purity")
+    judged = lookup(shapes, purities, ["host", "template"])
+    return judged.select("host", "shape", "template", "purity")
 
 
 def host_of(url: Column) -> Column:
@@ -138,7 +141,8 @@ def fitting_rule(url: Column, rules: Sequence[Rule]) -> Column:
 
 
 def _shape(url: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(path_of(url), _NUMBER, "{n}"), _ID, "{id}").alias("shape")
+    without_numbers = F.regexp_replace(path_of(url), _NUMBER, "{n}")
+    return F.regexp_replace(without_numbers, _ID, "{id}").alias("shape")
 
 
 def _label_counts(rows: DataFrame, *keys: str) -> DataFrame:
@@ -172,7 +176,8 @@ def _merge_siblings(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     family, nodes = ["host", "parent"], _nodes(shapes)
     branches = _label_counts(nodes, *family, "segment")
     branches = branches.where(F.col("labelled") >= max(settings.min_labelled, 1))
-    leaders = branches.groupBy(*family).agg(F.max(F.struct("labelled", "bad", "segment")).alias("leader"))
+    best_known = F.max(F.struct("labelled", "bad", "segment"))
+    leaders = branches.groupBy(*family).agg(best_known.alias("leader"))
     bad, labelled, leader = F.col("bad"), F.col("labelled"), F.col("leader")
     pooled = (bad + leader["bad"]) / (labelled + leader["labelled"])
     error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader["labelled"]))
@@ -190,6 +195,6 @@ def _with_wildcard(shapes: DataFrame, nodes: DataFrame, wildcard: str) -> DataFr
     depths = nodes.groupBy("shape_id").agg(F.collect_list("depth").alias("depths"))
     segments = F.transform(
         "segments",
-        lambda segment, depth: F.when(F.array_contains("depths", depth), wildcard).otherwise(segment),
+        lambda kept, depth: F.when(F.array_contains("depths", depth), wildcard).otherwise(kept),
     )
     return shapes.join(depths, "shape_id", "left").withColumn("segments", segments).drop("depths")

@@ -14,7 +14,8 @@ LOWER_CASE = AS_WRITTEN.lower()
 ALPHANUMERIC = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in LOWER_CASE)
 
 # The multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ def split_words(texts: pa.Array, translation: bytes) -> Words:
     is_word = pc.binary_length(flat).to_numpy() > 0
     words_before = np.concatenate([[0], np.cumsum(is_word)])
     encoded = flat.filter(is_word).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), words_before[pieces.offsets.to_numpy()])
+    bounds = words_before[pieces.offsets.to_numpy()]
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
 def extended(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
