@@ -62,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """With `n_chars`, if the documents have it, true to the text again. A null text keeps its own."""
+    """With `n_chars`, if there is one, true to the text again. A null text keeps its own."""
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
