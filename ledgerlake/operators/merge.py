@@ -1,15 +1,15 @@
 """Keyed merges into Parquet tables: latest rows (SCD type 1) and full history (SCD type 2).
 
-A merge reads only the partitions that its batch can affect. It writes them anew rather than adding
-files to them, so tables need no separate compaction.
+A merge reads only the partitions that its batch can affect, and writes anew those that it alters.
+So a table is complete for any reader of its folder, and needs no separate compaction.
 Deletes are stored as flagged rows, so a late change can never bring a record back. Merging a batch
 twice, or batches in another order, gives the same table. A table takes one writer at a time.
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from functools import reduce
 from operator import or_
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from ledgerlake.functions.utc import epoch_millis, utc_month
+from ledgerlake.operators.frames import cached
 from ledgerlake.operators.history import with_validity
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ranking import latest_per_key
@@ -36,14 +37,13 @@ class Bucketing:
 
     Serial ids stay together in ranges, so a day's changes fall into a few recent buckets however
     old the table is. Ranges wrap around after `range_buckets`, so make them wide enough for all
-    the ids that the table will ever hold. Other keys are hashed.
+    the ids that the table will ever hold. Other keys are hashed, and a batch rewrites each bucket
+    that it hits, so give a large table of those more buckets than a batch has changes.
     """
 
     ids_per_range: int = 1_000_000
     range_buckets: int = 16_384
     hash_buckets: int = 8
-    small_bucket_rows: int = 100_000
-    rows_per_change: int = 50
 
     def bucket(self, schema: StructType, keys: Sequence[str]) -> Column:
         if len(keys) == 1 and isinstance(schema[keys[0]].dataType, IntegralType):
@@ -52,10 +52,6 @@ class Bucketing:
             number = F.pmod(F.xxhash64(*keys), self.hash_buckets)
         return number.cast("int")
 
-    def is_worth_rewriting(self, rows: int, changes: int) -> bool:
-        """Whether a bucket is small, or has at least one change for every `rows_per_change`."""
-        return rows <= max(self.small_bucket_rows, changes * self.rows_per_change)
-
 
 class KeyedTable(ABC):
     """A stored table that changes are merged into.
@@ -100,11 +96,12 @@ class KeyedTable(ABC):
         """Merge changes, each with its `bucket`, into a table that already holds rows."""
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge a batch of changes, which is read more than once. The first creates the table."""
+        """Merge a batch of changes, which is computed once. The first creates the table."""
         self.store.recover()
         batch = self._bucketed(changes)
         if self.store.has_partitions():
-            self._merge_into_stored(batch)
+            with cached(batch):
+                self._merge_into_stored(batch)
         else:
             self.store.replace_partitions(self._settle(batch))
 
@@ -122,69 +119,41 @@ class KeyedTable(ABC):
 
 
 class LatestTable(KeyedTable):
-    """One row per key: its latest change, which may be flagged `is_deleted`.
-
-    A trickle of corrections to old records reaches every bucket, and would have each batch rewrite
-    the whole table. So they wait in `_corrections`, where they override the stored rows, until
-    their bucket has enough of them to be worth rewriting.
-    """
+    """One row per key: its latest change, which may be flagged `is_deleted`."""
 
     _derived_columns = schema_of(bucket=INT)
     _partition_by = ("bucket",)
 
     def read(self) -> DataFrame:
-        return self._corrected(self.store.read()).drop(*CHANGE_ORDER)
+        return self.store.read().drop(*CHANGE_ORDER, "bucket")
 
-    def current(self) -> DataFrame:
-        return self._corrected(self.store.read()).where("NOT is_deleted")
+    def current(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        return self.store.read(buckets).where("NOT is_deleted").drop("bucket")
 
     def preview(self, changes: DataFrame) -> DataFrame:
         """What merging `changes` would do, per key in them. Evaluate it before the merge.
 
-        `stored` and `incoming` are the two competing rows, and `merge_action` is "stale",
-        "deleted", "inserted" or "updated".
+        `stored` and `incoming` are the two competing rows in the key's `bucket`, and `merge_action`
+        is "stale", "deleted", "inserted" or "updated".
         """
-        batch = self._bucketed(changes)
-        return self._compare(batch, self._corrected(self.store.read(_rows_per_bucket(batch))))
+        return self._compare(self._bucketed(changes))
 
     def _must_gather(self, spark: SparkSession) -> bool:
         """Rows come straight out of a shuffle, each task of which writes a file per bucket."""
         return int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_BUCKET
 
-    @property
-    def _corrections(self) -> ParquetTable:
-        return replace(self.store, path=f"{self.store.path}/_corrections")
-
-    def _corrected(self, stored: DataFrame) -> DataFrame:
-        corrections = self._corrections
-        if files.exists(corrections.spark, corrections.path):
-            waiting = corrections.read()
-            stored = stored.join(waiting, self.keys, "left_anti").unionByName(waiting)
-        return stored.select(*self._schema.names)
-
     def _merge_into_stored(self, batch: DataFrame) -> None:
-        corrections = self._corrections
-        corrections.recover()
-        if corrections.has_partitions():
-            batch = batch.unionByName(self._bucketed(corrections.read()))
-        changes = _rows_per_bucket(batch)
-        sizes = _rows_per_bucket(self.store.read(changes))
-        is_worth_it = self._bucketing.is_worth_rewriting
-        due = {bucket for bucket, size in sizes.items() if is_worth_it(size, changes[bucket])}
-        quiet = sizes.keys() - due
-        is_quiet = F.col("bucket").isin(quiet)
-
-        write = self.store.rewrite_partitions if due else self.store.replace_partitions
-        write(self._settle(self.store.read(due).unionByName(batch.where(~is_quiet))))
-        # A correction is dropped only after its bucket holds it, so a stop in between is harmless.
-        if quiet or corrections.has_partitions():
-            compared = self._compare(batch.where(is_quiet), self.store.read(quiet))
-            newer = compared.where("merge_action != 'stale'")
-            corrections.rewrite_all(newer.selectExpr("incoming.*", "0 AS bucket"))
-
-    def _compare(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
-        row = F.struct(*self._schema.names)
-        incoming = self._settle(batch).select(*self.keys, row.alias("incoming"))
+        # Comparing reads only keys and times, and spares the buckets whose changes are all stale.
+        altered = _buckets_of(self._compare(batch).where("merge_action != 'stale'"))
+        if altered:
+            stored = self.store.existing(altered)
+            write = self.store.rewrite_partitions if stored else self.store.replace_partitions
+            incoming = batch.where(F.col("bucket").isin(altered))
+            write(self._settle(self.store.read(stored).unionByName(incoming)))
+
+    def _compare(self, batch: DataFrame) -> DataFrame:
+        stored, row = self.store.read(_buckets_of(batch)), F.struct(*self._schema.names)
+        incoming = self._settle(batch).select(*self.keys, "bucket", row.alias("incoming"))
         # Unlike the outer join, this one lets a small batch be broadcast to the stored rows.
         rivals = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")
         pairs = incoming.join(rivals.select(*self.keys, row.alias("stored")), self.keys, "left")
@@ -246,37 +215,54 @@ class HistoryTable(KeyedTable):
         return with_validity(changes, self.keys).withColumn("end_month", _month_of("end_time"))
 
     def _merge_into_stored(self, batch: DataFrame) -> None:
-        stored = self._within_reach(batch)
-        if stored is None:
+        reachable = self._within_reach(batch)
+        if reachable is None:
             self.store.replace_partitions(self._settle(batch))
             return
         first_change = F.timestamp_millis(F.min("cdc_timestamp")).alias("_since")
-        marked = lookup(stored, batch.groupBy(*self.keys).agg(first_change), self.keys)
-        is_affected = F.expr("_since IS NOT NULL AND (end_time IS NULL OR end_time > _since)")
-        settled = self._settle(marked.where(is_affected).select(*batch.columns).unionByName(batch))
-        untouched = marked.where(~is_affected).drop("_since")
-        self.store.rewrite_partitions(settled.unionByName(untouched))
+        marked = lookup(reachable, batch.groupBy(*self.keys).agg(first_change), self.keys, "inner")
+        before = marked.where("end_time IS NULL OR end_time > _since").drop("_since")
+        after = self._settle(before.select(*batch.columns).unionByName(batch))
+        with cached(before), cached(after):
+            if altered := self._altered(before, after):
+                is_altered = _in_partitions(altered, lambda month: F.col("end_month") == month)
+                stored = self.store.read({bucket for bucket, _ in altered}).where(is_altered)
+                others = stored.join(before, [*self.keys, "cdc_timestamp"], "left_anti")
+                self.store.rewrite_partitions(others.unionByName(after.where(is_altered)))
 
     def _within_reach(self, batch: DataFrame) -> DataFrame | None:
         """All rows of the stored partitions that `batch` can affect; None if there are none."""
         first_month = _month_of(F.timestamp_millis(F.min("cdc_timestamp")))
-        reach = dict(batch.groupBy("bucket").agg(first_month).collect())
+        reach = dict(batch.groupBy("bucket").agg(F.unix_date(first_month)).collect())
         buckets = self.store.existing(reach)
         if not buckets:
             return None
-        buckets_from = defaultdict(list)
-        for bucket in buckets:
-            buckets_from[reach[bucket]].append(bucket)
-        reachable = (
-            F.col("bucket").isin(some) & (F.col("end_month") >= month)
-            for month, some in buckets_from.items()
-        )
-        return self.store.read(buckets).where(reduce(or_, reachable))
+        is_reached = _in_partitions(reach.items(), lambda month: F.col("end_month") >= month)
+        return self.store.read(buckets).where(is_reached)
+
+    def _altered(self, before: DataFrame, after: DataFrame) -> list[tuple[int, int]]:
+        """The bucket and month of each partition that loses or gains a version."""
+        version = [*self._partition_by, *self.keys, *CHANGE_ORDER, "end_time"]
+        both = before.select(*version).union(after.select(*version)).groupBy(*version).count()
+        one_sided = both.where("count = 1").select("bucket", F.unix_date("end_month"))
+        return one_sided.distinct().collect()
 
 
-def _rows_per_bucket(rows: DataFrame) -> dict[int, int]:
+def _buckets_of(rows: DataFrame) -> list[int]:
     """At most `Bucketing.range_buckets` entries, however many rows there are."""
-    return dict(rows.groupBy("bucket").count().collect())
+    return [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
+
+
+def _in_partitions(months: Iterable[tuple[int, int]], fits: Callable[[Column], Column]) -> Column:
+    """Whether a row `fits` a month, in epoch days, that is paired with its bucket in `months`."""
+    buckets_of = defaultdict(list)
+    for bucket, month in months:
+        buckets_of[month].append(bucket)
+    cases = (
+        F.col("bucket").isin(buckets) & fits(F.date_from_unix_date(F.lit(month)))
+        for month, buckets in buckets_of.items()
+    )
+    return reduce(or_, cases)
 
 
 def _month_of(moment: Column | str) -> Column:

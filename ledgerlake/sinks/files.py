@@ -19,6 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
@@ -32,6 +37,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file directly in `folder`; none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getLen() for entry in entries if entry.getPath().getName().startswith("part-")]
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
@@ -72,6 +84,13 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `temporary_folder` made in this application, and never any other."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

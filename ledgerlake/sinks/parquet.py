@@ -78,22 +78,30 @@ class ParquetTable:
         seen = F.collect_set(F.struct(F.col(column).cast("string"))).alias("partitions")
         self._overwrite(self._clustered(rows).observe(observation, seen))
         written = {partition for (partition,) in observation.get["partitions"]}
-        if unwritten := set(map(self._folder, covering)) - set(map(self._folder, written)):
-            self._clear(unwritten & self._folders_in(self.path))
+        self._clear(set(map(self._folder, covering)) - set(map(self._folder, written)))
         return written
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> None:
+        """Add files with `rows` to their partitions. Doing so twice stores the rows twice."""
+        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+
+    def file_sizes(self, partition: Partition) -> list[int]:
+        """The bytes of each data file that lies directly in a partition's folder."""
+        return files.data_file_sizes(self.spark, f"{self.path}/{self._folder(partition)}")
+
+    def rewrite_partitions(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
         """Replace partitions by rows computed from them, losing nothing if stopped midway.
 
         Spark swaps a partition by dropping the old folder before moving in the new one. So the new
         content is first written aside in full and noted as pending. Until the swap is through,
         `read` serves those partitions from that copy, and `recover` can repeat the swap.
         """
-        self._rewrite(rows)
-
-    def rewrite_all(self, rows: DataFrame) -> None:
-        """`rewrite_partitions`, and then empty the partitions that `rows` has nothing for."""
-        self._clear(self._folders_in(self.path) - self._rewrite(rows))
+        with files.own_folder(self.spark, f"{self.path}/_staged") as name:
+            staged = f"{self.path}/_staged/{name}"
+            self._writer(self._clustered(rows)).parquet(staged)
+            self._note_pending(name)
+            self._publish(staged)
+            self._clear(set(map(self._folder, covering)) - self._folders_in(staged))
 
     def recover(self) -> None:
         """Finish the rewrite that an earlier run was stopped in, if any."""
@@ -101,14 +109,6 @@ class ParquetTable:
         if pending is not None:
             self._publish(pending)
 
-    def _rewrite(self, rows: DataFrame) -> set[str]:
-        with files.own_folder(self.spark, f"{self.path}/_staged") as name:
-            staged = f"{self.path}/_staged/{name}"
-            self._writer(self._clustered(rows)).parquet(staged)
-            self._note_pending(name)
-            self._publish(staged)
-            return self._folders_in(staged)
-
     def _publish(self, staged: str) -> None:
         self._overwrite(self._scan(staged, None))
         self._note_pending(None)
@@ -150,9 +150,11 @@ class ParquetTable:
         writer.parquet(self.path)
 
     def _clear(self, folders: Iterable[str]) -> None:
-        for folder in folders:
-            no_rows = empty(self.spark, self.schema).drop(self.partition_by[0])
-            no_rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        """Overwrite partitions with no rows, unless the mark of such a write is there already."""
+        for path in (f"{self.path}/{folder}" for folder in folders):
+            if files.exists(self.spark, path) and not files.exists(self.spark, f"{path}/_SUCCESS"):
+                no_rows = empty(self.spark, self.schema).drop(self.partition_by[0])
+                no_rows.write.mode("overwrite").parquet(path)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._check(rows.schema)

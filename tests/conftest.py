@@ -14,12 +14,25 @@ from tests.samples import Inbox, fill_with_odd_rows
 
 pytest.register_assert_rewrite("tests.comparing")
 
+_BULKY_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerTaskStart",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.excludedPatterns": ",".join(_BULKY_EVENTS),
+        "spark.eventLog.rolling.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -33,6 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the exports sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,5 +71,5 @@ def inbox(tmp_path: Path) -> Inbox:
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     """An empty lake with tiny buckets, so that a few rows already behave like many."""
-    tiny = Bucketing(ids_per_range=100, hash_buckets=2, small_bucket_rows=0, rows_per_change=10)
+    tiny = Bucketing(ids_per_range=100, hash_buckets=2)
     return Lake(spark, str(tmp_path / "lake"), tiny)

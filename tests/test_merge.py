@@ -6,10 +6,12 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.analytics.quality import history_faults
+from ledgerlake.lake import Lake
 from ledgerlake.operators.cleansing import clean_changes
-from ledgerlake.operators.history import current_rows, rows_as_of
+from ledgerlake.operators.history import current_rows, rows_as_of, with_validity
 from ledgerlake.operators.merge import Bucketing, LatestTable
 from ledgerlake.plans import statements
 from ledgerlake.sinks.parquet import ParquetTable
@@ -96,11 +98,26 @@ def rewritten_by(table, batch):
     return {file.parent.name for file in before if not file.exists()}
 
 
-def test_a_small_batch_rewrites_only_its_bucket(lake, transfers, priced):
-    schema, always = TABLES["transfer"].change_schema, Bucketing(small_bucket_rows=100)
-    eager = LatestTable(lake.spark, transfers.store.path, schema, ["id"], always)
-    assert rewritten_by(eager, priced(3, 250)) == {"bucket=2"}
-    assert amounts(eager) == {250: 3}
+def test_a_small_batch_rewrites_only_its_bucket(transfers, priced):
+    assert rewritten_by(transfers, priced(3, 250)) == {"bucket=2"}
+    assert amounts(transfers) == {250: 3}
+
+
+def test_any_reader_sees_a_few_changes_to_a_large_bucket(spark, tmp_path, changes):
+    table, size, far = Lake(spark, str(tmp_path)).silver("transfer"), 150_000, 5_000_000
+    template = changes("transfer", [change(0, "2025-01-01", id=0, amount=1.0)])
+    table.merge(template.withColumn("id", F.expr(f"explode(sequence(1, {size}) || array({far}))")))
+    batch = [
+        change(1, "2025-01-02", "c", id=size + 1, amount=2.0),
+        change(2, "2025-01-02", id=7, amount=3.0),
+        change(3, "2025-01-02", "d", id=8),
+    ]
+    assert rewritten_by(table, changes("transfer", batch)) == {"bucket=0"}
+
+    stored = spark.read.parquet(table.store.path)
+    altered = stored.where("amount IS DISTINCT FROM 1").select("id", "amount", "is_deleted")
+    assert set(sorted_rows(altered)) == {(size + 1, 2.0, False), (7, 3.0, False), (8, None, True)}
+    assert stored.count() == size + 2
 
 
 def test_many_tasks_do_not_mean_many_files(lake, transfers):
@@ -114,30 +131,26 @@ def test_many_tasks_do_not_mean_many_files(lake, transfers):
     assert_same(copy.read(), transfers.read())
 
 
-def test_scattered_corrections_wait_until_their_bucket_has_enough(transfers, priced):
-    assert rewritten_by(transfers, priced(3, 5, 150, *range(200, 205))) == set()
-    assert rewritten_by(transfers, priced(1, 5, 399).union(priced(4, 150))) == set()
-    assert amounts(transfers) == {5: 3, 150: 4} | dict.fromkeys(range(200, 205), 3)
-
-    assert rewritten_by(transfers, priced(5, *range(201, 206))) == {"bucket=2"}
-    expected = {5: 3, 150: 4, 200: 3} | dict.fromkeys(range(201, 206), 5)
-    assert amounts(transfers) == expected
+def test_stale_and_repeated_changes_rewrite_nothing(transfers, priced):
+    assert rewritten_by(transfers, priced(3, 5, 150)) == {"bucket=0", "bucket=1"}
+    batch = priced(3, 5).union(priced(1, 399)).union(priced(4, 150))
+    assert rewritten_by(transfers, batch) == {"bucket=1"}
+    assert rewritten_by(transfers, batch) == set()
+    assert amounts(transfers) == {5: 3, 150: 4}
 
-    assert rewritten_by(transfers, priced(6, *range(200))) == {"bucket=0", "bucket=1"}
-    assert amounts(transfers) == expected | dict.fromkeys(range(200), 6)
 
-
-def test_a_merge_stopped_before_it_updates_the_corrections_loses_nothing(transfers, priced):
+@pytest.mark.parametrize("step", ["_note_pending", "_overwrite", "rewrite_partitions"])
+def test_a_merge_stopped_midway_loses_nothing(transfers, priced, step):
     transfers.merge(priced(3, 5, 6, 150))
     batch = priced(4, 250, *range(6, 14))
-    with stopping_once_after(ParquetTable, "rewrite_partitions"), pytest.raises(OSError):
+    with stopping_once_after(ParquetTable, step), pytest.raises(OSError):
         transfers.merge(batch)
-    assert amounts(transfers).items() >= {5: 3, 6: 3, 150: 3}.items()
+    assert amounts(transfers).items() >= {5: 3, 150: 3}.items()
     transfers.merge(batch)
     assert amounts(transfers) == {5: 3, 150: 3} | dict.fromkeys([250, *range(6, 14)], 4)
 
 
-def test_a_preview_sees_waiting_corrections(transfers, priced):
+def test_a_preview_tells_what_a_merge_would_do(transfers, priced):
     transfers.merge(priced(5, 7))
     actions = transfers.preview(priced(4, 7, 8, 900)).select("id", "merge_action")
     assert sorted_rows(actions) == [(7, "stale"), (8, "updated"), (900, "inserted")]
@@ -153,6 +166,22 @@ def test_a_new_change_leaves_closed_history_alone(lake, changes):
     assert accounts.read().count() == 4
 
 
+def test_a_late_change_rewrites_only_the_months_that_it_alters(lake, changes):
+    accounts = lake.silver("account")
+    monthly = [change(9 * k + n, f"2025-0{n}-10", id=k) for k in (1, 2) for n in range(1, 8)]
+    accounts.merge(changes("account", monthly))
+    before, late = data_files(accounts.store.path), [change(99, "2025-02-20", id=1)]
+    accounts.merge(changes("account", late))
+    after = data_files(accounts.store.path)
+    months = {file.parent.name for file in before ^ after}
+    assert months == {"end_month=2025-02-01", "end_month=2025-03-01"}
+
+    accounts.merge(changes("account", late))
+    assert data_files(accounts.store.path) == after
+    expected = with_validity(changes("account", monthly + late), ["id"])
+    assert_same(accounts.read(), expected.select(*accounts.read().columns))
+
+
 def test_a_merge_stopped_while_swapping_folders_loses_nothing(lake, changes, monkeypatch):
     accounts = lake.silver("account")
     accounts.merge(changes("account", [change(n, "2025-01-01", id=n, balance=1.0) for n in (1, 2)]))

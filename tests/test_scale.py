@@ -12,6 +12,7 @@ from ledgerlake.operators.joins import asof_join, lookup
 from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.operators.sequences import SlicedWindow, running_sum, trailing_count
 from ledgerlake.sinks.scratch import materialize, shared_folder
+from tests.metrics import task_metrics
 
 ROWS = 120_000
 
@@ -62,9 +63,11 @@ def plan_of(rows, capsys):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_no_task_gets_the_whole_hot_key(skewed, name):
     result = OPERATORS[name](skewed.repartition(16)).withColumn("task", F.spark_partition_id())
-    rows_per_task = result.toArrow()["task"].value_counts().field("counts").to_pylist()
+    with task_metrics(skewed.sparkSession) as tasks:
+        rows_per_task = result.toArrow()["task"].value_counts().field("counts").to_pylist()
     assert sum(rows_per_task) == ROWS
     assert max(rows_per_task) < ROWS / 10
+    assert max(task.shuffled_rows for task in tasks) < ROWS / 6
 
 
 def test_copies_of_a_key_are_dropped_before_the_shuffle(skewed, capsys):
