@@ -14,7 +14,7 @@ from ledgerlake.functions.utc import micros, time_slice
 from ledgerlake.operators.frames import cached, union_all
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.sequences import SLICE_WIDTH, SlicedWindow, running_last, running_sum
-from ledgerlake.sinks.scratch import materialize, materialize_measuring
+from ledgerlake.sinks.scratch import Iteration, materialize, materialize_measuring
 
 _EDGES_PER_PART = 20_000
 _LINKS_PER_TASK = 4_000_000
@@ -28,10 +28,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     long chain. It ends when no edge moves, at which point every component is a star.
     """
     pairs = edges.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low").distinct()
-    links, moved = materialize_measuring(pairs.where("high != low"), "links", F.count("*"))
+    state = Iteration("links")
+    links, moved = state.advance(pairs.where("high != low"), F.count("*"))
     while moved:
-        stars = _small_star(_large_star(links))
-        links, moved = materialize_measuring(stars, "links", F.count_if("moved"))
+        links, moved = state.advance(_small_star(_large_star(links)), F.count_if("moved"))
     return links.selectExpr("high AS node", "low AS component")
 
 
@@ -72,13 +72,13 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
     # A score is what a node receives over edges plus a part that is the same for all nodes, and
     # that part is whatever the edges leave of the total. So an iteration is one join and one sum.
-    score, inflow = F.lit(1 / node_count), None
+    score, inflow, state = F.lit(1 / node_count), None, Iteration("inflow")
     with cached(_shares(links, link_count, nodes)) as shares:
         sending = shares
         for _ in range(iterations):
             amount = damping * F.sum(F.col("share") * score)
             received = sending.groupBy("dst", "parts").agg(amount).toDF("node", "parts", "inflow")
-            inflow, passed_on = materialize_measuring(received, "inflow", total("inflow"))
+            inflow, passed_on = state.advance(received, total("inflow"))
             score = F.coalesce("inflow", F.lit(0.0)) + (1 - passed_on) / node_count
             per_part = inflow.selectExpr("node", "explode(sequence(1, parts)) AS part", "inflow")
             sending = shares.join(per_part, ["node", "part"], "left")

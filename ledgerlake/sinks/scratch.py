@@ -42,14 +42,32 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage in a way that survives the loss of executors, fixes the values for every
     later reader, and tells the planner their true size.
     """
-    spark = rows.sparkSession
-    path = files.temporary_folder(spark, shared_folder(spark), label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, label)[0]
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, float]:
     """`materialize`, and an aggregate over the rows that is taken while they are written."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")), label)
-    return written, observation.get["measure"]
+    return Iteration(label).advance(rows, measure)
+
+
+class Iteration:
+    """The state of a loop, materialized after every pass. Only the latest pass takes up space."""
+
+    def __init__(self, label: str):
+        self._label, self._path = label, None
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+        """Write the next state and take its `measure`. The state before can no longer be read."""
+        observation, outdated = Observation(), self._path
+        observed = rows.observe(observation, measure.alias("measure"))
+        written, self._path = _written(observed, self._label)
+        if outdated:
+            files.remove_temporary(rows.sparkSession, outdated)
+        return written, observation.get["measure"]
+
+
+def _written(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    path = files.temporary_folder(spark, shared_folder(spark), label)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path
