@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerlake.functions.utc import utc_day
+from ledgerlake.operators.cleansing import fits_timestamp
 from ledgerlake.sources.envelope import json_kind, sent_fields
 from ledgerlake.tables import DOUBLE, TABLES, SourceTable
 
 
 def changed_fields(envelopes: DataFrame, table: SourceTable) -> DataFrame:
-    """One row per accepted update and column that differs between its two row images."""
+    """One row per accepted update and column that differs between its two row images.
+
+    `changed_at` is null if no timestamp can hold the time that was sent.
+    """
 
     def as_text(image: str, name: str) -> str:
         value = f"payload.{image}.`{name}`"
@@ -28,12 +32,14 @@ def changed_fields(envelopes: DataFrame, table: SourceTable) -> DataFrame:
             'new_value', {as_text("after", name)}))"""
         for name in table.columns
     ]
+    millis = F.col("payload.ts_ms")
     return (
         envelopes.where("reason IS NULL AND payload.op = 'u' AND payload.before IS NOT NULL")
+        .withColumn("changed_at", F.when(fits_timestamp(millis), F.timestamp_millis(millis)))
         .selectExpr(
             "msg_offset",
             "payload.after.id AS record_id",
-            "timestamp_millis(payload.ts_ms) AS changed_at",
+            "changed_at",
             f"inline(array_compact(array({', '.join(differences)})))",
         )
         .select("msg_offset", "column_name", "record_id", "changed_at", "old_value", "new_value")

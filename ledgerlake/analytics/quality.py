@@ -7,11 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.measures import total
-from ledgerlake.operators.cleansing import cleaning_rules, decoded, is_usable
+from ledgerlake.operators.cleansing import cleaning_rules, decoded, is_identified
 from ledgerlake.operators.frames import having_values, stack, with_zero_rows
 from ledgerlake.operators.profiling import duplicate_profile, rule_violations
 from ledgerlake.operators.sequences import SlicedWindow, running_max, running_sum
-from ledgerlake.tables import CURRENCY_COLUMNS, FOREIGN_KEYS, OFFSET_BITS, TABLES, SourceTable
+from ledgerlake.tables import (
+    CURRENCY_COLUMNS,
+    FIRST_HASHED_OFFSET,
+    FOREIGN_KEYS,
+    OFFSET_BITS,
+    TABLES,
+    SourceTable,
+)
 
 LOAN_RULES = {
     "remaining_over_amount": "remaining_balance > amount",
@@ -46,12 +53,13 @@ def log_duplicates(logs: Mapping[str, DataFrame]) -> DataFrame:
 def log_health(logs: Mapping[str, DataFrame], partitioned: bool = False) -> DataFrame:
     """Per bronze log: lost offsets, unusable rows, late changes, and ids never seen created.
 
-    In logs that were landed from `partitioned` topics, each partition has offsets of its own.
+    In logs that were landed from `partitioned` topics, each partition has offsets of its own, and
+    rows with a hash for an offset show no gaps.
     """
     columns = ("cdc_offset", "id", "cdc_timestamp", "int(cdc_operation IN ('r', 'c')) AS creates")
     messages = stack({name: log.selectExpr(*columns) for name, log in logs.items()}).distinct()
     # Unusable rows go along as one more id, null, so that the logs are read only once.
-    messages = messages.withColumn("id", F.when(is_usable("id"), F.col("id")))
+    messages = messages.withColumn("id", F.when(is_identified("id"), F.col("id")))
     by_arrival = SlicedWindow(
         ["id", "table_name"], ["cdc_offset"], F.floor(F.col("cdc_offset") / _OFFSETS_PER_SLICE)
     )
@@ -66,10 +74,13 @@ def log_health(logs: Mapping[str, DataFrame], partitioned: bool = False) -> Data
         return F.count_if(F.col("id").isNotNull() & F.expr(condition))
 
     ids, created_ids = usable_rows("seen = 1"), usable_rows("creates = 1 AND creations = 1")
-    partition = F.shiftright("cdc_offset", OFFSET_BITS) if partitioned else F.lit("all")
+    offset, partition = F.col("cdc_offset"), F.lit("all")
+    if partitioned:
+        offset = F.when(offset < FIRST_HASHED_OFFSET, offset)
+        partition = F.shiftright(offset, OFFSET_BITS)
     health = so_far.groupBy("table_name", partition.alias("partition")).agg(
         F.count("*").alias("message_count"),
-        F.expr("max(cdc_offset) - min(cdc_offset) + 1 - count(*)").alias("missing_offsets"),
+        (F.max(offset) - F.min(offset) + 1 - F.count("*")).alias("missing_offsets"),
         F.count_if(F.col("id").isNull()).alias("unusable_rows"),
         usable_rows("cdc_timestamp < newest").alias("out_of_order_rows"),
         (ids - created_ids).alias("headless_ids"),

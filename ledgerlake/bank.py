@@ -1,6 +1,6 @@
 """The bank's cleaned tables, now or in the past, as marts and reports read them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from ledgerlake.defaults import BASE_CURRENCY, REPORTING_DATE
 from ledgerlake.functions.utc import end_of
 from ledgerlake.lake import Lake, is_lake
-from ledgerlake.operators.cleansing import clean_changes, is_usable
+from ledgerlake.operators.cleansing import clean_changes, is_identified
 from ledgerlake.operators.fx import Rates
 from ledgerlake.operators.history import current_rows, rows_as_of
 from ledgerlake.operators.merge import HistoryTable, KeyedTable
 from ledgerlake.operators.ranking import latest_per_key
+from ledgerlake.sinks.scratch import materialize
 from ledgerlake.sources.export import Export
 from ledgerlake.tables import CHANGE_ORDER, TABLES
 
@@ -37,7 +38,7 @@ class Bank:
 
     def latest_as_stored(self, name: str) -> DataFrame:
         """Each id's latest bronze row, uncleaned. It may be a delete."""
-        usable = self.log(name).where(is_usable("id"))
+        usable = self.log(name).where(is_identified("id"))
         order = [column for column in CHANGE_ORDER if column in usable.columns]
         return latest_per_key(usable, ["id"], order).drop("cdc_priority")
 
@@ -53,6 +54,19 @@ class Bank:
         """The bank as it stood when `day` ended in UTC."""
         return _PastBank(self, day)
 
+    def remembering(self, **columns: Sequence[str]) -> "Bank":
+        """The bank with some `columns` of some tables' current rows worked out only once."""
+        current = {
+            name: materialize(self.current(name).select(*kept), name)
+            for name, kept in columns.items()
+            if not self._loaded(name)
+        }
+        return _RememberingBank(self, current)
+
+    def _loaded(self, name: str) -> KeyedTable | None:
+        """The silver table that holds the current rows, if there is one."""
+        return None
+
 
 class LakeBank(Bank):
     """The same views read from a lake's silver tables, which saves working them out each time.
@@ -83,6 +97,15 @@ class LakeBank(Bank):
         return silver if silver.store.has_partitions() else None
 
 
+class _RememberingBank(Bank):
+    def __init__(self, source: Bank, current: Mapping[str, DataFrame]):
+        super().__init__(source.log, source.run_date)
+        self._source, self._current = source, current
+
+    def current(self, name: str) -> DataFrame:
+        return self._current[name] if name in self._current else self._source.current(name)
+
+
 class _PastBank(Bank):
     def __init__(self, present: Bank, day: date):
         super().__init__(present.log, day)

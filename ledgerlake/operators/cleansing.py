@@ -12,6 +12,9 @@ from ledgerlake.tables import DATE, TIMESTAMP, SourceTable
 
 Rule = Callable[[Column], Column]
 
+# A timestamp holds 64 bits of microseconds, which a time that was sent in nanoseconds exceeds.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
 _DECODERS = {DATE: F.date_from_unix_date, TIMESTAMP: F.timestamp_micros}
 
 
@@ -50,11 +53,20 @@ def decoded(table: SourceTable, column: str) -> Column:
     return _DECODERS.get(table.columns[column], F.col)(column)
 
 
-def is_usable(*keys: str) -> Column:
+def is_identified(*keys: str) -> Column:
     """Whether a bronze row says which record changed and when."""
     return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in (*keys, "cdc_timestamp")))
 
 
+def is_usable(*keys: str) -> Column:
+    """Whether a bronze row is identified, and a timestamp can hold the time of its change."""
+    return is_identified(*keys) & fits_timestamp(F.col("cdc_timestamp"))
+
+
+def fits_timestamp(epoch_millis: Column) -> Column:
+    return epoch_millis.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS)
+
+
 def is_delete() -> Column:
     return F.expr("cdc_operation <=> 'd'")
 

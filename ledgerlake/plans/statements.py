@@ -82,7 +82,7 @@ CHANGES_SQL = """
         SELECT * EXCLUDE (raw), epoch_ms(cdc_timestamp) AS effective_time,
                cdc_operation IS NOT DISTINCT FROM 'd' AS is_deleted
         FROM cleaned_{name}
-        WHERE {key} IS NOT NULL AND cdc_timestamp IS NOT NULL
+        WHERE {key} IS NOT NULL AND try(epoch_ms(cdc_timestamp)) IS NOT NULL
         QUALIFY row_number() OVER (
             PARTITION BY {key}, cdc_timestamp ORDER BY cdc_offset DESC, is_message DESC) = 1
     )"""

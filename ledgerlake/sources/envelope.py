@@ -4,20 +4,16 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType, VariantType
 
-from ledgerlake.tables import BIGINT, BOOLEAN, STRING, SourceTable, schema_of
+from ledgerlake.tables import BIGINT, STRING, SourceTable, schema_of
 
 # Snapshot read, insert, update and delete.
 OPERATIONS = ("r", "c", "u", "d")
 
 DEAD_LETTER_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, reason=STRING, msg_value=STRING)
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_troubled",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def envelope_schema(table: SourceTable) -> StructType:
@@ -37,25 +33,13 @@ def open_envelopes(messages: DataFrame, table: SourceTable) -> DataFrame:
     A field that cannot be read as its type is null and rejects nothing unless it is one of those.
     Messages without a value, which the broker sends after deletes, are left out.
     """
-    # Spark's parser stops after the first JSON value and ignores whatever trails it. Wrapping the
-    # text shows whether it was exactly one value: only then is the closing flag reached.
-    wrapped = F.concat(F.lit('{"_values":['), "msg_value", F.lit('],"_closed":true}'))
-    values = ArrayType(envelope_schema(table))
-    wrapper = schema_of(_values=values, _closed=BOOLEAN, _troubled=STRING)
+    envelope = F.from_json("msg_value", envelope_schema(table), _STRICT_JSON)
+    verdict = F.struct(envelope.alias("_envelope"), is_json_object("msg_value").alias("_is_object"))
     # As a generator the parse runs once; a projection would be copied into every later filter.
-    parsed = messages.where("msg_value IS NOT NULL").select(
-        "*", F.inline(F.array(F.from_json(wrapped, wrapper, _STRICT_JSON)))
-    )
-
-    # Broken syntax and a mistyped field trouble the typed parser alike, so those few messages are
-    # parsed a second time without types.
-    is_object = F.expr(
-        "_closed AND size(_values) = 1 AND get(_values, 0) IS NOT NULL"
-        " AND (_troubled IS NULL OR try_parse_json(msg_value) IS NOT NULL)"
-    )
-    payload = F.expr("get(_values, 0).payload")
+    parsed = messages.where("msg_value IS NOT NULL").select("*", F.inline(F.array(verdict)))
+    payload = F.col("_envelope.payload")
     reason = (
-        F.when(~is_object.eqNullSafe(True), "not_json")
+        F.when(~F.col("_is_object"), "not_json")
         .when(payload.isNull(), "no_payload")
         .when(~payload["op"].isin(*OPERATIONS).eqNullSafe(True), "bad_op")
         .when(payload["ts_ms"].isNull(), "no_time")
@@ -64,6 +48,24 @@ def open_envelopes(messages: DataFrame, table: SourceTable) -> DataFrame:
     return parsed.select(*messages.columns, payload.alias("payload"), reason.alias("reason"))
 
 
+def is_json_object(text: str) -> Column:
+    """Whether a column holds exactly one complete JSON object, whatever its members are.
+
+    Spark's parser stops after the first value and ignores whatever trails it. So the text is put
+    in an array before a seal, which is only reached as the second element if the text is one value.
+    The seal is a hash of the text, which the text cannot contain.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    found = F.from_json(sealed, "array<struct<_seal: string>>", _STRICT_JSON)
+
+    def is_in_place(value: Column, place: Column) -> Column:
+        is_seal = value["_seal"] == seal.cast("string")
+        return F.when(place == 0, value.isNotNull()).otherwise(is_seal)
+
+    return F.transform(found, is_in_place).eqNullSafe(F.lit([True, True]))
+
+
 def bronze_columns(table: SourceTable) -> list[Column]:
     """The bronze row of an accepted envelope. A delete keeps only the keys of its record."""
     keys = (table.source_key, table.silver_key)
@@ -113,6 +115,7 @@ def _has_key(payload: Column, table: SourceTable) -> Column:
         row = F.when(is_delete, payload["before"]).otherwise(payload["after"])
         return row[key].isNotNull()
     # The typed parser turns any JSON value into text, so look at what was really sent.
-    path = F.when(is_delete, f"$.payload.before.{key}").otherwise(f"$.payload.after.{key}")
-    sent = F.try_variant_get(F.try_parse_json("msg_value"), path, "variant")
+    row = schema_of(**{key: VariantType()})
+    images = F.from_json("msg_value", schema_of(payload=schema_of(before=row, after=row))).payload
+    sent = F.when(is_delete, images["before"]).otherwise(images["after"])[key]
     return F.schema_of_variant(sent).eqNullSafe("STRING")

@@ -5,6 +5,9 @@ new or has changed type, lands in an added column named after the field and the
 as `fee__double` or `amount__string`. Older files read as null there, a dropped field is null from
 then on, and jobs that rely on the declared columns go on working. `widened` puts each field's
 columns back together for readers who want the source's present shape.
+
+A source that sends data as field names would add columns without end. Fields beyond the limits here
+get no column of their own, and land together as a JSON object in `surplus__json` instead.
 """
 
 import re
@@ -20,10 +23,16 @@ from ledgerlake.sinks import files
 from ledgerlake.sources.envelope import json_kind, sent_fields
 from ledgerlake.tables import BIGINT, BOOLEAN, DOUBLE, STRING, SourceTable
 
-# More than this means that data is being sent as field names. Ingestion stops rather than follow.
 MAX_ADDED_COLUMNS = 500
+MAX_UNDECLARED_PER_MESSAGE = 200
 
-_KIND_TYPES = {"bigint": BIGINT, "double": DOUBLE, "boolean": BOOLEAN, "string": STRING}
+_KIND_TYPES = {
+    "bigint": BIGINT,
+    "double": DOUBLE,
+    "boolean": BOOLEAN,
+    "string": STRING,
+    "json": STRING,
+}
 
 
 @dataclass(frozen=True)
@@ -43,9 +52,8 @@ class AddedColumn:
     def name(self) -> str:
         return f"{self.stem}__{self.kind}"
 
-    def extract(self, unheld: Column) -> Column:
-        value = F.try_element_at(unheld, F.lit(self.field))
-        return F.when(json_kind(value) == self.kind, value.cast(self.kind)).alias(self.name)
+
+SURPLUS = AddedColumn("surplus", "json")
 
 
 @dataclass(frozen=True)
@@ -61,11 +69,7 @@ class AddedColumns:
         return [AddedColumn(**note) for note in notes if note]
 
     def add(self, columns: Iterable[AddedColumn]) -> None:
-        known = set(self.read())
-        new = set(columns) - known
-        if len(known) + len(new) > MAX_ADDED_COLUMNS:
-            raise ValueError(f"{self.path}: the source sends over {MAX_ADDED_COLUMNS} new fields")
-        for column in new:
+        for column in columns:
             files.write_json(self.spark, f"{self.path}/{column.name}.json", asdict(column))
 
 
@@ -77,15 +81,44 @@ def unheld_fields(table: SourceTable) -> Column:
     return F.when(F.expr("reason IS NULL AND payload.op != 'd'"), unheld)
 
 
-def columns_needed(envelopes: DataFrame, table: SourceTable) -> list[AddedColumn]:
-    """The added columns that would hold all that `envelopes` carry, or one more than is allowed."""
-    needed = (
-        envelopes.select(F.explode(unheld_fields(table)))
-        .select("key", json_kind(F.col("value")).alias("kind"))
-        .where("kind IS NOT NULL")
-        .distinct()
+def columns_needed(rows: DataFrame, added: Sequence[AddedColumn]) -> list[AddedColumn]:
+    """The further columns that a table needs to hold the `unheld` fields of `rows`.
+
+    The most frequent fields get the columns that are left, and any others call for `SURPLUS`.
+    """
+    room = MAX_ADDED_COLUMNS - len(set(added) - {SURPLUS})
+    is_modest = (F.size("unheld") <= MAX_UNDECLARED_PER_MESSAGE).alias("is_modest")
+    fields = (
+        rows.select(is_modest, F.explode(_without_column(F.col("unheld"), added)))
+        .groupBy("key", json_kind(F.col("value")).alias("kind"))
+        .agg(F.count_if("is_modest").alias("messages"))
+        .orderBy(F.desc("messages"), "key", "kind")
+        .take(room + 1)
     )
-    return [AddedColumn(*row) for row in needed.take(MAX_ADDED_COLUMNS + 1)]
+    needed = [AddedColumn(field.key, field.kind) for field in fields[:room] if field.messages]
+    return needed + [SURPLUS] * (len(needed) < len(fields) and SURPLUS not in added)
+
+
+def added_values(unheld: Column, added: Sequence[AddedColumn]) -> list[Column]:
+    """The value of each added column, from a message's `unheld` fields."""
+
+    def value_of(column: AddedColumn) -> Column:
+        if column == SURPLUS:
+            return F.nullif(F.to_json(_without_column(unheld, added)), F.lit("{}"))
+        value = F.try_element_at(unheld, F.lit(column.field))
+        return F.when(json_kind(value) == column.kind, value.cast(column.kind))
+
+    return [value_of(column).alias(column.name) for column in added]
+
+
+def _without_column(unheld: Column, added: Sequence[AddedColumn]) -> Column:
+    held = [f"{column.kind} {column.field}" for column in added]
+
+    def is_left(name: Column, value: Column) -> Column:
+        kind = json_kind(value)
+        return kind.isNotNull() & ~F.concat_ws(" ", kind, name).isin(held)
+
+    return F.map_filter(unheld, is_left)
 
 
 def extended(table: SourceTable, added: Sequence[AddedColumn]) -> SourceTable:

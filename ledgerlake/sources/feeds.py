@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import TOPIC_PREFIX
+from ledgerlake.sinks import files
 from ledgerlake.sources.parquet import ANY_FILE_AGE, MAX_BATCH_BYTES, stream_parquet
-from ledgerlake.tables import BIGINT, OFFSET_BITS, STRING, TIMESTAMP, schema_of
+from ledgerlake.tables import BIGINT, FIRST_HASHED_OFFSET, OFFSET_BITS, STRING, TIMESTAMP, schema_of
 
 MESSAGE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING)
 _ARCHIVE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING, msg_time=TIMESTAMP)
@@ -63,8 +64,18 @@ class MessageLog:
     max_batch_bytes: int = MAX_BATCH_BYTES
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.max_batch_bytes)
-        return messages.where(F.col("topic") == self.topic_prefix + table)
+        return self.stream_of(spark, table)
+
+    def stream_of(self, spark: SparkSession, *tables: str) -> DataFrame:
+        """The messages of all `tables` as one stream."""
+        # The reader puts a partition column last, also one that only shows in later files.
+        schema = schema_of(msg_offset=BIGINT, msg_value=STRING, topic=STRING)
+        messages = stream_parquet(spark, self.path, schema, self.max_batch_bytes)
+        topics = [self.topic_prefix + table for table in tables]
+        return messages.where(F.col("topic").isin(topics)).select(*MESSAGE_SCHEMA.names)
+
+    def is_by_topic(self, spark: SparkSession) -> bool:
+        return files.has_match(spark, f"{self.path}/topic=*")
 
     def read(self, spark: SparkSession, *tables: str) -> DataFrame:
         """The messages of `tables` as a batch, each with its `table_name`."""
@@ -79,7 +90,8 @@ class TextFolder:
     """Text files with one message per line, in a subfolder for each table.
 
     A line has no position in a topic, so its hash stands in as the offset: copies share it, and
-    changes of one record in the same millisecond are settled the same way on every run.
+    changes of one record in the same millisecond are settled the same way on every run. These
+    offsets start at `FIRST_HASHED_OFFSET`, so that nobody takes the gaps between them for losses.
     """
 
     path: str
@@ -89,6 +101,6 @@ class TextFolder:
         limits = {"maxFilesPerTrigger": self.max_batch_files, "maxFileAge": ANY_FILE_AGE}
         return spark.readStream.options(**limits).text(f"{self.path}/{table}").select(
             F.lit(TOPIC_PREFIX + table).alias("topic"),
-            F.xxhash64("value").alias("msg_offset"),
+            F.expr(f"(xxhash64(value) >>> 2) + {FIRST_HASHED_OFFSET} AS msg_offset"),
             F.col("value").alias("msg_value"),
         )

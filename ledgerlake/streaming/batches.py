@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlake.sinks.loads import AppendTable, LoadLog
 from ledgerlake.steps import Outcome, run_steps
@@ -31,11 +31,14 @@ def start_stream(
         handle(batch, f"{stream_id}-{number:010d}")
 
     writer = rows.writeStream.foreachBatch(on_batch).outputMode("update")
+    return paced(writer, every).start(checkpointLocation=checkpoint)
+
+
+def paced(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter:
+    """Trigger at the interval `every`, or without one until the backlog is drained."""
     if every is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    return writer.start(checkpointLocation=checkpoint)
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
 
 
 def run_streams(

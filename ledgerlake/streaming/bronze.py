@@ -1,6 +1,9 @@
 """Landing change messages in typed, append-only bronze tables."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -10,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.lake import Lake
 from ledgerlake.operators.frames import cached
+from ledgerlake.sinks import files
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
-from ledgerlake.sources.evolution import columns_needed, unheld_fields
-from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.evolution import SURPLUS, added_values, columns_needed, unheld_fields
+from ledgerlake.sources.feeds import Feed, MessageLog
 from ledgerlake.steps import Outcome
-from ledgerlake.streaming.batches import run_streams, set_aside, start_stream
+from ledgerlake.streaming.batches import paced, run_streams, set_aside, start_stream
 from ledgerlake.tables import TABLES
 
+logger = logging.getLogger(__name__)
+
 # A quiet table would otherwise get a tiny file for every split of the feed.
 MIN_ROWS_PER_FILE = 50_000
 
@@ -34,29 +40,56 @@ def land(
 
     The streams stop when their backlog is drained, or with `every` keep looking for messages at
     that interval. With `evolve` a table gains columns for the values it could not otherwise hold.
+
+    An archive that mixes topics is read once for all tables and filed by topic in the lake's inbox.
     """
+    tables = list(tables)
+    from_inbox = _inbox_readers(lake, feed, tables)
+    filing = _inbox(lake, feed, None if until_idle else every) if from_inbox else nullcontext()
+    with filing as inbox:
+
+        def start(name: str) -> StreamingQuery:
+            source, layer = (inbox, "bronze_inbox") if name in from_inbox else (feed, "bronze")
+            handle = partial(_land_batch, lake, name, evolve)
+            messages = source.stream(lake.spark, name)
+            return start_stream(messages, handle, lake.checkpoint(layer, name), every)
+
+        return run_streams(lake.spark, start, tables, until_idle, max_parallel)
 
-    def start(name: str) -> StreamingQuery:
-        handle = partial(_land_batch, lake, name, evolve)
-        messages = feed.stream(lake.spark, name)
-        return start_stream(messages, handle, lake.checkpoint("bronze", name), every)
 
-    return run_streams(lake.spark, start, tables, until_idle, max_parallel)
+def _inbox_readers(lake: Lake, feed: Feed, tables: list[str]) -> set[str]:
+    """The tables to land from the inbox. A stream stays with the source that it began with."""
+    spark = lake.spark
+    free = {name for name in tables if not files.exists(spark, lake.checkpoint("bronze", name))}
+    if not free or not isinstance(feed, MessageLog):
+        return set()
+    is_worth_filing = len(free) > 1 and not feed.is_by_topic(spark)
+    return free if is_worth_filing or files.exists(spark, lake.path("inbox")) else set()
+
+
+@contextmanager
+def _inbox(lake: Lake, archive: MessageLog, every: timedelta | None) -> Iterator[MessageLog]:
+    """The archive's messages filed by topic: those waiting now, and with `every` later ones too."""
+    writer = archive.stream_of(lake.spark, *TABLES).writeStream.partitionBy("topic")
+    filing = paced(writer, every).start(
+        lake.path("inbox"), "parquet", checkpointLocation=lake.checkpoint("inbox", "archive")
+    )
+    try:
+        if every is None:
+            filing.awaitTermination()
+        yield replace(archive, path=lake.path("inbox"))
+    finally:
+        filing.stop()
 
 
 def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load: str) -> None:
     declared = TABLES[name]
     envelopes = open_envelopes(messages, declared)
-    if evolve:
-        lake.added_columns(name).add(columns_needed(envelopes, declared))
     added = lake.added_columns(name).read()
-    if added:
-        envelopes = envelopes.withColumn("unheld", unheld_fields(declared))
-
     # Raw text is most of a message's size, so it is only held on to for the quarantine.
     parsed = envelopes.select(
         *bronze_columns(declared),
-        *[column.extract(F.col("unheld")) for column in added],
+        *[unheld_fields(declared).alias("unheld")] * bool(evolve or added),
         "topic",
         "msg_offset",
         "reason",
@@ -66,7 +99,13 @@ def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load:
     with cached(parsed):
         quarantine = lake.rejected_messages(name)
         size = set_aside(parsed, is_rejected, quarantine, lake.loads("bronze", name), load)
-        bronze = lake.bronze(name)
         # Silver may already be reading a finished load, so a replay leaves its files alone.
-        if not bronze.has(load):
-            bronze.write(parsed.where(~is_rejected).coalesce(size // MIN_ROWS_PER_FILE + 1), load)
+        if lake.bronze(name).has(load):
+            return
+        needed = columns_needed(parsed, added) if evolve else []
+        if SURPLUS in needed:
+            logger.warning("%s is sent too many new fields; see its column %s", name, SURPLUS.name)
+        lake.added_columns(name).add(needed)
+        gained = added_values(F.col("unheld"), added + needed)
+        rows = parsed.where(~is_rejected).select("*", *gained)
+        lake.bronze(name).write(rows.coalesce(size // MIN_ROWS_PER_FILE + 1), load)

@@ -15,6 +15,8 @@ CHANGE_ORDER = ("cdc_timestamp", "cdc_offset", "cdc_priority")
 
 # A broker counts offsets per partition. Its number goes above these bits to keep them apart.
 OFFSET_BITS = 48
+# Offsets from here on are hashes, which stand in where a feed has no positions.
+FIRST_HASHED_OFFSET = 1 << 62
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:

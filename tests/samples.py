@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -63,8 +63,16 @@ class Inbox:
         self._write(f"bronze_{name}", rows, to_arrow_schema(TABLES[name].bronze_schema))
 
     def send(self, name: str, *values: str | None) -> None:
-        common = {"topic": TOPIC_PREFIX + name, "msg_time": utc("2025-07-01 00:00:30")}
-        rows = [{**common, "msg_offset": next(self._offsets), "msg_value": v} for v in values]
+        self.send_mixed({name: values})
+
+    def send_mixed(self, messages: Mapping[str, Iterable[str | None]]) -> None:
+        """One file with the messages of several tables."""
+        common = {"msg_time": utc("2025-07-01 00:00:30")}
+        rows = [
+            dict(common, topic=TOPIC_PREFIX + name, msg_offset=next(self._offsets), msg_value=value)
+            for name, values in messages.items()
+            for value in values
+        ]
         self._write("cdc_messages", rows, MESSAGE_COLUMNS)
 
     def _write(self, name: str, rows: Iterable[dict], schema: pa.Schema) -> None:

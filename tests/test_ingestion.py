@@ -1,13 +1,16 @@
 """Landing messages in bronze and carrying them on to silver."""
 
+import json
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from ledgerlake.analytics.quality import log_health
-from ledgerlake.plans.ingest import bronze_schema_evolution
+from ledgerlake.plans.ingest import bronze_schema_evolution, dq_dead_letters
+from ledgerlake.plans.quality import cdc_feed_health
 from ledgerlake.sinks.loads import AppendTable
+from ledgerlake.sources import evolution
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.evolution import AddedColumn, widened
 from ledgerlake.sources.export import Export
@@ -19,6 +22,7 @@ from ledgerlake.tables import TABLES
 from ledgerlake.validation import load_summary, validate_silver
 from tests.comparing import sorted_rows
 from tests.faults import stopping_once_after
+from tests.metrics import task_metrics
 from tests.samples import change, data_files, message
 
 RUN_DATE = date(2025, 7, 7)
@@ -28,6 +32,14 @@ VERDICTS = {
     message(id=1): None,
     message(id=2**40, amount="n/a", novel=[1]): None,
     message(op="d", id=1): None,
+    message(id=1, amount="n/a").replace('"id": 1', '"id": 1, "id": 1'): None,
+    '{"_seal": [1], ' + message(id=1)[1:]: None,
+    f" {message(id=1)}\n": None,
+    message(id=1) + '],"x":[': "not_json",
+    message(id=1) + ',{"_seal":"1"}]': "not_json",
+    message(id=1) + "," + message(id=2): "not_json",
+    message(id=1, comment="x").replace("x", "\\x"): "not_json",
+    '"text"': "not_json",
     "": "not_json",
     "plain text": "not_json",
     "null": "not_json",
@@ -64,6 +76,14 @@ def test_messages_are_rejected_for_the_first_reason_that_applies(spark):
     assert dict(found.collect()) == VERDICTS
 
 
+def test_every_message_is_either_landed_or_a_dead_letter(lake, inbox, feed):
+    inbox.send("transfer", *VERDICTS)
+    land(lake, feed, ["transfer"])
+    landed = lake.bronze("transfer").read().selectExpr("cdc_offset", "string(NULL)")
+    rejected = dq_dead_letters(lake.spark, inbox.folder).select("msg_offset", "reason")
+    assert sorted(sorted_rows(landed.union(rejected))) == list(enumerate(VERDICTS.values()))
+
+
 def test_a_currency_code_must_be_text(spark):
     found = envelopes(spark, "currency", [message(code="USD"), message(code=840)]).collect()
     assert [row.reason for row in found] == [None, "no_key"]
@@ -103,6 +123,36 @@ def test_a_failing_table_does_not_stop_the_others(lake, tmp_path):
     assert landed_ids(lake, "channel") == [1]
 
 
+def test_an_archive_is_read_once_for_all_tables(lake, inbox, feed):
+    inbox.send("heartbeat", *["{}"] * 10)
+    inbox.send_mixed({name: [message(id=n) for n in range(100)] for name in TABLES})
+    with task_metrics(lake.spark) as tasks:
+        land(lake, feed)
+    # Each message is read from the archive and from the inbox, where twelve scans would read more.
+    assert 2 * 1200 <= sum(task.input_rows for task in tasks) < 3 * 1200
+    assert landed_ids(lake, "branch") == list(range(100))
+
+
+def test_a_table_keeps_its_source_and_its_failure_to_itself(lake, inbox, feed):
+    inbox.send_mixed({name: [message(id=1)] for name in ("branch", "channel", "merchant")})
+    land(lake, feed, ["branch"])
+    inbox.send_mixed({name: [message(id=2)] for name in ("branch", "channel", "merchant")})
+    tables = ["channel", "merchant", "branch"]
+    with stopping_once_after(AppendTable, "write"):
+        with pytest.raises(StepsFailed, match="channel: failed, merchant: ok, branch: ok"):
+            land(lake, feed, tables, max_parallel=1)
+    land(lake, feed, ["channel"])
+    assert [landed_ids(lake, name) for name in tables] == [[1, 2]] * 3
+
+
+def test_lines_of_text_files_leave_no_gaps_in_the_feed(lake, tmp_path):
+    (tmp_path / "branch").mkdir()
+    (tmp_path / "branch" / "a.json").write_text("\n".join(message(id=n) for n in range(2000)))
+    land(lake, TextFolder(str(tmp_path)), ["branch"])
+    health = cdc_feed_health(lake.spark, lake.root).where("table_name = 'branch'").first()
+    assert (health.message_count, health.missing_offsets) == (2000, 0)
+
+
 def test_continuous_ingestion_takes_only_new_files_in_bounded_batches(lake, tmp_path):
     (tmp_path / "branch").mkdir()
     for numbers in ([1, 2], [3]):
@@ -186,6 +236,14 @@ def test_tables_follow_added_retyped_and_dropped_fields(lake, inbox, feed):
     lake.silver(name).store.check_stored_schema()
 
 
+def test_the_most_frequent_fields_get_the_last_columns(lake, inbox, feed, monkeypatch):
+    monkeypatch.setattr(evolution, "MAX_ADDED_COLUMNS", 1)
+    inbox.send("branch", message(id=1, floor=2, area=1.5), message(id=2, floor=3))
+    land(lake, feed, ["branch"], evolve=True)
+    landed = lake.bronze("branch").read().select("id", "floor__bigint", "surplus__json")
+    assert sorted_rows(landed) == [(1, 2, json.dumps({"area": 1.5}, separators=",:")), (2, 3, None)]
+
+
 def test_fields_that_differ_only_in_spelling_get_their_own_columns():
     fields = ["fee", "Fee", "fee!", "fee?"]
     assert len({AddedColumn(field, "double").name.lower() for field in fields}) == len(fields)
