@@ -1,11 +1,15 @@
 """Calendar arithmetic in UTC, whatever time zone the session is set to."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY = timedelta(days=1)
+HOUR, DAY = timedelta(hours=1), timedelta(days=1)
+
+_MAX_PUSHED_RANGES = 32
+_MAX_EPOCH_MICROS = 2**63 - 1
 
 
 def time_slice(moment: Column | str, width: timedelta) -> Column:
@@ -13,6 +17,30 @@ def time_slice(moment: Column | str, width: timedelta) -> Column:
     return F.floor(F.unix_seconds(moment) / width.total_seconds())
 
 
+def in_slices(moment: str, width: timedelta, numbers: Collection[int | None]) -> Column:
+    """Whether a column's `time_slice` is among `numbers`, where None stands for a null time.
+
+    The slices are also stated as a few plain ranges, by which a scan skips files and pages.
+    """
+    known = sorted(number for number in set(numbers) if number is not None)
+    selected = F.col(moment).isNull() & F.lit(None in numbers)
+    if not known:
+        return selected
+    gaps = sorted(((b - a, k) for k, (a, b) in enumerate(zip(known, known[1:]), 1)), reverse=True)
+    cuts = sorted(k for gap, k in gaps[: _MAX_PUSHED_RANGES - 1] if gap > 1)
+
+    def instant(epoch_micros: int) -> str:
+        return f"timestamp_micros({max(-_MAX_EPOCH_MICROS, min(epoch_micros, _MAX_EPOCH_MICROS))})"
+
+    ranges = " OR ".join(
+        f"`{moment}` BETWEEN {instant(known[first] * micros(width))}"
+        f" AND {instant((known[end - 1] + 1) * micros(width) - 1)}"
+        for first, end in zip([0, *cuts], [*cuts, len(known)])
+    )
+    number = f"floor(unix_seconds(`{moment}`) / {int(width.total_seconds())})"
+    return selected | F.expr(f"({ranges}) AND {number} IN ({', '.join(map(str, known))})")
+
+
 def utc_day(moment: Column | str) -> Column:
     return F.date_from_unix_date(time_slice(moment, DAY).cast("int"))
 

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.bank import Bank
+from ledgerlake.bank import LakeBank
 from ledgerlake.lake import Lake
 from ledgerlake.streaming import monitors
 from ledgerlake.streaming.restatement import Monitor
@@ -25,12 +25,16 @@ def stream_velocity_alerts(
 
 
 def stream_velocity_watermarked(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, every: timedelta | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    every: timedelta | None = None,
+    max_lateness: timedelta = monitors.FAST_ALERT_LATENESS,
 ) -> DataFrame:
-    """Raise the same alerts at low latency, from state that a watermark keeps bounded."""
-    lake = Lake.over(spark, data_dir, lake_dir)
-    receipts = monitors.receipts(lake.log_stream("transfer"))
-    return _followed(monitors.FastVelocityAlerts(), lake, receipts, every)
+    """Raise the same alerts, within seconds for receipts on time and later for the others."""
+    lake, alerts = Lake.over(spark, data_dir, lake_dir), monitors.FastVelocityAlerts(max_lateness)
+    alerts.run(lake, every)
+    return alerts.read(lake)
 
 
 def stream_security_summary(
@@ -39,7 +43,7 @@ def stream_security_summary(
     """Keep hourly counts of sign-ins, failures and untrusted devices per city."""
     lake = Lake.over(spark, data_dir, lake_dir)
     attempts = monitors.sign_in_attempts(lake.log_stream("sign_in"))
-    return _followed(monitors.hourly_security(Bank(lake.log)), lake, attempts, every)
+    return _followed(monitors.hourly_security(LakeBank(lake)), lake, attempts, every)
 
 
 def stream_login_sessions(
@@ -57,16 +61,13 @@ def stream_transfers_without_login(
     """Keep a table of the online transfers that no recent sign-in explains."""
     lake = Lake.over(spark, data_dir, lake_dir)
     activity = monitors.account_activity(
-        lake.log_stream("transfer"), lake.log_stream("sign_in"), Bank(lake.log).current("channel")
+        lake.log_stream("transfer"), lake.log_stream("sign_in"), LakeBank(lake).current("channel")
     )
     return _followed(monitors.UNEXPLAINED_TRANSFERS, lake, activity, every)
 
 
 def _followed(
-    monitor: Monitor | Sessions | monitors.FastVelocityAlerts,
-    lake: Lake,
-    events: DataFrame,
-    every: timedelta | None,
+    monitor: Monitor | Sessions, lake: Lake, events: DataFrame, every: timedelta | None
 ) -> DataFrame:
     monitor.start(lake, events, every).awaitTermination()
     return monitor.read(lake)

@@ -1,22 +1,25 @@
 """Keeping the daily financial mart up to date from a stream of transfer changes."""
 
-from collections.abc import Collection
+import json
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgerlake.bank import Bank
-from ledgerlake.functions.utc import DAY, time_slice, utc_day
+from ledgerlake.functions.utc import DAY, in_slices, utc_day
 from ledgerlake.lake import Lake
 from ledgerlake.marts.financial import DAILY_FINANCIAL, daily_financial
 from ledgerlake.operators.cleansing import clean_changes
 from ledgerlake.operators.merge import LatestTable
 from ledgerlake.sinks import files
+from ledgerlake.sinks.loads import AppendTable
 from ledgerlake.streaming.batches import start_stream
-from ledgerlake.tables import TABLES
+from ledgerlake.tables import INT, TABLES, schema_of
 
 _UNUSED = ("create_time", "to_account_id", "merchant_id", "comment")
 
@@ -29,10 +32,16 @@ def start_financial_refresh(
     The stream keeps its own table of transfers, with only the columns that the mart needs: it has
     to see each change before it is merged, whatever the silver load is doing meanwhile. `bank`
     supplies the other tables.
+
+    An index tells which buckets of that table have transfers of each day, so restating a day reads
+    no others.
     """
+    if every is None:
+        bank = bank.remembering(account=["id", "branch_id"])
     table, state = TABLES["transfer"], lake.path("state", DAILY_FINANCIAL.name)
     needed = StructType([field for field in table.change_schema if field.name not in _UNUSED])
     transfers = LatestTable(lake.spark, f"{state}/transfer", needed, ["id"], lake.bucketing)
+    index = _DayIndex(lake, f"{state}/buckets_by_day")
     checkpoint = lake.checkpoint("gold", DAILY_FINANCIAL.name)
 
     def refresh(changes: DataFrame, load: str) -> None:
@@ -45,37 +54,49 @@ def start_financial_refresh(
 
         transfers.merge(changes)
         if days:
-            epoch_days, dates = zip(*days)
-            restated = daily_financial(bank, transfers.current().where(_happened_on(epoch_days)))
+            epoch_days, dates, _ = zip(*days)
+            stored = transfers.current(index.buckets_of(days, load))
+            restated = daily_financial(bank, stored.where(in_slices("txn_time", DAY, epoch_days)))
             DAILY_FINANCIAL.replace_dates(lake, restated, dates)
 
     cleaned = clean_changes(transfer_log, table, bank.run_date).select(*needed.names)
     return start_stream(cleaned, refresh, checkpoint, every)
 
 
+class _DayIndex:
+    """The buckets in which each epoch day has ever had a successful transfer."""
+
+    def __init__(self, lake: Lake, path: str):
+        self._pairs = AppendTable(lake.spark, path, schema_of(day=INT, bucket=INT))
+        self._buckets = defaultdict(set)
+        for day, bucket in self._pairs.read().collect():
+            self._buckets[day].add(bucket)
+
+    def buckets_of(self, days: Sequence[Sequence], load: str) -> set[int]:
+        """Note the buckets that a load changes on its `days`, and give all of those days'."""
+        new = [(day, one) for day, _, some in days for one in set(some) - self._buckets[day]]
+        if new:
+            pairs = F.explode(F.from_json(F.lit(json.dumps(new)), "array<array<int>>"))
+            rows = self._pairs.spark.range(1, numPartitions=1).select(pairs)
+            self._pairs.write(rows.selectExpr("col[0] AS day", "col[1] AS bucket"), load)
+        for day, bucket in new:
+            self._buckets[day].add(bucket)
+        return set().union(*(self._buckets[day] for day, _, _ in days))
+
+
 def _days_changed(transfers: LatestTable, changes: DataFrame) -> list[Row]:
     """The days on which merging `changes` would add or withdraw a successful transfer.
 
-    Each comes as its epoch number and as text, since a garbled time may fit no Python date.
+    Each comes as its epoch number and as text, since a garbled time may fit no Python date, and
+    with the buckets of those transfers.
     """
     day = utc_day("txn_time")
     return (
         transfers.preview(changes)
         .where("merge_action != 'stale'")
-        .selectExpr("inline(array(stored, incoming))")
+        .selectExpr("bucket", "inline(array(stored, incoming))")
         .where("status = 'SUCCESS' AND NOT is_deleted")
-        .select(F.unix_date(day), day.cast("string"))
-        .distinct()
+        .groupBy(F.unix_date(day), day.cast("string"))
+        .agg(F.collect_set("bucket"))
         .collect()
     )
-
-
-def _happened_on(epoch_days: Collection[int | None]) -> Column:
-    dated = [day for day in epoch_days if day is not None]
-    selected = F.col("txn_time").isNull() & F.lit(None in epoch_days)
-    if dated:
-        # The plain range lets the scan skip files by their statistics.
-        bounds = (day * int(DAY.total_seconds()) for day in (min(dated), max(dated) + 1))
-        in_range = F.col("txn_time").between(*[F.timestamp_seconds(F.lit(at)) for at in bounds])
-        selected |= in_range & time_slice("txn_time", DAY).isin(dated)
-    return selected

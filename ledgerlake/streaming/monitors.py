@@ -3,6 +3,7 @@
 They react to rows as they land: later changes of a transfer or sign-in retract nothing.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,11 +17,12 @@ from ledgerlake.lake import Lake
 from ledgerlake.operators.frames import having_values
 from ledgerlake.operators.joins import asof_join, keyed_as, lookup
 from ledgerlake.sinks.loads import AppendTable
-from ledgerlake.streaming.batches import start_stream
+from ledgerlake.streaming.batches import run_streams, start_stream
 from ledgerlake.streaming.restatement import Monitor
 from ledgerlake.tables import BIGINT, STRING, TABLES, TIMESTAMP, schema_of
 
 VELOCITY_WINDOW, VELOCITY_SLIDE, VELOCITY_RECEIPTS = "60 minutes", "15 minutes", 5
+FAST_ALERT_LATENESS, CATCH_UP_INTERVAL = timedelta(days=4), timedelta(minutes=15)
 SELF_SERVICE_CHANNELS = ("MOBILE", "ONLINE")
 SIGN_IN_VALIDITY = timedelta(minutes=60)
 
@@ -53,32 +55,46 @@ VELOCITY_ALERTS = Monitor(
     ),
     event_time="txn_time",
     result_time="window_start",
-    days_ahead=1,
+    key="account_id",
+    hours_ahead=1,
 )
 
 
 class FastVelocityAlerts:
-    """The same alerts from Spark's state store, for triggers that are seconds apart.
+    """The same alerts, raised early from Spark's state store by triggers that are seconds apart.
 
-    A batch costs only its own rows. In return a watermark bounds the state, and receipts more than
-    `max_lateness` behind the newest one are left for `VELOCITY_ALERTS` to count.
+    There a batch costs only its own rows. In return a watermark bounds the state, so receipts more
+    than `max_lateness` behind the newest are passed over, and so are those dated after their own
+    change, which would drive the watermark ahead. A second, exact stream counts all receipts at a
+    slower pace. Early counts can only be too low, so the greater of the two is the better one.
     """
 
     name = "fast_velocity_alerts"
+    _exact = replace(VELOCITY_ALERTS, name="settled_velocity_alerts")
 
-    def __init__(self, max_lateness: timedelta = timedelta(days=4)):
+    def __init__(self, max_lateness: timedelta = FAST_ALERT_LATENESS):
         self.max_lateness = max_lateness
 
-    def start(
-        self, lake: Lake, events: DataFrame, every: timedelta | None = None
-    ) -> StreamingQuery:
-        recent = events.withWatermark("txn_time", f"{self.max_lateness.total_seconds()} seconds")
-        checkpoint = lake.checkpoint("monitors", self.name)
-        return start_stream(busy_windows(recent), self._updates(lake).write, checkpoint, every)
+    def run(self, lake: Lake, every: timedelta | None = None) -> None:
+        """Run both streams until they are drained, or with `every` until they are stopped."""
+
+        def start(name: str) -> StreamingQuery:
+            log = lake.log_stream("transfer")
+            if name == self._exact.name:
+                slower = every and max(every, CATCH_UP_INTERVAL)
+                return self._exact.start(lake, receipts(log), slower)
+            is_past = "txn_time / 1000 - 60000 <= least(cdc_timestamp, unix_millis(now()))"
+            lateness = f"{self.max_lateness.total_seconds()} seconds"
+            early = busy_windows(receipts(log.where(is_past)).withWatermark("txn_time", lateness))
+            checkpoint = lake.checkpoint("monitors", name)
+            return start_stream(early, self._updates(lake).write, checkpoint, every)
+
+        run_streams(lake.spark, start, [self.name, self._exact.name])
 
     def read(self, lake: Lake) -> DataFrame:
         """Each alert with its latest count; an alert is raised again whenever its count grows."""
-        windows = self._updates(lake).read().groupBy("account_id", "window_start", "window_end")
+        counts = self._updates(lake).read().unionByName(self._exact.read(lake))
+        windows = counts.groupBy("account_id", "window_start", "window_end")
         return windows.agg(F.max("receipt_count").alias("receipt_count"))
 
     def _updates(self, lake: Lake) -> AppendTable:
@@ -152,5 +168,6 @@ UNEXPLAINED_TRANSFERS = Monitor(
     schema_of(transfer_id=BIGINT, account_id=BIGINT, txn_time=TIMESTAMP),
     event_time="time",
     result_time="txn_time",
-    days_back=1,
+    key="account_id",
+    hours_back=1,
 )

@@ -1,51 +1,87 @@
 """Event-time results that stay exact however late an event arrives.
 
 A watermark bounds a stream's state by dropping late rows, and without one the state store grows
-for ever. So the state is kept in the lake instead: events are filed by day, and each batch restates
-only the days of the result that its events can reach. Executors hold nothing between batches.
+for ever. So the state is kept in the lake instead, and each batch restates only the hours of the
+result that its events can reach, for the keys that it has. Executors hold nothing between batches.
+
+Events and results are filed in a folder per hour. The history from before a monitor's first start
+arrives in bulk and rarely changes, so it gets a folder per day. Files are sorted by time, which
+lets a scan skip the other hours there as well.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ledgerlake.functions.utc import DAY, utc_day
+from ledgerlake.functions.utc import DAY, HOUR, in_slices, start_of, time_slice
 from ledgerlake.lake import Lake
+from ledgerlake.operators.frames import cached
+from ledgerlake.operators.joins import lookup
+from ledgerlake.sinks import files
 from ledgerlake.sinks.parquet import ParquetTable
 from ledgerlake.streaming.batches import start_stream
-from ledgerlake.tables import DATE, STRING, schema_of
+from ledgerlake.tables import BIGINT, schema_of
+
+# A folder of events is compacted once it has more small files than this.
+MAX_SMALL_FILES = 16
+SMALL_FILE_BYTES = 16 << 20
+
+_HOURS_PER_DAY = DAY // HOUR
+
+
+class HourlyTable:
+    """Rows filed under `period`: the epoch hour of their `time`, or the first hour of its day."""
+
+    def __init__(self, lake: Lake, path: str, schema: StructType, time: str, hourly_from: int):
+        stored = StructType([*schema, *schema_of(period=BIGINT)])
+        self.store = ParquetTable(lake.spark, path, stored, ("period",), (time,))
+        self._time, self._hourly_from = time, hourly_from
 
-_FIRST_DAY, _LAST_DAY = date(1970, 1, 1), date(2199, 12, 31)
+    def filed(self, rows: DataFrame) -> DataFrame:
+        hour = time_slice(self._time, HOUR)
+        since_midnight = F.when(hour < self._hourly_from, F.pmod(hour, _HOURS_PER_DAY)).otherwise(0)
+        return rows.withColumn("period", hour - since_midnight)
 
+    def periods(self, hours: Iterable[int]) -> set[int]:
+        return {hour - (hour < self._hourly_from) * (hour % _HOURS_PER_DAY) for hour in hours}
 
-class EventStore:
-    """All events that a stream has seen, filed by the UTC day of their `event_time` column."""
+    def is_in(self, hours: Collection[int]) -> Column:
+        return in_slices(self._time, HOUR, hours)
 
-    def __init__(self, lake: Lake, name: str, schema: StructType, event_time: str):
-        stored = StructType([*schema, *schema_of(day=DATE, load=STRING)])
-        self._table = ParquetTable(lake.spark, lake.path("state", name), stored, ("day", "load"))
-        self._event_time = event_time
+    def in_hours(self, hours: Collection[int]) -> DataFrame:
+        return self.store.read(self.periods(hours)).where(self.is_in(hours)).drop("period")
 
-    def add(self, events: DataFrame, load: str) -> set[date]:
-        """Store a batch, once however often it is replayed, and tell which days it touches."""
-        filed = events.withColumns({"day": _filing_day(self._event_time), "load": F.lit(load)})
-        return set(map(date.fromisoformat, self._table.replace_partitions(filed)))
+    def add(self, rows: DataFrame) -> set[int]:
+        """Append rows of which repeats do not matter, and tell which hours they fall into."""
+        seen = Observation()
+        hours = F.collect_set(time_slice(self._time, HOUR)).alias("hours")
+        self.store.append(self.filed(rows).observe(seen, hours))
+        return set(seen.get["hours"])
 
-    def on_days(self, days: Iterable[date]) -> DataFrame:
-        return self._table.read(days).drop("day", "load")
+    def compact(self, hours: Iterable[int]) -> None:
+        """Rewrite the folders of `hours` that have gathered many small files, without repeats."""
+        crowded = [
+            period
+            for period in self.periods(hours)
+            if sum(n < SMALL_FILE_BYTES for n in self.store.file_sizes(period)) > MAX_SMALL_FILES
+        ]
+        if crowded:
+            self.store.rewrite_partitions(self.store.read(crowded).distinct())
 
 
 @dataclass(frozen=True)
 class Monitor:
-    """A result table that `evaluate` derives from a stream's events.
+    """A result table that `evaluate` derives from a stream's events, counting repeats once.
 
-    A result row belongs to the day of its `result_time`, and may depend on events of that day, of
-    `days_back` days before it and of `days_ahead` days after it.
+    A result row belongs to the hour of its `result_time`, and may depend on events of that hour, of
+    `hours_back` hours before it and of `hours_ahead` hours after it. If there is a `key`, which is
+    never null, it depends only on events that share it. Days from `hourly_from` on, or else from
+    that of the first start, are filed by the hour.
     """
 
     name: str
@@ -53,39 +89,78 @@ class Monitor:
     columns: StructType
     event_time: str
     result_time: str
-    days_back: int = 0
-    days_ahead: int = 0
+    key: str | None = None
+    hours_back: int = 0
+    hours_ahead: int = 0
+    hourly_from: date | None = None
 
     def start(
         self, lake: Lake, events: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
-        store = EventStore(lake, self.name, events.schema, self.event_time)
+        results = self._results(lake)
+        seen = HourlyTable(
+            lake, lake.path("state", self.name), events.schema, self.event_time, self._layout(lake)
+        )
 
         def restate(batch: DataFrame, load: str) -> None:
-            touched = store.add(batch, load)
-            outdated = _around(touched, before=self.days_ahead, after=self.days_back)
-            needed = _around(outdated, before=self.days_back, after=self.days_ahead)
-            results = (
-                self.evaluate(store.on_days(needed))
-                .withColumn("day", _filing_day(self.result_time))
-                .where(F.col("day").isin(outdated))
-            )
-            self._table(lake).replace_partitions(results, covering=outdated)
+            seen.store.recover()
+            results.store.recover()
+            is_first = not seen.store.has_partitions()
+            with cached(batch):
+                if batch.isEmpty():
+                    return
+                touched = seen.add(batch)
+                if is_first:
+                    results.store.replace_partitions(results.filed(self.evaluate(batch)))
+                else:
+                    self._restate(batch, touched, seen, results)
+                    seen.compact(touched)
 
         return start_stream(events, restate, lake.checkpoint("monitors", self.name), every)
 
     def read(self, lake: Lake) -> DataFrame:
-        return self._table(lake).read().drop("day")
-
-    def _table(self, lake: Lake) -> ParquetTable:
-        schema = StructType([*self.columns, *schema_of(day=DATE)])
-        return ParquetTable(lake.spark, lake.path("monitors", self.name), schema, ("day",))
-
-
-def _filing_day(moment: str) -> Column:
-    """The UTC day. Placeholders and garbled times share the first or the last folder."""
-    return F.least(F.greatest(utc_day(moment), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))
-
-
-def _around(days: Iterable[date], before: int, after: int) -> set[date]:
-    return {day + step * DAY for day in days for step in range(-before, after + 1)}
+        return self._results(lake).store.read().drop("period")
+
+    def _restate(
+        self, batch: DataFrame, touched: set[int], seen: HourlyTable, results: HourlyTable
+    ) -> None:
+        """Work out anew what the batch can reach, and rewrite the folders in which that differs."""
+        outdated = _around(touched, before=self.hours_ahead, after=self.hours_back)
+        needed = _around(outdated, before=self.hours_back, after=self.hours_ahead)
+
+        def of_batch(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            if self.key is None:
+                return rows.where(F.lit(how == "left_semi"))
+            return lookup(rows, batch.select(self.key).distinct(), self.key, how)
+
+        is_outdated = results.is_in(outdated)
+        with cached(self.evaluate(of_batch(seen.in_hours(needed))).where(is_outdated)) as new:
+            both = of_batch(results.in_hours(outdated)).unionByName(new)
+            one_sided = results.filed(both.groupBy(*both.columns).count().where("count = 1"))
+            altered = [period for (period,) in one_sided.select("period").distinct().collect()]
+            if altered:
+                stored = results.store.read(altered)
+                rows = (
+                    stored.where(~is_outdated)
+                    .unionByName(of_batch(stored.where(is_outdated), "left_anti"))
+                    .unionByName(results.filed(new).where(F.col("period").isin(altered)))
+                )
+                results.store.rewrite_partitions(rows, covering=altered)
+
+    def _results(self, lake: Lake) -> HourlyTable:
+        path = lake.path("monitors", self.name)
+        return HourlyTable(lake, path, self.columns, self.result_time, self._layout(lake))
+
+    def _layout(self, lake: Lake) -> int:
+        """The epoch hour from which folders are hourly, as it was fixed at the first start."""
+        note = lake.path("state", self.name, "_hourly_from.json")
+        hour = files.read_json(lake.spark, note)
+        if hour is None:
+            midnight = start_of(self.hourly_from or datetime.now(UTC).date())
+            hour = (midnight - datetime.fromtimestamp(0, UTC)) // HOUR
+            files.write_json(lake.spark, note, hour)
+        return hour
+
+
+def _around(hours: Iterable[int], before: int, after: int) -> set[int]:
+    return {hour + step for hour in hours for step in range(-before, after + 1)}

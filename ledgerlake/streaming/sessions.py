@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.labels import failed
-from ledgerlake.functions.utc import shifted, time_slice, utc_day
+from ledgerlake.functions.utc import HOUR, shifted, time_slice
 from ledgerlake.lake import Lake
 from ledgerlake.streaming.restatement import Monitor
 from ledgerlake.tables import BIGINT, TIMESTAMP, schema_of
@@ -26,8 +26,8 @@ _COLUMNS = schema_of(
 class Sessions:
     """An account's attempts form one session until it is idle for more than `gap`.
 
-    Sessions are stored cut at midnight, so an attempt restates its own day alone, however late it
-    is and however long its session lasts. The few pieces near a midnight are joined on reading.
+    Sessions are stored cut at the full hour, so an attempt restates its own hour alone, however
+    late it is and however long its session lasts. The pieces are joined on reading.
     """
 
     gap: timedelta = timedelta(minutes=30)
@@ -36,27 +36,24 @@ class Sessions:
     def start(
         self, lake: Lake, events: DataFrame, every: timedelta | None = None
     ) -> StreamingQuery:
-        return self._by_day.start(lake, events.where("account_id IS NOT NULL"), every)
+        return self._by_hour.start(lake, events.where("account_id IS NOT NULL"), every)
 
     def read(self, lake: Lake) -> DataFrame:
-        pieces = self._by_day.read(lake)
-        earliest, latest = shifted("session_start", -self.gap), shifted("last_attempt", self.gap)
-        is_whole = utc_day(earliest) == utc_day(latest)
-        overnight = self._joined(pieces.where(~is_whole), "account_id")
-        return pieces.where(is_whole).unionByName(overnight)
+        return self._joined(self._by_hour.read(lake), "account_id")
 
     @property
-    def _by_day(self) -> Monitor:
-        return Monitor(self.name, self._daily_pieces, _COLUMNS, "sign_in_time", "session_start")
+    def _by_hour(self) -> Monitor:
+        times = ("sign_in_time", "session_start")
+        return Monitor(self.name, self._hourly_pieces, _COLUMNS, *times, key="account_id")
 
-    def _daily_pieces(self, attempts: DataFrame) -> DataFrame:
+    def _hourly_pieces(self, attempts: DataFrame) -> DataFrame:
         """Attempts within one gap-wide slice share a session, so they are summed up beforehand.
 
-        That leaves even the busiest account a few dozen rows a day.
+        That leaves even the busiest account a few rows an hour.
         """
         singles = attempts.distinct().withColumns(
             {
-                "day": utc_day("sign_in_time"),
+                "hour": time_slice("sign_in_time", HOUR),
                 "slice": time_slice("sign_in_time", self.gap),
                 "session_start": F.col("sign_in_time"),
                 "last_attempt": F.col("sign_in_time"),
@@ -64,7 +61,7 @@ class Sessions:
                 "failure_count": failed().cast("int"),
             }
         )
-        return self._joined(_summed(singles, "account_id", "day", "slice"), "account_id", "day")
+        return self._joined(_summed(singles, "account_id", "hour", "slice"), "account_id", "hour")
 
     def _joined(self, pieces: DataFrame, *keys: str) -> DataFrame:
         """Join the pieces of each key that follow each other within the gap."""

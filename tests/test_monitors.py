@@ -1,7 +1,9 @@
 """Streaming results do not depend on arrival order, batch split or restarts."""
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +13,10 @@ from ledgerlake.marts import DAILY_FINANCIAL
 from ledgerlake.operators.merge import LatestTable
 from ledgerlake.plans import monitors, statements
 from ledgerlake.sinks.parquet import ParquetTable
+from ledgerlake.streaming import restatement
 from ledgerlake.streaming.financial import start_financial_refresh
+from ledgerlake.streaming.monitors import VELOCITY_ALERTS, receipts
+from ledgerlake.streaming.restatement import HourlyTable
 from tests.comparing import assert_same, duck, sorted_rows
 from tests.faults import stopping_once_after
 from tests.samples import change, data_files, micros, odd_rows, utc
@@ -49,7 +54,7 @@ def test_shuffled_deliveries_with_a_stop_give_the_exact_result(lake, inbox, plan
         for name, rows in logs.items():
             inbox.deliver(name, rows[part::3])
         if part:
-            with stopping_once_after(ParquetTable, "replace_partitions", part):
+            with stopping_once_after(HourlyTable, "add" if part == 1 else "compact"):
                 with pytest.raises(StreamingQueryException):
                     plan(lake.spark, inbox.folder, lake.root)
         result = plan(lake.spark, inbox.folder, lake.root)
@@ -78,16 +83,81 @@ def test_a_late_sign_in_withdraws_the_only_alert_of_a_day(lake, inbox):
     assert alerts() == 0
 
 
-def test_watermarked_alerts_are_exact_within_the_allowed_lateness(lake, inbox):
+def run(monitor, lake, inbox):
+    log = lake.starting_from(inbox.folder).log_stream("transfer")
+    monitor.start(lake, receipts(log)).awaitTermination()
+    return monitor.read(lake)
+
+
+def hour_of(text):
+    return micros(text) // 3_600_000_000
+
+
+@pytest.mark.parametrize("hourly_from", [date(2025, 1, 1), date(2025, 6, 30)])
+def test_a_batch_restates_only_the_hours_and_accounts_that_it_reaches(lake, inbox, hourly_from):
+    evaluated = []
+
+    def evaluate(events):
+        evaluated[:] = events.collect()
+        return VELOCITY_ALERTS.evaluate(events)
+
+    monitor = replace(VELOCITY_ALERTS, evaluate=evaluate, hourly_from=hourly_from)
+    times = [f"2025-06-{day:02} {hour}:30" for day in range(1, 31) for hour in (10, 20)] * 4
+    month = [transfer(number, at) for number, at in enumerate(times, start=1)]
+    inbox.deliver("transfer", [*month, transfer(900, "2025-06-07 10:00") | {"to_account_id": 2}])
+    assert run(monitor, lake, inbox).isEmpty()
+
+    reached = {hour_of(at) for at in ("2025-06-07", "2025-06-07 10:00", "2025-06-30 20:00")}
+    for file in data_files(lake.path("state")):
+        if int(file.parent.name.removeprefix("period=")) not in reached:
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    on_time, late = transfer(901, "2025-06-30 20:31"), transfer(902, "2025-06-07 10:31")
+    inbox.deliver("transfer", [on_time, late])
+    alerts = run(monitor, lake, inbox)
+    assert_same(alerts, expected(inbox, "stream_velocity_alerts"))
+    assert (alerts.count(), len(evaluated)) == (8, 10)
+
+
+def test_a_restatement_stopped_before_its_swap_is_finished_later(lake, inbox):
+    inbox.deliver("transfer", [transfer(n, f"2025-06-01 1{n % 2 * 5}:00") for n in range(1, 11)])
+    run(VELOCITY_ALERTS, lake, inbox)
+    inbox.deliver("transfer", [transfer(11, "2025-06-01 10:00")])
+    with stopping_once_after(ParquetTable, "_note_pending"), pytest.raises(StreamingQueryException):
+        run(VELOCITY_ALERTS, lake, inbox)
+    assert_same(run(VELOCITY_ALERTS, lake, inbox), expected(inbox, "stream_velocity_alerts"))
+
+
+def test_small_files_of_events_are_compacted(lake, inbox, monkeypatch):
+    monkeypatch.setattr(restatement, "MAX_SMALL_FILES", 2)
+    for first in (1, 3, 5):
+        inbox.deliver("transfer", [transfer(first + n, "2025-06-01 10:00") for n in range(3)])
+        alerts = run(VELOCITY_ALERTS, lake, inbox)
+    assert len(data_files(lake.path("state"))) == 1
+    assert sorted_rows(alerts.select("receipt_count")) == [(7,)] * 4
+
+
+@pytest.mark.parametrize("last_day", [3, 30])
+def test_watermarked_alerts_lose_no_receipt_however_late(lake, inbox, last_day):
     rng = random.Random(9)
-    times = [f"2025-06-0{rng.randint(1, 3)} 10:{rng.randrange(60):02}" for _ in range(40)]
-    receipts = [transfer(number, at) for number, at in enumerate(times, start=1)]
-    for delivery in (receipts[:25], receipts[20:]):
+    days = [rng.choice([1, 2, last_day]) for _ in range(40)]
+    times = [f"2025-06-{day:02} 10:{rng.randrange(60):02}" for day in days]
+    rows = [transfer(number, at) for number, at in enumerate(times, start=1)]
+    for delivery in (rows[:15], rows[10:30], rows[30:]):
         inbox.deliver("transfer", delivery)
         alerts = monitors.stream_velocity_watermarked(lake.spark, inbox.folder, lake.root)
     assert_same(alerts, expected(inbox, "stream_velocity_alerts"))
 
 
+def test_a_transfer_dated_ahead_does_not_silence_the_early_alerts(lake, inbox):
+    on_time = [transfer(number, "2025-06-30 10:00") for number in range(2, 8)]
+    for delivery in ([transfer(1, "2026-06-30")], on_time[:3], on_time[3:]):
+        inbox.deliver("transfer", delivery)
+        alerts = monitors.stream_velocity_watermarked(lake.spark, inbox.folder, lake.root)
+    assert sorted_rows(alerts.select("receipt_count")) == [(6,)] * 4
+    early = lake.spark.read.parquet(lake.path("monitors", "fast_velocity_alerts", "*"))
+    assert_same(early, alerts)
+
+
 @pytest.fixture
 def refresh(lake, inbox):
     def run():
@@ -109,6 +179,19 @@ def test_the_refreshed_mart_ends_equal_to_a_full_rebuild(inbox, refresh):
         assert_same(refresh(), expected(inbox, "mart_daily_financial"))
 
 
+def test_a_refresh_reads_only_the_buckets_of_its_days(lake, inbox, refresh):
+    june = [transfer(100 * day + n, f"2025-06-0{day}") for day in range(1, 7) for n in (0, 1)]
+    inbox.deliver("transfer", [*june, transfer(250, "2025-06-01")])
+    refresh()
+    for bucket in (3, 4, 5):
+        for file in Path(lake.path("state")).glob(f"*/transfer/bucket={bucket}/*.parquet"):
+            file.write_text("corrupted on purpose, so that reading it would fail")
+
+    old, new = transfer(900, "2025-06-01", 100, "REVERSED"), transfer(602, "2025-06-06")
+    inbox.deliver("transfer", [old, new])
+    assert_same(refresh(), expected(inbox, "mart_daily_financial"))
+
+
 def test_placeholder_and_garbled_times_stop_no_stream(lake, inbox, refresh):
     in_nanoseconds = micros("2025-06-01") * 1000
     times = [micros("0001-01-01"), micros("9999-12-31 23:59"), in_nanoseconds] * 5
