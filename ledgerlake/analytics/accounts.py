@@ -1,18 +1,44 @@
-"""Account balances and tiers."""
+"""Account balances, statements and tiers."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.labels import account_tier, in_usd
+from ledgerlake.functions.labels import account_tier, in_usd, succeeded
 from ledgerlake.functions.measures import is_true
-from ledgerlake.functions.utc import end_of, epoch_millis, utc_day
+from ledgerlake.functions.utc import end_of, epoch_millis, utc_day, utc_month
+from ledgerlake.operators.frames import having_values
 from ledgerlake.operators.joins import keyed_as, lookup
 from ledgerlake.operators.ranking import latest_per_key
+from ledgerlake.operators.sequences import SlicedWindow, running_sum
 from ledgerlake.tables import CHANGE_ORDER
 
 
+def statement_lines(transfers: DataFrame) -> DataFrame:
+    """The debits and credits of each account, UTC month and currency, numbered and totalled."""
+    booked = having_values(transfers.where(succeeded()), "amount", "txn_time")
+    sides = "stack(2, false, from_account_id, true, to_account_id) AS (is_credit, account_id)"
+    lines = (
+        booked.selectExpr("id AS transfer_id", sides, "currency_code", "txn_time", "amount")
+        .where("account_id IS NOT NULL")
+        .withColumn("month_start", utc_month("txn_time"))
+    )
+    statement = ["account_id", "month_start", "currency_code"]
+    totalled = SlicedWindow.over_time(statement, ["txn_time", "transfer_id", "is_credit"]).running(
+        lines,
+        line_number=running_sum(F.lit(1)),
+        running_debits=running_sum(F.expr("IF(is_credit, 0, amount)")),
+        running_credits=running_sum(F.expr("IF(is_credit, amount, 0)")),
+    )
+    return totalled.select(
+        "transfer_id",
+        F.expr("IF(is_credit, 'credit', 'debit') AS side"),
+        *statement,
+        *("line_number", "txn_time", "amount", "running_debits", "running_credits"),
+    )
+
+
 def tiers(accounts: DataFrame) -> DataFrame:
     """The tier that each account's balance earns, beside the level that staff recorded."""
     usd_balance = in_usd(F.col("balance"), F.col("currency_code"))

@@ -19,10 +19,12 @@ from ledgerlake.marts import MARTS
 from ledgerlake.operators.merge import Bucketing
 from ledgerlake.plans.catalog import PLANS, PLANS_BY_TOPIC, Plan, summary
 from ledgerlake.plans.daily import RETRY_DELAY, run_daily
+from ledgerlake.plans.gold import run_gold
 from ledgerlake.session import build_session
 from ledgerlake.sinks.jdbc import Database
 from ledgerlake.sinks.scratch import check_shared, shared_folder
 from ledgerlake.sources.feeds import Feed, KafkaFeed, MessageLog, TextFolder
+from ledgerlake.sources.parquet import MAX_BATCH_BYTES
 from ledgerlake.steps import StepsFailed, run_steps
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.financial import start_financial_refresh
@@ -72,6 +74,7 @@ def daily(options: Namespace) -> None:
         options.database,
         options.evolve,
         options.retry_delay,
+        options.parallel,
     )
 
 
@@ -87,9 +90,7 @@ def silver(options: Namespace) -> None:
 
 def gold(options: Namespace) -> None:
     """Rebuild marts from the silver tables, and publish them if a database is given."""
-    lake = _lake(options)
-    sources = (lake, LakeBank(lake, options.run_date), options.database)
-    run_steps(lake.spark, {name: partial(MARTS[name].refresh, *sources) for name in options.marts})
+    run_gold(_lake(options), options.run_date, options.database, options.marts)
 
 
 def restate(options: Namespace) -> None:
@@ -155,7 +156,8 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _lake(options: Namespace) -> Lake:
-    lake = Lake(build_session(), options.lake, Bucketing(options.ids_per_range))
+    bucketing = Bucketing(options.ids_per_range, hash_buckets=options.hash_buckets)
+    lake = Lake(build_session(), options.lake, bucketing, options.batch_bytes)
     return lake.starting_from(options.export) if options.export else lake
 
 
@@ -163,7 +165,7 @@ def _feed(options: Namespace) -> Feed:
     if options.kafka:
         return KafkaFeed(options.kafka, options.topic_prefix, options.batch_messages)
     if options.archive:
-        return MessageLog(options.archive, options.topic_prefix)
+        return MessageLog(options.archive, options.topic_prefix, options.batch_bytes)
     return TextFolder(options.files)
 
 
@@ -187,9 +189,8 @@ def _parser() -> ArgumentParser:
         return one
 
     add("check", check).add_argument("--lake", required=True, metavar="DIR")
-    add("daily", daily, _lake_options, _feed_options, _database_option).add_argument(
-        "--retry-delay", type=seconds, default=RETRY_DELAY, metavar="SECONDS"
-    )
+    whole = add("daily", daily, _lake_options, _feed_options, _database_option, _parallel_option)
+    whole.add_argument("--retry-delay", type=seconds, default=RETRY_DELAY, metavar="SECONDS")
     add("bronze", bronze, _lake_options, _feed_options, _table_options)
     add("silver", silver, _lake_options, _table_options)
     add("gold", gold, _lake_options, _database_option).add_argument(
@@ -216,6 +217,18 @@ def _lake_options(parser: ArgumentParser) -> None:
         default=Bucketing.ids_per_range,
         help="ids that share a folder in a new silver table (default: %(default)s)",
     )
+    parser.add_argument(
+        "--hash-buckets",
+        type=int,
+        default=Bucketing.hash_buckets,
+        help="folders of a new silver table whose key is no number (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--batch-bytes",
+        type=int,
+        default=MAX_BATCH_BYTES,
+        help="most bytes of Parquet files in one batch (default: %(default)s)",
+    )
 
 
 def _feed_options(parser: ArgumentParser) -> None:
@@ -237,10 +250,14 @@ def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--tables", nargs="+", choices=[*TABLE_GROUPS, *TABLES], default=TABLES)
     # A stream that never ends would never make room for the tables behind it.
     pace = parser.add_mutually_exclusive_group()
-    pace.add_argument("--parallel", type=int, metavar="N", help="load N tables at a time")
+    _parallel_option(pace)
     _every_option(pace)
 
 
+def _parallel_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--parallel", type=int, metavar="N", help="load N tables at a time")
+
+
 def _every_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--every", type=seconds, metavar="SECONDS", help="keep running, at this interval"

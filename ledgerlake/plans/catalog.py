@@ -14,6 +14,7 @@ from ledgerlake.plans import (
     history,
     ingest,
     lending,
+    maintenance,
     monitors,
     quality,
     security,
@@ -22,7 +23,7 @@ from ledgerlake.plans import (
 
 Plan = Callable[..., DataFrame]
 
-_LOADING = (daily, ingest, silver, gold, monitors)
+_LOADING = (daily, ingest, silver, gold, maintenance, monitors)
 _REPORTING = (quality, history, finance, lending, customers, security)
 
 

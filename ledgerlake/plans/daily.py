@@ -1,6 +1,7 @@
 """The daily run: land what is waiting, update every silver table, and rebuild the marts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,6 +15,7 @@ from ledgerlake.sinks import files
 from ledgerlake.sinks.jdbc import Database
 from ledgerlake.sources.export import Export
 from ledgerlake.sources.feeds import Feed
+from ledgerlake.sources.parquet import MAX_BATCH_BYTES
 from ledgerlake.steps import Outcome, StepsFailed, run_steps
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
@@ -30,23 +32,27 @@ def run_daily(
     database: Database | None = None,
     evolve: bool = False,
     retry_delay: timedelta = RETRY_DELAY,
+    max_parallel: int | None = None,
 ) -> list[Outcome]:
     """Run bronze, silver dimensions, silver facts and then the five marts side by side.
 
     A failed stage is retried once. If it fails again, later stages are skipped and `StepsFailed`
     is raised. Either way each stage's status is left in `runs/<run date>.json`. Every stage picks
-    up where it stopped, so the remedy for any failure is to run again.
+    up where it stopped, so the remedy for any failure is to run again. `max_parallel` limits how
+    many tables or marts are worked on at once.
     """
     bank = LakeBank(lake, run_date)
+    merge = partial(load_silver, lake, run_date=run_date, max_parallel=max_parallel)
     try:
         outcomes = run_steps(
             lake.spark,
-            {"bronze": partial(land, lake, feed, evolve=evolve)},
-            {"silver_dimensions": partial(load_silver, lake, DIMENSIONS, run_date)},
-            {"silver_facts": partial(load_silver, lake, FACTS, run_date)},
+            {"bronze": partial(land, lake, feed, evolve=evolve, max_parallel=max_parallel)},
+            {"silver_dimensions": partial(merge, DIMENSIONS)},
+            {"silver_facts": partial(merge, FACTS)},
             {name: partial(mart.refresh, lake, bank, database) for name, mart in MARTS.items()},
             retries=1,
             retry_delay=retry_delay,
+            max_parallel=max_parallel,
         )
     except StepsFailed as failure:
         _record(lake, run_date, failure.outcomes)
@@ -56,11 +62,22 @@ def run_daily(
 
 
 def daily_etl_run(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, run_date: date = DAILY_RUN_DATE
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    run_date: date = DAILY_RUN_DATE,
+    database: Database | None = None,
+    max_parallel: int | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Take an export and its waiting messages through to the marts, and give control totals."""
+    """Take an export and its waiting messages through to the marts, and give control totals.
+
+    With a `database`, every mart is also published there.
+    """
     lake = Lake.at(spark, lake_dir).starting_from(data_dir)
-    run_daily(lake, Export(spark, data_dir).messages, run_date)
+    lake = replace(lake, max_batch_bytes=max_batch_bytes)
+    feed = replace(Export(spark, data_dir).messages, max_batch_bytes=max_batch_bytes)
+    run_daily(lake, feed, run_date, database, max_parallel=max_parallel)
     return control_totals(lake)
 
 

@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.analytics import finance
+from ledgerlake.analytics import accounts, finance
 from ledgerlake.bank import open_bank
 from ledgerlake.defaults import PERIOD_START, REPORTING_DATE
+from ledgerlake.lake import Lake
+from ledgerlake.sinks.parquet import ParquetTable
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +67,14 @@ def volume_forecast(
     """Next week's daily number of transfers per channel, from trend and weekday pattern."""
     bank = open_bank(spark, data_dir)
     return finance.forecast_week(bank.current("transfer"), bank.current("channel"), first, last)
+
+
+def account_statements(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Write each account's monthly statements: debits and credits in order, with running totals."""
+    lines = accounts.statement_lines(open_bank(spark, data_dir).current("transfer"))
+    path, order = Lake.at(spark, lake_dir).path("statements"), ("account_id", "line_number")
+    table = ParquetTable(spark, path, lines.schema, ("month_start",), order)
+    table.replace_all(lines)
+    return table.read()

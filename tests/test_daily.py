@@ -13,13 +13,17 @@ from ledgerlake.marts import DAILY_FINANCIAL, MARTS
 from ledgerlake.operators.merge import HistoryTable
 from ledgerlake.plans import statements
 from ledgerlake.plans.catalog import PLANS
-from ledgerlake.plans.daily import run_daily
+from ledgerlake.plans.daily import daily_etl_run, run_daily
+from ledgerlake.plans.gold import gold_serving_run
+from ledgerlake.plans.ingest import cdc_field_audit
+from ledgerlake.sinks.jdbc import Database
+from ledgerlake.sources.export import Export
 from ledgerlake.sources.feeds import TextFolder
 from ledgerlake.steps import StepsFailed, run_steps
-from ledgerlake.validation import control_totals
+from ledgerlake.validation import control_totals, served_totals
 from tests.comparing import assert_same, duck, sorted_rows
 from tests.faults import stopping_once_after
-from tests.samples import data_files, message
+from tests.samples import change, data_files, message
 
 RUN_DATE = date(2025, 7, 7)
 
@@ -76,6 +80,34 @@ def test_all_layers_can_be_queried_with_sql(loaded, tmp_path):
     assert sorted_rows(loaded.spark.read.parquet(f"{tmp_path}/out")) == [(customers,)]
 
 
+def test_no_single_message_blocks_the_run(lake, inbox):
+    image = {"id": 1, "balance": 9.0}
+    payload = {"op": "u", "ts_ms": 1751328000000000000, "before": {"id": 1}, "after": image}
+    fields = {f"field_{number}": number for number in range(501)}
+    inbox.deliver("person", [change(1, "2025-01-01", id=1)])
+    inbox.send("account", json.dumps({"payload": payload}), message(id=1, owner_id=1, balance=2.0))
+    inbox.send("account", message(id=2, owner_id=1, balance=3.0, **fields))
+    feed = Export(lake.spark, inbox.folder).messages
+    run_daily(lake.starting_from(inbox.folder), feed, RUN_DATE, None, True, timedelta(0))
+
+    assert MARTS["customer_360"].read(lake).first().total_balance_vnd == 5.0
+    assert sorted_rows(lake.rejected_rows("account").read().select("balance")) == [(9.0,)]
+    wide = lake.silver("account").current().where("id = 2").first()
+    assert json.loads(wide.surplus__json) == fields
+    audit = cdc_field_audit(lake.spark, inbox.folder).select("column_name", "changed_at")
+    assert sorted_rows(audit) == [("balance", None)]
+
+
+def test_both_entry_points_publish_the_same_five_marts(lake, odd_export):
+    spark, database = lake.spark, Database.in_process(lake.spark)
+    daily_etl_run(spark, odd_export, lake.root, RUN_DATE, database, max_parallel=4)
+    for mart in MARTS.values():
+        served = database.read_table(spark, mart.serving_table, mart.split_column)
+        assert not served.isEmpty()
+        assert_same(served, mart.table(lake).read())
+    assert_same(gold_serving_run(spark, odd_export), served_totals(spark, database))
+
+
 def test_stages_after_a_failed_one_are_skipped(lake, tmp_path):
     with pytest.raises(StepsFailed):
         run_daily(lake, TextFolder(str(tmp_path / "missing")), RUN_DATE, retry_delay=timedelta(0))
