@@ -24,12 +24,12 @@ RFM_MEASURES = ("recency_days", "frequency", "monetary_vnd")
 _GENERATION_COLUMNS = dict(zip(AGE_GROUPS, ("gen_z", "millennials", "gen_x", "boomers")))
 
 
-def spend_by_generation(merchant_spending: DataFrame) -> DataFrame:
-    """The merchant mart as a cross table: a row per category and a column per generation."""
-    group, spend = F.col("age_group"), F.col("total_spend_raw")
+def spend_by_generation(purchases: DataFrame) -> DataFrame:
+    """Spending at merchants as a cross table: a row per category and a column per generation."""
+    group, spend = F.col("age_group"), F.col("amount")
     members = {column: group == label for label, column in _GENERATION_COLUMNS.items()}
     members["unknown_age"] = group.isNull() | (group == UNKNOWN)
-    return merchant_spending.groupBy("category").agg(
+    return purchases.groupBy("category").agg(
         *[total(F.when(belongs, spend)).alias(column) for column, belongs in members.items()]
     )
 

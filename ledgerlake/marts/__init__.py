@@ -11,3 +11,12 @@ MARTS: dict[str, Mart] = {
     mart.name: mart
     for mart in (DAILY_FINANCIAL, LOAN_RISK, DAILY_SECURITY, MERCHANT_SPENDING, CUSTOMER_360)
 }
+
+# What the marts need of the large tables that several of them read.
+SHARED_COLUMNS = {
+    "account": ["id", "owner_id", "branch_id", "currency_code", "balance"],
+    "transfer": [
+        *("from_account_id", "merchant_id", "channel_id"),
+        *("txn_time", "amount", "currency_code", "status"),
+    ],
+}

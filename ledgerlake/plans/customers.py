@@ -9,14 +9,14 @@ from ledgerlake.bank import open_bank
 from ledgerlake.defaults import MONTH_ENDS, REPORTING_DATE
 from ledgerlake.functions.utc import start_of
 from ledgerlake.marts.customers import customer_profiles
-from ledgerlake.marts.merchants import merchant_spending
+from ledgerlake.marts.merchants import purchases
 
 
 def generational_matrix(
     spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Spending at merchants by category and generation."""
-    return customers.spend_by_generation(merchant_spending(open_bank(spark, data_dir, run_date)))
+    return customers.spend_by_generation(purchases(open_bank(spark, data_dir, run_date)))
 
 
 def segment_counts(

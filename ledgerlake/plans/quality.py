@@ -12,7 +12,7 @@ from ledgerlake.bank import open_bank
 from ledgerlake.defaults import REPORTING_DATE
 from ledgerlake.functions.cleaning import money
 from ledgerlake.lake import Lake, is_lake
-from ledgerlake.marts import MARTS
+from ledgerlake.marts import MARTS, SHARED_COLUMNS
 from ledgerlake.operators import profiling
 from ledgerlake.operators.cleansing import is_delete
 from ledgerlake.operators.frames import stack
@@ -131,6 +131,7 @@ def dq_gold_report(
 ) -> DataFrame:
     """Build the five marts, then check their schemas and reconcile them with their sources."""
     lake, bank = Lake.at(spark, lake_dir), open_bank(spark, data_dir, run_date)
+    bank = bank.remembering(**SHARED_COLUMNS)
     run_steps(spark, {name: partial(mart.refresh, lake, bank) for name, mart in MARTS.items()})
     return validate_gold(lake, bank)
 
