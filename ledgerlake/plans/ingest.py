@@ -13,7 +13,7 @@ from ledgerlake.lake import Lake
 from ledgerlake.operators.frames import stack, union_all
 from ledgerlake.sinks.parquet import ParquetTable
 from ledgerlake.sources.envelope import DEAD_LETTER_SCHEMA, dead_letters, key_only, open_envelopes
-from ledgerlake.sources.evolution import widened
+from ledgerlake.sources.evolution import SURPLUS, widened
 from ledgerlake.sources.export import Export
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
@@ -74,7 +74,8 @@ def _describe_columns(lake: Lake, name: str) -> DataFrame:
             'current_values', count(`{column}`),
             'last_value_at', timestamp_millis(max(IF(`{column}` IS NULL, NULL, cdc_timestamp))))"""
 
-    columns = dict.fromkeys([*declared, *(column.stem for column in added)])
+    gained = (column.name if column == SURPLUS else column.stem for column in added)
+    columns = dict.fromkeys([*declared, *gained])
     return rows.selectExpr(f"inline(array({', '.join(map(description, columns))}))")
 
 

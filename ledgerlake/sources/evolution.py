@@ -128,6 +128,7 @@ def extended(table: SourceTable, added: Sequence[AddedColumn]) -> SourceTable:
 
 def widened(rows: DataFrame, added: Sequence[AddedColumn]) -> DataFrame:
     """`rows` with one column per source field, in the narrowest type that holds all its values."""
+    added = [column for column in added if column != SURPLUS]
     parts: dict[str, list[str]] = {}
     for column in added:
         declared = [column.stem] if column.stem in rows.columns else []

@@ -1,8 +1,7 @@
 """Landing change messages in typed, append-only bronze tables."""
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -26,6 +25,8 @@ logger = logging.getLogger(__name__)
 # A quiet table would otherwise get a tiny file for every split of the feed.
 MIN_ROWS_PER_FILE = 50_000
 
+_INBOX = "inbox"
+
 
 def land(
     lake: Lake,
@@ -45,16 +46,23 @@ def land(
     """
     tables = list(tables)
     from_inbox = _inbox_readers(lake, feed, tables)
-    filing = _inbox(lake, feed, None if until_idle else every) if from_inbox else nullcontext()
-    with filing as inbox:
 
-        def start(name: str) -> StreamingQuery:
-            source, layer = (inbox, "bronze_inbox") if name in from_inbox else (feed, "bronze")
-            handle = partial(_land_batch, lake, name, evolve)
-            messages = source.stream(lake.spark, name)
-            return start_stream(messages, handle, lake.checkpoint(layer, name), every)
+    def start(name: str) -> StreamingQuery:
+        if name == _INBOX:
+            return _start_filing(lake, feed, every)
+        source, layer = feed, "bronze"
+        if name in from_inbox:
+            source, layer = replace(feed, path=lake.path(_INBOX)), "bronze_inbox"
+        messages, handle = source.stream(lake.spark, name), partial(_land_batch, lake, name, evolve)
+        return start_stream(messages, handle, lake.checkpoint(layer, name), every)
 
-        return run_streams(lake.spark, start, tables, until_idle, max_parallel)
+    if from_inbox:
+        files.make_folder(lake.spark, lake.path(_INBOX))
+        if every and not until_idle:
+            tables.insert(0, _INBOX)
+        else:
+            run_streams(lake.spark, start, [_INBOX], until_idle)
+    return run_streams(lake.spark, start, tables, until_idle, max_parallel)
 
 
 def _inbox_readers(lake: Lake, feed: Feed, tables: list[str]) -> set[str]:
@@ -64,22 +72,14 @@ def _inbox_readers(lake: Lake, feed: Feed, tables: list[str]) -> set[str]:
     if not free or not isinstance(feed, MessageLog):
         return set()
     is_worth_filing = len(free) > 1 and not feed.is_by_topic(spark)
-    return free if is_worth_filing or files.exists(spark, lake.path("inbox")) else set()
+    return free if is_worth_filing or files.exists(spark, lake.path(_INBOX)) else set()
 
 
-@contextmanager
-def _inbox(lake: Lake, archive: MessageLog, every: timedelta | None) -> Iterator[MessageLog]:
-    """The archive's messages filed by topic: those waiting now, and with `every` later ones too."""
+def _start_filing(lake: Lake, archive: MessageLog, every: timedelta | None) -> StreamingQuery:
+    """Spark's file sink logs what it commits, so the readers of the inbox see each message once."""
     writer = archive.stream_of(lake.spark, *TABLES).writeStream.partitionBy("topic")
-    filing = paced(writer, every).start(
-        lake.path("inbox"), "parquet", checkpointLocation=lake.checkpoint("inbox", "archive")
-    )
-    try:
-        if every is None:
-            filing.awaitTermination()
-        yield replace(archive, path=lake.path("inbox"))
-    finally:
-        filing.stop()
+    checkpoint = lake.checkpoint(_INBOX, "archive")
+    return paced(writer, every).start(lake.path(_INBOX), "parquet", checkpointLocation=checkpoint)
 
 
 def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load: str) -> None:

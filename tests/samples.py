@@ -79,7 +79,9 @@ class Inbox:
         folder = Path(self.folder, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(list(rows), schema)
-        pq.write_table(table, folder / f"{next(self._files)}.parquet")
+        # A running stream must not see a file before it is complete.
+        pq.write_table(table, folder / "_unfinished")
+        (folder / "_unfinished").rename(folder / f"{next(self._files)}.parquet")
 
 
 def data_files(folder: str) -> set[Path]:

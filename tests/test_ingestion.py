@@ -1,6 +1,8 @@
 """Landing messages in bronze and carrying them on to silver."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from ledgerlake.sources import evolution
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.evolution import AddedColumn, widened
 from ledgerlake.sources.export import Export
-from ledgerlake.sources.feeds import MESSAGE_SCHEMA, KafkaFeed, TextFolder
+from ledgerlake.sources.feeds import MESSAGE_SCHEMA, KafkaFeed, MessageLog, TextFolder
 from ledgerlake.steps import StepsFailed
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
@@ -145,6 +147,22 @@ def test_a_table_keeps_its_source_and_its_failure_to_itself(lake, inbox, feed):
     assert [landed_ids(lake, name) for name in tables] == [[1, 2]] * 3
 
 
+def test_a_running_ingestion_goes_on_filing_the_archive(lake, inbox, feed):
+    tables, deadline = ["branch", "channel"], time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(land, lake, feed, tables, every=timedelta(milliseconds=200))
+        try:
+            for number in (1, 2):
+                inbox.send_mixed(dict.fromkeys(tables, [message(id=number)]))
+                while len(list(Path(lake.path("bronze")).glob("*/*/_SUCCESS"))) < 2 * number:
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for stream in lake.spark.streams.active:
+                stream.stop()
+    assert [landed_ids(lake, name) for name in tables] == [[1, 2]] * 2
+
+
 def test_lines_of_text_files_leave_no_gaps_in_the_feed(lake, tmp_path):
     (tmp_path / "branch").mkdir()
     (tmp_path / "branch" / "a.json").write_text("\n".join(message(id=n) for n in range(2000)))
@@ -244,6 +262,17 @@ def test_the_most_frequent_fields_get_the_last_columns(lake, inbox, feed, monkey
     assert sorted_rows(landed) == [(1, 2, json.dumps({"area": 1.5}, separators=",:")), (2, 3, None)]
 
 
+def test_every_message_of_the_sample_migration_is_accounted_for(lake, sample_export):
+    tables = ["merchant", "transfer"]
+    migration = MessageLog(f"{sample_export}/cdc_migration.parquet")
+    land(lake, migration, tables, evolve=True)
+    for name in tables:
+        sent = migration.read(lake.spark, name).where("msg_value IS NOT NULL").count()
+        rejected = lake.rejected_messages(name).read().count()
+        assert lake.bronze(name).read().count() == sent - rejected
+        assert 0 < len(lake.added_columns(name).read()) < 20
+
+
 def test_fields_that_differ_only_in_spelling_get_their_own_columns():
     fields = ["fee", "Fee", "fee!", "fee?"]
     assert len({AddedColumn(field, "double").name.lower() for field in fields}) == len(fields)
