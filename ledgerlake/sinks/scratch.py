@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -8,6 +10,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ledgerlake.session import is_local
 from ledgerlake.sinks import files
 
+# The folders written so far by the innermost `materialize_result` of this thread.
+_steps: ContextVar[list[str]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only local mode may go without the setting."""
@@ -50,6 +55,20 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return Iteration(label).advance(rows, measure)
 
 
+def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `compute` returns, and give up the tables that it materialized for that."""
+    steps: list[str] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows, label)
+    for path in steps:
+        files.remove_temporary(rows.sparkSession, path)
+    return result
+
+
 class Iteration:
     """The state of a loop, materialized after every pass. Only the latest pass takes up space."""
 
@@ -69,5 +88,6 @@ class Iteration:
 def _written(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     path = files.temporary_folder(spark, shared_folder(spark), label)
+    _steps.get([]).append(path)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path), path
