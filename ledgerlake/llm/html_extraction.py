@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import with_computed
-from ledgerlake.llm.markup import INLINE, TEXT_BLOCKS, Token, read_tokens
+from ledgerlake.llm.markup import FURNITURE, INLINE, TEXT_BLOCKS, Page, Token, read_page
 
-# Where a token stands in relation to the element that its page declares to be the content.
-_INSIDE, _OUTSIDE, _UNDECLARED = "inside", "outside", "undeclared"
+# A token stands inside or outside the element that its page declares to be the content. On a page
+# that declares none, it stands in the container with the most prose or elsewhere.
+_INSIDE, _OUTSIDE, _DENSEST, _ELSEWHERE = "inside", "outside", "densest", "elsewhere"
 _SMOOTHING = 5
 _SUREST = 1e-4
 
@@ -52,7 +53,7 @@ def learn_weights(pages: DataFrame) -> TokenWeights:
         seen = Counter()
         for batch in batches:
             for html in batch["html"]:
-                for key, amount in _labelled(read_tokens(html.as_py() or "")):
+                for key, amount in _labelled(read_page(html.as_py() or "")):
                     seen[key] += amount
         if seen:
             columns = [*map(list, zip(*seen)), list(seen.values())]
@@ -61,7 +62,6 @@ def learn_weights(pages: DataFrame) -> TokenWeights:
     counted = (
         pages.select("html")
         .mapInArrow(count, "zone string, feature string, is_content boolean, amount long")
-        .withColumn("zone", F.explode(F.array("zone", F.lit(_UNDECLARED))))
         .groupBy("zone", "feature")
         .agg(F.expr("sum(IF(is_content, amount, 0))"), F.sum("amount"))
     )
@@ -96,35 +96,36 @@ def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
 
 
 def _main_text(html: str, weight: Callable[[str, str], float]) -> str:
-    tokens = read_tokens(html)
-    scores = [
-        weight(zone, token.feature) * _amount(token) for zone, token in zip(_zones(tokens), tokens)
-    ]
-    start, end = best_stretch(scores)
-    shown = "".join([token.text for token in tokens[start:end] if not token.is_furniture])
-    return " ".join(shown.split())
+    page = read_page(html)
+    zoned = zip(_declared_zones(page) or _guessed_zones(page), page.tokens)
+    start, end = best_stretch([weight(zone, one.feature) * _amount(one) for zone, one in zoned])
+    shown = [token.text for token in page.tokens[start:end] if token.feature != FURNITURE]
+    return " ".join("".join(shown).split())
 
 
-def _labelled(tokens: list[Token]) -> Iterator[tuple[tuple[str, str, bool], int]]:
+def _labelled(page: Page) -> Iterator[tuple[tuple[str, str, bool], int]]:
     """Declared words are content, and so are the tags between the first and the last of them."""
-    zones = _zones(tokens)
-    content = {
-        k
-        for k, token in enumerate(tokens)
-        if token.words and zones[k] == _INSIDE and not token.is_furniture
-    }
-    if content:
-        first, last = min(content), max(content)
-        for k, (zone, token) in enumerate(zip(zones, tokens)):
-            is_content = k in content if token.words else first < k < last
+    zones = _declared_zones(page)
+    content = {k for k, zone in enumerate(zones) if zone == _INSIDE and _is_prose(page.tokens[k])}
+    first, last = min(content, default=0), max(content, default=0)
+    for k, (declared, guessed, token) in enumerate(zip(zones, _guessed_zones(page), page.tokens)):
+        is_content = k in content if token.words else first < k < last
+        for zone in (declared, guessed):
             yield (zone, token.feature, is_content), _amount(token)
 
 
-def _zones(tokens: list[Token]) -> list[str]:
-    top = max([token.rank for token in tokens if token.words and not token.is_furniture], default=0)
-    if not top:
-        return [_UNDECLARED] * len(tokens)
-    return [_INSIDE if token.rank >= top else _OUTSIDE for token in tokens]
+def _declared_zones(page: Page) -> list[str]:
+    """The zone of each token; none if the page declares no content."""
+    top = max([token.rank for token in page.tokens if _is_prose(token)], default=0)
+    return [_INSIDE if token.rank >= top else _OUTSIDE for token in page.tokens] if top else []
+
+
+def _guessed_zones(page: Page) -> list[str]:
+    return [_DENSEST if k in page.densest else _ELSEWHERE for k in range(len(page.tokens))]
+
+
+def _is_prose(token: Token) -> bool:
+    return token.words > 0 and token.feature != FURNITURE
 
 
 def _amount(token: Token) -> int:
@@ -133,11 +134,11 @@ def _amount(token: Token) -> int:
 
 def _prior(zone: str, feature: str) -> float:
     """The chance of being content for a kind of token that no labelled page had."""
-    if feature == "furniture" or zone == _OUTSIDE:
+    if feature == FURNITURE or zone == _OUTSIDE:
         return 0.001
-    if zone == _INSIDE:
+    if zone != _ELSEWHERE:
         return 0.99
     if feature.startswith("<"):
         name = feature.lstrip("</")
-        return 0.9 if name != "a" and (name in INLINE or name in TEXT_BLOCKS) else 0.3
-    return 0.3 if feature == "link" else 0.9
+        return 0.6 if name != "a" and (name in INLINE or name in TEXT_BLOCKS) else 0.02
+    return 0.02 if feature == "link" else 0.1

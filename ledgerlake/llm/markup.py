@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from itertools import chain, groupby
 from typing import NamedTuple
 
 # Elements whose content is never shown as text of the page.
@@ -16,6 +18,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LETTER = re.compile(r"\w")
 
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -25,12 +28,20 @@ TEXT_BLOCKS = frozenset(
     "blockquote br caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody "
     "td tfoot th thead tr ul".split()
 )
-_CONTAINERS = frozenset("article body div html main section".split())
+_CONTAINERS = frozenset("article body div html main section td".split())
+_KNOWN = INLINE | TEXT_BLOCKS | _CONTAINERS
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_SELF_ENDING = frozenset("dd dt li option td th tr".split())
-
+# Start tag -> the open elements that it ends.
+_ENDED_BY = {
+    "li": ("li",),
+    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(["td", "th"], ("td", "th")),
+    **dict.fromkeys(["dd", "dt"], ("dd", "dt")),
+}
+
+FURNITURE = "furniture"
 # Page furniture: these elements, and those with one of these words in their class, id or role.
-_FURNITURE = frozenset("aside button dialog footer form header menu nav select".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
@@ -41,6 +52,8 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 # How strongly an element declares that it holds the main content.
 _RANKS = {"main": 1, "article": 2}
+_FEWEST_MENU_LINKS = 3
+_MOST_TITLE_WORDS = 40
 
 
 class Token(NamedTuple):
@@ -49,71 +62,140 @@ class Token(NamedTuple):
     feature: str
     words: int
     text: str
-    is_furniture: bool
     rank: int
 
 
-class _Element(NamedTuple):
-    name: str
-    block: str
-    is_furniture: bool
-    is_link: bool
-    rank: int
+class Page(NamedTuple):
+    """The `tokens` of a page, and the positions of those in the container with the most prose."""
 
+    tokens: list[Token]
+    densest: range
 
-def read_tokens(html: str) -> list[Token]:
-    """The tokens of a page, in time linear in its length.
+
+def read_page(html: str) -> Page:
+    """Read a page in time linear in its length.
 
     The feature of a tag is its name, as in "<p" or "</p". That of text is its block, as in "p", or
-    "link" inside a link. Features inside page furniture are "<furniture" and "furniture".
+    "link" inside a link. Inside page furniture they are "<furniture" and `FURNITURE`, and links
+    that follow each other in blocks of their own are taken for a menu.
     """
-    tokens, position = [], 0
-    stack, open_names = [_Element("", "body", False, False, 0)], Counter()
+    reader, position = _Reader(), 0
+    for found in _MARKUP.finditer(html):
+        if found.start() > position:
+            reader.text(html[position : found.start()])
+        position = found.end()
+        _, closes, name, attributes = found.groups()
+        if closes:
+            reader.end_tag(name.lower())
+        elif name:
+            reader.start_tag(name.lower(), attributes)
+    reader.text(html[position:])
+    return reader.finish()
 
-    def close(name: str) -> _Element:
+
+@dataclass(slots=True)
+class _Element:
+    """An open element. The words in it count toward the `prose` of the containers around it."""
+
+    name: str
+    start: int
+    block: str = "body"
+    is_furniture: bool = False
+    is_link: bool = False
+    rank: int = 0
+    container: "_Element | None" = None
+    prose: float = 0
+
+
+class _Reader:
+    def __init__(self) -> None:
+        self._tokens: list[Token] = []
+        self._stack, self._open = [_Element("", 0)], Counter([""])
+        self._most_prose, self._densest = 0, range(0)
+
+    def text(self, raw: str) -> None:
+        text, around = unescape(raw), self._stack[-1]
+        feature = FURNITURE if around.is_furniture else "link" if around.is_link else around.block
+        words = len(text.split())
+        self._tokens.append(Token(feature, words, text, around.rank))
+        if feature == around.block:
+            holder = around if around.name in _CONTAINERS else around.container or around
+            holder.prose += words
+            if holder.container:
+                # Text without a block of its own suggests that its container serves as a paragraph.
+                holder.container.prose += words * (0.9 if feature == "div" else 0.6)
+
+    def start_tag(self, name: str, attributes: str) -> None:
+        is_inline = name in INLINE
+        if self._stack[-1].block == "p" and not is_inline and name not in _VOID:
+            self._close("p")
+        while self._stack[-1].block in _ENDED_BY.get(name, ()):
+            self._close(self._stack[-1].block)
+        around = self._stack[-1]
+        is_furniture = _is_furniture(name, attributes, around)
+        self._add_tag("<", name, is_furniture)
+        if name not in _VOID and (name in _KNOWN or not attributes.endswith("/")):
+            element = _Element(name, len(self._tokens), is_furniture=is_furniture)
+            element.block = around.block if is_inline else name if name in _KNOWN else "other"
+            element.is_link = name == "a" or (is_inline and around.is_link)
+            element.rank = max(around.rank, _RANKS.get(name, 0))
+            element.container = around if around.name in _CONTAINERS else around.container or around
+            self._stack.append(element)
+            self._open[name] += 1
+
+    def end_tag(self, name: str) -> None:
+        ended = self._close(name) if self._open[name] else self._stack[-1]
+        self._add_tag("</", name, ended.is_furniture)
+
+    def finish(self) -> Page:
+        self._close("")
+        for k in _menu_entries(self._tokens):
+            self._tokens[k] = self._tokens[k]._replace(feature=FURNITURE)
+        return Page(self._tokens, _with_title(self._tokens, self._densest))
+
+    def _add_tag(self, bracket: str, name: str, is_furniture: bool) -> None:
+        kind = f"<{FURNITURE}" if is_furniture else bracket + (name if name in _KNOWN else "other")
+        self._tokens.append(Token(kind, 0, "" if name in INLINE else " ", self._stack[-1].rank))
+
+    def _close(self, name: str) -> _Element:
         while True:
-            element = stack.pop()
-            open_names[element.name] -= 1
+            element = self._stack.pop()
+            self._open[element.name] -= 1
+            if element.prose > self._most_prose:
+                self._most_prose = element.prose
+                self._densest = range(element.start, len(self._tokens))
             if element.name == name:
                 return element
 
-    def add_text(raw: str) -> None:
-        text, around = unescape(raw), stack[-1]
-        feature = "furniture" if around.is_furniture else "link" if around.is_link else around.block
-        tokens.append(Token(feature, len(text.split()), text, around.is_furniture, around.rank))
 
-    for found in _MARKUP.finditer(html):
-        if found.start() > position:
-            add_text(html[position : found.start()])
-        position = found.end()
-        _, closes, name, attributes = found.groups()
-        if name is None:
-            continue
-        name = name.lower()
-        is_inline = name in INLINE
-        known = name if is_inline or name in TEXT_BLOCKS or name in _CONTAINERS else "other"
-        if closes:
-            is_furniture = (close(name) if open_names[name] else stack[-1]).is_furniture
-            rank = stack[-1].rank
-        else:
-            block = stack[-1].block
-            ends_paragraph = block == "p" and not is_inline and name not in _VOID
-            if ends_paragraph or (block == name and name in _SELF_ENDING):
-                close(block)
-            around = stack[-1]
-            rank = around.rank
-            is_furniture = _is_furniture(name, attributes, around)
-            if name not in _VOID and not (known == "other" and attributes.endswith("/")):
-                block = around.block if is_inline else known
-                inner_rank = max(rank, _RANKS.get(name, 0))
-                is_link = name == "a" or (is_inline and around.is_link)
-                stack.append(_Element(name, block, is_furniture, is_link, inner_rank))
-                open_names[name] += 1
-        feature = "<furniture" if is_furniture else f"<{closes}{known}"
-        tokens.append(Token(feature, 0, "" if is_inline else " ", False, rank))
-    if position < len(html):
-        add_text(html[position:])
-    return tokens
+def _menu_entries(tokens: list[Token]) -> list[int]:
+    """The text of blocks that hold only links, wherever several such links follow each other."""
+    is_break = [token.text == " " and token.feature[0] == "<" for token in tokens]
+    blocks = groupby(range(len(tokens)), is_break.__getitem__)
+    texts = ([k for k in block if tokens[k].words] for _, block in blocks)
+
+    def is_all_links(block: list[int]) -> bool:
+        others = [tokens[k].text for k in block if tokens[k].feature != "link"]
+        return len(others) < len(block) and not any(map(_LETTER.search, others))
+
+    entries = []
+    for only_links, some in groupby(filter(None, texts), is_all_links):
+        run = list(chain.from_iterable(some)) if only_links else []
+        if sum(tokens[k].feature == "link" for k in run) >= _FEWEST_MENU_LINKS:
+            entries += run
+    return entries
+
+
+def _with_title(tokens: list[Token], body: range) -> range:
+    """The positions from the page's title on, if that stands shortly before the body."""
+    words = 0
+    if not any(tokens[k].feature == "<h1" for k in body):
+        for k in reversed(range(body.start)):
+            if tokens[k].feature == "<h1":
+                return range(k, body.stop)
+            if (words := words + tokens[k].words) > _MOST_TITLE_WORDS:
+                break
+    return body
 
 
 def _is_furniture(name: str, attributes: str, around: _Element) -> bool:
@@ -123,7 +205,7 @@ def _is_furniture(name: str, attributes: str, around: _Element) -> bool:
     # The title of an article belongs to it, even inside the article's header.
     if name == "h1" and around.rank:
         return False
-    if around.is_furniture or name in _FURNITURE:
+    if around.is_furniture or name in _FURNITURE_TAGS:
         return True
     for key, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         key, value = key.lower(), value.strip("\"'")

@@ -15,7 +15,7 @@ from ledgerlake.llm.html_extraction import (
     learn_weights,
 )
 from ledgerlake.llm.jobs import page_texts
-from ledgerlake.llm.markup import read_tokens
+from ledgerlake.llm.markup import read_page
 from tests.llm.corpora import by_id, prose, stored_rows, table, with_clashing
 
 
@@ -52,22 +52,46 @@ def test_the_scan_finds_the_best_of_all_stretches(scores):
 
 @given(st.lists(st.sampled_from([*"<> &p", "</", "li", "nav", "<!--", '="', "script"])))
 def test_any_markup_can_be_read(pieces):
-    assert all(token.words >= 0 for token in read_tokens("".join(pieces)))
+    assert all(token.words >= 0 for token in read_page("".join(pieces)).tokens)
 
 
 def test_words_score_above_zero_and_tags_below(weights):
     assert all((weights.of(*key) < 0) == key[1].startswith("<") for key in weights.counts)
-    assert weights.of("undeclared", "p") > 100 * weights.of("undeclared", "link")
-    assert weights.of("undeclared", "<div") < 100 * weights.of("undeclared", "<p")
+    assert weights.of("densest", "p") > 100 * weights.of("elsewhere", "div")
+    assert weights.of("elsewhere", "<div") < 100 * weights.of("densest", "<p")
 
 
 def test_learnt_weights_find_the_text_of_pages_that_do_not_declare_it(spark, weights):
     rng = random.Random(2)
     htmls, texts = zip(*(page(rng, "div") for _ in range(100)))
     assert extracted(spark, htmls, weights) == list(texts)
-    with_imprint = [f"<p>{texts[0]}</p><div>{texts[1]}</div>"]
-    assert extracted(spark, with_imprint, weights) == [texts[0]]
-    assert extracted(spark, with_imprint, TokenWeights()) == [f"{texts[0]} {texts[1]}"]
+    story, imprint = prose(rng, 900), prose(rng, 200)
+    with_imprint = [f"<div><p>{story}</p></div><div>{imprint}</div>"]
+    assert extracted(spark, with_imprint, weights) == [story]
+    assert extracted(spark, with_imprint, TokenWeights()) == [f"{story} {imprint}"]
+
+
+@pytest.mark.parametrize(
+    "layout, paragraph",
+    [
+        ("<div>{menu}</div><div><div><h1>{title}</h1><div>{body}</div></div>{talk}</div>", "<p>{}"),
+        ("{menu}<div><div><h1>{title}</h1>{body}</div><div>{talk}</div></div>", "<div>{}</div>"),
+        ("<table><tr><td>{menu}<td><b>{title}</b><br>{body}<tr><td>{talk}</table>", "{}<br><br>"),
+        ("<div><h1>{title}</h1>{body}{menu}</div>{talk}", "<section><p>{}</p></section>"),
+        ("<main><h1>{title}</h1>{menu}{body}</main>{talk}", "<p>{}</p>"),
+    ],
+)
+def test_layouts_without_telling_names(spark, weights, layout, paragraph):
+    rng = random.Random(4)
+    title, *blocks = (prose(rng, size) for size in (5, 70, 4, 60, 50, 9))
+    parts = {
+        "menu": "<p>" + " | ".join(f"<a href=/>{prose(rng, 2)}</a>" for _ in range(5)) + "</p>",
+        "talk": "".join(f"<div><div>reader</div><p>{prose(rng, 25)}</p></div>" for _ in range(4)),
+        "body": "".join(map(paragraph.format, blocks)),
+    }
+    html = layout.format(title=title, **parts)
+    for some in (weights, TokenWeights()):
+        assert extracted(spark, [html], some) == [" ".join([title, *blocks])]
 
 
 def test_furniture_markup_and_spacing(spark, weights):
@@ -93,7 +117,7 @@ def test_odd_pages(spark, weights):
         "<nav>only a menu</nav><article></article>": "",
         "<p>cut off <a href='": "cut off",
         "<p>shown</p><script>never closed <p>x": "shown",
-        "<p>first tie</p>" + "<div></div>" * 9 + "<p>later tie</p>": "first tie",
+        "<article>first tie</article><div></div><article>later tie</article>": "first tie",
     }
     assert extracted(spark, list(cases), weights) == list(cases.values())
 
