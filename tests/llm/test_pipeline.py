@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlake.llm.__main__ import main
 from ledgerlake.llm.tokenizing import tokenize
 from tests.comparing import assert_same
 from tests.llm.corpora import by_id, prose, table, with_clashing, write_corpus
@@ -64,3 +65,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, texts):
 
 def test_empty_tables_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(spark, tmp_path, {}, [])).isEmpty()
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path, texts):
+    folder = corpus(spark, tmp_path, texts, [])
+    main(["secret_findings", "--data", folder, "--out", f"{folder}/out"])
+    assert list(by_id(spark.read.parquet(f"{folder}/out").where("n_assign = 1"))) == [103]
