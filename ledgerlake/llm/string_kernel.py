@@ -15,7 +15,8 @@ import pandas as pd
 
 from ledgerlake.llm.words import run_starts, scrambled
 
-_CHARACTERS_AT_ONCE = 20_000
+_CHARACTERS_AT_ONCE = 10_000
+_WORDS_AT_ONCE = 512
 _GAP_BITS = 3
 
 
@@ -83,6 +84,18 @@ class Landmarks:
 
     def similarities(self, words: Sequence[str]) -> np.ndarray:
         """The kernel of each word with each landmark."""
+        starts = range(0, len(words), _WORDS_AT_ONCE)
+        return np.vstack([self._compared(words[k : k + _WORDS_AT_ONCE]) for k in starts])
+
+    def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
+        """`similarities(words) @ weights`, at a cost that does not grow with the landmarks."""
+        per_key = np.add.reduceat(weights[self._owners] * self._values, self._bounds[:-1])
+        sums = np.zeros(len(words))
+        for rows, places, values in self._shared(words):
+            np.add.at(sums, rows, per_key[places] * values)
+        return sums
+
+    def _compared(self, words: Sequence[str]) -> np.ndarray:
         matrix = np.zeros((len(words), len(self.words)), np.float32)
         for rows, places, values in self._shared(words):
             counts = self._bounds[places + 1] - self._bounds[places]
@@ -93,14 +106,6 @@ class Landmarks:
             np.add.at(matrix.ravel(), cells, products.astype(np.float32))
         return matrix
 
-    def weighted_sums(self, words: Sequence[str], weights: np.ndarray) -> np.ndarray:
-        """`similarities(words) @ weights`, at a cost that does not grow with the landmarks."""
-        per_key = np.add.reduceat(weights[self._owners] * self._values, self._bounds[:-1])
-        sums = np.zeros(len(words))
-        for rows, places, values in self._shared(words):
-            np.add.at(sums, rows, per_key[places] * values)
-        return sums
-
     def _shared(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for rows, keys, values in self.kernel.features(words):
             places = self._keys.get_indexer(keys)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import on_texts, with_computed
+from ledgerlake.llm.frames import bounded, on_texts, with_computed
 from ledgerlake.llm.string_kernel import KernelMachine, Landmarks, SubsequenceKernel, fit_machine
 from ledgerlake.llm.words import LOWER_CASE, extended, split_words
 
@@ -94,16 +94,13 @@ def train_toxicity(
     the tables. Other labels and null texts are skipped, repeated rows count once, and a text with
     both labels counts as toxic. Without texts of both labels, every text gets the same score.
     """
-    sample = _sample(docs, labels, max_texts, max_bytes)
-    bags = _Bags.of(sample["text"].combine_chunks())
-    is_toxic = sample["toxic"].to_numpy() == 1
-    weights = bags.novelty()
-    machine = _fit_words(bags, is_toxic, weights, landmarks, kernel)
-    pooled = bags.pooled(_margins(machine, bags.words))
-    return ToxicityModel(machine, _fit_pooling(pooled, is_toxic, weights))
+    sample = _Sample(_draw(docs, labels, max_texts, max_bytes))
+    machine = _fit_words(sample, landmarks, kernel)
+    pooled = sample.bags.pooled(_margins(machine, sample.bags.words))
+    return ToxicityModel(machine, _fit_pooling(pooled, sample.is_toxic, sample.weights))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
+def _draw(docs: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> pa.Table:
     toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
     marked = labels.groupBy("doc_id").agg(toxic).withColumn("draw", F.xxhash64("doc_id"))
     clean, harmful = (
@@ -175,15 +172,40 @@ class _Bags:
         saturated = np.tanh(total / 2), np.tanh(per_hundred)
         return np.column_stack([np.ones(self.count), strongest, *saturated])
 
-    def novelty(self) -> np.ndarray:
-        """A weight per text that shares out 1 among near copies, found by their least trigram."""
-        codes = self.codes.astype(np.uint64)
-        inside = self.texts[:-2] == self.texts[2:]
-        least = np.iinfo(np.uint64).max - np.arange(self.count, dtype=np.uint64)
-        trigrams = extended(extended(codes[:-2], codes[1:-1]), codes[2:])
-        np.minimum.at(least, self.texts[2:][inside], trigrams[inside])
+
+class _Sample:
+    """Labelled texts as `bags`, and as the distinct `pairs` of word and text in each batch.
+
+    Near copies, which have the same least trigram, share one unit of `weights` among them.
+    """
+
+    def __init__(self, rows: pa.Table):
+        self.is_toxic = rows["toxic"].to_numpy() == 1
+        self.pairs: list[tuple[np.ndarray, np.ndarray]] = []
+        numbers: dict[str, int] = {}
+        least = np.iinfo(np.uint64).max - np.arange(len(rows), dtype=np.uint64)
+        parts, first = [np.zeros((2, 0), np.int32)], 0
+        for batch in bounded(rows.select(["text"]).to_batches()):
+            some = _Bags.of(batch["text"])
+            known = np.array([numbers.setdefault(word, len(numbers)) for word in some.words], int)
+            codes, texts, first = known[some.codes], some.texts + first, first + some.count
+            parts.append(np.array([codes, texts], np.int32))
+            distinct = np.divmod(pd.unique(codes * len(rows) + texts), len(rows))
+            self.pairs.append(tuple(np.array(distinct, np.int32)))
+
+            hashes, inside = codes.astype(np.uint64), texts[:-2] == texts[2:]
+            trigrams = extended(extended(hashes[:-2], hashes[1:-1]), hashes[2:])
+            np.minimum.at(least, texts[2:][inside], trigrams[inside])
+        self.bags = _Bags(list(numbers), *np.hstack(parts), len(rows))
         _, group, sizes = np.unique(least, return_inverse=True, return_counts=True)
-        return 1 / sizes[group]
+        self.weights = 1 / sizes[group]
+
+    def holding(self, chosen: np.ndarray) -> np.ndarray:
+        """For each word, the summed weights of the `chosen` texts that have it."""
+        weights, total = self.weights * chosen, np.zeros(len(self.bags.words))
+        for code, text in self.pairs:
+            np.add.at(total, code, weights[text])
+        return total
 
 
 def _readings(token: str) -> list[str]:
@@ -209,17 +231,10 @@ def _margins(machine: KernelMachine | None, words: Sequence[str]) -> np.ndarray:
     return np.full(len(words), -1.0) if machine is None else machine.margins(words)
 
 
-def _fit_words(
-    bags: _Bags,
-    is_toxic: np.ndarray,
-    weights: np.ndarray,
-    landmarks: int,
-    kernel: SubsequenceKernel,
-) -> KernelMachine | None:
+def _fit_words(sample: _Sample, landmarks: int, kernel: SubsequenceKernel) -> KernelMachine | None:
     """Fit the witnesses against the clean words, adding those that the last fit got most wrong."""
-    words = np.array(bags.words, object)
-    support = _witness_support(bags, is_toxic, weights)
-    in_clean = np.bincount(bags.codes[~is_toxic[bags.texts]], minlength=len(words))
+    words = np.array(sample.bags.words, object)
+    support, in_clean = _witness_support(sample), sample.holding(~sample.is_toxic)
     witnesses = _best(np.flatnonzero(support), support, _WORDS_PER_PASS)
     clean = np.flatnonzero((in_clean > 0) & (support == 0))
     if not len(witnesses) or not len(clean):
@@ -250,17 +265,16 @@ def _fit_words(
     return machine
 
 
-def _witness_support(bags: _Bags, is_toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _witness_support(sample: _Sample) -> np.ndarray:
     """For how many toxic texts each word is among the best explanations.
 
     A word's evidence is how far it and its stem favour toxic texts beyond chance.
     """
+    bags, is_toxic, weights = sample.bags, sample.is_toxic, sample.weights
     if not len(bags.codes) or is_toxic.all() or not is_toxic.any():
         return np.zeros(len(bags.words))
     base = np.average(is_toxic, weights=weights)
-    code, text = np.divmod(pd.unique(bags.codes * bags.count + bags.texts), bags.count)
-    in_toxic = np.bincount(code, (weights * is_toxic)[text], len(bags.words))
-    in_clean = np.bincount(code, (weights * ~is_toxic)[text], len(bags.words))
+    in_toxic, in_clean = sample.holding(is_toxic), sample.holding(~is_toxic)
 
     def evidence(leak: float) -> np.ndarray:
         """The log-likelihood ratio of "clean texts have it `leak` times as often" to chance."""
@@ -270,8 +284,9 @@ def _witness_support(bags: _Bags, is_toxic: np.ndarray, weights: np.ndarray) ->
     stem, _ = pd.factorize(np.array([word[:_STEM] for word in bags.words], object))
     strength = np.sqrt(own * np.maximum(own, np.bincount(stem, evidence(0.3))[stem]))
 
-    inside = is_toxic[text] & (strength[code] > 0)
-    code, text = code[inside], text[inside]
+    code, text = np.hstack(
+        [np.compress(is_toxic[pair[1]] & (strength[pair[0]] > 0), pair, 1) for pair in sample.pairs]
+    )
     strongest = np.zeros(bags.count)
     np.maximum.at(strongest, text, strength[code])
     explains = strength[code] >= 0.5 * strongest[text]

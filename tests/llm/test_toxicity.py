@@ -115,10 +115,10 @@ def test_labels_that_tell_nothing_give_one_low_score(spark, marks):
 def test_the_training_sample_is_bounded_and_ignores_the_layout(spark):
     docs = documents(spark, ["x" * 100] * 300 + ["x" * 5000])
     marks = labels(spark, [0, 0, 1] * 100 + [1])
-    assert Counter(toxicity._sample(docs, marks, 20, 10**6)["toxic"].to_pylist()) == {0: 10, 1: 10}
-    sample = toxicity._sample(docs, marks, 1000, 1250)
+    assert Counter(toxicity._draw(docs, marks, 20, 10**6)["toxic"].to_pylist()) == {0: 10, 1: 10}
+    sample = toxicity._draw(docs, marks, 1000, 1250)
     assert len(sample) == 12
-    assert sample == toxicity._sample(docs.union(docs).repartition(7), marks, 1000, 1250)
+    assert sample == toxicity._draw(docs.union(docs).repartition(7), marks, 1000, 1250)
 
 
 def test_the_job_is_accurate_on_labels_that_it_never_reads(spark, sample_export, tmp_path):
