@@ -5,8 +5,9 @@ scores count(n-gram) / count(its context) for the longest n-gram ending in it th
 `backoff` for every word by which the n-gram had to be shortened. The context of a single word is
 the whole corpus, and a word that was never seen backs off once more and counts as seen once.
 
-The model never exists in one place. Its count tables are partitioned by the hash of the n-gram and
-joined to the exploded n-grams of the documents, whose log scores are then summed.
+The model never exists in one place. Its count tables, one per length, are partitioned by the hash
+of the n-gram and joined in turn to the exploded n-grams of the documents, whose log scores are then
+summed.
 """
 
 from functools import partial
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import tally
+from ledgerlake.llm.frames import settle
 from ledgerlake.llm.words import ALPHANUMERIC, extended, run_starts
 
 
@@ -32,67 +34,51 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be at least 1, and the backoff above 0 and at most 1")
-    spark, ngrams = docs.sparkSession, partial(_all_ngrams, order=order)
     blocks, n_words = tally.word_blocks(docs, ALPHANUMERIC)
-    if corpus is None:
-        corpus_words = n_words
-        exploded = tally.explode_keys(blocks, ngrams, tally.shard_count(spark, order * n_words))
-    else:
+    counted, corpus_words = blocks, n_words
+    if corpus is not None:
         counted, corpus_words = tally.word_blocks(corpus, ALPHANUMERIC)
-        shards = tally.shard_count(spark, order * (n_words + corpus_words))
-        asked = tally.explode_keys(blocks, ngrams, shards).drop("counts")
-        known = tally.explode_keys(counted, ngrams, shards).drop("block")
-        exploded = asked.unionByName(known, allowMissingColumns=True)
-    summed = partial(
-        _sum_scores,
-        order=order,
-        backoff=backoff,
-        corpus_words=corpus_words,
-        leave_own_out=corpus is None,
-    )
+    shards = tally.shard_count(docs.sparkSession, max(n_words, corpus_words))
+
+    def joined_counts(length: int) -> DataFrame:
+        def exploded(some: DataFrame) -> DataFrame:
+            return tally.explode_keys(some, lambda block: _ngrams(block, length)[1], shards)
+
+        ngrams = exploded(blocks)
+        if corpus is not None:
+            known = exploded(counted).drop("block")
+            ngrams = ngrams.drop("counts").unionByName(known, allowMissingColumns=True)
+        return settle(tally.join_totals(ngrams), "counts")[0]
+
     scores = tally.per_block(
         blocks,
-        tally.join_totals(exploded),
-        summed,
+        [joined_counts(length) for length in range(1, order + 1)],
+        partial(_sum_scores, backoff=backoff, total=corpus_words, leave_own_out=corpus is None),
         "doc_id long, n_words long, n_backoffs long, log10_score double",
     )
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _ngrams(block: tally.Block, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 up: the positions at which an n-gram ends, and its hash."""
+def _ngrams(block: tally.Block, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions at which `length` words of one document end, and the hashes of those."""
     place = np.arange(len(block.words)) - np.repeat(block.bounds[:-1], np.diff(block.bounds))
-    found, hashes = [], block.words
-    for context in range(order):
-        if context:
-            hashes = extended(np.roll(hashes, 1), block.words)
-        ends = np.flatnonzero(place >= context)
-        found.append((ends, hashes[ends]))
-    return found
-
-
-def _all_ngrams(block: tally.Block, order: int) -> np.ndarray:
-    return np.concatenate([hashes for _, hashes in _ngrams(block, order)])
+    ends, hashes = np.flatnonzero(place >= length - 1), block.words
+    for _ in range(length - 1):
+        hashes = extended(np.roll(hashes, 1), block.words)
+    return ends, hashes[ends]
 
 
 def _sum_scores(
-    block: tally.Block,
-    totals: tally.Totals,
-    order: int,
-    backoff: float,
-    corpus_words: int,
-    leave_own_out: bool,
+    block: tally.Block, *by_length: tally.Totals, backoff: float, total: int, leave_own_out: bool
 ) -> dict:
     lengths = np.diff(block.bounds)
     document = np.repeat(np.arange(len(lengths)), lengths)
-    ngrams = _ngrams(block, order)
-    every_count = totals(np.concatenate([hashes for _, hashes in ngrams]))
-    by_length = np.split(every_count, np.cumsum([len(ends) for ends, _ in ngrams])[:-1])
-
-    contexts = np.maximum(corpus_words - leave_own_out * lengths, 1)[document]
+    contexts = np.maximum(total - leave_own_out * lengths, 1)[document]
     scores = 1 / contexts
     backed_off = np.zeros(len(document), bool)
-    for (ends, hashes), counts in zip(ngrams, by_length):
+    for length, counts_of in enumerate(by_length, 1):
+        ends, hashes = _ngrams(block, length)
+        counts = counts_of(hashes)
         if leave_own_out:
             counts = counts - _repeats(extended(hashes, document[ends].astype(np.uint64)))
         shares = counts / np.maximum(contexts[ends], 1)

@@ -13,7 +13,7 @@ A block sends each of its keys once, with a count, so frequent keys make no shar
 back in the order of the keys, so neither keys nor document ids have to make the return trip.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from ledgerlake.llm.frames import bounded, settle
 from ledgerlake.llm.words import run_starts, split_words
+from ledgerlake.operators.frames import union_all
 
 KEYS_PER_SHARD = 2_000_000
 
@@ -118,25 +119,31 @@ def join_totals(exploded: DataFrame) -> DataFrame:
         entry = _ranks(np.concatenate(keys))
         count_table = np.bincount(entry, np.concatenate(counts))
         totals = np.split(count_table[entry], np.cumsum([len(some) for some in keys])[:-1])
-        return shard.select(["block", "shard"]).append_column("totals", [list(map(_packed, totals))])
+        packed = list(map(_packed, totals))
+        return shard.select(["block", "shard"]).append_column("totals", [packed])
 
     joined = exploded.groupBy("shard").applyInArrow(join, "block long, shard long, totals binary")
     return joined.where("block IS NOT NULL")
 
 
 def per_block(
-    blocks: DataFrame, totals: DataFrame, finish: Callable[[Block, Totals], dict], schema: str
+    blocks: DataFrame, totals: Sequence[DataFrame], finish: Callable[..., dict], schema: str
 ) -> DataFrame:
-    """The columns that `finish` makes of each block and the totals of its keys."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """The columns that `finish` makes of each block and of its `Totals` from each join."""
+    arrow_schema, joins = to_arrow_schema(StructType.fromDDL(schema)), range(len(totals))
 
     def meet(block: pa.Table, found: pa.Table) -> pa.Table:
-        by_shard = map(_unpacked, found.sort_by("shard")["totals"].to_pylist())
-        in_key_order = np.concatenate([np.zeros(0, np.uint64), *by_shard]).astype(np.int64)
-        columns = finish(_block_at(block, 0), lambda keys: in_key_order[_ranks(keys)])
-        return pa.table(columns, schema=arrow_schema)
+        by_join = [_totals_in(found.filter(found["join"].to_numpy() == k)) for k in joins]
+        return pa.table(finish(_block_at(block, 0), *by_join), schema=arrow_schema)
 
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(meet, schema)
+    every = union_all(totals[k].withColumn("join", F.lit(k)) for k in joins)
+    return blocks.groupBy("block").cogroup(every.groupBy("block")).applyInArrow(meet, schema)
+
+
+def _totals_in(found: pa.Table) -> Totals:
+    by_shard = map(_unpacked, found.sort_by("shard")["totals"].to_pylist())
+    in_key_order = np.concatenate([np.zeros(0, np.uint64), *by_shard]).view(np.int64)
+    return lambda keys: in_key_order[_ranks(keys)]
 
 
 def _block_at(blocks: pa.RecordBatch | pa.Table, k: int) -> Block:
