@@ -5,6 +5,8 @@ vectors are rows of (passage, term, weight), so a product is a join on the terms
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,8 +21,15 @@ from ledgerlake.operators.ranking import top_per_key
 MAX_TEMPLATE_CHARS = 16 << 20
 
 _TERM = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
-_MENTIONS_LICENSING = (
-    "licen[cs]|copyright|rights|permission|redistribut|public domain|released under"
+# A passage mentions licensing if it has one of these.
+_LICENSING_WORDS = (
+    "licen",
+    "copyright",
+    "rights",
+    "permission",
+    "redistribut",
+    "public domain",
+    "released under",
 )
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:-[^/.]*)?(?:\.(?:txt|md|rst))?\z"
 _SENTENCE_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
@@ -38,12 +47,16 @@ def scan_licenses(
     its license to all files below its folder that have no nearer one. `license_path` names the file
     in which the license was found; all three columns are null if there is none.
 
-    `templates` are pairs of a license and a text, `MAX_TEMPLATE_CHARS` at most in all. Of several
-    matches the one with the most matching weight wins, then the first by name. Null texts have no
-    header, null paths inherit nothing, and repeated rows get the same result.
+    `templates` are pairs of a license and a text that mentions licensing, `MAX_TEMPLATE_CHARS` at
+    most in all. Of several matches the one with the most matching weight wins, then the first by
+    name. Null texts have no header, null paths inherit nothing, and repeated rows get the same
+    result.
     """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"need templates, of at most {MAX_TEMPLATE_CHARS} characters in all")
+    for name, text in templates:
+        if not any(word in text.lower() for word in _LICENSING_WORDS):
+            raise ValueError(f"a template of {name} has none of {_LICENSING_WORDS}")
     key = F.struct("path", F.xxhash64("text").alias("content"))
     keyed = files.select(key.alias("key"), "text")
     headers = keyed.withColumn("text", F.explode(_headers(F.col("key.path"), F.col("text"))))
@@ -72,18 +85,18 @@ def scan_licenses(
 
 
 def _headers(path: Column, text: Column) -> Column:
-    def mentioning(passages: Column) -> Column:
-        return F.filter(passages, lambda passage: F.lower(passage).rlike(_MENTIONS_LICENSING))
-
+    sentences = F.filter(F.split(text, _SENTENCE_END), _mentions_licensing)
     # The clauses of one license are often paragraphs of their own, so they are also read together.
     paragraphs = let(
-        mentioning(F.split(text, _PARAGRAPH_END)),
+        F.filter(F.split(text, _PARAGRAPH_END), _mentions_licensing),
         lambda some: F.array_append(some, F.array_join(some, "\n")),
     )
-    whole = F.array(F.when(path.rlike(_LICENSE_FILE), text))
-    passages = F.concat(mentioning(F.split(text, _SENTENCE_END)), paragraphs, whole)
-    is_relevant = path.rlike(_LICENSE_FILE) | F.lower(text).rlike(_MENTIONS_LICENSING)
-    return F.when(is_relevant, F.array_distinct(F.array_compact(passages)))
+    passages = F.concat(sentences, paragraphs, F.array(F.when(path.rlike(_LICENSE_FILE), text)))
+    return F.when(_mentions_licensing(text), F.array_distinct(F.array_compact(passages)))
+
+
+def _mentions_licensing(passage: Column) -> Column:
+    return let(F.lower(passage), lambda text: reduce(or_, map(text.contains, _LICENSING_WORDS)))
 
 
 def _terms(text: Column | str) -> Column:
@@ -97,7 +110,7 @@ def _best_templates(
     names, texts = zip(*templates)
     numbered = pa.table({"template": range(len(names)), "license": names, "text": texts})
     known = _term_counts(files.sparkSession.createDataFrame(numbered), "template", "license")
-    found = _term_counts(headers.dropDuplicates(["passage"]), "passage")
+    found, _ = settle(_term_counts(headers.dropDuplicates(["passage"]), "passage"), "terms")
     rarity = _inverse_frequencies(files, known.select("term").union(found.select("term")))
 
     def weighted(counts: DataFrame, name: str) -> DataFrame:
@@ -108,7 +121,8 @@ def _best_templates(
     def norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
         return vectors.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias(f"{key}_norm"))
 
-    known, found = weighted(known, "expected"), weighted(found, "weight")
+    known, _ = settle(weighted(known, "expected"), "vectors")
+    found, _ = settle(weighted(found, "weight"), "vectors")
     known = known.join(norms(known, "template", "expected"), "template")
     cosines = (
         found.join(F.broadcast(known), "term")
