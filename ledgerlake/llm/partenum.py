@@ -32,7 +32,9 @@ class PartEnum:
         self._common, self._union = threshold.numerator, threshold.denominator
         self._parts, self._tolerated = parts, tolerated
         subsets = list(combinations(range(parts), parts - tolerated))
-        self._subsets = np.array([[part in s for s in subsets] for part in range(parts)], np.uint64)
+        # An odd factor per subset keeps their signatures apart where they hold the same elements.
+        members = np.array([[part in subset for subset in subsets] for part in range(parts)])
+        self._subsets = members * np.arange(1, 2 * len(subsets), 2, np.uint64)
         self._flags = 1 << np.arange(len(subsets))
         self._cost = np.array([_fewest_parts(subsets, mask) for mask in range(2 ** len(subsets))])
 
@@ -49,7 +51,7 @@ class PartEnum:
         groups = ceil(_SPARE_GROUPS * (most + 1) / (self._tolerated + 1))
         parts = np.zeros(groups * self._parts, np.uint64)
         np.add.at(parts, (elements % np.uint64(len(parts))).astype(np.intp), elements)
-        return scrambled(parts.reshape(groups, -1) @ self._subsets * np.uint64(2 * band + 1))
+        return scrambled(parts.reshape(groups, -1) @ self._subsets * np.uint64(band << 32 | 1))
 
     def rule_out(self, unmatched: np.ndarray, size: int, band: int) -> bool:
         """Whether a set that shares none of the signatures marked `unmatched` is too different."""
