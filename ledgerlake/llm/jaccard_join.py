@@ -10,13 +10,15 @@ lie between ASCII white space and have A-Z lower-cased. Shingles are compared by
 
 Groups need no list of all links. Each set is first compared with the most typical sets that it
 shares signatures with, which joins up a large group in linear work. After that, only candidates
-that are still in different groups are compared.
+that are still in different groups are compared, in tiles that give one link per pair of groups.
 """
 
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +32,16 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ranking import top_per_key
 
 _PIVOTS_PER_SET = 2
-_SETS_PER_TILE = 200
+_SHINGLES_PER_TILE = 100_000
+# A tile counts each set as at least this large, which bounds its number of sets as well.
+_LEAST_TILED_SIZE = 100
+_SHINGLES_AT_ONCE = 2048
 # Signatures are cut to so many bits more than it takes to number them. A clash adds a candidate.
 _SPARE_BITS = 12
 
+_EACH_SIGNATURE = "explode(signatures) AS signature"
+_LINK_COLUMNS = ["src", "dst", "similarity"]
+
 
 def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, and the `component_id` of its group.
@@ -44,9 +52,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     ignored.
     """
     join = _SelfJoin(docs, threshold, width)
-    first_links = join.verified(join.pivot_pairs())
+    first_links = join.links_to_pivots()
     labels = connected_components(first_links)
-    more_links = join.verified(join.pairs_across(labels))
+    more_links = join.links_across(labels)
     if not more_links.isEmpty():
         stars = labels.toDF("src", "dst")
         labels = connected_components(stars.unionByName(more_links.select("src", "dst")))
@@ -86,7 +94,7 @@ def similar_pairs(
     """
     join = _SelfJoin(docs, threshold, width)
     unlinked = join.sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
-    links = join.verified(join.pairs_across(unlinked))
+    links = join.links_across(unlinked)
     for end in ("src", "dst"):
         links = lookup(links, join.sets.select("set_id", "doc_id").toDF(end, f"{end}_id"), end)
     pairs = links.selectExpr(
@@ -125,9 +133,9 @@ class _SelfJoin:
         joined = self.sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
         return joined.withColumn("component", F.coalesce("component", "set_id"))
 
-    def pivot_pairs(self) -> DataFrame:
-        """Each set with the pivots that it meets most. A signature's least odd set is its pivot."""
-        entries = self.sets.selectExpr("set_id AS src", "oddness", "explode(signatures) AS signature")
+    def links_to_pivots(self) -> DataFrame:
+        """Links from each set to the pivots that it meets most: its signatures' least odd sets."""
+        entries = self.sets.selectExpr("set_id AS src", "oddness", _EACH_SIGNATURE)
         pivots = (
             entries.groupBy("signature")
             .agg(F.min_by("src", "oddness").alias("dst"), F.count("*").alias("holders"))
@@ -135,77 +143,78 @@ class _SelfJoin:
         )
         met = lookup(entries, pivots, "signature", "inner").where("src != dst")
         votes = met.groupBy("src", "dst").count()
-        return top_per_key(votes, ["src"], [F.desc("count"), "dst"], _PIVOTS_PER_SET, "place")
+        best = top_per_key(votes, ["src"], [F.desc("count"), "dst"], _PIVOTS_PER_SET, "place")
+        pairs, _ = settle(best.select("src", "dst"), "pairs")
+        for end in ("dst", "src"):
+            shingles = self.sets.select("set_id", "shingles").toDF(end, f"{end}_shingles")
+            pairs = lookup(pairs, shingles, end, "inner")
+        common = F.size(F.array_intersect("src_shingles", "dst_shingles")).cast("long")
+        both = F.size("src_shingles").cast("long") + F.size("dst_shingles")
+        return pairs.where(_is_enough(self._threshold, common, both)).select("src", "dst")
 
-    def pairs_across(self, labels: DataFrame) -> DataFrame:
-        """The pairs in different components that share a signature and enough shingles to link.
+    def links_across(self, labels: DataFrame) -> DataFrame:
+        """A link, with its `similarity`, between every two components that have one.
 
-        Each such pair has a set outside the component that holds the signature most often. Those
-        are dealt into tiles, and each tile meets all holders of the signature in its own task.
+        The signatures with one pivot and one main component form a meeting, so that sets which
+        share many signatures meet once. Each link there has an end outside the main component.
+        Those sets are dealt into the rows of a grid and all sets into its columns, and every tile
+        of the grid is a task's own piece of work.
         """
-        entries = self._contested(self.labelled(labels))
-        is_outside = F.col("component") != F.col("main")
-        may_link = self._is_enough(F.col("shared"), F.col("n_shingles") + F.col("smallest"))
-        entries, _ = settle(entries.where(may_link), "entries")
-        tiles = (
-            entries.where(is_outside)
-            .groupBy("signature")
-            .agg(F.ceil(F.count("*") / _SETS_PER_TILE).alias("tiles"))
-        )
-        tiled = lookup(entries, tiles, "signature", "inner")
-        outside = tiled.where(is_outside).withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles"))
-        holders = tiled.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-        both = F.expr("a.n_shingles + b.n_shingles")
-        return (
-            outside.alias("a")
-            .join(holders.alias("b"), ["signature", "tile"])
-            .where("b.component = b.main OR a.component < b.component")
-            .where(self._is_enough(F.least("a.shared", "b.shared"), both))
-            .selectExpr("least(a.set_id, b.set_id) AS src", "greatest(a.set_id, b.set_id) AS dst")
-            .distinct()
+        meeting, is_outside = ["pivot", "main"], F.col("component") != F.col("main")
+        may_link = _is_enough(self._threshold, F.col("shared"), F.expr("n_shingles + smallest"))
+        entries = self._contested(self.labelled(labels)).where(may_link)
+        seats = entries.select(*meeting, "set_id", "component", "n_shingles").distinct()
+        seats, _ = settle(seats, "seats")
+        share = F.greatest("n_shingles", F.lit(_LEAST_TILED_SIZE)) / _SHINGLES_PER_TILE
+        share = F.least(share, F.lit(1))
+        grids = seats.groupBy(*meeting).agg(
+            F.ceil(F.sum(F.when(is_outside, share))).alias("rows"),
+            F.ceil(F.sum(share)).alias("columns"),
         )
-
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs of sets `src` and `dst` that are similar enough, with their `similarity`."""
-        pairs, count = settle(pairs.select("src", "dst"), "pairs")
-        if not count:
-            return pairs.withColumn("similarity", F.lit(None).cast("double"))
-        for end in ("dst", "src"):
-            shingles = self.sets.select("set_id", "shingles").toDF(end, f"{end}_shingles")
-            pairs = lookup(pairs, shingles, end, "inner")
-        measured = pairs.selectExpr(
-            "src",
-            "dst",
-            "bigint(size(array_intersect(src_shingles, dst_shingles))) AS common",
-            "bigint(size(src_shingles)) + size(dst_shingles) AS both",
+        tiles = """inline(concat(
+            transform(sequence(1, rows), k ->
+                named_struct('row', k, 'column', pmod(hash(set_id), columns) + 1, 'asks', false)),
+            transform(IF(component = main, array(), sequence(1, columns)), k ->
+                named_struct('row', pmod(hash(set_id), rows) + 1, 'column', k, 'asks', true))))"""
+        threshold = self._threshold
+
+        def compare(tile: pa.Table) -> pa.Table:
+            return _links_in(tile, threshold)
+
+        links = (
+            lookup(seats, grids.where("rows > 0"), meeting, "inner")
+            .join(self.sets.select("set_id", "shingles"), "set_id")
+            .selectExpr(*meeting, "set_id", "component", "shingles", tiles)
+            .groupBy(*meeting, "row", "column")
+            .applyInArrow(compare, "src long, dst long, similarity double")
         )
-        links = measured.where(self._is_enough(F.col("common"), F.col("both")))
-        similarity = F.col("common") / (F.col("both") - F.col("common"))
-        return settle(links.select("src", "dst", similarity.alias("similarity")), "links")[0]
+        return settle(links.distinct(), "links")[0]
 
     def _contested(self, sets: DataFrame) -> DataFrame:
         """An entry per set and signature that several components hold.
 
-        It has the signature's `main` component and `smallest` set size, and how many of the set's
-        shingles are `shared` with any such set of another component. That bounds every overlap
-        of the set, and keeps documents with just a long passage in common from being paired.
+        It has the signature's `main` component, the oddness of its `pivot` and its `smallest` set
+        size, and how many of the set's shingles are `shared` with any such set of another
+        component. That bounds every overlap of the set, and keeps documents with just a long
+        passage in common from being compared.
         """
-        entries = sets.selectExpr(
-            "set_id", "n_shingles", "component", "explode(signatures) AS signature"
-        )
+        entries = sets.selectExpr("set_id", "n_shingles", "component", "oddness", _EACH_SIGNATURE)
         contested = (
             entries.groupBy("signature", "component")
-            .agg(F.count("*").alias("holders"), F.min("n_shingles").alias("smallest"))
+            .agg(F.count("*"), F.min("n_shingles"), F.min("oddness"))
+            .toDF("signature", "component", "holders", "smallest", "pivot")
             .groupBy("signature")
             .agg(
                 F.max(F.struct("holders", "component"))["component"].alias("main"),
+                F.min("pivot").alias("pivot"),
                 F.min("smallest").alias("smallest"),
                 F.count("*").alias("components"),
             )
             .where("components > 1")
             .drop("components")
         )
-        entries, _ = settle(lookup(entries, contested, "signature", "inner"), "contested")
+        entries = lookup(entries.drop("oddness"), contested, "signature", "inner")
+        entries, _ = settle(entries, "contested")
         shingles = self.sets.join(entries.select("set_id", "component").distinct(), "set_id")
         shingles = shingles.selectExpr("set_id", "component", "explode(shingles) AS shingle")
         across = (
@@ -216,9 +225,38 @@ class _SelfJoin:
         shared = lookup(shingles, across, "shingle", "left_semi").groupBy("set_id").count()
         return entries.join(shared.toDF("set_id", "shared"), "set_id")
 
-    def _is_enough(self, common: Column, both: Column) -> Column:
-        """Whether two sets whose sizes add up to `both` link with so many elements in `common`."""
-        return common * self._threshold.denominator >= (both - common) * self._threshold.numerator
+
+def _is_enough(threshold: Fraction, common: Column | np.ndarray, both: Column | np.ndarray):
+    """Whether two sets whose sizes add up to `both` link with so many elements in `common`."""
+    return common * (threshold.denominator + threshold.numerator) >= both * threshold.numerator
+
+
+def _links_in(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """One link for each pair of components in which a set that `asks` is like one that does not."""
+    ids, components, asks = (tile[name].to_numpy() for name in ("set_id", "component", "asks"))
+    sizes = pc.list_value_length(tile["shingles"]).to_numpy().astype(np.int64)
+    shingles = pc.list_flatten(tile["shingles"]).combine_chunks().dictionary_encode()
+    codes, owners = shingles.indices.to_numpy(), np.repeat(np.arange(len(ids)), sizes)
+
+    # Overlaps are the product of two 0-1 matrices, over just the shingles that both sides have.
+    asking = np.bincount(codes, asks[owners])
+    is_mutual = (asking > 0) & (asking < np.bincount(codes))
+    owners, codes = owners[is_mutual[codes]], (np.cumsum(is_mutual) - 1)[codes[is_mutual[codes]]]
+    rows, columns, mutual = np.flatnonzero(asks), np.flatnonzero(~asks), int(is_mutual.sum())
+    common = np.zeros((len(rows), len(columns)), np.int64)
+    for first in range(0, mutual, _SHINGLES_AT_ONCE):
+        held = np.zeros((len(ids), min(_SHINGLES_AT_ONCE, mutual - first)), np.float32)
+        inside = (codes >= first) & (codes < first + _SHINGLES_AT_ONCE)
+        held[owners[inside], codes[inside] - first] = 1
+        common += (held[rows] @ held[columns].T).astype(np.int64)
+
+    both = sizes[rows, None] + sizes[columns]
+    is_link = _is_enough(threshold, common, both) & (components[rows, None] != components[columns])
+    a, b = np.nonzero(is_link)
+    ends = np.column_stack([rows[a], columns[b]])
+    _, firsts = np.unique(np.sort(components[ends]), axis=0, return_index=True)
+    linked, common, both = np.sort(ids[ends[firsts]]), common[a, b][firsts], both[a, b][firsts]
+    return pa.table([linked[:, 0], linked[:, 1], common / (both - common)], _LINK_COLUMNS)
 
 
 class _Signer:
