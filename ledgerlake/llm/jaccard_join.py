@@ -30,6 +30,7 @@ from ledgerlake.llm.words import LOWER_CASE, extended, run_starts
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.operators.joins import lookup
 from ledgerlake.operators.ranking import top_per_key
+from ledgerlake.sinks.scratch import materialize_result
 
 _PIVOTS_PER_SET = 2
 _SHINGLES_PER_TILE = 100_000
@@ -51,26 +52,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = 0.75, width: int =
     get the same result, a row without id takes part but names no group, and other columns are
     ignored.
     """
-    join = _SelfJoin(docs, threshold, width)
-    first_links = join.links_to_pivots()
-    labels = connected_components(first_links)
-    more_links = join.links_across(labels)
-    if not more_links.isEmpty():
-        stars = labels.toDF("src", "dst")
-        labels = connected_components(stars.unionByName(more_links.select("src", "dst")))
-
-    labelled = join.labelled(labels).select("digest", "doc_id", "component")
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("doc_id"))
-    names = (
-        lookup(labelled.drop("doc_id"), smallest, "component")
-        .select("digest", "doc_id")
-        .unionByName(join.members.where("copies > 1").select("digest", "doc_id"))
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("smallest"))
-    )
-    return lookup(join.members, names, "digest").select(
-        "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
-    )
+    return materialize_result(lambda: _SelfJoin(docs, threshold, width).groups(), "groups")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
@@ -128,6 +110,25 @@ class _SelfJoin:
         numbered = distinct.withColumn("set_id", F.monotonically_increasing_id())
         self.sets, _ = settle(numbered, "sets")
 
+    def groups(self) -> DataFrame:
+        labels = connected_components(self.links_to_pivots())
+        more_links = self.links_across(labels).select("src", "dst")
+        if not more_links.isEmpty():
+            labels = connected_components(labels.toDF("src", "dst").union(more_links))
+
+        labelled = self.labelled(labels).select("digest", "doc_id", "component")
+        smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("doc_id"))
+        names = (
+            lookup(labelled.drop("doc_id"), smallest, "component")
+            .select("digest", "doc_id")
+            .unionByName(self.members.where("copies > 1").select("digest", "doc_id"))
+            .groupBy("digest")
+            .agg(F.min("doc_id").alias("smallest"))
+        )
+        return lookup(self.members, names, "digest").select(
+            "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
+        )
+
     def labelled(self, labels: DataFrame) -> DataFrame:
         """The sets with their `component` by `labels`; a set without a label is its own."""
         joined = self.sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
