@@ -169,8 +169,8 @@ class _SelfJoin:
         share = F.greatest("n_shingles", F.lit(_LEAST_TILED_SIZE)) / _SHINGLES_PER_TILE
         share = F.least(share, F.lit(1))
         grids = seats.groupBy(*meeting).agg(
-            F.ceil(F.sum(F.when(is_outside, share))).alias("rows"),
-            F.ceil(F.sum(share)).alias("columns"),
+            _strips(F.sum(F.when(is_outside, share).otherwise(0))).alias("rows"),
+            _strips(F.sum(share)).alias("columns"),
         )
         tiles = """inline(concat(
             transform(sequence(1, rows), k ->
@@ -227,6 +227,11 @@ class _SelfJoin:
         return entries.join(shared.toDF("set_id", "shared"), "set_id")
 
 
+def _strips(tiles_filled: Column) -> Column:
+    """How many rows or columns a grid needs. Small grids are cut finer, to occupy more tasks."""
+    return F.ceil(F.greatest(tiles_filled, F.least(8 * tiles_filled, F.lit(16))))
+
+
 def _is_enough(threshold: Fraction, common: Column | np.ndarray, both: Column | np.ndarray):
     """Whether two sets whose sizes add up to `both` link with so many elements in `common`."""
     return common * (threshold.denominator + threshold.numerator) >= both * threshold.numerator
