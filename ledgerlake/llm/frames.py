@@ -16,9 +16,13 @@ from ledgerlake.operators.joins import lookup
 from ledgerlake.sinks.scratch import materialize_measuring
 
 # How much text a task turns into arrays at once. A longer text is taken whole, on its own.
-BATCH_BYTES = 6 << 20
+BATCH_BYTES = 3 << 20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a step is written: shuffle files go at its end, and tasks get text in portions.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(int(1.9 * BATCH_BYTES)),
+}
 
 
 def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,6 +35,7 @@ def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(sizes)]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def with_computed(
@@ -96,7 +101,7 @@ def settle(rows: DataFrame, label: str, measure: Column | None = None) -> tuple[
     Later steps start from the written table, also after executors are lost. So the shuffle files
     that led to it are given up at once, and a job needs the disk of its largest step only.
     """
-    with _releasing_shuffles(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         written, value = materialize_measuring(
             rows, label, F.count("*") if measure is None else measure
         )
@@ -104,13 +109,15 @@ def settle(rows: DataFrame, label: str, measure: Column | None = None) -> tuple[
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _unused_name() -> str:
