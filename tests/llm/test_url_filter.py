@@ -5,7 +5,7 @@ import re
 import duckdb
 import pytest
 
-from ledgerlake.llm.jobs import URL_RULES, url_verdicts
+from ledgerlake.llm.jobs import UNWANTED_URL_WORDS, URL_RULES, url_verdicts
 from ledgerlake.llm.statements import URL_RULE_MATCHES_SQL
 from ledgerlake.llm.url_filter import Rule, filter_urls
 from tests.comparing import assert_same, sorted_rows
@@ -75,6 +75,8 @@ def test_the_job_matches_its_statement_and_stays_in_the_jvm(spark, sample_export
     result = url_verdicts(spark, sample_export)
     ruled = result.selectExpr(*result.columns[:4], "IF(rule IS NULL, NULL, verdict) AS verdict")
     assert_same(ruled, connection.sql(URL_RULE_MATCHES_SQL))
-    blocked = sorted_rows(result.where("rule IS NULL AND verdict = 'block'").select("host"))
-    assert any("casino" in host for (host,) in blocked)
+    unruled = sorted_rows(result.where("rule IS NULL").select("host", "verdict"))
+    assert {verdict for _, verdict in unruled} == {"allow", "block"}
+    for host, verdict in unruled:
+        assert (verdict == "allow") == set(re.split("[.-]", host)).isdisjoint(UNWANTED_URL_WORDS)
     assert not re.search("Python|Arrow|Cartesian", plan_of(result))
