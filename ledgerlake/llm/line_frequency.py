@@ -51,9 +51,11 @@ def remove_frequent_lines(
     total = F.aggregate("lines.words", F.lit(0).cast("long"), lambda a, b: a + b)
     lines = documents.withColumn("total", total).select("key", "host", "total", F.inline("lines"))
     removed, left = F.sum("words"), F.max("total") - F.sum("words")
-    is_depleted = (removed > limits.max_removed_share * F.max("total")) | (left < limits.min_words_left)
+    loses_most = removed > limits.max_removed_share * F.max("total")
     loss = F.struct(
-        F.collect_list("number").alias("numbers"), removed.alias("words"), is_depleted.alias("depleted")
+        F.collect_list("number").alias("numbers"),
+        removed.alias("words"),
+        (loses_most | (left < limits.min_words_left)).alias("depleted"),
     )
     losses = (
         lookup(lines, _frequent_lines(documents, limits), ["host", "line"], "left_semi")
@@ -68,15 +70,14 @@ def remove_frequent_lines(
             F.array_except(indexes(F.size(every)), loss["numbers"]), lambda number: every[number]
         ),
     )
-    return with_fields(
-        with_joined(docs, key, losses),
-        F.struct(
-            F.when(loss.isNull(), text).otherwise(F.array_join(rest, "\n")).alias("clean_text"),
-            F.coalesce(F.array_size(loss["numbers"]), F.lit(0)).cast("long").alias("n_removed_lines"),
-            F.coalesce(loss["words"], F.lit(0)).alias("n_removed_words"),
-            F.coalesce(loss["depleted"], F.lit(False)).alias("depleted"),
-        ),
+    cleaned = with_joined(docs, key, losses).withColumns(
+        {
+            "clean_text": F.when(loss.isNull(), text).otherwise(F.array_join(rest, "\n")),
+            "n_removed_lines": F.coalesce(F.array_size(loss["numbers"]), F.lit(0)).cast("long"),
+            "n_removed_words": F.coalesce(loss["words"], F.lit(0)),
+        }
     )
+    return cleaned.withColumn("depleted", F.coalesce(loss["depleted"], F.lit(False)))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -111,7 +112,8 @@ def _lines(text: Column) -> Column:
             number.alias("number"), F.xxhash64(normal).alias("line"), F.size(words).alias("words")
         )
 
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: find_all(line, _WORD))
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    words = F.transform(lines, lambda line: find_all(line, _WORD))
     return F.filter(F.transform(words, described), lambda line: line["words"] > 0)
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.llm.jobs import quality_verdicts
 from ledgerlake.llm.line_frequency import LineLimits, measure_texts, remove_frequent_lines
