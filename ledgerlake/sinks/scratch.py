@@ -56,7 +56,7 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
 
 
 def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
-    """`materialize` what `compute` returns, and give up the tables that it materialized for that."""
+    """`materialize` what `compute` returns, and give up the tables that it wrote on the way."""
     steps: list[str] = []
     outer = _steps.set(steps)
     try:
