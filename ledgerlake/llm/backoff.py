@@ -46,9 +46,8 @@ def score_documents(
 
         ngrams = exploded(blocks)
         if corpus is not None:
-            known = exploded(counted).drop("block")
-            ngrams = ngrams.drop("counts").unionByName(known, allowMissingColumns=True)
-        return settle(tally.join_totals(ngrams), "counts")[0]
+            ngrams = tally.against(ngrams, exploded(counted))
+        return settle(tally.join_totals(ngrams, shards), "counts")[0]
 
     scores = tally.per_block(
         blocks,

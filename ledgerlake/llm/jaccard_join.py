@@ -98,7 +98,7 @@ class _SelfJoin:
         shards = tally.shard_count(docs.sparkSession, 2 * n_words)
         described = tally.per_block(
             blocks,
-            [tally.join_totals(tally.explode_keys(blocks, signer.keys, shards))],
+            [tally.join_totals(tally.explode_keys(blocks, signer.keys, shards), shards)],
             signer.describe,
             "doc_id long, n_shingles long, digest binary, copies long, oddness double, "
             "signatures array<long>, shingles array<long>",

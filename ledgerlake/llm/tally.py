@@ -11,10 +11,17 @@ range, or shard, as a compressed column:
 
 A block sends each of its keys once, with a count, so frequent keys make no shard large. Totals come
 back in the order of the keys, so neither keys nor document ids have to make the return trip.
+
+Shards multiply with the corpus while blocks keep their size, so in the end a row would hold a
+single key. Beyond `MAX_FAN_OUT` shards, blocks therefore cut their keys into wider ranges. The rows
+of many blocks in one range are summed into a bundle, which goes on to the shards as if it were a
+block and hands the totals back. The counts are the same, and rows and groups stay of bounded size.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +36,11 @@ from ledgerlake.llm.words import run_starts, split_words
 from ledgerlake.operators.frames import union_all
 
 KEYS_PER_SHARD = 2_000_000
+# The most rows into which a block or a bundle cuts its keys.
+MAX_FAN_OUT = 8192
+
+_KEYS = "shard long, block long, keys binary, counts binary"
+_TOTALS = "block long, shard long, totals binary"
 
 
 @dataclass(frozen=True)
@@ -79,51 +91,30 @@ def shard_count(spark: SparkSession, keys: int) -> int:
 def explode_keys(
     blocks: DataFrame, keys_of: Callable[[Block], np.ndarray], shards: int
 ) -> DataFrame:
-    """Each block's distinct 64-bit `keys` and their `counts`, in one row per `shard`."""
+    """Each block's distinct 64-bit `keys` and their `counts`, in one row per hash range."""
+    ranges = _ranges_per_level(shards)[0]
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = np.uint64((2**64 - 1) // shards)
         for batch in batches:
             for k in range(len(batch)):
                 ordered = np.sort(keys_of(_block_at(batch, k)))
-                if not len(ordered):
-                    continue
-                firsts = np.flatnonzero(run_starts(ordered))
-                keys, counts = ordered[firsts], np.diff(firsts, append=len(ordered))
-                shard = (keys // width).astype(np.int64)
-                cuts = np.flatnonzero(run_starts(shard))
-                gaps = (np.diff(some, prepend=np.uint64(0)) for some in np.split(keys, cuts[1:]))
-                rows = {
-                    "shard": shard[cuts],
-                    "block": pa.repeat(batch["block"][k], len(cuts)),
-                    "keys": list(map(_packed, gaps)),
-                    "counts": list(map(_packed, np.split(counts, cuts[1:]))),
-                }
-                yield pa.record_batch(rows)
-
-    return blocks.mapInArrow(explode, "shard long, block long, keys binary, counts binary")
-
-
-def join_totals(exploded: DataFrame) -> DataFrame:
-    """Build each shard's count table, and look up the `totals` of every block's keys in it.
-
-    Keys with null `counts` are only looked up, and keys with a null `block` are only counted.
-    """
+                if len(ordered):
+                    firsts = np.flatnonzero(run_starts(ordered))
+                    counts = np.diff(firsts, append=len(ordered))
+                    yield _by_range(batch["block"][k], ordered[firsts], counts, ranges)
+
+    return blocks.mapInArrow(explode, _KEYS)
 
-    def join(shard: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(gaps)) for gaps in shard["keys"].to_pylist()]
-        counts = [
-            np.zeros_like(some) if packed is None else _unpacked(packed)
-            for some, packed in zip(keys, shard["counts"].to_pylist())
-        ]
-        entry = _ranks(np.concatenate(keys))
-        count_table = np.bincount(entry, np.concatenate(counts))
-        totals = np.split(count_table[entry], np.cumsum([len(some) for some in keys])[:-1])
-        packed = list(map(_packed, totals))
-        return shard.select(["block", "shard"]).append_column("totals", [packed])
 
-    joined = exploded.groupBy("shard").applyInArrow(join, "block long, shard long, totals binary")
-    return joined.where("block IS NOT NULL")
+def against(asking: DataFrame, counted: DataFrame) -> DataFrame:
+    """Exploded keys of which those in `asking` are only looked up, and the others only counted."""
+    unanswered = counted.withColumn("block", -1 - F.col("block"))
+    return asking.drop("counts").unionByName(unanswered, allowMissingColumns=True)
+
+
+def join_totals(exploded: DataFrame, shards: int) -> DataFrame:
+    """Build each shard's count table, and look up the `totals` of every block's keys in it."""
+    return _joined(exploded, _ranges_per_level(shards)).where("block >= 0")
 
 
 def per_block(
@@ -140,10 +131,84 @@ def per_block(
     return blocks.groupBy("block").cogroup(every.groupBy("block")).applyInArrow(meet, schema)
 
 
+def _ranges_per_level(shards: int) -> list[int]:
+    """Ever more ranges, up to `shards`, in as few and as even steps as `MAX_FAN_OUT` allows."""
+    levels = next(n for n in count(1) if MAX_FAN_OUT**n >= shards)
+    return [*(ceil(shards ** (level / levels)) for level in range(1, levels)), shards]
+
+
+def _joined(exploded: DataFrame, levels: list[int]) -> DataFrame:
+    """The totals for rows that are cut into `levels[0]` ranges."""
+
+    def join(shard: pa.Table) -> pa.Table:
+        table = _CountTable(shard)
+        return table.answers(table.counts())
+
+    def pass_on(bundle: pa.Table) -> pa.Table:
+        table = _CountTable(bundle)
+        return pa.table(_by_range(bundle["bundle"][0], table.keys(), table.counts(), levels[1]))
+
+    def pass_back(bundle: pa.Table, found: pa.Table) -> pa.Table:
+        return _CountTable(bundle).answers(_in_key_order(found))
+
+    if len(levels) == 1:
+        return exploded.groupBy("shard").applyInArrow(join, _TOTALS)
+    per_range = ceil(levels[-1] / levels[0])
+    number = F.col("shard") * per_range + F.pmod(F.xxhash64("block"), F.lit(per_range))
+    bundles = exploded.withColumn("bundle", number).groupBy("bundle")
+    totals, _ = settle(_joined(bundles.applyInArrow(pass_on, _KEYS), levels[1:]), "bundles")
+    return bundles.cogroup(totals.groupBy("block")).applyInArrow(pass_back, _TOTALS)
+
+
+class _CountTable:
+    """The distinct keys of some exploded rows, in ascending order, with their summed counts."""
+
+    def __init__(self, rows: pa.Table):
+        self._rows = rows
+        self._keys = [np.cumsum(_unpacked(gaps)) for gaps in rows["keys"].to_pylist()]
+        self._entries = _ranks(np.concatenate(self._keys))
+
+    def keys(self) -> np.ndarray:
+        distinct = np.empty(self._entries.max() + 1, np.uint64)
+        distinct[self._entries] = np.concatenate(self._keys)
+        return distinct
+
+    def counts(self) -> np.ndarray:
+        counts = [
+            np.zeros_like(some) if packed is None else _unpacked(packed)
+            for some, packed in zip(self._keys, self._rows["counts"].to_pylist())
+        ]
+        return np.bincount(self._entries, np.concatenate(counts))
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """For each row, those of the distinct keys' `totals` that it asked for."""
+        ends = np.cumsum([len(some) for some in self._keys])
+        packed = list(map(_packed, np.split(totals[self._entries], ends[:-1])))
+        return self._rows.select(["block", "shard"]).append_column("totals", [packed])
+
+
+def _by_range(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, n: int) -> pa.RecordBatch:
+    """Ascending distinct `keys` and their `counts`, cut into `n` equal ranges of hashes."""
+    shard = (keys // np.uint64((2**64 - 1) // n)).astype(np.int64)
+    cuts = np.flatnonzero(run_starts(shard))
+    gaps = (np.diff(some, prepend=np.uint64(0)) for some in np.split(keys, cuts[1:]))
+    rows = {
+        "shard": shard[cuts],
+        "block": pa.repeat(block, len(cuts)),
+        "keys": list(map(_packed, gaps)),
+        "counts": list(map(_packed, np.split(counts, cuts[1:]))),
+    }
+    return pa.record_batch(rows)
+
+
 def _totals_in(found: pa.Table) -> Totals:
+    totals = _in_key_order(found).view(np.int64)
+    return lambda keys: totals[_ranks(keys)]
+
+
+def _in_key_order(found: pa.Table) -> np.ndarray:
     by_shard = map(_unpacked, found.sort_by("shard")["totals"].to_pylist())
-    in_key_order = np.concatenate([np.zeros(0, np.uint64), *by_shard]).view(np.int64)
-    return lambda keys: in_key_order[_ranks(keys)]
+    return np.concatenate([np.zeros(0, np.uint64), *by_shard])
 
 
 def _block_at(blocks: pa.RecordBatch | pa.Table, k: int) -> Block:
