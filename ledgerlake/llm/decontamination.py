@@ -1,8 +1,11 @@
 """Finding and removing passages of test items in training documents.
 
 The normalised items are compiled into a generalised suffix automaton, through which every task
-streams the words of its documents. Documents are not shuffled. Words are runs of ASCII letters and
-digits and of other scripts, with A-Z lower-cased, so case, punctuation and layout hide nothing.
+streams the words of its documents. Words are runs of ASCII letters and digits and of other scripts,
+with A-Z lower-cased, so case, punctuation and layout hide nothing.
+
+One automaton needs no shuffle. Items that do not fit into it get further ones, each of which reads
+the texts and writes down only its hits. Those are joined to the documents once.
 """
 
 import re
@@ -16,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import on_texts, settle, with_computed
+from ledgerlake.llm.frames import on_texts, settle, with_computed, with_joined
 from ledgerlake.llm.suffix_automaton import SuffixAutomaton
 from ledgerlake.llm.words import ALPHANUMERIC, split_words
+from ledgerlake.operators.frames import union_all
 
 # An automaton takes about a hundred times the memory of its items.
 ITEM_BYTES_PER_PASS = 2 << 20
@@ -49,13 +53,25 @@ def find_contamination(
     ids = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
     spans = "array<struct<start: long, end: long>>"
     schema = f"n_words long, n_hit long, item_ids {ids}, spans {spans}"
-    found_before = [F.lit(None).cast(ids), F.lit(None).cast(spans)]
-    for number, items in enumerate(_parts(benchmark, item_bytes_per_pass)):
-        if number:
-            docs, found_before = settle(docs, "scanned")[0], ["item_ids", "spans"]
+    findings, nothing = ["item_ids", "spans"], [F.lit(None).cast(ids), F.lit(None).cast(spans)]
+    key = F.unhex(F.sha2("text", 256))
+
+    def scanned(rows: DataFrame, items: pa.Table, found_before: list) -> DataFrame:
         matcher = _Matcher(items, min_words, min_item_share)
-        docs = with_computed(docs, ["text", *found_before], schema, lambda one=matcher: one.scan)
-    return docs
+        return with_computed(rows, ["text", *found_before], schema, lambda: matcher.scan)
+
+    def hits_of(items: pa.Table) -> DataFrame:
+        hit = scanned(docs.select("text"), items, nothing).where("n_hit > 0")
+        return settle(hit.select(key.alias("key"), *findings), "hits")[0]
+
+    parts = _parts(benchmark, item_bytes_per_pass)
+    first, other_hits = next(parts), list(map(hits_of, parts))
+    if not other_hits:
+        return scanned(docs, first, nothing)
+    # Copies of a text have the same findings, so a set holds at most one entry per part.
+    merged = (F.flatten(F.collect_set(name)).alias(name) for name in findings)
+    hits, _ = settle(union_all(other_hits).groupBy("key").agg(*merged), "hits")
+    return scanned(with_joined(docs, key, hits), first, findings)
 
 
 def decontaminate(

@@ -110,6 +110,17 @@ def test_passages_are_cut_out_and_covered_documents_go(spark):
     ]
 
 
+def test_a_benchmark_in_parts_marks_copies_and_odd_rows_alike(spark):
+    rng = random.Random(3)
+    items = [(k, prose(rng, 12)) for k in range(8)]
+    quoting = " ".join(text for _, text in items)
+    rows = [*[(1, quoting)] * 300, (None, quoting), (2, None), (2, ""), (3, prose(rng, 50))]
+    docs = with_clashing(table(spark, "doc_id long, text string", rows), "spans", "ITEM_IDS")
+    found = find_contamination(docs, benchmark(spark, items), item_bytes_per_pass=250)
+    assert_same(found, find_contamination(docs, benchmark(spark, items)))
+    assert found.where("n_hit = 96 AND size(item_ids) = 8 AND size(spans) = 1").count() == 301
+
+
 def test_a_result_replaces_a_column_of_its_name(spark):
     docs = with_clashing(documents(spark, [QUESTION]), "N_HIT", "spans", "item_ids")
     found = find_contamination(docs, benchmark(spark, [(1, QUESTION), (1, QUESTION)])).first()
