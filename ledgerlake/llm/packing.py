@@ -5,7 +5,8 @@ that bear loss (for the memory of the logits, and to keep steps even). This is v
 done by the dot-product heuristic of Panigrahy et al., "Heuristics for Vector Bin Packing" (2011):
 fill one sequence at a time, always with the piece whose demands best line up with the room left.
 
-Pieces are dealt by hash into pools of a few thousand, which are packed independently.
+Pieces are dealt by hash into pools of a few thousand, which are packed independently. The copies
+of a row that is repeated very often are spread over many pools.
 """
 
 from dataclasses import astuple, dataclass
@@ -16,10 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlake.llm.frames import settle
+from ledgerlake.llm.frames import settle, with_joined
 from ledgerlake.llm.tokenizing import ID_BYTES
 
 PIECES_PER_POOL = 4096
+COPIES_DEALT_TOGETHER = 64
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,12 @@ def pack(
 
     An example is only cut if no sequence could hold it. One with null or no ids gives no piece.
     Repeated rows are each packed, null keys like any other, and other columns are ignored. Ties go
-    by key, so the result does not depend on the order or partitioning of the input.
+    by key, so the result does not depend on the order or partitioning of the input, unless a row
+    has more than `COPIES_DEALT_TOGETHER` copies.
     """
     pieces = _cut(examples, keys, limits)
-    pieces, count = settle(pieces if keep_ids else pieces.drop("ids", "loss_mask"), "pieces")
+    pieces = pieces if keep_ids else pieces.drop("ids", "loss_mask")
     identity = [*keys, "start", "ids_crc32"]
-    pool = F.pmod(F.xxhash64(*identity), F.lit(count // pieces_per_pool + 1))
 
     def place(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in identity])
@@ -66,7 +68,7 @@ def pack(
         placed = pool.drop_columns("sequence_id").append_column("sequence_id", [first + sequences])
         return placed.append_column("offset", [offsets])
 
-    pooled = pieces.withColumn("sequence_id", pool)
+    pooled = _dealt(pieces, identity, pieces_per_pool)
     schema = StructType([*pooled.schema, StructField("offset", LongType())]).toNullable()
     return pooled.groupBy("sequence_id").applyInArrow(place, schema)
 
@@ -119,6 +121,20 @@ def place_by_dot_product(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.
     return bins, offsets
 
 
+def _dealt(pieces: DataFrame, identity: list[str], pieces_per_pool: int) -> DataFrame:
+    """The pieces with the number of their pool as `sequence_id`."""
+    numbered, count = settle(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    lot = F.xxhash64(*identity)
+    lots = F.ceil(F.count("*") / COPIES_DEALT_TOGETHER).alias("_lots")
+    crowds = numbered.groupBy(lot.alias("key")).agg(lots).where("_lots > 1")
+    crowds, n_crowds = settle(crowds, "crowds")
+    if n_crowds:
+        numbered = with_joined(numbered, lot, crowds)
+        lot = F.xxhash64(*identity, F.pmod(F.xxhash64("_row"), "_lots"))
+    pool = F.pmod(lot, F.lit(count // pieces_per_pool + 1))
+    return numbered.withColumn("sequence_id", pool).drop("_row", "_lots")
+
+
 def _cut(examples: DataFrame, keys: tuple[str, ...], limits: Limits) -> DataFrame:
     has_mask = "loss_mask" in examples.columns
     ids = F.col("ids")

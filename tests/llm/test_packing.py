@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
@@ -124,5 +124,13 @@ def test_repeated_rows_nulls_and_clashing_columns(spark):
     assert (sequence.ids, sequence.loss_mask) == (b"efghabcdabcd\0\0\0\0", b"\1\0\0\0")
 
 
+def test_the_copies_of_a_frequent_row_are_spread_over_the_pools(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "X'01000000' ids")
+    pieces = pack(rows, pieces_per_pool=2000).toArrow().to_pylist()
+    sequences_of(pieces, Limits())
+    assert Counter(piece["doc_id"] is None for piece in pieces) == {True: 10_000, False: 20_000}
+    assert max(Counter(piece["sequence_id"] >> 32 for piece in pieces).values()) < 3000
+
+
 def test_no_documents_give_no_pieces(spark):
     assert assemble(pack(tokenize(documents(spark, [])))).isEmpty()
