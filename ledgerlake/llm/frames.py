@@ -101,7 +101,7 @@ def settle(rows: DataFrame, label: str, measure: Column | None = None) -> tuple[
     Later steps start from the written table, also after executors are lost. So the shuffle files
     that led to it are given up at once, and a job needs the disk of its largest step only.
     """
-    with _step_settings(rows.sparkSession):
+    with step_settings(rows.sparkSession):
         written, value = materialize_measuring(
             rows, label, F.count("*") if measure is None else measure
         )
@@ -109,7 +109,8 @@ def settle(rows: DataFrame, label: str, measure: Column | None = None) -> tuple[
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings for writing a step; the session gets its own back afterwards."""
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     for name, value in _STEP_SETTINGS.items():
         spark.conf.set(name, value)
