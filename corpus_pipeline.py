@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import jobs
 from ledgerlake.llm.decontamination import decontaminate
-from ledgerlake.llm.frames import settle
 from ledgerlake.llm.jaccard_join import drop_near_duplicates
 from ledgerlake.llm.secrets import mask_secrets
+from ledgerlake.llm.stages import resume_stages, run_stages
 from ledgerlake.llm.toxicity import drop_toxic
 
 
@@ -49,16 +49,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages, each written to the shared folder in turn.
 
     Null and empty texts pass every stage and are packed as their end mark. Of repeated rows one
     stays. Extra columns are carried up to the packing, and no documents give no pieces.
+
+    With a `work_dir` the stages' tables are kept there, and a stopped run can be resumed.
     """
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs, _ = settle(stage(spark, docs, sf_dir), name)
-    return docs
+    if work_dir is None:
+        return run_stages(spark, sf_dir, STAGES)
+    return resume_stages(spark, sf_dir, STAGES, work_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
