@@ -4,6 +4,7 @@ from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import functions as F
 
 from ledgerlake.bank import open_bank
@@ -11,6 +12,7 @@ from ledgerlake.marts import DAILY_FINANCIAL, MARTS
 from ledgerlake.operators.joins import asof_join, lookup
 from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.operators.sequences import SlicedWindow, running_sum, trailing_count
+from ledgerlake.sinks.files import names_in
 from ledgerlake.sinks.scratch import materialize, shared_folder
 from tests.metrics import task_metrics
 
@@ -86,6 +88,17 @@ def test_marts_read_only_the_columns_they_need(spark, sample_export, capsys):
     assert "from_account_id" in plan and "comment" not in plan and "email" not in plan
 
 
+def test_a_large_folder_is_listed_in_a_few_calls(spark, tmp_path, monkeypatch):
+    assert names_in(spark, str(tmp_path)) == names_in(spark, str(tmp_path / "missing")) == []
+    names = sorted([*(f"bucket={k}" for k in range(500)), "a, b", "day=2025%3A01", "x\ny"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    client = spark.sparkContext._gateway._gateway_client
+    monkeypatch.setattr(client, "send_command", sent := Mock(wraps=client.send_command))
+    assert names_in(spark, str(tmp_path)) == names
+    assert sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in sent.call_args_list) < 20
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "rows").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
