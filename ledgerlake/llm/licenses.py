@@ -2,6 +2,7 @@
 
 Headers and license files are compared with templates by the cosine of their TF-IDF vectors. The
 vectors are rows of (passage, term, weight), so a product is a join on the terms that both have.
+A passage gets no vector only if the terms that it lacks prove that no template is similar enough.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.expressions import find_all, indexes, let
@@ -21,8 +22,8 @@ from ledgerlake.operators.ranking import top_per_key
 MAX_TEMPLATE_CHARS = 16 << 20
 
 _TERM = r"[0-9]++(?:\.[0-9]++)?|\p{L}++"
-# A passage mentions licensing if it has one of these.
-_LICENSING_WORDS = (
+# Paragraphs with one of these are joined into one more passage. They rule no passage out.
+_CLAUSE_WORDS = (
     "licen",
     "copyright",
     "rights",
@@ -42,27 +43,33 @@ def scan_licenses(
 ) -> DataFrame:
     """Add the `license` of each file (`path`, `text`), its `similarity`, and its `license_path`.
 
-    A header is a sentence, a paragraph or a run of paragraphs that mentions licensing, wherever in
-    the text it stands. A file named LICENSE, COPYING or the like is also compared whole, and gives
-    its license to all files below its folder that have no nearer one. `license_path` names the file
-    in which the license was found; all three columns are null if there is none.
+    A header is any sentence or paragraph, wherever in the text it stands, or the paragraphs that
+    look like clauses read together. A file named LICENSE, COPYING or the like is also compared
+    whole, and gives its license to all files below its folder that have no nearer one.
+    `license_path` names the file in which the license was found; all three columns are null if
+    there is none.
 
-    `templates` are pairs of a license and a text that mentions licensing, `MAX_TEMPLATE_CHARS` at
-    most in all. Of several matches the one with the most matching weight wins, then the first by
-    name. Null texts have no header, null paths inherit nothing, and repeated rows get the same
-    result.
+    `templates` are pairs of a license and a text, `MAX_TEMPLATE_CHARS` at most in all. Of several
+    matches the one with the most matching weight wins, then the first by name. Null texts have no
+    header, null paths inherit nothing, and repeated rows get the same result.
     """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"need templates, of at most {MAX_TEMPLATE_CHARS} characters in all")
-    for name, text in templates:
-        if not any(word in text.lower() for word in _LICENSING_WORDS):
-            raise ValueError(f"a template of {name} has none of {_LICENSING_WORDS}")
+    names, texts = zip(*templates)
+    numbered = pa.table({"template": range(len(names)), "license": names, "text": texts})
+    known = _term_counts(files.sparkSession.createDataFrame(numbered), "template", "license")
+    rarity = _inverse_frequencies(files, known.select("term"))
+    known = rarity.join(F.broadcast(known), "term").withColumn("expected", _weight())
+    known, _ = settle(known.drop("count"), "vectors")
+    telling = _telling_terms(known, min_similarity)
+
     key = F.struct("path", F.xxhash64("text").alias("content"))
     keyed = files.select(key.alias("key"), "text")
-    headers = keyed.withColumn("text", F.explode(_headers(F.col("key.path"), F.col("text"))))
+    passages = _headers(F.col("key.path"), F.col("text"), telling)
+    headers = keyed.withColumn("text", F.explode(passages))
     headers, _ = settle(headers.withColumn("passage", F.unhex(F.md5("text"))), "headers")
 
-    matches = _best_templates(headers, files, templates)
+    matches = _best_templates(headers, known.drop("rarity"), rarity)
     matches = matches.where(F.col("similarity") >= min_similarity)
     grants_nothing = F.col("license") == RIGHTS_RESERVED
     strongest = [grants_nothing, F.desc("evidence"), "license", F.desc("similarity")]
@@ -84,45 +91,59 @@ def scan_licenses(
     return with_joined(files, key, results.select("key", "finding.*"))
 
 
-def _headers(path: Column, text: Column) -> Column:
-    sentences = F.filter(F.split(text, _SENTENCE_END), _mentions_licensing)
+def _telling_terms(known: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach `min_similarity` with any template.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's shared terms
+    over the norm of all its terms. So the commonest terms of each template are left out for as long
+    as they together stay below the limit.
+    """
+    template, square = Window.partitionBy("template"), F.col("expected") ** 2
+    so_far = F.sum(square).over(template.orderBy("rarity", "term"))
+    bounds = known.withColumn("bound", F.sqrt(so_far / F.sum(square).over(template)))
+    # The margin covers the rounding of similarities.
+    telling = bounds.where(F.col("bound") >= min_similarity - 1e-6).select("term").distinct()
+    return sorted(term for (term,) in telling.collect())
+
+
+def _headers(path: Column, text: Column, telling: list[str]) -> Column:
+    def may_match(passage: Column) -> Column:
+        return F.exists(_terms(passage), lambda term: term.isin(telling))
+
     # The clauses of one license are often paragraphs of their own, so they are also read together.
-    paragraphs = let(
-        F.filter(F.split(text, _PARAGRAPH_END), _mentions_licensing),
-        lambda some: F.array_append(some, F.array_join(some, "\n")),
+    def with_clauses(paragraphs: Column) -> Column:
+        clauses = (F.filter(paragraphs, fits) for fits in (may_match, _has_clause_word))
+        return F.concat(paragraphs, F.array(*(F.array_join(some, "\n") for some in clauses)))
+
+    passages = F.concat(
+        F.split(text, _SENTENCE_END),
+        let(F.split(text, _PARAGRAPH_END), with_clauses),
+        F.array(F.when(path.rlike(_LICENSE_FILE), text)),
     )
-    passages = F.concat(sentences, paragraphs, F.array(F.when(path.rlike(_LICENSE_FILE), text)))
-    return F.when(_mentions_licensing(text), F.array_distinct(F.array_compact(passages)))
+    return F.when(may_match(text), F.filter(F.array_distinct(passages), may_match))
 
 
-def _mentions_licensing(passage: Column) -> Column:
-    return let(F.lower(passage), lambda text: reduce(or_, map(text.contains, _LICENSING_WORDS)))
+def _has_clause_word(paragraph: Column) -> Column:
+    return let(F.lower(paragraph), lambda text: reduce(or_, map(text.contains, _CLAUSE_WORDS)))
 
 
 def _terms(text: Column | str) -> Column:
     return find_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _TERM)
 
 
-def _best_templates(
-    headers: DataFrame, files: DataFrame, templates: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """Each distinct `passage` with the `license` of its closest template, and how close that is."""
-    names, texts = zip(*templates)
-    numbered = pa.table({"template": range(len(names)), "license": names, "text": texts})
-    known = _term_counts(files.sparkSession.createDataFrame(numbered), "template", "license")
-    found, _ = settle(_term_counts(headers.dropDuplicates(["passage"]), "passage"), "terms")
-    rarity = _inverse_frequencies(files, known.select("term").union(found.select("term")))
+def _weight() -> Column:
+    return (1 + F.log("count")) * F.col("rarity")
+
 
-    def weighted(counts: DataFrame, name: str) -> DataFrame:
-        weight = (1 + F.log("count")) * F.col("rarity")
-        rated = lookup(counts, rarity, "term", "inner")
-        return rated.withColumn(name, weight).drop("count", "rarity")
+def _best_templates(headers: DataFrame, known: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Each distinct `passage` with the `license` of its closest template, and how close that is."""
 
     def norms(vectors: DataFrame, key: str, name: str) -> DataFrame:
         return vectors.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias(f"{key}_norm"))
 
-    known, _ = settle(weighted(known, "expected"), "vectors")
-    found, _ = settle(weighted(found, "weight"), "vectors")
+    found, _ = settle(_term_counts(headers.dropDuplicates(["passage"]), "passage"), "terms")
+    rated = lookup(found, rarity, "term", "inner")
+    found, _ = settle(rated.select("passage", "term", _weight().alias("weight")), "vectors")
     known = known.join(norms(known, "template", "expected"), "template")
     cosines = (
         found.join(F.broadcast(known), "term")
@@ -142,16 +163,16 @@ def _best_templates(
 
 
 def _inverse_frequencies(files: DataFrame, terms: DataFrame) -> DataFrame:
-    """The smoothed inverse document frequency, or `rarity`, of `terms` among all the files."""
+    """The smoothed inverse document frequency, or `rarity`, of the files' terms and of `terms`."""
     holders = files.select(F.explode(F.array_distinct(_terms("text"))).alias("term"))
     counts = (
-        holders.selectExpr("term", "1 AS files", "false AS is_wanted")
-        .union(terms.selectExpr("term", "0", "true"))
+        holders.selectExpr("term", "1 AS files")
+        .union(terms.selectExpr("term", "0"))
         .groupBy("term")
-        .agg(F.sum("files").alias("files"), F.max("is_wanted").alias("is_wanted"))
+        .agg(F.sum("files").alias("files"))
     )
     rarity = 1 + F.log((1 + files.count()) / (1 + F.col("files")))
-    return settle(counts.where("is_wanted").select("term", rarity.alias("rarity")), "terms")[0]
+    return settle(counts.select("term", rarity.alias("rarity")), "terms")[0]
 
 
 def _term_counts(passages: DataFrame, *keys: str) -> DataFrame:

@@ -4,15 +4,18 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from ledgerlake.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from ledgerlake.llm.licenses import scan_licenses
 from tests.comparing import sorted_rows
-from tests.llm.corpora import prose, table, with_clashing
+from tests.llm.corpora import prose, table, with_clashing, words
 
 LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+# License files as their authors publish them, named by SPDX identifier.
+STOCK = Path(__file__).parent / "stock_licenses"
 
 
 def scanned(spark, rows, **settings):
@@ -67,12 +70,55 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
             for term, n in Counter(terms(text)).items()
         }
 
-    a, b = vector(template), vector(texts[0])
-    cosine = sum(a[term] * b.get(term, 0) for term in a) / math.hypot(*a.values())
+    def finding(text, path):
+        a, b = vector(template), vector(text)
+        product = sum(a[term] * b.get(term, 0) for term in a)
+        return "X", pytest.approx(product / math.hypot(*a.values()) / math.hypot(*b.values())), path
+
     rows = zip(["LICENSE", "a", "b/c", "/d"], texts)
     found = scanned(spark, rows, templates=[("Y", template), ("X", template)], min_similarity=0.1)
-    expected = ("X", pytest.approx(cosine / math.hypot(*b.values())), "LICENSE")
-    assert sorted_rows(found.select("license", "similarity", "license_path")) == [expected] * 4
+    expected = [finding(texts[0], "LICENSE")] * 3 + [finding(texts[1], "a")]
+    assert sorted_rows(found.select("license", "similarity", "license_path")) == expected
+
+
+def test_a_bare_name_and_the_stock_cc0_file_are_recognised(spark):
+    tree = {
+        "a.py": ("# CC BY-NC 4.0\nprint(x)", "CC-BY-NC-4.0"),
+        "b.md": ("Distributed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+        "c.md": ("Creative Commons Attribution-NonCommercial 4.0 International", "CC-BY-NC-4.0"),
+        "bare/COPYING": ("CC0 1.0 Universal", "CC0-1.0"),
+        "bare/data.csv": ("x,y", "CC0-1.0"),
+        "stock/LICENSE": ((STOCK / "CC0-1.0.txt").read_text(), "CC0-1.0"),
+        "stock/data.csv": ("x,y", "CC0-1.0"),
+        **{f"{k}.txt": ("The cat sleeps under the table.", None) for k in range(50)},
+    }
+    found = scanned(spark, [(path, text) for path, (text, _) in tree.items()])
+    expected = {path: name for path, (_, name) in tree.items()}
+    assert dict(sorted_rows(found.select("path", "license"))) == expected
+
+
+def test_every_passage_that_reaches_the_limit_is_found(spark):
+    rng = random.Random(3)
+    vocabulary = sorted(set(words(rng, 14)))
+    frequencies = range(1, len(vocabulary) + 1)
+    drawn = [rng.choices(vocabulary, frequencies, k=rng.randint(2, 10)) for _ in range(403)]
+    templates, texts = drawn[:3], drawn[3:]
+    holders = Counter(term for text in texts for term in set(text))
+
+    def unit(text):
+        weights = {
+            term: (1 + math.log(n)) * (1 + math.log((1 + len(texts)) / (1 + holders[term])))
+            for term, n in Counter(text).items()
+        }
+        return Counter({term: w / math.hypot(*weights.values()) for term, w in weights.items()})
+
+    def matches(a):
+        return any(sum(a[term] * b[term] for term in a) >= 0.7 for b in map(unit, templates))
+
+    expected = {str(k) for k, text in enumerate(texts) if matches(unit(text))}
+    rows = [(str(k), " ".join(text)) for k, text in enumerate(texts)]
+    found = scanned(spark, rows, templates=[("X", " ".join(text)) for text in templates])
+    assert expected and {row.path for row in found.collect() if row.license} == expected
 
 
 def test_a_notice_is_found_at_the_end_of_a_very_long_text(spark):
