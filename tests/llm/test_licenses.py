@@ -97,6 +97,16 @@ def test_a_bare_name_and_the_stock_cc0_file_are_recognised(spark):
     assert dict(sorted_rows(found.select("path", "license"))) == expected
 
 
+def test_stock_license_files_give_their_license_to_their_folder(spark):
+    texts = {file.stem: file.read_text() for file in STOCK.glob("*.txt")}
+    texts["AGPL-3.0"] = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007"
+    rows = [(f"{name}/COPYING", text) for name, text in texts.items()]
+    rows += [(f"{name}/src/main.c", "int x;") for name in texts]
+    others = [(f"{k}.txt", "The cat is in a box, and this is the end of it.") for k in range(200)]
+    found = scanned(spark, rows + others).where("license IS NOT NULL").select("path", "license")
+    assert dict(sorted_rows(found)) == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_every_passage_that_reaches_the_limit_is_found(spark):
     rng = random.Random(3)
     vocabulary = sorted(set(words(rng, 14)))
