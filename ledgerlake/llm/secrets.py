@@ -10,7 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
-from string import ascii_letters, digits, hexdigits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, hexdigits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ class CharacterClass:
     shape: str = ""
 
 
-# A random window of 20 averages 3.4 bits a character in hexadecimal, and 4.0 bits in base 64.
+# A random window of 20 averages 3.4 bits a character in hexadecimal, 3.8 to 3.9 bits in base 32
+# and base 36, and 4.0 bits in base 64.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", hexdigits, 20, 3.0, shape="^(?=.*[0-9])(?=.*[A-Fa-f])"),
     CharacterClass(
@@ -47,6 +48,12 @@ CHARACTER_CLASSES = (
         3.7,
         shape="^(?=.*[G-Zg-z])(?=.*(?:[0-9]|[a-z][A-Z]))",
     ),
+    CharacterClass(
+        "entropy_upper", ascii_uppercase + digits, 20, 3.3, shape="^(?=.*[G-Z])(?=.*[0-9])"
+    ),
+    CharacterClass(
+        "entropy_lower", ascii_lowercase + digits, 20, 3.4, shape="^(?=.*[g-z])(?=.*[0-9])"
+    ),
 )
 
 # Strings that look random and are no secret. A pattern may match any part of a candidate.

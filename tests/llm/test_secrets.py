@@ -5,7 +5,7 @@ import math
 import random
 import re
 from collections import Counter
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,9 +71,10 @@ def test_findings_equal_a_plain_scan(spark):
 
     texts = ["".join(piece() for _ in range(rng.randint(1, 60))) for _ in range(400)] + ODD_TEXTS
     texts += ["token=1234567", "token=12345678", "token=token= 12345678", "f" * 31, "f" * 32]
+    texts += [RANDOM_KEY.upper(), RANDOM_KEY.lower()]
     found = found_in(spark, texts)
     assert found == list(map(scan, texts))
-    assert len({span[0] for spans in found for span in spans}) == 5
+    assert len({span[0] for spans in found for span in spans}) == 7
 
 
 def test_incremental_counts_give_the_entropy_of_the_best_window(spark):
@@ -100,6 +101,15 @@ def test_most_random_keys_are_found_and_ordinary_strings_are_not(spark):
     assert found_in(spark, harmless) == [[]] * len(harmless)
 
 
+@pytest.mark.parametrize("alphabet", [ascii_uppercase + "234567", ascii_lowercase + digits])
+def test_random_keys_of_smaller_alphabets_are_found(spark, alphabet):
+    rng = random.Random(5)
+    # Keys made up for the test, 300 of each length.
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in (20, 24, 32) * 300]
+    found = found_in(spark, keys)
+    assert min(sum(map(bool, found[k::3])) for k in range(3)) >= 0.95 * 300
+
+
 def test_the_allow_list_spares_no_pattern(spark):
     texts = [RANDOM_KEY, f"token={RANDOM_KEY}"]
     assert found_in(spark, texts, allow_list=["^q7Z"]) == [[], [("assign", 0, 30)]]
