@@ -4,7 +4,8 @@ The paths of a host form a tree, which is boiled down to templates in three step
 
 1. Numbers and ids become `{n}` and `{id}`.
 2. A segment that few of the host's URLs have at its depth becomes `{rare}`.
-3. Sibling branches whose labelled URLs are about equally often bad merge into `*`.
+3. Sibling branches whose labelled URLs are about equally often bad merge: into `*` with the
+   best-known sibling, and into `*name` in each further group, after its best-known branch.
 
 A template is rejected if its smoothed share of bad URLs is high. All this is SQL functions, and the
 tree is built on counts per distinct path, so no task ever holds the URLs of a whole host.
@@ -168,33 +169,62 @@ def _generalise_rare(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     nodes = _nodes(shapes).where(~F.col("segment").rlike(r"^\{(n|id)\}"))
     support = nodes.groupBy(*keys).agg(F.sum("urls").alias("support"))
     rare = support.where(F.col("support") < settings.min_support)
-    return _with_wildcard(shapes, lookup(nodes, rare, keys, "left_semi"), "{rare}")
+    replaced = lookup(nodes, rare, keys, "left_semi").withColumn("wildcard", F.lit("{rare}"))
+    return _with_wildcards(shapes, replaced)
 
 
 def _merge_siblings(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Merge the branches that a two-proportion z-test cannot tell from their best-known sibling."""
+    """Merge the branches that a two-proportion z-test cannot tell from a leading sibling.
+
+    The best-known sibling leads, then the best-known of those that differ from it, and so on until
+    none is left. Branches with equal counts fare alike, so a family gathers only distinct counts.
+    """
+
+    def alike(one: Column, other: Column) -> Column:
+        pooled = (one["bad"] + other["bad"]) / (one["labelled"] + other["labelled"])
+        error = F.sqrt(pooled * (1 - pooled) * (1 / one["labelled"] + 1 / other["labelled"]))
+        gap = F.abs(one["bad"] / one["labelled"] - other["bad"] / other["labelled"])
+        return gap <= settings.max_z * error
+
+    def leader_of(branch: Column, leaders: Column) -> Column:
+        return F.get(F.filter(leaders, lambda leader: alike(branch, leader)), 0)
+
+    def elect(leaders: Column, branch: Column) -> Column:
+        leads = leader_of(branch, leaders).isNull()
+        return F.when(leads, F.array_append(leaders, branch)).otherwise(leaders)
+
     family, nodes = ["host", "parent"], _nodes(shapes)
     branches = _label_counts(nodes, *family, "segment")
     branches = branches.where(F.col("labelled") >= max(settings.min_labelled, 1))
-    best_known = F.max(F.struct("labelled", "bad", "segment"))
-    leaders = branches.groupBy(*family).agg(best_known.alias("leader"))
-    bad, labelled, leader = F.col("bad"), F.col("labelled"), F.col("leader")
-    pooled = (bad + leader["bad"]) / (labelled + leader["labelled"])
-    error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / leader["labelled"]))
-    gap = F.abs(bad / labelled - leader["bad"] / leader["labelled"])
+    branch = F.struct("labelled", "bad", "segment")
+    leaders = (
+        branches.groupBy(*family, "labelled", "bad")
+        .agg(F.max("segment").alias("segment"))
+        .groupBy(*family)
+        .agg(F.sort_array(F.collect_list(branch), asc=False).alias("ranked"))
+        .select(*family, F.aggregate("ranked", F.slice("ranked", 1, 1), elect).alias("leaders"))
+    )
+    leader = leader_of(branch, F.col("leaders"))["segment"]
+    name = F.when(leader != F.col("leaders")[0]["segment"], leader).otherwise("")
     merged = (
         lookup(branches, leaders, family, "inner")
-        .where((F.col("segment") != leader["segment"]) & (gap <= settings.max_z * error))
-        .select(*family, F.explode(F.array("segment", leader["segment"])).alias("segment"))
+        .where(F.col("segment") != leader)
+        .select(
+            *family,
+            F.concat(F.lit("*"), name).alias("wildcard"),
+            F.explode(F.array("segment", leader)).alias("segment"),
+        )
         .distinct()
     )
-    return _with_wildcard(shapes, lookup(nodes, merged, [*family, "segment"], "left_semi"), "*")
+    return _with_wildcards(shapes, lookup(nodes, merged, [*family, "segment"], "inner"))
 
 
-def _with_wildcard(shapes: DataFrame, nodes: DataFrame, wildcard: str) -> DataFrame:
-    depths = nodes.groupBy("shape_id").agg(F.collect_list("depth").alias("depths"))
+def _with_wildcards(shapes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`shapes` with the `wildcard` of each of `nodes` in place of its segment."""
+    by_depth = F.map_from_entries(F.collect_list(F.struct("depth", "wildcard")))
+    wildcards = nodes.groupBy("shape_id").agg(by_depth.alias("wildcards"))
     segments = F.transform(
-        "segments",
-        lambda kept, depth: F.when(F.array_contains("depths", depth), wildcard).otherwise(kept),
+        "segments", lambda kept, depth: F.coalesce(F.try_element_at("wildcards", depth), kept)
     )
-    return shapes.join(depths, "shape_id", "left").withColumn("segments", segments).drop("depths")
+    joined = shapes.join(wildcards, "shape_id", "left")
+    return joined.withColumn("segments", segments).drop("wildcards")

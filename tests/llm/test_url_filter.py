@@ -58,6 +58,26 @@ def test_templates_generalise_merge_and_reject(spark):
     assert found[f"{site}/tag/999"].purity == pytest.approx((40 + 2 * (46 + 0.2) / 58) / 42)
 
 
+def test_siblings_unlike_the_best_known_one_merge_in_groups_of_their_own(spark):
+    sections = {
+        "news": (1000, 0, "/*/{n}", "allow"),
+        "blog": (50, 0, "/*/{n}", "allow"),
+        "forum": (40, 16, "/*forum/{n}", "allow"),
+        "wiki": (30, 13, "/*forum/{n}", "allow"),
+        "shop": (100, 10, "/shop/{n}", "allow"),
+        "tag": (7, 7, "/*tag/{n}", "block"),
+        "search": (7, 7, "/*tag/{n}", "block"),
+    }
+    labelled = [
+        (f"http://a.example/{name}/{n}", n < bad)
+        for name, (labels, bad, _, _) in sections.items()
+        for n in range(labels)
+    ]
+    asked = {f"http://a.example/{name}/9999": case[2:] for name, case in sections.items()}
+    found = judged(spark, list(asked), labelled)
+    assert {url: (row.template, row.verdict) for url, row in found.items()} == asked
+
+
 def test_one_bad_url_condemns_nothing(spark):
     found = judged(spark, ["http://a.example/2"], [("http://a.example/1", True)])
     assert found["http://a.example/2"].verdict == "allow"
