@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is on a local or network disk, rather than in HDFS or an object store."""
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     file_system, location = _resolve(spark, pattern)
     return bool(file_system.globStatus(location))

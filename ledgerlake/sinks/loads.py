@@ -21,8 +21,13 @@ class AppendTable:
     def has(self, load: str) -> bool:
         return files.exists(self.spark, f"{self.path}/{load}/_SUCCESS")
 
-    def write(self, rows: DataFrame, load: str) -> None:
-        """Write the rows of `load`, in place of whatever an earlier attempt at it left."""
+    def write(self, rows: DataFrame, load: str, keep_finished: bool = False) -> None:
+        """Write the rows of `load`, in place of whatever an earlier attempt at it left.
+
+        With `keep_finished`, the files of an attempt that got to its end stay as they are.
+        """
+        if keep_finished and self.has(load):
+            return
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{load}")
 
     def read(self) -> DataFrame:

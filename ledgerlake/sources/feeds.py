@@ -1,5 +1,6 @@
 """Feeds of raw change messages, one topic per source table."""
 
+import math
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -14,12 +15,22 @@ from ledgerlake.tables import BIGINT, FIRST_HASHED_OFFSET, OFFSET_BITS, STRING,
 MESSAGE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING)
 _ARCHIVE_SCHEMA = schema_of(topic=STRING, msg_offset=BIGINT, msg_value=STRING, msg_time=TIMESTAMP)
 
+# Parsing fewer messages than this is not worth a task of its own.
+MESSAGES_PER_TASK = 1250
+
 
 class Feed(Protocol):
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
         """The table's messages from the start, as a stream in `MESSAGE_SCHEMA`."""
 
 
+def spread(messages: DataFrame, max_batch_messages: int) -> DataFrame:
+    """Deal each batch out to several tasks, or one would parse all of a topic's partition."""
+    most = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(math.ceil(max_batch_messages / MESSAGES_PER_TASK), most)
+    return messages.repartition(tasks, "msg_offset") if tasks > 1 else messages
+
+
 @dataclass(frozen=True)
 class KafkaFeed:
     """A Kafka broker. Needs Spark's `spark-sql-kafka` package on the class path.
@@ -44,7 +55,8 @@ class KafkaFeed:
         }
 
     def stream(self, spark: SparkSession, table: str) -> DataFrame:
-        return self.as_messages(spark.readStream.load(format="kafka", **self.options(table)))
+        records = spark.readStream.load(format="kafka", **self.options(table))
+        return spread(self.as_messages(records), self.max_batch_messages)
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Literal
@@ -79,3 +80,12 @@ def run_steps(
     if errors:
         raise StepsFailed(outcomes) from errors[0]
     return outcomes
+
+
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], object]) -> Iterator[None]:
+    """Run `step` during the block. The block ends when both are done, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+    running.result()

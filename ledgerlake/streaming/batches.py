@@ -1,6 +1,7 @@
 """What all streaming jobs share: running batch handlers, and setting rejected rows aside."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -8,9 +9,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ledgerlake.sinks import files
 from ledgerlake.sinks.loads import AppendTable, LoadLog
 from ledgerlake.steps import Outcome, run_steps
 
+CHECKPOINT_WRITER = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_WRITER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def start_stream(
     rows: DataFrame,
@@ -41,6 +48,23 @@ def paced(writer: DataStreamWriter, every: timedelta | None) -> DataStreamWriter
     return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
 
 
+@contextmanager
+def quick_checkpoints(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Let the streams started in the block save their progress in a mounted `folder` cheaply.
+
+    There Spark's default writer starts several shell commands around each rename, three times a
+    batch. Other file systems, and sessions that name a writer of their own, are left as they are.
+    """
+    if spark.conf.get(CHECKPOINT_WRITER, None) or not files.is_mounted(spark, folder):
+        yield
+        return
+    spark.conf.set(CHECKPOINT_WRITER, _PLAIN_WRITER)
+    try:
+        yield
+    finally:
+        spark.conf.unset(CHECKPOINT_WRITER)
+
+
 def run_streams(
     spark: SparkSession,
     start: Callable[[str], StreamingQuery],
@@ -76,10 +100,20 @@ def set_aside(
     batch: DataFrame, is_rejected: Column, quarantine: AppendTable, log: LoadLog, load: str
 ) -> int:
     """Quarantine the rejected rows of a load and record its counts in one pass; give its size."""
-    counts = Observation()
-    counted = batch.observe(
-        counts, F.count("*").alias("rows_read"), F.count_if(is_rejected).alias("rows_rejected")
-    )
+    counted, counts = _counted(batch, is_rejected)
     quarantine.write(counted.where(is_rejected), load)
     log.record(load, **counts.get)
     return counts.get["rows_read"]
+
+
+def count_load(batch: DataFrame, is_rejected: Column) -> dict[str, int]:
+    """The `rows_read` and `rows_rejected` of a load, from one pass without a shuffle."""
+    counted, counts = _counted(batch.select(is_rejected.alias("rejected")), F.expr("rejected"))
+    counted.write.save(format="noop", mode="append")
+    return counts.get
+
+
+def _counted(batch: DataFrame, is_rejected: Column) -> tuple[DataFrame, Observation]:
+    counts = Observation()
+    measures = F.expr("count(*) AS rows_read"), F.count_if(is_rejected).alias("rows_rejected")
+    return batch.observe(counts, *measures), counts

@@ -16,9 +16,15 @@ from ledgerlake.sinks import files
 from ledgerlake.sources.envelope import bronze_columns, open_envelopes
 from ledgerlake.sources.evolution import SURPLUS, added_values, columns_needed, unheld_fields
 from ledgerlake.sources.feeds import Feed, MessageLog
-from ledgerlake.steps import Outcome
-from ledgerlake.streaming.batches import paced, run_streams, set_aside, start_stream
-from ledgerlake.tables import TABLES
+from ledgerlake.steps import Outcome, alongside
+from ledgerlake.streaming.batches import (
+    count_load,
+    paced,
+    quick_checkpoints,
+    run_streams,
+    start_stream,
+)
+from ledgerlake.tables import TABLES, SourceTable
 
 logger = logging.getLogger(__name__)
 
@@ -53,16 +59,20 @@ def land(
         source, layer = feed, "bronze"
         if name in from_inbox:
             source, layer = replace(feed, path=lake.path(_INBOX)), "bronze_inbox"
-        messages, handle = source.stream(lake.spark, name), partial(_land_batch, lake, name, evolve)
-        return start_stream(messages, handle, lake.checkpoint(layer, name), every)
-
-    if from_inbox:
-        files.make_folder(lake.spark, lake.path(_INBOX))
-        if every and not until_idle:
-            tables.insert(0, _INBOX)
-        else:
-            run_streams(lake.spark, start, [_INBOX], until_idle)
-    return run_streams(lake.spark, start, tables, until_idle, max_parallel)
+        with_unheld = evolve or bool(lake.added_columns(name).read())
+        # Building the parse takes as long as running it on a small batch, so it is built only once.
+        parsed = _parsed(source.stream(lake.spark, name), TABLES[name], with_unheld)
+        handle = partial(_land_batch, lake, name, evolve)
+        return start_stream(parsed, handle, lake.checkpoint(layer, name), every)
+
+    with quick_checkpoints(lake.spark, lake.root):
+        if from_inbox:
+            files.make_folder(lake.spark, lake.path(_INBOX))
+            if every and not until_idle:
+                tables.insert(0, _INBOX)
+            else:
+                run_streams(lake.spark, start, [_INBOX], until_idle)
+        return run_streams(lake.spark, start, tables, until_idle, max_parallel)
 
 
 def _inbox_readers(lake: Lake, feed: Feed, tables: list[str]) -> set[str]:
@@ -82,30 +92,42 @@ def _start_filing(lake: Lake, archive: MessageLog, every: timedelta | None) -> S
     return paced(writer, every).start(lake.path(_INBOX), "parquet", checkpointLocation=checkpoint)
 
 
-def _land_batch(lake: Lake, name: str, evolve: bool, messages: DataFrame, load: str) -> None:
-    declared = TABLES[name]
-    envelopes = open_envelopes(messages, declared)
-    added = lake.added_columns(name).read()
+def _parsed(messages: DataFrame, table: SourceTable, with_unheld: bool) -> DataFrame:
     # Raw text is most of a message's size, so it is only held on to for the quarantine.
-    parsed = envelopes.select(
-        *bronze_columns(declared),
-        *[unheld_fields(declared).alias("unheld")] * bool(evolve or added),
+    return open_envelopes(messages, table).select(
+        *bronze_columns(table),
+        *([unheld_fields(table).alias("unheld")] if with_unheld else []),
         "topic",
         "msg_offset",
         "reason",
         F.expr("IF(reason IS NULL, NULL, msg_value) AS msg_value"),
     )
-    is_rejected = F.col("reason").isNotNull()
+
+
+def _land_batch(lake: Lake, name: str, evolve: bool, parsed: DataFrame, load: str) -> None:
+    """A table's batches follow one another, so whatever need not wait runs side by side."""
+    is_rejected = F.expr("reason IS NOT NULL")
     with cached(parsed):
-        quarantine = lake.rejected_messages(name)
-        size = set_aside(parsed, is_rejected, quarantine, lake.loads("bronze", name), load)
-        # Silver may already be reading a finished load, so a replay leaves its files alone.
-        if lake.bronze(name).has(load):
-            return
-        needed = columns_needed(parsed, added) if evolve else []
-        if SURPLUS in needed:
-            logger.warning("%s is sent too many new fields; see its column %s", name, SURPLUS.name)
-        lake.added_columns(name).add(needed)
-        gained = added_values(F.col("unheld"), added + needed)
-        rows = parsed.where(~is_rejected).select("*", *gained)
-        lake.bronze(name).write(rows.coalesce(size // MIN_ROWS_PER_FILE + 1), load)
+        counts = count_load(parsed, is_rejected)
+        file_count = counts["rows_read"] // MIN_ROWS_PER_FILE + 1
+
+        def write_accepted() -> None:
+            rows = parsed.where("reason IS NULL")
+            if evolve and not lake.bronze(name).has(load):
+                _add_columns(lake, name, parsed)
+            if added := lake.added_columns(name).read():
+                rows = rows.select("*", *added_values(F.col("unheld"), added))
+            # Silver may already be reading a finished load, so a replay leaves its files alone.
+            lake.bronze(name).write(rows.coalesce(file_count), load, keep_finished=True)
+
+        with alongside(parsed.sparkSession, write_accepted):
+            lake.loads("bronze", name).record(load, **counts)
+            lake.rejected_messages(name).write(parsed.where(is_rejected).coalesce(file_count), load)
+
+
+def _add_columns(lake: Lake, name: str, parsed: DataFrame) -> None:
+    columns = lake.added_columns(name)
+    needed = columns_needed(parsed, columns.read())
+    if SURPLUS in needed:
+        logger.warning("%s is sent too many new fields; see its column %s", name, SURPLUS.name)
+    columns.add(needed)

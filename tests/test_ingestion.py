@@ -5,8 +5,11 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
+from threading import Barrier
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.analytics.quality import log_health
 from ledgerlake.plans.ingest import bronze_schema_evolution, dq_dead_letters
@@ -18,6 +21,7 @@ from ledgerlake.sources.evolution import AddedColumn, widened
 from ledgerlake.sources.export import Export
 from ledgerlake.sources.feeds import MESSAGE_SCHEMA, KafkaFeed, MessageLog, TextFolder
 from ledgerlake.steps import StepsFailed
+from ledgerlake.streaming.batches import CHECKPOINT_WRITER, quick_checkpoints
 from ledgerlake.streaming.bronze import land
 from ledgerlake.streaming.silver import load_silver
 from ledgerlake.tables import TABLES
@@ -182,6 +186,75 @@ def test_continuous_ingestion_takes_only_new_files_in_bounded_batches(lake, tmp_
     assert sorted_rows(lake.loads("bronze", "branch").read().select("rows_read")) == [(1,)] * 3
 
 
+def test_a_stream_builds_its_parse_once_for_all_batches(lake, tmp_path):
+    (tmp_path / "branch").mkdir()
+    for number in range(3):
+        Path(tmp_path, "branch", f"{number}.json").write_text(message(id=number))
+    with patch("ledgerlake.streaming.bronze.open_envelopes", wraps=open_envelopes) as built:
+        land(lake, TextFolder(str(tmp_path), max_batch_files=1), ["branch"])
+    assert built.call_count == 1
+    assert landed_ids(lake, "branch") == [0, 1, 2]
+
+
+def test_bronze_and_quarantine_are_written_side_by_side(lake, inbox, feed):
+    inbox.send("branch", message(id=1), message(id="one"))
+    write, both = AppendTable.write, Barrier(2, timeout=20)
+
+    def meeting(*arguments, **options):
+        both.wait()
+        write(*arguments, **options)
+
+    with patch.object(AppendTable, "write", meeting):
+        land(lake, feed, ["branch"])
+    assert landed_ids(lake, "branch") == [1]
+    assert sorted_rows(lake.rejected_messages("branch").read().select("reason")) == [("no_key",)]
+
+
+@pytest.mark.parametrize("output", ["bronze", "rejected_messages"])
+def test_a_batch_is_replayed_if_either_write_fails(lake, inbox, feed, output):
+    inbox.send("branch", message(id=1), message(id="one"))
+    write, unreachable = AppendTable.write, getattr(lake, output)("branch").path
+
+    def failing(table, *arguments, **options):
+        if table.path == unreachable:
+            raise OSError(f"cannot write {table.path}")
+        write(table, *arguments, **options)
+
+    with patch.object(AppendTable, "write", failing), pytest.raises(StepsFailed):
+        land(lake, feed, ["branch"])
+    finished = list(Path(lake.path("bronze")).glob("*/*/part-*"))
+    land(lake, feed, ["branch"])
+
+    assert all(file.exists() for file in finished)
+    assert landed_ids(lake, "branch") == [1]
+    assert sorted_rows(lake.rejected_messages("branch").read().select("reason")) == [("no_key",)]
+    assert sorted_rows(lake.loads("bronze", "branch").read().drop("load")) == [(2, 1)]
+
+
+def test_a_batch_of_one_kafka_partition_is_parsed_by_several_tasks(spark, lake, tmp_path):
+    records = spark.range(5000, numPartitions=1).selectExpr(
+        "'branch' AS topic", "0 AS partition", "id AS offset", f"binary('{message(id=1)}') AS value"
+    )
+    records.write.parquet(folder := str(tmp_path / "topic"))
+    topic = spark.readStream.schema(records.schema).parquet(folder)
+    with patch.object(DataStreamReader, "load", return_value=topic), task_metrics(spark) as tasks:
+        land(lake, KafkaFeed("broker.example:9092"), ["branch"])
+
+    shares = [task.shuffled_rows for task in tasks]
+    assert sum(shares) == 5000 and max(shares) < 2000
+    offsets = sorted(row.cdc_offset for row in lake.bronze("branch").read().collect())
+    assert offsets == list(range(5000))
+    assert len(list(Path(lake.path("bronze")).glob("*/*/part-*"))) == 1
+
+
+def test_the_checkpoint_writer_is_changed_only_for_a_while_and_if_none_is_named(spark, tmp_path):
+    with quick_checkpoints(spark, str(tmp_path)):
+        with quick_checkpoints(spark, str(tmp_path)):
+            pass
+        assert spark.conf.get(CHECKPOINT_WRITER).endswith("FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(CHECKPOINT_WRITER, None) is None
+
+
 def test_kafka_topics_are_read_from_the_start_in_bounded_batches(spark):
     assert KafkaFeed("broker.example:9092", "core.").options("person") == {
         "kafka.bootstrap.servers": "broker.example:9092",
