bronze_compaction: stop repeating passes over each table

Symptom: Compaction read every row six times and shuffled whole rows twice.
Evidence: On 0.09 GB of logs it read 16,109,384 rows in 86 scans and 188 stages; the report repeated the reads of the day count and the offset check, and copies were dropped in a shuffle of their own.
Fix: The report now comes from the day count and the offset check, and copies are dropped in the task that writes their file, unless they differ in time or would swamp it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1058 s, shuffle 7.52 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 372 -> 235 MB; at 6 GB of input CPU 5236 -> 2924 s, shuffle 44.99 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 19.24 -> 17.97 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1737 -> 1183 s, shuffle 7.49 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.97 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 372 -> 235 MB.

@@ -1,11 +1,15 @@
 """Rewriting an append-only bronze log into few large files a day, without rows landed twice."""
 
-from pyspark.sql import DataFrame
+import math
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.joins import lookup
+from ledgerlake.operators.ranking import latest_per_key
 from ledgerlake.sinks.parquet import ParquetTable
-from ledgerlake.sinks.scratch import materialize
+from ledgerlake.sinks.scratch import materialize, materialize_measuring
 
 TARGET_FILE_BYTES = 128 << 20
 
@@ -13,50 +17,80 @@ _LAST_MILLIS_OF_9999 = 253_402_300_799_999
 # No bronze row comes near this size, so a day with few enough rows needs no measuring.
 _WIDEST_ROW_BYTES = 2048
 _MEASURED_ROWS = 500_000
+# So many copies, or this share of a day, add too little to a task to be worth a shuffle.
+_FEW_COPIES, _SMALL_SHARE = 1000, 0.05
+_STARTS_FILE = "_metadata.row_index = 0"
 
 
 class CompactionFailed(RuntimeError):
     """A compacted table does not hold each offset of its log exactly once."""
 
 
-def compact(log: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Replace the table at `path` by the rows of `log`, once per offset, and check the result.
+class _Layout(NamedTuple):
+    """The offsets of each day, those of the largest, and how many fit a file; None for all."""
+
+    days: DataFrame
+    largest_day: int
+    rows_per_file: int | None
+
+
+def compact(log: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Replace the table at `path` by the rows of `log`, once per offset; check and report it.
 
     It is partitioned by `change_date`: the UTC day of the change, or null if that is unknown or
     outside the years 1970 to 9999. A day is split evenly into files of about `target_bytes`. The
     log is only read, so a stopped run loses nothing and is simply run again.
     """
-    rows, table = _dated(log.dropDuplicates(["cdc_offset"])), _table(log, path)
-    table.replace_all(_dealt_to_files(rows, target_bytes))
-    copies = (
-        log.selectExpr("cdc_offset", "false AS is_written")
-        .union(table.read().selectExpr("cdc_offset", "true"))
-        .groupBy("cdc_offset")
-        .agg(F.expr("count_if(is_written) = 1 AND count(*) > 1 AS is_sound"))
-    )
-    if faults := copies.where("NOT is_sound").count():
+    rows, table = _dated(log), _table(log, path)
+    days, totals = _counted_by_day(log)
+    # Copies meet in the task that writes their file, unless they differ in time or would swamp it.
+    if totals["times_differ"] or totals["has_many_copies"]:
+        rows = rows.dropDuplicates(["cdc_offset"])
+
+    largest, rows_per_file = totals["largest_day"] or 0, None
+    if largest * _WIDEST_ROW_BYTES > target_bytes:
+        rows_per_file = _rows_per_file(rows, totals["offsets"], target_bytes)
+    table.replace_all(_dealt_to_files(rows, _Layout(days, largest, rows_per_file)))
+
+    counted = compaction_report(log, path, None if totals["times_differ"] else days)
+    report, faults = materialize_measuring(counted, "report", F.sum("faults"))
+    if faults:
         raise CompactionFailed(f"{path}: {faults} offsets are missing, repeated or foreign")
+    return report.drop("faults")
+
 
+def compaction_report(log: DataFrame, path: str, days: DataFrame | None = None) -> DataFrame:
+    """Per day: the rows of `log`, and the rows, nulls, offsets and files of its compacted table.
 
-def compaction_report(log: DataFrame, path: str) -> DataFrame:
-    """Per day: the rows of `log`, and the rows, nulls, offsets and files of its compacted table."""
+    `faults` counts the offsets that the table lacks, repeats or has beyond the log's; the other
+    figures hold if there are none. `days` gives each day's `rows_before` if that is known already.
+    """
+    if days is None:
+        days = _dated(log).groupBy("change_date").agg(F.count("*").alias("rows_before"))
     nulls = " + ".join(f"int(`{name}` IS NULL)" for name in log.columns)
-    written = _table(log, path).read().withColumn("file", F.input_file_name())
-    per_file = written.groupBy("change_date", "file").agg(
-        F.count("*").alias("rows_after"),
-        F.sum(F.expr(nulls)).alias("null_values"),
-        F.min("cdc_offset").alias("min_offset"),
-        F.max("cdc_offset").alias("max_offset"),
+    written = _table(log, path).read().selectExpr(
+        "cdc_offset", "change_date", f"{nulls} AS nulls", f"{_STARTS_FILE} AS starts_file"
+    )
+    per_offset = (
+        written.unionByName(log.select("cdc_offset"), allowMissingColumns=True)
+        .groupBy("cdc_offset")
+        .agg(
+            *[F.max(name).alias(name) for name in ("change_date", "nulls", "starts_file")],
+            F.expr("count(nulls) = 1 AND count(*) > 1 AS is_sound"),
+        )
     )
-    before = _dated(log).groupBy("change_date").agg(F.count("*").alias("rows_before"))
     return (
-        before.unionByName(per_file, allowMissingColumns=True)
+        days.select("change_date", "rows_before")
+        .unionByName(per_offset, allowMissingColumns=True)
         .groupBy("change_date")
         .agg(
-            *[F.sum(name).alias(name) for name in ("rows_before", "rows_after", "null_values")],
-            F.min("min_offset").alias("min_offset"),
-            F.max("max_offset").alias("max_offset"),
-            F.count("file").alias("file_count"),
+            F.sum("rows_before").alias("rows_before"),
+            F.expr("sum(int(is_sound)) AS rows_after"),
+            F.sum("nulls").alias("null_values"),
+            F.min("cdc_offset").alias("min_offset"),
+            F.max("cdc_offset").alias("max_offset"),
+            F.count_if("starts_file").alias("file_count"),
+            F.expr("count_if(NOT is_sound) AS faults"),
         )
     )
 
@@ -72,19 +106,67 @@ def _dated(log: DataFrame) -> DataFrame:
     return log.withColumn("change_date", F.when(is_plausible, day))
 
 
-def _dealt_to_files(rows: DataFrame, target_bytes: int) -> DataFrame:
+def _counted_by_day(log: DataFrame) -> tuple[DataFrame, dict]:
+    """Each day's `rows_before` and `offsets`, and figures over all days, null for an empty log.
+
+    If the rows of an offset differ in time, all of them are counted on the day of the latest.
+    """
+    time_or_undated = F.coalesce("cdc_timestamp", F.lit(-1))
+    per_offset = log.groupBy("cdc_offset").agg(
+        F.count("*").alias("landed"),
+        F.min(time_or_undated).alias("earliest"),
+        F.max(time_or_undated).alias("cdc_timestamp"),
+    )
+    copies = F.col("landed") - 1
+    is_swamped = F.sum(copies) > _FEW_COPIES + _SMALL_SHARE * F.count("*")
+    days = _dated(per_offset).groupBy("change_date").agg(
+        F.sum("landed").alias("rows_before"),
+        F.count("*").alias("offsets"),
+        F.expr("bool_or(earliest != cdc_timestamp) AS times_differ"),
+        (is_swamped | (F.max(copies) > _FEW_COPIES)).alias("has_many_copies"),
+    )
+    totals = Observation()
+    observed = days.observe(
+        totals,
+        F.sum("offsets").alias("offsets"),
+        F.max("offsets").alias("largest_day"),
+        *[F.bool_or(name).alias(name) for name in ("times_differ", "has_many_copies")],
+    )
+    return materialize(observed, "days"), totals.get
+
+
+def _rows_per_file(rows: DataFrame, offsets: int, target_bytes: int) -> int:
+    """How many rows fill a file, going by a trial write of rows from all over the log."""
+    is_measured = F.pmod(F.xxhash64("cdc_offset"), F.lit(math.ceil(offsets / _MEASURED_ROWS))) == 0
+    sample = materialize(_whole_days(rows.where(is_measured)), "sample")
+    file_size = F.when(F.expr(_STARTS_FILE), F.col("_metadata.file_size"))
+    count, size = sample.agg(F.count("*"), F.sum(file_size)).first()
+    return max(target_bytes * count // size, 1)
+
+
+def _dealt_to_files(rows: DataFrame, layout: _Layout) -> DataFrame:
     """A task writes one file per day that it has, so each day goes to as many tasks as it needs."""
-    days = materialize(rows.groupBy(F.struct("change_date").alias("_day")).count(), "days")
-    largest = days.agg(F.max("count")).first()[0] or 0
-    if largest * _WIDEST_ROW_BYTES <= target_bytes:
-        return rows.repartition("change_date")
-
-    sample = materialize(rows.limit(_MEASURED_ROWS).sortWithinPartitions("cdc_offset"), "sample")
-    count, size = sample.agg(F.count("*"), F.max("_metadata.file_size")).first()
-    rows_per_file = max(target_bytes * count // size, 1)
-    parts = days.select("_day", F.ceil(F.col("count") / rows_per_file).alias("_files"))
+    if layout.rows_per_file is None:
+        return _whole_days(rows)
+
+    day, files = F.struct("change_date"), F.ceil(F.col("offsets") / layout.rows_per_file)
+    parts = layout.days.select(day.alias("_day"), files.alias("_files"))
     shuffle_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(largest // rows_per_file + 1, shuffle_tasks)
-    task = F.pmod(F.hash("change_date") + F.pmod(F.xxhash64("cdc_offset"), "_files"), F.lit(tasks))
-    dealt = lookup(rows.withColumn("_day", F.struct("change_date")), parts, "_day")
-    return dealt.repartitionById(tasks, task.cast("int")).drop("_day", "_files")
+    tasks = max(layout.largest_day // layout.rows_per_file + 1, shuffle_tasks)
+    file = F.expr("pmod(xxhash64(cdc_offset), coalesce(_files, 1))")
+    task = F.pmod(F.hash("change_date") + file, F.lit(tasks))
+    dealt = (
+        lookup(rows.withColumn("_day", day), parts, "_day")
+        .select(*rows.columns, task.cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+    return _once_per(dealt, "change_date", "cdc_offset", "_task").drop("_task")
+
+
+def _whole_days(rows: DataFrame) -> DataFrame:
+    return _once_per(rows.repartition("change_date"), "change_date", "cdc_offset")
+
+
+def _once_per(dealt: DataFrame, *keys: str) -> DataFrame:
+    """Drop copies that share a task already, in the sort that their file needs anyway."""
+    return latest_per_key(dealt, keys, ["cdc_offset"])

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.bank import open_bank
-from ledgerlake.compaction import TARGET_FILE_BYTES, compact, compaction_report
+from ledgerlake.compaction import TARGET_FILE_BYTES, compact
 from ledgerlake.erasure import PERSONAL_DATA, erase_deleted_customers
 from ledgerlake.lake import Lake
 from ledgerlake.operators.frames import stack
@@ -24,8 +24,13 @@ def bronze_compaction(
     tables = {
         name: (bank.log(name).drop("cdc_priority"), f"{folder}/{name}") for name in EXPORTED_TABLES
     }
-    run_steps(spark, {name: partial(compact, *tables[name], target_bytes) for name in tables})
-    return stack({name: compaction_report(*tables[name]) for name in tables})
+    reports: dict[str, DataFrame] = {}
+
+    def rewrite(name: str) -> None:
+        reports[name] = compact(*tables[name], target_bytes)
+
+    run_steps(spark, {name: partial(rewrite, name) for name in tables})
+    return stack({name: reports[name] for name in tables})
 
 
 def customer_erasure(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Compacting the bronze logs, and erasing deleted customers from them."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -8,6 +9,7 @@ from ledgerlake import compaction, erasure
 from ledgerlake.plans.maintenance import bronze_compaction, customer_erasure
 from ledgerlake.steps import StepsFailed
 from tests.comparing import assert_same, sorted_rows
+from tests.metrics import task_metrics
 from tests.samples import change, data_files
 
 
@@ -33,6 +35,56 @@ def test_a_compaction_that_loses_rows_fails_alone(lake, inbox, monkeypatch):
         bronze_compaction(lake.spark, inbox.folder, lake.root)
 
 
+def made_up_log(spark, size, offset="id"):
+    """Rows that are spread over ten days by their offset, which is an expression of their `id`."""
+    offsets = spark.range(size, numPartitions=4).selectExpr(f"{offset} AS cdc_offset")
+    return offsets.selectExpr("*", "cdc_offset % 10 * 86400000 AS cdc_timestamp", "'u' AS op")
+
+
+def test_compaction_shuffles_whole_rows_once_and_reads_its_table_once(spark, tmp_path):
+    size = 5000
+    with task_metrics(spark) as tasks:
+        report = compaction.compact(made_up_log(spark, size), str(tmp_path))
+    # Offsets alone are shuffled to count the log's days, and from both sides for the check.
+    assert sum(task.shuffled_rows for task in tasks) < 4.1 * size
+    with task_metrics(spark) as reporting:
+        assert sorted_rows(report.select("rows_before", "rows_after")) == [(500, 500)] * 10
+    assert sum(task.input_rows for task in tasks + reporting) < 4.1 * size
+
+
+def test_the_copies_of_a_hot_offset_do_not_meet_in_one_task(spark, tmp_path):
+    log = made_up_log(spark, 20_000, "IF(id < 1000, id, 0)")
+    with task_metrics(spark) as tasks:
+        report = compaction.compact(log, str(tmp_path))
+    assert max(task.shuffled_rows for task in tasks) < 3000
+    assert sorted_rows(report.selectExpr("sum(rows_before)", "sum(rows_after)")) == [(20_000, 1000)]
+
+
+@pytest.mark.parametrize("target", [compaction.TARGET_FILE_BYTES, 2000])
+def test_rows_that_share_an_offset_but_no_day_are_kept_once(spark, tmp_path, target):
+    rows = [(1, 0, "u"), (1, 86_400_000, "u"), (2, None, None), (2, 0, "u"), *[(None, 0, "u")] * 2]
+    log = spark.createDataFrame(rows, "cdc_offset long, cdc_timestamp long, op string").coalesce(1)
+    assert sorted_rows(compaction.compact(log, str(tmp_path), target)) == [
+        (None, 1, 1, 2, 2, 2, 1),
+        (date(1970, 1, 1), 4, 2, 1, 1, 1, 1),
+        (date(1970, 1, 2), 1, None, None, None, None, 0),
+    ]
+
+
+def test_an_empty_log_gives_an_empty_report(spark, tmp_path):
+    assert compaction.compact(made_up_log(spark, 0), str(tmp_path / "new")).isEmpty()
+
+
+@pytest.mark.parametrize("offset", ["cdc_offset", "cdc_offset + 100"])
+def test_a_repeated_or_foreign_offset_fails_the_compaction(spark, tmp_path, monkeypatch, offset):
+    def with_another_row(rows, _):
+        return rows.union(rows.where("cdc_offset = 3").selectExpr(offset, *rows.columns[1:]))
+
+    monkeypatch.setattr(compaction, "_dealt_to_files", with_another_row)
+    with pytest.raises(compaction.CompactionFailed, match=": 1 offsets"):
+        compaction.compact(made_up_log(spark, 10), str(tmp_path))
+
+
 @pytest.fixture
 def customers(inbox):
     """Person 1 is deleted and 2 came back. Account 10 was last owned by 1, and account 20 by 2."""
