@@ -138,13 +138,27 @@ class LatestTable(KeyedTable):
         """
         return self._compare(self._bucketed(changes))
 
+    def merge(self, changes: DataFrame, altered: Iterable[int] | None = None) -> None:
+        """Merge a batch of changes, which is computed once. The first creates the table.
+
+        Right after a `preview` of them, give the buckets of its keys that are not stale as
+        `altered`. The changes are then not compared with the table a second time.
+        """
+        if altered is None:
+            super().merge(changes)
+        else:
+            self.store.recover()
+            self._rewrite(self._bucketed(changes), list(altered))
+
     def _must_gather(self, spark: SparkSession) -> bool:
         """Rows come straight out of a shuffle, each task of which writes a file per bucket."""
         return int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES_PER_BUCKET
 
     def _merge_into_stored(self, batch: DataFrame) -> None:
         # Comparing reads only keys and times, and spares the buckets whose changes are all stale.
-        altered = _buckets_of(self._compare(batch).where("merge_action != 'stale'"))
+        self._rewrite(batch, _buckets_of(self._compare(batch).where("merge_action != 'stale'")))
+
+    def _rewrite(self, batch: DataFrame, altered: list[int]) -> None:
         if altered:
             stored = self.store.existing(altered)
             write = self.store.rewrite_partitions if stored else self.store.replace_partitions
@@ -152,7 +166,8 @@ class LatestTable(KeyedTable):
             write(self._settle(self.store.read(stored).unionByName(incoming)))
 
     def _compare(self, batch: DataFrame) -> DataFrame:
-        stored, row = self.store.read(_buckets_of(batch)), F.struct(*self._schema.names)
+        buckets = _buckets_of(batch) if self.store.has_partitions() else []
+        stored, row = self.store.read(buckets), F.struct(*self._schema.names)
         incoming = self._settle(batch).select(*self.keys, "bucket", row.alias("incoming"))
         # Unlike the outer join, this one lets a small batch be broadcast to the stored rows.
         rivals = stored.join(batch.select(*self.keys).distinct(), self.keys, "left_semi")

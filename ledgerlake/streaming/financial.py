@@ -3,9 +3,10 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ from ledgerlake.functions.utc import DAY, in_slices, utc_day
 from ledgerlake.lake import Lake
 from ledgerlake.marts.financial import DAILY_FINANCIAL, daily_financial
 from ledgerlake.operators.cleansing import clean_changes
+from ledgerlake.operators.frames import cached
 from ledgerlake.operators.merge import LatestTable
 from ledgerlake.sinks import files
 from ledgerlake.sinks.loads import AppendTable
@@ -23,6 +25,14 @@ from ledgerlake.tables import INT, TABLES, schema_of
 
 _UNUSED = ("create_time", "to_account_id", "merchant_id", "comment")
 
+# What the mart needs of the tables that every batch looks up.
+_LOOKED_UP = {
+    "account": ["id", "branch_id"],
+    "branch": ["id", "city"],
+    "channel": ["id", "channel_code"],
+    "exchange_rate": ["id", "from_currency", "to_currency", "rate", "effective_date"],
+}
+
 
 def start_financial_refresh(
     lake: Lake, transfer_log: DataFrame, bank: Bank, every: timedelta | None = None
@@ -37,7 +47,7 @@ def start_financial_refresh(
     no others.
     """
     if every is None:
-        bank = bank.remembering(account=["id", "branch_id"])
+        bank = bank.remembering(**_LOOKED_UP)
     table, state = TABLES["transfer"], lake.path("state", DAILY_FINANCIAL.name)
     needed = StructType([field for field in table.change_schema if field.name not in _UNUSED])
     transfers = LatestTable(lake.spark, f"{state}/transfer", needed, ["id"], lake.bucketing)
@@ -49,10 +59,14 @@ def start_financial_refresh(
         note = f"{state}/restated_dates/{load}.json"
         days = files.read_json(lake.spark, note)
         if days is None:
-            days = _days_changed(transfers, changes)
-            files.write_json(lake.spark, note, days)
+            # A first batch may be a whole backlog, and is only read twice, so it is not held.
+            with cached(changes) if transfers.store.has_partitions() else nullcontext():
+                days, altered = _days_changed(transfers, changes)
+                files.write_json(lake.spark, note, days)
+                transfers.merge(changes, altered)
+        else:
+            transfers.merge(changes)
 
-        transfers.merge(changes)
         if days:
             epoch_days, dates, _ = zip(*days)
             stored = transfers.current(index.buckets_of(days, load))
@@ -84,19 +98,27 @@ class _DayIndex:
         return set().union(*(self._buckets[day] for day, _, _ in days))
 
 
-def _days_changed(transfers: LatestTable, changes: DataFrame) -> list[Row]:
+def _days_changed(transfers: LatestTable, changes: DataFrame) -> tuple[list[list], set[int]]:
     """The days on which merging `changes` would add or withdraw a successful transfer.
 
     Each comes as its epoch number and as text, since a garbled time may fit no Python date, and
-    with the buckets of those transfers.
+    with the buckets of those transfers. Beside the days come all buckets that the merge would
+    alter, whether or not their transfers count.
     """
-    day = utc_day("txn_time")
-    return (
+
+    def standing(side: str) -> str:
+        counts = f"{side}.status = 'SUCCESS' AND NOT {side}.is_deleted"
+        return f"struct({counts} AS counts, {side}.txn_time AS txn_time) AS {side}"
+
+    day = F.when(F.col("counts"), utc_day("txn_time"))
+    groups = (
         transfers.preview(changes)
         .where("merge_action != 'stale'")
+        .selectExpr("bucket", standing("stored"), standing("incoming"))
         .selectExpr("bucket", "inline(array(stored, incoming))")
-        .where("status = 'SUCCESS' AND NOT is_deleted")
-        .groupBy(F.unix_date(day), day.cast("string"))
-        .agg(F.collect_set("bucket"))
+        .groupBy("counts", F.unix_date(day), day.cast("string"))
+        .agg(F.collect_set("bucket").alias("buckets"))
         .collect()
     )
+    days = [entry for counts, *entry in groups if counts]
+    return days, {bucket for group in groups for bucket in group.buckets}

@@ -4,11 +4,12 @@ import random
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ledgerlake.bank import open_bank
+from ledgerlake.bank import Bank, open_bank
 from ledgerlake.marts import DAILY_FINANCIAL
 from ledgerlake.operators.merge import LatestTable
 from ledgerlake.plans import monitors, statements
@@ -19,6 +20,7 @@ from ledgerlake.streaming.monitors import VELOCITY_ALERTS, receipts
 from ledgerlake.streaming.restatement import HourlyTable
 from tests.comparing import assert_same, duck, sorted_rows
 from tests.faults import stopping_once_after
+from tests.metrics import task_metrics
 from tests.samples import change, data_files, micros, odd_rows, utc
 
 
@@ -192,6 +194,39 @@ def test_a_refresh_reads_only_the_buckets_of_its_days(lake, inbox, refresh):
     assert_same(refresh(), expected(inbox, "mart_daily_financial"))
 
 
+def test_a_refresh_compares_a_batch_with_the_stored_transfers_once(lake, inbox, refresh):
+    size = 1000
+    inbox.deliver("transfer", [transfer(n, "2025-06-01") for n in range(1, size)])
+    refresh()
+    inbox.deliver("transfer", [transfer(size + n, "2025-06-02", n) for n in range(1, size, 100)])
+    with task_metrics(lake.spark) as tasks:
+        report = refresh()
+    # They are read to be compared, rewritten, published and summed up.
+    assert sum(task.input_rows for task in tasks) < 4.5 * size
+    assert_same(report, expected(inbox, "mart_daily_financial"))
+
+
+def test_a_backlog_works_out_each_looked_up_table_once(lake, inbox):
+    for day in (1, 2):
+        inbox.deliver("transfer", [transfer(day, f"2025-06-0{day}")])
+    changes = replace(lake, max_batch_bytes=1).starting_from(inbox.folder).log_stream("transfer")
+    log = Mock(wraps=open_bank(lake.spark, inbox.folder).log)
+    start_financial_refresh(lake, changes, Bank(log)).awaitTermination()
+    read = sorted(call.args[0] for call in log.call_args_list)
+    assert read == ["account", "branch", "channel", "exchange_rate"]
+
+
+def test_changes_that_restate_no_day_are_stored_all_the_same(inbox, refresh):
+    unpaid = [transfer(8, "2025-06-01", 100, "REVERSED"), transfer(9, "2025-06-01", 200, None)]
+    delete, keyless = change(10, "2025-07-01", "d", id=300), change(11, "2025-07-01")
+    overtaken = [transfer(n, "2025-06-01", 100 * n) for n in (1, 2, 3)]
+    undated = transfer(12, "2025-06-01") | {"txn_time": None}
+    for delivery in ([keyless], [*unpaid, delete], [*overtaken, undated, undated], []):
+        inbox.deliver("transfer", delivery)
+        report = refresh()
+    assert sorted_rows(report.select("report_date", "total_transactions")) == [(None, 1)]
+
+
 def test_placeholder_and_garbled_times_stop_no_stream(lake, inbox, refresh):
     in_nanoseconds = micros("2025-06-01") * 1000
     times = [micros("0001-01-01"), micros("9999-12-31 23:59"), in_nanoseconds] * 5
