bronze_compaction: route rows only if a day needs splitting

Symptom: Tables whose days were measured to fit one file each were still joined to a file plan, and their rows were sorted with a routing column.
Evidence: On 0.09 GB of logs the plan had 3 broadcast joins although no day needed splitting.
Fix: Such tables are shuffled by day alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1751 -> 1058 s, shuffle 7.52 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 372 -> 235 MB; at 6 GB of input CPU 5236 -> 2924 s, shuffle 44.99 -> 14.27 GB, spill 0.00 -> 0.00 GB, read 19.24 -> 17.97 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1737 -> 1183 s, shuffle 7.49 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 2.97 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 372 -> 235 MB.

@@ -146,7 +146,7 @@ def _rows_per_file(rows: DataFrame, offsets: int, target_bytes: int) -> int:
 
 def _dealt_to_files(rows: DataFrame, layout: _Layout) -> DataFrame:
     """A task writes one file per day that it has, so each day goes to as many tasks as it needs."""
-    if layout.rows_per_file is None:
+    if layout.rows_per_file is None or layout.largest_day <= layout.rows_per_file:
         return _whole_days(rows)
 
     day, files = F.struct("change_date"), F.ceil(F.col("offsets") / layout.rows_per_file)

@@ -52,6 +52,12 @@ def test_compaction_shuffles_whole_rows_once_and_reads_its_table_once(spark, tmp
     assert sum(task.input_rows for task in tasks + reporting) < 4.1 * size
 
 
+def test_days_that_are_measured_to_fit_a_file_need_no_routing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "lookup", lambda *_: pytest.fail("rows were routed to files"))
+    report = compaction.compact(made_up_log(spark, 5000), str(tmp_path), 500_000)
+    assert sorted_rows(report.select("rows_after", "file_count")) == [(500, 1)] * 10
+
+
 def test_the_copies_of_a_hot_offset_do_not_meet_in_one_task(spark, tmp_path):
     log = made_up_log(spark, 20_000, "IF(id < 1000, id, 0)")
     with task_metrics(spark) as tasks:
